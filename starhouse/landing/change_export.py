@@ -1,0 +1,57 @@
+"""Publishing typed dimension changes as a feed of delimited files, by effective day and entity."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starhouse.functions.dates import day_of
+from starhouse.operators.tables import split_at_cutoff
+from starhouse.session import run_together
+from starhouse.sources.file_tree import CHANGES
+from starhouse.sources.folders import glob, listing_in_bulk, no_rows, replace_folders
+from starhouse.sources.schemas import DATE, ENTITIES, TEXT, columns
+
+# The dialect of a delivery, in the terms of Spark's CSV source.
+_CSV = {
+    "sep": "|",
+    "header": "true",
+    "escape": "\\",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+# Spark reads "" as null unless some other text stands for null. This one is a pair of Unicode noncharacters.
+_NULL_MARKER = "﷐﷯"
+
+
+def export_changes(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, cutoff: date) -> None:
+    """Write the rows of each entity in ``tables`` that take effect after the cutoff into their day's folder.
+
+    A day and entity without rows gets no folder, and a rerun replaces what it wrote before.
+    """
+
+    def export(entity: str) -> None:
+        _, changes = split_at_cutoff(tables[entity].select(*ENTITIES[entity].names), "valid_from", cutoff)
+        placed = changes.withColumns({CHANGES.day_level: day_of("valid_from"), "entity": F.lit(entity)})
+        balanced = placed.hint("rebalance", CHANGES.day_level)
+        replace_folders(balanced, f"{root}/{CHANGES.name}", CHANGES.levels, f"*/entity={entity}", "csv", **_CSV)
+
+    run_together(spark, *(partial(export, entity) for entity in tables))
+
+
+def read_exported_changes(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """Read back what :func:`export_changes` wrote, with ``change_date`` and ``entity``; values may span lines."""
+    top = f"{root}/{CHANGES.name}"
+    schema = columns(*ENTITIES[entity], **{CHANGES.day_level: DATE, "entity": TEXT})
+    folders = glob(spark, f"{top}/*/entity={entity}")
+    with listing_in_bulk(spark):
+        reader = spark.read.schema(schema).options(**_CSV, basePath=top, multiLine=True, nullValue=_NULL_MARKER)
+        rows = reader.csv(folders) if folders else no_rows(spark, schema)
+    return rows.withColumnRenamed(CHANGES.day_level, "change_date")
