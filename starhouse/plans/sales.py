@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.days import ONE_DAY
+from starhouse.functions.dates import OPEN_END
 from starhouse.functions.measures import line_measures, line_value, money
 from starhouse.operators.joins import as_of_join
 from starhouse.sources.inputs import Inputs
@@ -73,15 +75,14 @@ def with_version(
     the versions loaded by its ``file_date``, the last one that starts by its ``order_date``. Changes that are
     filed afterwards never alter it.
     """
-    at_cutoff = f"DATE '{cutoff}'"
-    for_history = versions.where("from_snapshot").selectExpr("*", "true AS _is_history", f"{at_cutoff} AS _start")
-    for_daily = versions.selectExpr("*", "false AS _is_history", "valid_from_date AS _start")
+    # A historical sale is looked up as "valid at any time, known by the cutoff", and only snapshots are known by then.
+    known = versions.withColumn(
+        "_known_from", F.expr(f"IF(from_snapshot, DATE '{cutoff}', greatest(load_date, DATE '{cutoff + ONE_DAY}'))")
+    )
     probes = sales.selectExpr(
         "*",
-        f"file_date <= {at_cutoff} AS _is_history",
-        f"IF(file_date <= {at_cutoff}, {at_cutoff}, order_date) AS _valid_on",
-        f"greatest(file_date, {at_cutoff}) AS _known_on",
+        f"IF(file_date <= DATE '{cutoff}', DATE '{OPEN_END}', order_date) AS _valid_on",
+        f"greatest(file_date, DATE '{cutoff}') AS _known_on",
     )
-    not_after = {"_start": "_valid_on", "load_date": "_known_on"}
-    matched = as_of_join(probes, for_history.union(for_daily), [member_id, "_is_history"], not_after, precedence, columns)
-    return matched.drop("_is_history", "_valid_on", "_known_on")
+    not_after = {"valid_from_date": "_valid_on", "_known_from": "_known_on"}
+    return as_of_join(probes, known, [member_id], not_after, precedence, columns).drop("_valid_on", "_known_on")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starhouse.operators.joins import lookup_join
 from starhouse.operators.versions import latest_per_key
-from starhouse.plans.attributes import describe, with_code_names
+from starhouse.plans.attributes import describe, raw_columns, with_code_names
 from starhouse.plans.dimensions import CUSTOMER, SUPPLIER, VERSION_ORDER, Dimension, member_rows
 from starhouse.plans.sales import order_totals, sold_lines, with_version
 from starhouse.sources.inputs import Inputs
@@ -65,6 +65,7 @@ class LiveStar(Star):
         return describe(active, self.inputs, attributes).select(CUSTOMER.id, *attributes)
 
     def _with_attributes(self, sales: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
-        versions = describe(member_rows(self.inputs, dimension), self.inputs, attributes)
-        columns = {name: name for name in attributes}
-        return with_version(sales, versions, dimension.id, VERSION_ORDER, columns, self.inputs.cutoff)
+        versions = member_rows(self.inputs, dimension)
+        columns = {name: name for name in [*raw_columns(attributes), "load_date"]}
+        matched = with_version(sales, versions, dimension.id, VERSION_ORDER, columns, self.inputs.cutoff)
+        return describe(matched, self.inputs, attributes)
