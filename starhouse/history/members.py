@@ -15,7 +15,6 @@ from starhouse.operators.versions import (
     flag_overlaps,
     latest_per_key,
     merge_unchanged_periods,
-    with_validity,
     with_validity_in_key_order,
 )
 from starhouse.plans.attributes import NEWEST, with_code_names
@@ -62,14 +61,14 @@ def intervals_in_load_order(inputs: Inputs, dimension: Dimension) -> DataFrame:
 
 def orders_with_valid_customer(inputs: Inputs, attributes: Sequence[str]) -> DataFrame:
     """Every order row with the customer version whose interval holds its date, whenever that version was filed."""
-    versions = with_validity(keyed_versions(inputs, CUSTOMER, attributes), CUSTOMER.id, CUSTOMER.key)
+    interval = {CUSTOMER.key: CUSTOMER.key, "valid_from_date": "valid_from_date", "valid_to_date": "valid_from_date_last"}
     return as_of_join(
         inputs["sales_orders"].select("order_id", CUSTOMER.id, "order_date"),
-        versions,
-        on=[CUSTOMER.id],
-        not_after={"valid_from_date": "order_date"},
-        precedence=["valid_from_date", CUSTOMER.key],
-        columns={name: name for name in [CUSTOMER.key, "valid_from_date", "valid_to_date", *attributes]},
+        keyed_versions(inputs, CUSTOMER, attributes),
+        on=CUSTOMER.id,
+        days={"order_date": "valid_from_date"},
+        tie_break=[CUSTOMER.key],
+        columns=interval | {name: name for name in attributes},
     )
 
 

@@ -6,12 +6,12 @@ shuffle, or a broadcast of a side whose size has been checked.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.versions import latest_per_key
+from starhouse.operators.spells import bitemporal_spells, spells
 
 # A member with more versions than this has its timeline cut into slots.
 SHORT_HISTORY = 16
@@ -29,13 +29,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], colum
     A null or unknown code gives nulls and keeps the row. Keys of different numeric types are compared by
     value, so the decimal code 2.0 finds key 2 and 2.5 finds nothing.
     """
-    keys = {own: f"_key_{own}" for own in on}
-    renamed = lookup.select(
-        *(F.col(theirs).alias(keys[own]) for own, theirs in on.items()),
-        *(F.col(theirs).alias(name) for name, theirs in columns.items()),
-    )
-    matches = F.expr(" AND ".join(f"{own} = {key}" for own, key in keys.items()))
-    return rows.join(renamed, matches, "left").drop(*keys.values())
+    return _left_join(rows, lookup, [(own, "=", key) for own, key in on.items()], columns)
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -55,112 +49,71 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def interval_join(
-    events: DataFrame,
-    intervals: DataFrame,
-    on: Mapping[str, str],
-    day: str,
-    columns: Sequence[str],
-    bounds: tuple[str, str] = ("valid_from_date", "valid_to_date"),
+    events: DataFrame, intervals: DataFrame, on: Mapping[str, str], days: Mapping[str, str], columns: Mapping[str, str]
 ) -> DataFrame:
-    """Add ``columns`` of the interval with the same key that holds the event's ``day``, both ends included.
+    """A :func:`lookup_join` that also needs each of the event's ``days`` (own column: ``d``) to be in an interval.
 
-    An event is compared with every interval of its key, which suits lookups that change on few days. Use
-    :func:`as_of_join` where a key can have a long history.
+    The interval runs from ``d_first`` through ``d_last``. An event is compared with every interval of its key,
+    which suits lookups that change on few days. Use :func:`as_of_join` where a key can have a long history.
     """
-    keys = {own: f"_key_{own}" for own in on}
-    renamed = intervals.select(
-        *(F.col(theirs).alias(keys[own]) for own, theirs in on.items()),
-        F.col(bounds[0]).alias("_first"),
-        F.col(bounds[1]).alias("_last"),
-        *columns,
+    bounds = [(own, test, f"{name}_{end}") for own, name in days.items() for test, end in ((">=", "first"), ("<=", "last"))]
+    return _left_join(events, intervals, [*((own, "=", key) for own, key in on.items()), *bounds], columns)
+
+
+def _left_join(
+    rows: DataFrame, lookup: DataFrame, tests: Sequence[tuple[str, str, str]], columns: Mapping[str, str]
+) -> DataFrame:
+    renamed = lookup.selectExpr(
+        *(f"{theirs} AS _operand{i}" for i, (_, _, theirs) in enumerate(tests)),
+        *(f"{theirs} AS _new_{name}" for name, theirs in columns.items()),
     )
-    same_key = " AND ".join(f"{own} = {key}" for own, key in keys.items())
-    matches = F.expr(f"{same_key} AND {day} >= _first AND {day} <= _last")
-    return events.join(renamed, matches, "left").drop(*keys.values(), "_first", "_last")
+    matches = F.expr(" AND ".join(f"{own} {operator} _operand{i}" for i, (own, operator, _) in enumerate(tests)))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.join(renamed, matches, "left").selectExpr(*kept, *(f"_new_{name} AS {name}" for name in columns))
 
 
 def as_of_join(
     events: DataFrame,
     versions: DataFrame,
-    on: Sequence[str],
-    not_after: Mapping[str, str],
-    precedence: Sequence[str],
+    on: str,
+    days: Mapping[str, str],
+    tie_break: Sequence[str],
     columns: Mapping[str, str],
 ) -> DataFrame:
-    """Add ``columns`` (new name: version column) from the one version that stood for each event.
+    """Add ``columns`` (new name: version column) from the one version of member ``on`` that stood for each event.
 
-    A version qualifies if it equals the event in ``on`` and none of its dates is after the event's date named
-    in ``not_after`` (version date: event date). Of those, the greatest by ``precedence`` is taken. One pair of
-    dates gives a point-in-time join; two give a bitemporal one, "valid by the order date and known by the load
-    date". Every event comes out exactly once, with nulls if no version qualifies.
+    ``days`` maps an event's date to the version's date that must not be after it. One pair gives a point-in-time
+    join; two give a bitemporal one, such as "valid by the order date and known by the load date". Of the
+    versions that qualify, the latest by those dates and then by ``tie_break`` is taken. Every event comes out
+    exactly once, with nulls if no version qualifies. The bounds of the version's spell can be among ``columns``.
 
-    Events are never sorted, grouped or multiplied. The versions are packed into short candidate lists, one
-    per member and time slot, so the join is many-to-one on equal keys however long a member's history is.
+    The timeline of a member with a long history is cut into slots, which become part of the join key. Its
+    events then spread over many tasks, and each meets only the few spells of its own slot.
     """
-    dates = list(not_after)
-    fields = list(dict.fromkeys([*precedence, *dates, *columns.values()]))
-    versions = versions.select(*dict.fromkeys([*on, *fields])).dropna(subset=[*on, *dates])
-    timelines = _long_timelines(versions, on, dates)
-    candidates = _candidate_lists(versions, timelines, on, dates, precedence, fields)
-
-    moment = _least([*not_after.values(), "_last_day"])
-    qualifies = " AND ".join(f"version.{theirs} <= {own}" for theirs, own in not_after.items())
-    return (
-        events.join(timelines, list(on), "left")
-        .withColumn("_slot", F.expr(_slot(moment)))
-        .join(candidates, [*on, "_slot"], "left")
-        .withColumn("_version", F.expr(f"get(filter(_candidates, version -> {qualifies}), 0)"))
-        .select(
-            *(name for name in events.columns if name not in columns),
-            *(F.col(f"_version.{theirs}").alias(name) for name, theirs in columns.items()),
-        )
-    )
-
-
-def _long_timelines(versions: DataFrame, on: Sequence[str], dates: Sequence[str]) -> DataFrame:
-    """The slot width and the last eventful day of each member with a long history."""
-    return broadcast_if_small(
-        versions.groupBy(*on)
-        .agg(F.count("*").alias("_versions"), F.expr(f"max({_greatest(dates)})").alias("_last_day"))
+    dates = list(days.values())
+    needed = {on, *dates, *tie_break, *columns.values()}
+    versions = versions.selectExpr(*(name for name in versions.columns if name in needed)).dropna(subset=[on, *dates])
+    if len(dates) == 1:
+        standing = spells(versions, [on], dates[0], [*dates, *tie_break])
+    else:
+        standing = bitemporal_spells(versions, [on], *dates, tie_break)
+    timelines = broadcast_if_small(
+        versions.groupBy(on)
+        .agg(F.count("*").alias("_versions"), F.expr(f"max({_earliest(dates)})").alias("_last_change"))
         .where(f"_versions > {SHORT_HISTORY}")
-        .selectExpr(*on, "_last_day", f"ceil({_SLOT_BUDGET_DAYS} / _versions) AS _width")
+        .selectExpr(on, "_last_change", f"ceil({_SLOT_BUDGET_DAYS} / _versions) AS _width")
     )
 
-
-def _candidate_lists(
-    versions: DataFrame,
-    timelines: DataFrame,
-    on: Sequence[str],
-    dates: Sequence[str],
-    precedence: Sequence[str],
-    fields: Sequence[str],
-) -> DataFrame:
-    """Per member and slot, best first, the versions that can stand for an event whose earliest date is in it.
-
-    A version cannot qualify before its own earliest date, and cannot win once all dates of a better version
-    have passed. Only the best version of each combination of days is kept, so the calendar, not the number of
-    rows, bounds both the window and the lists.
-    """
-    better = Window.partitionBy(*on).orderBy(*map(F.desc, precedence)).rowsBetween(Window.unboundedPreceding, -1)
-    first_slot, last_slot = _slot(_least(dates)), _slot("coalesce(date_sub(_beaten_on, 1), _last_day)")
-    return (
-        latest_per_key(versions, [*on, *dates], precedence)
-        .withColumn("_beaten_on", F.min(F.expr(_greatest(dates))).over(better))
-        .where(f"_beaten_on IS NULL OR _beaten_on > {_least(dates)}")
-        .join(timelines, list(on), "left")
-        .withColumn("_slot", F.expr(f"explode(sequence({first_slot}, {last_slot}))"))
-        .groupBy(*on, "_slot")
-        .agg(F.sort_array(F.collect_list(F.struct(*fields)), asc=False).alias("_candidates"))
-    )
-
-
-def _slot(day: str) -> str:
-    return f"coalesce(unix_date({day}) div _width, 0)"
+    first, last = (_slot([f"{name}_{end}" for name in dates]) for end in ("first", "last"))
+    slotted_spells = standing.join(timelines, on, "left").selectExpr("*", f"explode(sequence({first}, {last})) AS _slot")
+    slotted_events = events.join(timelines, on, "left").selectExpr(*events.columns, f"{_slot(days)} AS _slot")
+    return interval_join(slotted_events, slotted_spells, {on: on, "_slot": "_slot"}, days, columns).drop("_slot")
 
 
-def _least(columns: Sequence[str]) -> str:
-    return f"least({', '.join(columns)})" if len(columns) > 1 else columns[0]
+def _slot(dates: Iterable[str]) -> str:
+    """The slot of the earliest of ``dates``. A short history is one slot, and so is all time after the last change."""
+    return f"coalesce(unix_date({_earliest([*dates, '_last_change'])}) div _width, 0)"
 
 
-def _greatest(columns: Sequence[str]) -> str:
-    return f"greatest({', '.join(columns)})" if len(columns) > 1 else columns[0]
+def _earliest(dates: Sequence[str]) -> str:
+    return f"least({', '.join(dates)})" if len(dates) > 1 else dates[0]

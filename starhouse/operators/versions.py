@@ -77,20 +77,6 @@ def flag_overlaps(intervals: DataFrame, member: str) -> DataFrame:
     return intervals.join(start_days, [member, START], "left").select(*intervals.columns, overlaps.alias("has_overlap"))
 
 
-def spells_as_latest(rows: DataFrame, member: str, order_by: Sequence[str], filed: str) -> DataFrame:
-    """Find the days on which each row was its member's latest among those ``filed`` so far.
-
-    Adds ``known_from`` and ``known_to``, both included. A member's spells are disjoint, and rows that were
-    outdated when they arrived are left out.
-    """
-    newer = Window.partitionBy(member).orderBy(*map(F.desc, order_by)).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        latest_per_key(rows, [member, filed], order_by)
-        .withColumns({"known_from": F.col(filed), "known_to": end_before(F.min(filed).over(newer))})
-        .where("known_from <= known_to")
-    )
-
-
 def merge_unchanged_periods(periods: DataFrame, member: str, tracked: Sequence[str]) -> DataFrame:
     """Merge neighbouring periods that agree in all ``tracked`` columns; null equals only null.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import interval_join, lookup_join
-from starhouse.operators.versions import spells_as_latest
+from starhouse.operators.spells import spells
 from starhouse.sources.inputs import Inputs
 
 # The order that makes a raw row a member's latest. A snapshot row has no file_date, so any change beats it.
@@ -75,10 +75,9 @@ def with_geography(rows: DataFrame, inputs: Inputs, attributes: Sequence[str], k
     """
     depth = max((i + 1 for i, level in enumerate(GEOGRAPHY) if set(level.attributes) & set(attributes)), default=0)
     for i, level in enumerate(GEOGRAPHY[:depth]):
-        spells = spells_as_latest(inputs[level.table], level.id, NEWEST, "file_date")
+        latest = spells(inputs[level.table], [level.id], "file_date", NEWEST)
         wanted = [name for name in level.attributes if name in attributes]
         onward = [GEOGRAPHY[i + 1].reached_by] if i + 1 < depth else []
-        rows = interval_join(
-            rows, spells, {level.reached_by: level.id}, known_on, wanted + onward, ("known_from", "known_to")
-        )
+        columns = {name: name for name in wanted + onward}
+        rows = interval_join(rows, latest, {level.reached_by: level.id}, {known_on: "file_date"}, columns)
     return rows

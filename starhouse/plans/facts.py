@@ -56,7 +56,7 @@ class KeyLookup:
 
     def _with_key(self, rows: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
         key = dimension.key
-        return with_version(rows, versions, dimension.id, ["valid_from_date", key], {key: key}, self.cutoff)
+        return with_version(rows, versions, dimension.id, [key], {key: key}, self.cutoff)
 
 
 def item_bridge(item_dimension: DataFrame, stock_items: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def with_version(
     sales: DataFrame,
     versions: DataFrame,
     member_id: str,
-    precedence: Sequence[str],
+    tie_break: Sequence[str],
     columns: Mapping[str, str],
     cutoff: date,
 ) -> DataFrame:
@@ -84,5 +84,5 @@ def with_version(
         f"IF(file_date <= DATE '{cutoff}', DATE '{OPEN_END}', order_date) AS _valid_on",
         f"greatest(file_date, DATE '{cutoff}') AS _known_on",
     )
-    not_after = {"valid_from_date": "_valid_on", "_known_from": "_known_on"}
-    return as_of_join(probes, known, [member_id], not_after, precedence, columns).drop("_valid_on", "_known_on")
+    days = {"_valid_on": "valid_from_date", "_known_on": "_known_from"}
+    return as_of_join(probes, known, member_id, days, tie_break, columns).drop(*days)

@@ -43,9 +43,9 @@ def credit_exposure(inputs: Inputs, window_days: int = 30) -> DataFrame:
     with_limit = as_of_join(
         purchases,
         member_rows(inputs, CUSTOMER),
-        on=["customer_id"],
-        not_after={"valid_from_date": "order_date"},
-        precedence=VERSION_ORDER,
+        on="customer_id",
+        days={"order_date": "valid_from_date"},
+        tie_break=VERSION_ORDER,
         columns={"credit_limit": "credit_limit"},
     )
     return with_limit.withColumn("excess", F.col(exposure) - F.col("credit_limit")).where("excess > 0")
