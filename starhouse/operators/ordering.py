@@ -8,7 +8,7 @@ holds most of the rows is spread like any other.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from decimal import Context, Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +27,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, st
     """Add ``name``, which counts from ``start`` without gaps in ``order_by`` order."""
     pinned = _pin(rows, order_by)
     sizes = pinned.groupBy("_part").count().collect()
-    rows_before = _sum_before(dict(sizes), "bigint")
+    rows_before = _sums_before(dict(sizes), "bigint")[F.col("_part")]
     return pinned.select((rows_before + F.col("_place") + start).alias(name), *rows.columns)
 
 
@@ -39,14 +39,14 @@ def with_running_total(rows: DataFrame, order_by: Sequence[Column | str], amount
     pinned = _pin(rows, order_by)
     parts = pinned.groupBy("_part").agg(F.count("*"), F.sum(amount)).collect()
     amount_type = rows.schema[amount].dataType.simpleString()
-    rows_before = _sum_before({part: size for part, size, _ in parts}, "bigint")
-    amount_before = _sum_before({part: subtotal for part, _, subtotal in parts}, amount_type)
+    rows_before = _sums_before({part: size for part, size, _ in parts}, "bigint")[F.col("_part")]
+    amounts_before = _sums_before({part: subtotal for part, _, subtotal in parts}, amount_type)
     so_far = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     return pinned.select(
         *rows.columns,
         (rows_before + F.col("_place") + 1).alias("position"),
-        (amount_before + F.sum(amount).over(so_far)).cast(amount_type).alias("running_total"),
-        F.lit(sum(subtotal for _, _, subtotal in parts)).cast(amount_type).alias("grand_total"),
+        (amounts_before[F.col("_part")] + F.sum(amount).over(so_far)).cast(amount_type).alias("running_total"),
+        F.element_at(amounts_before, -1).alias("grand_total"),
     )
 
 
@@ -84,7 +84,8 @@ def _pin(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return checkpoint(in_order.withColumns({"_part": F.spark_partition_id(), "_place": place}))
 
 
-def _sum_before(per_part: Mapping[int, int | Decimal], data_type: str) -> Column:
-    """The sum of ``per_part`` over all partitions before the row's own."""
-    sums = accumulate((per_part.get(part, 0) for part in range(max(per_part, default=0))), initial=0)
-    return F.expr(f"CAST(array({', '.join(map(str, sums))}) AS array<{data_type}>)[_part]")
+def _sums_before(per_part: Mapping[int, int | Decimal], data_type: str) -> Column:
+    """An array with the sum of ``per_part`` before each partition, and finally the sum of all."""
+    in_order = (per_part.get(part, 0) for part in range(max(per_part, default=0) + 1))
+    sums = accumulate(in_order, Context(prec=38).add, initial=0)
+    return F.expr(f"CAST(array({', '.join(map(str, sums))}) AS array<{data_type}>)")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from starhouse.days import ALL_DAYS, Days
 from starhouse.functions.dates import day_of
-from starhouse.operators.joins import lookup_join
+from starhouse.operators.joins import lookup_join, splittable
 from starhouse.operators.keys import assign_keys, continue_keys
 from starhouse.operators.tables import stack
 from starhouse.operators.versions import latest_per_key, with_validity
@@ -162,7 +162,8 @@ def stock_item_dimension(inputs: Inputs, valid_from: date = ITEMS_VALID_FROM) ->
     """One row per item, keyed in id order, with its color, outer package and the supplier's name at the cutoff."""
     attributes = ["color_name", "package_type_name", "brand", "lead_time_days"]
     items = inputs["stock_items"].select("stock_item_id", "supplier_id", *raw_columns(attributes))
-    supplier = {"supplier_id": "supplier_id"}
-    named = lookup_join(items, inputs["supplier_snapshot"], supplier, {"supplier_name": "supplier_name"})
-    keyed = assign_keys(with_code_names(named, inputs, attributes), ["stock_item_id"], "stock_item_key")
-    return keyed.withColumn("valid_from_date", F.lit(valid_from)).select(*STOCK_ITEM_SCHEMA.names)
+    keyed = with_code_names(assign_keys(items, ["stock_item_id"], "stock_item_key"), inputs, attributes)
+    # A snapshot cut from a full export can hold a supplier twice, which must not double its items.
+    suppliers = splittable(latest_per_key(inputs["supplier_snapshot"], [SUPPLIER.id], ["valid_from", "supplier_name"]))
+    named = lookup_join(keyed, suppliers, {SUPPLIER.id: SUPPLIER.id}, {"supplier_name": "supplier_name"})
+    return named.withColumn("valid_from_date", F.lit(valid_from)).select(*STOCK_ITEM_SCHEMA.names)

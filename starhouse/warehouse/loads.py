@@ -124,8 +124,8 @@ class Loader:
         table.replace(keyed_versions(self.inputs, dimension, days=days, earlier=earlier), days)
 
     def load_stock_items(self, valid_from: date = ITEMS_VALID_FROM) -> DataFrame:
-        """Write the stock item dimension and return it."""
-        return self.warehouse.store(STOCK_ITEMS, stock_item_dimension(self.inputs, valid_from))
+        """Write the stock item dimension in id order and return it."""
+        return self.warehouse.store(STOCK_ITEMS, stock_item_dimension(self.inputs, valid_from).orderBy("stock_item_key"))
 
     def load_calendar(self, calendar: DataFrame) -> DataFrame:
         """Write the date dimension in date order and return it."""
