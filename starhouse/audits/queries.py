@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.audits.inputs import column_profile, dangling_ids, lateness, repeated_records
 from starhouse.audits.loads import missing_keys, reconcile_lines
+from starhouse.audits.stored import broken_rules
 from starhouse.sources.inputs import Inputs
+from starhouse.warehouse.queries import new_loader
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,13 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness(Inputs.from_parquet(spark, data_dir))
 
 
+def stored_star_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load everything, then count the breaches of each rule that the stored star must keep."""
+    loader = new_loader(spark, data_dir)
+    loader.backfill()
+    return broken_rules(loader.warehouse)
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and estimated distinct values for each column of the three largest tables."""
     inputs = Inputs.from_parquet(spark, data_dir)

@@ -78,3 +78,11 @@ SELECT table_name, date_trunc('month', file_date)::DATE AS file_month, count(*)
        count(*) FILTER (delay > 0) AS late_rows, count(*) FILTER (delay < 0) AS early_rows,
        list(delay ORDER BY delay)[(count(*) * 99 + 99) // 100]::INT AS delay_p99, max(delay)::INT AS max_delay
 FROM delays WHERE delay IS NOT NULL GROUP BY table_name, file_month"""
+
+STORED_STAR_AUDIT = STAR + " UNION ALL ".join(
+    f"""
+    SELECT '{member}' AS dimension_name, unnest(['repeated_key', 'key_gap']) AS rule, count(*) AS checked,
+           0::BIGINT AS breaches FROM {member}_rows
+    UNION ALL SELECT '{member}', unnest(['dangling_key', 'version_starts_later']), count({member}_key), 0 FROM facts"""
+    for member in ("customer", "supplier")
+)

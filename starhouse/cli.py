@@ -8,10 +8,11 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from starhouse.audits.stored import broken_rules
 from starhouse.days import Days
 from starhouse.landing.lake import Lake
 from starhouse.landing.prepare import clean_stock_items, split_exports
-from starhouse.landing.staging import stage_inputs
+from starhouse.landing.staging import LakeInputs
 from starhouse.session import build_session
 from starhouse.sources.file_tree import DAILY_AREAS, DIMS, FolderTree
 from starhouse.sources.inputs import Inputs
@@ -32,7 +33,7 @@ def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the delivered days that are not in the lake yet, or one day again."""
-    delivery, lake = FolderTree(spark, args.delivery), Lake(spark, args.lake)
+    delivery, lake = FolderTree(spark, args.delivery, args.suffix), Lake(spark, args.lake)
     if args.full_exports:
         lake.land(delivery, DIMS)
     for area in DAILY_AREAS:
@@ -71,6 +72,15 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Customers with new geography: {repairs.propagate_geography(loader).count()}")
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the stored star's keys, and fail if a rule is broken."""
+    rules = broken_rules(Warehouse(spark, args.warehouse)).collect()
+    for rule in rules:
+        print(f"{rule.dimension_name} {rule.rule}: {rule.breaches} of {rule.checked}")
+    if any(rule.breaches for rule in rules):
+        raise SystemExit(1)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement on the warehouse's views."""
     loader = _loader(spark, args)
@@ -86,7 +96,7 @@ def _loader(spark: SparkSession, args: argparse.Namespace, cutoff: date | None =
     warehouse = Warehouse(spark, args.warehouse)
     cutoff = cutoff or warehouse.cutoff()
     if args.lake:
-        return Loader(stage_inputs(Lake(spark, args.lake), cutoff), warehouse)
+        return Loader(LakeInputs(Lake(spark, args.lake), cutoff), warehouse)
     return Loader(Inputs.from_parquet(spark, args.tables, cutoff), warehouse)
 
 
@@ -104,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        if "warehouse" in folders:
+        if "warehouse" in folders and command is not audit:
             source = options.add_mutually_exclusive_group(required=True)
             source.add_argument("--lake", metavar="FOLDER", help="take the inputs from a lake")
             source.add_argument("--tables", metavar="FOLDER", help="take the inputs from Parquet tables")
@@ -113,12 +123,14 @@ def _parser() -> argparse.ArgumentParser:
     add(prepare, "delivery", "target").add_argument("--cutoff", required=True, **day)
     landing = add(land, "delivery", "lake")
     landing.add_argument("--day", help="land this day again", **day)
+    landing.add_argument("--suffix", default=".csv", help="the ending of data files; prepare writes .txt")
     landing.add_argument("--full-exports", action="store_true", help="also land the full dimension exports")
     add(build, "warehouse").add_argument("--cutoff", required=True, help="the last day of history", **day)
     add(next_day, "warehouse")
     add(catch_up, "warehouse").add_argument("--through", **day)
     add(reload, "warehouse").add_argument("--day", required=True, **day)
     add(repair, "warehouse")
+    add(audit, "warehouse")
     querying = add(sql, "warehouse")
     querying.add_argument("statement")
     querying.add_argument("--output", metavar="FOLDER", help="write the whole result here instead of showing its start")

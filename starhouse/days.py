@@ -88,6 +88,8 @@ class Days:
 
     def holds(self, column: str) -> Column:
         """Test a date column against the set, in a form that prunes folders and Parquet row groups."""
+        if self == ALL_DAYS:
+            return F.expr(f"{column} IS NOT NULL")
         single_days = ", ".join(f"DATE '{first}'" for first, last in self.spans if first == last)
         tests = [f"{column} IN ({single_days})"] if single_days else []
         tests += [

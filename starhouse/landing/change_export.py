@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import day_of
 from starhouse.operators.tables import split_at_cutoff
 from starhouse.session import run_together
+from starhouse.sources.day_table import rows_per_day, spread_days
 from starhouse.sources.file_tree import CHANGES
 from starhouse.sources.folders import glob, listing_in_bulk, no_rows, replace_folders
 from starhouse.sources.schemas import DATE, ENTITIES, TEXT, columns
@@ -40,7 +41,7 @@ def export_changes(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     def export(entity: str) -> None:
         _, changes = split_at_cutoff(tables[entity].select(*ENTITIES[entity].names), "valid_from", cutoff)
         placed = changes.withColumns({CHANGES.day_level: day_of("valid_from"), "entity": F.lit(entity)})
-        balanced = placed.hint("rebalance", CHANGES.day_level)
+        balanced = spread_days(placed, CHANGES.day_level, rows_per_day(placed, CHANGES.day_level))
         replace_folders(balanced, f"{root}/{CHANGES.name}", CHANGES.levels, f"*/entity={entity}", "csv", **_CSV)
 
     run_together(spark, *(partial(export, entity) for entity in tables))

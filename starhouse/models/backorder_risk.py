@@ -64,7 +64,10 @@ def order_features(inputs: Inputs) -> DataFrame:
 
 def train(orders: DataFrame, folder: str) -> None:
     """Fit a logistic regression to rows of :func:`order_features`, and store it in a folder that must be new."""
-    examples = orders.select(F.col("needs_backorder").cast("double").alias("label"), _vector())
+    # Laplace's prior: one featureless order of each outcome, so that even a history without backorders has a model.
+    prior = orders.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1", f"array_repeat(0D, {len(_LINE_FEATURES) + 1})")
+    outcomes = orders.select("needs_backorder", "features").union(prior)
+    examples = outcomes.select(F.col("needs_backorder").cast("double").alias("label"), _vector())
     LogisticRegression(regParam=1e-3, maxIter=40, tol=1e-4).fit(examples).save(folder)
 
 

@@ -33,7 +33,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], colum
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare a lookup that was aggregated by its join key for a join with a skewed side.
+    """Prepare a lookup that is already partitioned by its join key for a join with a skewed side.
 
     Spark would join it in place, and can then neither learn its size nor split a hot key of the other side.
     """

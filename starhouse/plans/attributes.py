@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import interval_join, lookup_join
+from starhouse.operators.joins import interval_join, lookup_join, splittable
 from starhouse.operators.spells import spells
 from starhouse.sources.inputs import Inputs
 
@@ -75,7 +75,7 @@ def with_geography(rows: DataFrame, inputs: Inputs, attributes: Sequence[str], k
     """
     depth = max((i + 1 for i, level in enumerate(GEOGRAPHY) if set(level.attributes) & set(attributes)), default=0)
     for i, level in enumerate(GEOGRAPHY[:depth]):
-        latest = spells(inputs[level.table], [level.id], "file_date", NEWEST)
+        latest = splittable(spells(inputs[level.table], [level.id], "file_date", NEWEST))
         wanted = [name for name in level.attributes if name in attributes]
         onward = [GEOGRAPHY[i + 1].reached_by] if i + 1 < depth else []
         columns = {name: name for name in wanted + onward}

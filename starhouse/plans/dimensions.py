@@ -106,16 +106,17 @@ STOCK_ITEM_SCHEMA = columns(
 ITEMS_VALID_FROM = date(2013, 1, 1)
 
 
-def member_rows(inputs: Inputs, dimension: Dimension) -> DataFrame:
-    """The raw snapshot and change rows together, with ``valid_from_date``, ``load_date`` and ``from_snapshot``.
+def member_rows(inputs: Inputs, dimension: Dimension, days: Days = ALL_DAYS) -> DataFrame:
+    """The raw snapshot and change rows loaded on ``days``, with ``valid_from_date``, ``load_date`` and ``from_snapshot``.
 
     A snapshot row is loaded on the cutoff day. Its ``file_date`` is null, which sorts it ahead of every change.
     """
-    snapshot = inputs[f"{dimension.member}_snapshot"].selectExpr(
-        "*", f"DATE '{inputs.cutoff}' AS load_date", "true AS from_snapshot"
-    )
-    changes = inputs[f"{dimension.member}_changes"].selectExpr("*", "file_date AS load_date", "false AS from_snapshot")
-    return stack([snapshot, changes]).withColumn("valid_from_date", day_of("valid_from"))
+    changes = inputs.filed(f"{dimension.member}_changes", days)
+    parts = [changes.selectExpr("*", "file_date AS load_date", "false AS from_snapshot")]
+    if inputs.cutoff in days:
+        snapshot = inputs[f"{dimension.member}_snapshot"]
+        parts.append(snapshot.selectExpr("*", f"DATE '{inputs.cutoff}' AS load_date", "true AS from_snapshot"))
+    return stack(parts).withColumn("valid_from_date", day_of("valid_from"))
 
 
 def latest_rows(inputs: Inputs, entity: str) -> DataFrame:
@@ -144,8 +145,7 @@ def keyed_versions(
     attributes = dimension.attributes.names if attributes is None else attributes
     bookkeeping = ["valid_from_date", "from_snapshot", "load_date"]
     key_order = ["file_date", dimension.id, "valid_from"]
-    rows = member_rows(inputs, dimension).where(days.holds("load_date"))
-    rows = rows.select(*key_order, *raw_columns(attributes), *bookkeeping)
+    rows = member_rows(inputs, dimension, days).select(*key_order, *raw_columns(attributes), *bookkeeping)
     if earlier is None:
         keyed = assign_keys(rows, key_order, dimension.key)
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.days import Days
 from starhouse.functions.dates import date_key
+from starhouse.operators.joins import splittable
 from starhouse.plans.dimensions import CUSTOMER, SUPPLIER, Dimension
 from starhouse.plans.sales import SAME_ORDER_AND_DAY, with_version
 from starhouse.sources.inputs import Inputs
@@ -62,28 +63,28 @@ class KeyLookup:
 def item_bridge(item_dimension: DataFrame, stock_items: DataFrame) -> DataFrame:
     """Each item of the dimension with its key and its supplier's id. An item outside the dimension has neither."""
     keys = item_dimension.select("stock_item_id", "stock_item_key")
-    return keys.join(stock_items.select("stock_item_id", "supplier_id"), "stock_item_id", "left")
+    return splittable(keys.join(stock_items.select("stock_item_id", "supplier_id"), "stock_item_id", "left"))
 
 
 def daily_facts(inputs: Inputs, keys: KeyLookup, days: Days) -> DataFrame:
     """The facts of the sales filed on ``days``. The customer is looked up once per order, not once per line."""
-    orders = keys.with_customer_key(inputs["sales_orders"].where(days.holds("file_date")).select(*_ORDER_COLUMNS))
-    lines = inputs["sales_order_lines"].where(days.holds("file_date")).select(*_LINE_COLUMNS)
+    orders = keys.with_customer_key(inputs.filed("sales_orders", days).select(*_ORDER_COLUMNS))
+    lines = inputs.filed("sales_order_lines", days).select(*_LINE_COLUMNS)
     return _as_facts(keys.with_item_and_supplier_keys(lines.join(orders, SAME_ORDER_AND_DAY)))
 
 
 def history_facts(inputs: Inputs, keys: KeyLookup) -> DataFrame:
     """All history in one piece, matching lines to orders by id alone, whatever days they were filed on."""
-    in_history = Days.through(inputs.cutoff).holds("file_date")
-    orders = keys.with_customer_key(inputs["sales_orders"].where(in_history).select(*_ORDER_COLUMNS))
-    lines = inputs["sales_order_lines"].where(in_history).select(*_LINE_COLUMNS).drop("file_date")
+    history = Days.through(inputs.cutoff)
+    orders = keys.with_customer_key(inputs.filed("sales_orders", history).select(*_ORDER_COLUMNS))
+    lines = inputs.filed("sales_order_lines", history).select(*_LINE_COLUMNS).drop("file_date")
     return _as_facts(keys.with_item_and_supplier_keys(lines.join(orders, "order_id"))).drop(FACT_DAY)
 
 
 def stray_line_facts(inputs: Inputs, keys: KeyLookup, days: Days) -> DataFrame:
     """Facts for lines that were filed on another of ``days`` than their order, as if they had come with it."""
-    orders = inputs["sales_orders"].where(days.holds("file_date")).select(*_ORDER_COLUMNS)
-    lines = inputs["sales_order_lines"].where(days.holds("file_date")).select(*_LINE_COLUMNS)
+    orders = inputs.filed("sales_orders", days).select(*_ORDER_COLUMNS)
+    lines = inputs.filed("sales_order_lines", days).select(*_LINE_COLUMNS)
     strays = lines.withColumnRenamed("file_date", "line_file_date").join(orders, "order_id")
     strays = strays.where("line_file_date != file_date")
     return _as_facts(keys.with_item_and_supplier_keys(keys.with_customer_key(strays)), "line_file_date")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starhouse.days import ALL_DAYS, Days
@@ -20,12 +21,16 @@ from starhouse.sources.folders import (
     writing_many_folders,
 )
 
+# A day is only cut into pieces of at least this many rows.
+MIN_PIECE_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class DayTable:
     """A table under ``root/<day_column>=<day>/`` whose files are sorted by ``sort_by``.
 
-    Writes are rebalanced by day: an ordinary day gets one file, and a very busy one is split between tasks.
+    An ordinary day gets one file, and a very busy one is written by several tasks. If ``is_ordered``, such a day
+    is cut by ranges of ``sort_by``, so that its files are in order too.
     """
 
     spark: SparkSession
@@ -33,6 +38,11 @@ class DayTable:
     schema: StructType
     day_column: str
     sort_by: Sequence[str] = ()
+    is_ordered: bool = False
+
+    def days(self) -> Days:
+        """The days that have a folder."""
+        return Days.of(day_folders(self.spark, self.root, ALL_DAYS).values())
 
     def read(self, days: Days | date = ALL_DAYS) -> DataFrame:
         """The rows stored for ``days``, with the day taken from the folder. No other folder is opened."""
@@ -41,19 +51,40 @@ class DayTable:
             return no_rows(self.spark, self.schema)
         with listing_in_bulk(self.spark):
             stored = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*folders)
-        return stored.select(*self.schema.names)
+        return stored.selectExpr(*self.schema.names)
 
-    def replace(self, rows: DataFrame, days: Days | date) -> None:
-        """Make ``days`` hold exactly their share of ``rows``, which may be nothing. Other days stay untouched."""
+    def replace(self, rows: DataFrame, days: Days | date, day_sizes: Mapping[date, int] | None = None) -> None:
+        """Make ``days`` hold exactly their share of ``rows``, which may be nothing. Other days stay untouched.
+
+        Spark splits a day that is too large for one task. With the rough ``day_sizes`` in rows, a day is also
+        split as soon as it is more than its share of this write.
+        """
         days = Days.of(days)
-        laid_out = self._lay_out(rows.where(days.holds(self.day_column)))
+        laid_out = self._lay_out(rows.where(days.holds(self.day_column)), day_sizes or {})
         replace_folders(laid_out, self.root, [self.day_column], day_scope(self.spark, self.root, days), "parquet")
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the days of ``rows``, next to those already there."""
         with writing_many_folders(rows.sparkSession):
-            self._lay_out(rows).write.parquet(self.root, mode="append", partitionBy=self.day_column)
+            self._lay_out(rows, {}).write.parquet(self.root, mode="append", partitionBy=self.day_column)
+
+    def _lay_out(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> DataFrame:
+        rows, order = conform(rows, self.schema), [self.day_column, *self.sort_by]
+        spread = rows.repartitionByRange(*order) if self.is_ordered else spread_days(rows, self.day_column, day_sizes)
+        return spread.sortWithinPartitions(*order)
+
+
+def rows_per_day(rows: DataFrame, day_column: str) -> dict[date, int]:
+    """The number of rows of each day. The calendar bounds its size."""
+    return dict(rows.groupBy(day_column).count().collect())
+
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        balanced = conform(rows, self.schema).hint("rebalance", self.day_column)
-        return balanced.sortWithinPartitions(self.day_column, *self.sort_by)
+def spread_days(rows: DataFrame, day_column: str, day_sizes: Mapping[date, int]) -> DataFrame:
+    """Bring each day's rows together, but salt the days that would keep one core busy while the others idle."""
+    piece_rows = max(sum(day_sizes.values()) / (4 * rows.sparkSession.sparkContext.defaultParallelism), MIN_PIECE_ROWS)
+    busy = {day: int(size / piece_rows) for day, size in day_sizes.items() if size >= 2 * piece_rows}
+    if not busy:
+        return rows.hint("rebalance", day_column)
+    pieces = ", ".join(f"DATE '{day}', {count}" for day, count in busy.items())
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(*), map({pieces})[{day_column}])"))
+    return salted.hint("rebalance", day_column, "_salt").drop("_salt")

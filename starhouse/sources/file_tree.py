@@ -18,7 +18,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.days import ALL_DAYS, Days
@@ -26,7 +26,7 @@ from starhouse.functions.text import strict_cast
 from starhouse.sources.delimited import Dialect, Quoted, parse_records
 from starhouse.sources.folders import day_folders, glob
 from starhouse.sources.schemas import DATE
-from starhouse.sources.text_files import read_lines, split_lines
+from starhouse.sources.text_files import deal_out, read_lines, split_lines
 
 DELIVERED = Quoted("|")
 
@@ -87,10 +87,8 @@ class PackedTree(FileTree):
         return cls(spark.read.parquet(f"{folder}/extract_files.parquet"))
 
     def lines(self, area: Area, days: Days | date = ALL_DAYS, entities: Collection[str] | None = None) -> DataFrame:
-        lines = split_lines(self._files(area, Days.of(days), entities))
-        # One row can hold a huge file, so its lines are dealt out before the costly parsing.
-        runs = lines.withColumn("_run", F.expr("line_number div 1024"))
-        return runs.hint("rebalance", "file_path", "_run").drop("_run")
+        # One row can hold a huge file, and Spark cannot split a row.
+        return deal_out(split_lines(self._files(area, Days.of(days), entities)))
 
     def days(self, area: Area) -> Days:
         return Days.found_in(self._files(area, ALL_DAYS, None), "file_date")
@@ -98,7 +96,7 @@ class PackedTree(FileTree):
     def _files(self, area: Area, days: Days, entities: Collection[str] | None) -> DataFrame:
         place = _Place(area, rf"\A{_path_pattern(area, label='')}[^/]+\.csv\z")
         in_area = self.files.where(F.col("file_path").startswith(f"{area.name}/"))
-        return in_area.where(place.is_in(days, entities)).select("file_path", place.entity, place.day, "file_text")
+        return place.select(in_area.select("file_path", "file_text"), days, entities)
 
 
 @dataclass(frozen=True)
@@ -117,8 +115,7 @@ class FolderTree(FileTree):
         folders = day_folders(self.spark, top, Days.of(days)) if area.day_level else glob(self.spark, top)
         pattern = rf"/{_path_pattern(area, label=r'(?:\w+=)?')}(?:batch=[0-9]+/)?[^/]+{re.escape(self.suffix)}\z"
         place = _Place(area, pattern, is_uri=True)
-        lines = read_lines(self.spark, list(folders), self.suffix, place.is_in(ALL_DAYS, entities))
-        return lines.select("file_path", place.entity, place.day, "header", "line_number", "text")
+        return read_lines(self.spark, list(folders), self.suffix, lambda files: place.select(files, ALL_DAYS, entities))
 
     def days(self, area: Area) -> Days:
         return Days.of(day_folders(self.spark, self._top(area), ALL_DAYS).values())
@@ -144,25 +141,23 @@ class _Place:
     pattern: str
     is_uri: bool = False
 
-    @property
-    def day(self) -> Column:
-        return F.expr(strict_cast(self._group(1), DATE)).alias("file_date")
+    def select(self, files: DataFrame, days: Days, entities: Collection[str] | None) -> DataFrame:
+        """Keep the area's data files for ``days`` and ``entities``, and add their ``entity`` and ``file_date``."""
+        day = strict_cast(self._group(1), DATE)
+        placed = files.where(F.col("file_path").rlike(self.pattern))
+        placed = placed.selectExpr("*", f"{self._entity()} AS entity", f"{day} AS file_date")
+        if self.area.day_level:
+            placed = placed.where(days.holds("file_date"))
+        return placed if entities is None else placed.where(F.col("entity").isin(*entities))
 
-    @property
-    def entity(self) -> Column:
+    def _entity(self) -> str:
         if not self.area.by_entity:
-            return F.lit(self.area.name).alias("entity")
+            return f"'{self.area.name}'"
         if not self.is_uri:
-            return F.expr(self._group(2)).alias("entity")
+            return self._group(2)
         folder = _percent_decoded(self._group(2))
         value = _percent_decoded(f"substr({folder}, {len('entity=') + 1})")
-        return F.expr(f"IF(startswith({folder}, 'entity='), {value}, {folder})").alias("entity")
-
-    def is_in(self, days: Days, entities: Collection[str] | None) -> Column:
-        test = F.col("file_path").rlike(self.pattern)
-        if self.area.day_level:
-            test &= days.holds(strict_cast(self._group(1), DATE))
-        return test if entities is None else test & self.entity.isin(*entities)
+        return f"IF(startswith({folder}, 'entity='), {value}, {folder})"
 
     def _group(self, number: int) -> str:
         return f"regexp_extract(file_path, r'{self.pattern}', {number})"

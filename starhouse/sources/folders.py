@@ -18,9 +18,14 @@ _DAY_FOLDER = re.compile(r"(?:\w+=)?([0-9]{4}-[0-9]{2}-[0-9]{2})")
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob pattern, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    if not found:
+        return []
+    # Joined inside the JVM, because fetching thousands of paths one by one takes longer than listing them.
+    paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+    return sorted(paths.mkString("\n").split("\n"))
 
 
 def base_name(path: str) -> str:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from datetime import date
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.operators.tables import conform
-from starhouse.sources.schemas import INPUT_TABLES
+from starhouse.days import Days
+from starhouse.operators.tables import conform, stack
+from starhouse.session import run_together
+from starhouse.sources.schemas import DAILY_TABLES, INPUT_TABLES
 
 # The last day of history: snapshots describe this day, and daily loads start on the next.
 DEFAULT_CUTOFF = date(2019, 12, 31)
@@ -24,7 +28,8 @@ class Inputs:
         self.spark = spark
         self.cutoff = cutoff
         self._open_table = open_table
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[Hashable, DataFrame] = {}
+        self._locks: dict[Hashable, Lock] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF) -> Inputs:
@@ -32,10 +37,27 @@ class Inputs:
         return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), cutoff)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = conform(self._open_table(name), INPUT_TABLES[name], name)
-        return self._opened[name]
+        return self._once(name, lambda: conform(self._open_table(name), INPUT_TABLES[name], name))
+
+    def check(self) -> None:
+        """Open all tables, so that a missing one or a missing column shows before any work is done."""
+        run_together(self.spark, *(partial(self.__getitem__, name) for name in INPUT_TABLES))
+
+    def filed(self, name: str, days: Days) -> DataFrame:
+        """The rows of a daily table that were filed on ``days``."""
+        return self[name].where(days.holds("file_date"))
+
+    def filing_days(self) -> Days:
+        """The days on which anything was filed."""
+        return Days.found_in(stack(self[name].select("file_date") for name in DAILY_TABLES), "file_date")
 
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs with other rows for the named tables."""
         return Inputs(self.spark, lambda name: tables[name] if name in tables else self[name], self.cutoff)
+
+    def _once(self, key: Hashable, open_rows: Callable[[], DataFrame]) -> DataFrame:
+        """Open ``key`` a single time, even if concurrent loads ask for it."""
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._opened:
+                self._opened[key] = open_rows()
+        return self._opened[key]

@@ -41,13 +41,15 @@ class LoadLog:
 
     def entries(self) -> list[Row]:
         """All entries, oldest first."""
-        if not glob(self.spark, f"{self.root}/part-*"):
-            return []
-        return sorted(self.spark.read.schema(_ENTRY).parquet(self.root).collect())
+        return sorted(self.spark.read.schema(_ENTRY).parquet(self.root).collect()) if self._files() else []
+
+    def _files(self) -> list[str]:
+        """One file per entry."""
+        return glob(self.spark, f"{self.root}/part-*")
 
     def _append(self, days: Days, is_loaded: bool) -> None:
         if not days:
             return
-        number = max((entry.entry for entry in self.entries()), default=0) + 1
+        number = len(self._files()) + 1
         spans = ", ".join(f"({number}, {is_loaded}, DATE '{first}', DATE '{last}')" for first, last in days.spans)
         self.spark.sql(f"VALUES {spans}").toDF(*_ENTRY.names).coalesce(1).write.parquet(self.root, mode="append")

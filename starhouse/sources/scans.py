@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from starhouse.days import ALL_DAYS, Days
 from starhouse.sources import delimited
-from starhouse.sources.file_tree import CHANGES, Area, FolderTree
+from starhouse.sources.file_tree import CHANGES, DIMS, Area, FolderTree
 from starhouse.sources.folders import glob
-from starhouse.sources.schemas import ENTITIES
+from starhouse.sources.schemas import CODE_LIST, CODE_LISTS, ENTITIES
 from starhouse.sources.text_files import read_lines
 
 
@@ -35,6 +35,11 @@ class Scan:
         """The other records with their file, line and reason. A missing declared column is named here."""
         return delimited.rejects(delimited.with_faults(self.records.withColumn("entity", F.lit("")), {"": self.schema}))
 
+    def set_aside(self, folder: str) -> DataFrame:
+        """Store the rejects as Parquet in a ``folder`` that must be new, and return the valid rows."""
+        self.rejects.write.parquet(folder)
+        return self.rows
+
 
 def scan_typed(spark: SparkSession, folder: str, schema: StructType, separator: str = "|") -> Scan:
     """Read the ``.csv`` files of a folder with a declared schema, binding columns by each file's own header."""
@@ -53,6 +58,15 @@ def scan_inferred(spark: SparkSession, folder: str, separator: str = "|", pinned
     return delimited.lenient_rows(records, StructType(list(fields.values())), "file_path")
 
 
+def scan_code_lists(spark: SparkSession, root: str) -> DataFrame:
+    """A delivery's code lists as one table. Their types are inferred; a column that surprises is pinned."""
+    folders = f"{root}/{DIMS.name}/{{{','.join(CODE_LISTS)}}}"
+    codes, wanted = scan_inferred(spark, folders), [field for field in CODE_LIST if field.name != "valid_to"]
+    if surprises := [field for field in wanted if (field.name, field.dataType.simpleString()) not in codes.dtypes]:
+        codes = scan_inferred(spark, folders, pinned=StructType(surprises))
+    return codes.selectExpr("element_at(split(file_path, '/'), -2) AS list_name", *(field.name for field in wanted))
+
+
 def scan_day_folders(spark: SparkSession, root: str, area: Area, days: Days | date = ALL_DAYS) -> Scan:
     """Read orders or order lines from a delivery's ``name=DAY`` folders, with the folder's day as ``file_date``."""
     return Scan(FolderTree(spark, root).records(area, days), ENTITIES[area.name], ("file_date",))

@@ -6,9 +6,9 @@ disagree about their columns, so they are read as text and parsed by :mod:`starh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import broadcast_if_small
@@ -34,54 +34,65 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def deal_out(lines: DataFrame) -> DataFrame:
+    """Spread runs of lines evenly over all tasks. Parsing a line costs far more than shuffling it."""
+    return lines.withColumn("_run", F.expr("line_number div 1024")).hint("rebalance", "file_path", "_run").drop("_run")
+
+
 def read_lines(
     spark: SparkSession,
     folders: Sequence[str],
     suffix: str,
-    wanted: Column | None = None,
+    by_path: Callable[[DataFrame], DataFrame] = lambda files: files,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The lines of all files below ``folders`` whose name ends in ``suffix``; ``file_path`` is the file's URI.
 
-    ``wanted`` is a test on ``file_path``; files that fail it are not opened. Small files need no shuffle. Large
-    ones are split between tasks.
+    ``by_path`` may filter on ``file_path`` and derive columns from it; files that it drops are not opened. Files
+    are read whole, and only shuffled if a few bulky ones would leave most cores idle. Files larger than
+    ``whole_file_bytes`` are split between tasks.
     """
     if not folders:
-        return no_rows(spark, LINES)
+        return by_path(no_rows(spark, LINES))
 
     def scan(whole: bool) -> DataFrame:
         with listing_in_bulk(spark):
-            text = spark.read.text(
+            return spark.read.text(
                 list(folders), wholetext=whole, lineSep="\n", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True
             )
-        files = text.where(f"_metadata.file_size {'<=' if whole else '>'} {whole_file_bytes}").selectExpr(
-            "_metadata.file_path AS file_path", "_metadata.file_block_start AS block", "value"
-        )
-        return files if wanted is None else files.where(wanted)
 
-    lines = split_lines(scan(whole=True).selectExpr("file_path", "value AS file_text"))
-    blocks = scan(whole=False)
-    return lines if blocks.isEmpty() else lines.unionByName(_number_blocks(blocks))
+    path, is_small = "_metadata.file_path AS file_path", F.col("_metadata.file_size") <= whole_file_bytes
+    files = scan(whole=True)
+    lines = split_lines(by_path(files.where(is_small).selectExpr(path, "value AS file_text")))
+    bulky_tasks = _task_count(files.where(F.col("_metadata.file_size") > whole_file_bytes // 16))
+    if 0 < bulky_tasks < 4 * spark.sparkContext.defaultParallelism:
+        lines = deal_out(lines)
+    if not bulky_tasks or not _task_count(files.where(~is_small)):
+        return lines
+    blocks = scan(whole=False).where(~is_small).selectExpr(path, "_metadata.file_block_start AS block", "value")
+    return lines.unionByName(_number_blocks(by_path(blocks), by_path))
+
 
+def _task_count(files: DataFrame) -> int:
+    """How many tasks a scan has. Spark knows that from the listing, without running anything."""
+    return files.rdd.getNumPartitions()
 
-def _number_blocks(blocks: DataFrame) -> DataFrame:
+
+def _number_blocks(blocks: DataFrame, by_path: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Number the lines of files that were read in blocks, from one row of counts per block.
 
     The lines are stored first, because a second scan might cut the files at other places.
     """
-    lines = materialize(
-        blocks.selectExpr(
-            "file_path", "block", "monotonically_increasing_id() AS place", r"regexp_replace(value, r'\r\z', '') AS text"
-        )
-    )
+    text = r"regexp_replace(value, r'\r\z', '') AS text"
+    lines = materialize(blocks.selectExpr("file_path", "block", "monotonically_increasing_id() AS place", text))
     so_far = Window.partitionBy("file_path").orderBy("block")
     sizes = lines.groupBy("file_path", "block").agg(F.min("place").alias("place"), F.count("*").alias("size"))
     headers = lines.where("block = 0").join(sizes, ["file_path", "block", "place"], "left_semi")
     shifts = sizes.select(
         "file_path", "block", (F.sum("size").over(so_far) - F.col("size") - F.col("place") + 1).alias("shift")
     ).join(headers.selectExpr("file_path", "text AS header"), "file_path")
-    numbered = lines.join(materialize(shifts), ["file_path", "block"])
-    return numbered.selectExpr("file_path", "header", "place + shift AS line_number", "text")
+    numbered = lines.join(materialize(by_path(shifts)), ["file_path", "block"])
+    return numbered.withColumn("line_number", F.expr("place + shift")).drop("block", "place", "shift")
 
 
 def write_lines(

@@ -26,9 +26,7 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
-    def start(
-        self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()

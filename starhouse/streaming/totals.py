@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from starhouse.days import Days
 from starhouse.functions.dates import week_start
 from starhouse.functions.measures import line_measures, line_value, summed_measures, total
-from starhouse.operators.joins import lookup_join
 from starhouse.operators.tables import stack
 from starhouse.plans.sales import SAME_ORDER_AND_DAY
-from starhouse.session import materialize
+from starhouse.session import checkpoint
 from starhouse.sources.batch_tables import AppendTable, UpsertTable
 from starhouse.sources.schemas import DATE, DECIMAL, ID, columns
 from starhouse.streaming.runner import Run
@@ -35,10 +34,10 @@ def maintain_daily_revenue(orders: DataFrame, lines: DataFrame, table: UpsertTab
     ledger = AppendTable(table.spark, f"{table.root}/ledger", _LEDGER)
 
     def add(batch: DataFrame, number: int) -> None:
-        arrived = materialize(_per_order(batch))
+        arrived = checkpoint(_per_order(batch))
         earlier = ledger.read().where(Days.found_in(arrived, "file_date").holds("file_date"))
         # The totals go first: once the ledger has this batch, the state before it can no longer be told.
-        table.merge(number, materialize(_gains(earlier, arrived)), _add_up)
+        _add_to(table, number, _gains(earlier, arrived))
         ledger.append(number, arrived.sortWithinPartitions("file_date"))
 
     order_rows = orders.selectExpr(*SAME_ORDER_AND_DAY, "order_date", "1 AS copies")
@@ -72,8 +71,10 @@ def _gains(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(stored: DataFrame, gains: DataFrame) -> DataFrame:
-    return stack([stored, gains]).groupBy("order_date").agg(*summed_measures())
+def _add_to(table: UpsertTable, number: int, gains: DataFrame) -> None:
+    """Add ``gains`` to the totals stored under the same keys."""
+    sums = [total(name).alias(name) for name in table.schema.names if name not in table.key]
+    table.merge(number, checkpoint(gains), lambda *sides: stack(sides).groupBy(*table.key).agg(*sums))
 
 
 def weekly_demand_table(spark: SparkSession, root: str) -> UpsertTable:
@@ -82,12 +83,16 @@ def weekly_demand_table(spark: SparkSession, root: str) -> UpsertTable:
 
 
 def maintain_weekly_demand(lines: DataFrame, stock_items: DataFrame, table: UpsertTable, run: Run) -> StreamingQuery:
-    """Keep the ordered quantity and value per supplier and week of filing. The state is one row per result row."""
-    supplied = lookup_join(lines, stock_items, {"stock_item_id": "stock_item_id"}, {"supplier_id": "supplier_id"})
-    weekly = supplied.groupBy(week_start("file_date").alias("week_start"), "supplier_id").agg(*line_measures())
+    """Keep the ordered quantity and value per supplier and week of filing.
 
-    def store(updated: DataFrame, number: int) -> None:
-        # Computing the batch is what commits its state, so that happens exactly once, even for a repeat.
-        table.merge(number, materialize(updated), lambda _, rows: rows)
+    A batch is summed up by item before it meets the item table. A stream-static join would send all lines of a
+    bestseller to one task, because Spark does not split hot keys in a query with state.
+    """
+
+    def add(batch: DataFrame, number: int) -> None:
+        per_item = batch.groupBy(week_start("file_date").alias("week_start"), "stock_item_id").agg(*line_measures())
+        supplied = per_item.join(stock_items.select("stock_item_id", "supplier_id"), "stock_item_id", "left")
+        gains = supplied.groupBy(*table.key).agg(*summed_measures())
+        _add_to(table, number, gains.withColumnRenamed("revenue", "order_value"))
 
-    return run.start(weekly.withColumnRenamed("revenue", "order_value"), store, output_mode="update")
+    return run.start(lines.select("file_date", "stock_item_id", "quantity", "unit_price"), add)

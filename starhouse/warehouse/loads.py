@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starhouse.days import ALL_DAYS, Days
 from starhouse.landing.lake import Lake
-from starhouse.landing.staging import stage_inputs
+from starhouse.landing.staging import LakeInputs
 from starhouse.operators.tables import conform, stack
 from starhouse.plans.calendar import missing_days
 from starhouse.plans.dimensions import (
@@ -29,12 +29,13 @@ from starhouse.plans.dimensions import (
     stock_item_dimension,
 )
 from starhouse.plans.facts import KeyLookup, daily_facts, history_facts, item_bridge
-from starhouse.session import materialize, run_together
+from starhouse.session import checkpoint, run_together
+from starhouse.sources.day_table import rows_per_day
 from starhouse.sources.file_tree import AREAS, DIMS, FileTree
 from starhouse.sources.folders import no_rows
 from starhouse.sources.inputs import Inputs
 from starhouse.sources.load_log import LoadLog
-from starhouse.sources.schemas import CALENDAR, DAILY_TABLES, INPUT_TABLES
+from starhouse.sources.schemas import CALENDAR, DAILY_TABLES
 from starhouse.warehouse.store import DATES, STOCK_ITEMS, Warehouse
 
 # A load of at most this many days touches few members, and first narrows the dimensions to those.
@@ -62,7 +63,7 @@ class Loader:
         The result is that of :meth:`build` and :meth:`catch_up`, but each table is written in a single pass.
         """
         spark, cutoff, log = self.inputs.spark, self.inputs.cutoff, self.warehouse.log
-        run_together(spark, *(partial(self.inputs.__getitem__, name) for name in INPUT_TABLES))
+        self.inputs.check()
         if calendar is None:
             calendar = missing_days(no_rows(spark, CALENDAR), self.inputs["sales_orders"])
         load_calendar = partial(self.load_calendar, conform(calendar, CALENDAR, "The calendar"))
@@ -120,7 +121,11 @@ class Loader:
         if days.first <= self.inputs.cutoff:
             days |= Days.through(self.inputs.cutoff)
         table = self.warehouse.versions(dimension)
-        earlier = table.read(Days.before(days.first)) if days.first > self.inputs.cutoff else None
+        earlier = None
+        if stored := table.days() & Days.before(days.first):
+            # Keys rise from batch to batch, so the last batch has the greatest unless it was withdrawn.
+            last_batch = table.read(stored.last)
+            earlier = table.read(stored) if last_batch.isEmpty() else last_batch
         table.replace(keyed_versions(self.inputs, dimension, days=days, earlier=earlier), days)
 
     def load_stock_items(self, valid_from: date = ITEMS_VALID_FROM) -> DataFrame:
@@ -134,7 +139,12 @@ class Loader:
     def load_sales(self, days: Days | date) -> None:
         """Write the facts of ``days``, historical or daily. The dimensions must be loaded through the last one."""
         days = Days.of(days)
-        self.warehouse.facts.replace(daily_facts(self.inputs, self.key_lookup(days), days), days)
+        facts, day_sizes = run_together(
+            self.inputs.spark,
+            lambda: daily_facts(self.inputs, self.key_lookup(days), days),
+            lambda: rows_per_day(self.inputs.filed("sales_order_lines", days), "file_date"),
+        )
+        self.warehouse.facts.replace(facts, days, day_sizes)
 
     def load_history_by_order_id(self) -> DataFrame:
         """Write all history in one piece, also matching lines filed apart from their order, and return it.
@@ -149,16 +159,15 @@ class Loader:
         items = item_bridge(self.warehouse.table(STOCK_ITEMS), self.inputs["stock_items"])
         members: dict[Dimension, DataFrame] = {}
         if len(days) <= _SHORT_LOAD_DAYS:
-            filed = days.holds("file_date")
-            sold = self.inputs["sales_order_lines"].where(filed).select("stock_item_id").distinct()
-            items = materialize(items.join(sold, "stock_item_id", "left_semi"))
-            members = {CUSTOMER: self.inputs["sales_orders"].where(filed), SUPPLIER: items}
+            sold = self.inputs.filed("sales_order_lines", days).select("stock_item_id").distinct()
+            items = checkpoint(items.join(sold, "stock_item_id", "left_semi"))
+            members = {CUSTOMER: self.inputs.filed("sales_orders", days), SUPPLIER: items}
 
         def gather(dimension: Dimension) -> DataFrame:
             versions = self.warehouse.versions(dimension).read(Days.through(max(days.last, self.inputs.cutoff)))
             if members:
                 versions = versions.join(members[dimension].select(dimension.id).distinct(), dimension.id, "left_semi")
-            return materialize(versions.drop(*dimension.attributes.names))
+            return checkpoint(versions.drop(*dimension.attributes.names))
 
         customers, suppliers = run_together(self.inputs.spark, partial(gather, CUSTOMER), partial(gather, SUPPLIER))
         return KeyLookup(customers, suppliers, items, self.inputs.cutoff)
@@ -179,23 +188,23 @@ class Loader:
 
     def _last_known_day(self) -> date:
         """The last day that has input or was ever loaded: a reopened day must be redone even if it is now empty."""
-        filed = stack(self.inputs[name].select("file_date") for name in DAILY_TABLES).agg(F.max("file_date"))
-        return max([filed.first()[0] or date.min, *(entry.last_day for entry in self.warehouse.log.entries())])
+        logged = Days.of([self.inputs.cutoff, *(entry.last_day for entry in self.warehouse.log.entries())])
+        return (self.inputs.filing_days() | logged).last
 
 
 def load_from_files(delivery: FileTree, lake: Lake, warehouse: Warehouse, cutoff: date) -> None:
     """Run everything from text files to the stored star: land, validate, build history, load every later day."""
     run_together(lake.spark, *(partial(lake.land, delivery, area) for area in AREAS))
-    Loader(stage_inputs(lake, cutoff), warehouse).backfill(lake.read(DIMS, "calendar"))
+    Loader(LakeInputs(lake, cutoff), warehouse).backfill(lake.read(DIMS, "calendar"))
 
 
 def pending_days(inputs: Inputs, log: LoadLog) -> DataFrame:
     """The days on which rows were filed that ``log`` does not list as loaded, with the rows waiting in each."""
-    waiting = (ALL_DAYS - log.loaded()).holds("file_date")
+    waiting = ALL_DAYS - log.loaded()
     kinds = {"sales_orders": "order_rows", "sales_order_lines": "line_rows"}
     rows = stack(
-        inputs[name].where(waiting).selectExpr("file_date AS process_date", f"'{kinds.get(name, 'change_rows')}' AS kind")
+        inputs.filed(name, waiting).select("file_date", F.lit(kinds.get(name, "change_rows")).alias("kind"))
         for name in DAILY_TABLES
     )
     counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in [*kinds.values(), "change_rows"])
-    return rows.groupBy("process_date").agg(*counts)
+    return rows.groupBy(F.col("file_date").alias("process_date")).agg(*counts)

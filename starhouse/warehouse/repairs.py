@@ -15,6 +15,7 @@ from starhouse.plans.attributes import describe, with_geography
 from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS, VERSION_ORDER, member_rows
 from starhouse.plans.facts import FACT_DAY, stray_line_facts
 from starhouse.session import materialize
+from starhouse.sources.day_table import rows_per_day
 from starhouse.warehouse.loads import Loader
 
 CURRENT_CUSTOMERS = "current_customers"
@@ -51,8 +52,10 @@ def restate_fact_keys(loader: Loader) -> DataFrame:
 
     if days := Days.found_in(corrections, FACT_DAY):
         new_keys = corrections.selectExpr("order_line_id", FACT_DAY, *(f"new_{key}" for key in keys), "true AS is_new")
-        patched = facts.read(days).join(new_keys.distinct(), ["order_line_id", FACT_DAY], "left")
-        facts.replace(patched.withColumns({key: F.expr(f"IF(is_new, new_{key}, {key})") for key in keys}), days)
+        affected = facts.read(days)
+        patched = affected.join(new_keys.distinct(), ["order_line_id", FACT_DAY], "left")
+        patched = patched.withColumns({key: F.expr(f"IF(is_new, new_{key}, {key})") for key in keys})
+        facts.replace(patched, days, rows_per_day(affected, FACT_DAY))
         loader.warehouse.on_change()
     return corrections
 

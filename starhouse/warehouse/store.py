@@ -43,7 +43,7 @@ class Warehouse(Star):
     def versions(self, dimension: Dimension) -> DayTable:
         """The version log of customers or suppliers, with one batch per load day."""
         root = f"{self.root}/dim_{dimension.member}s"
-        return DayTable(self.spark, root, dimension.stored_schema, "load_date", [dimension.key])
+        return DayTable(self.spark, root, dimension.stored_schema, "load_date", [dimension.key], is_ordered=True)
 
     def table(self, name: str) -> DataFrame:
         """Read a table that is stored as a whole, such as ``dim_stock_items`` or ``dim_date``."""

@@ -29,12 +29,12 @@ from tests.test_warehouse import BUSY_DAY, assert_same_star
 class StoppingRun(Run):
     """Stops after a batch has been written but before the checkpoint knows, so the next run repeats it."""
 
-    def start(self, stream, handle_batch, output_mode="append"):
+    def start(self, stream, handle_batch):
         def handle_and_stop(batch: DataFrame, number: int) -> None:
             handle_batch(batch, number)
             raise InterruptedError("stopped by the test")
 
-        return super().start(stream, handle_and_stop, output_mode)
+        return super().start(stream, handle_and_stop)
 
 
 class Inbox:

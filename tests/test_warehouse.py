@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse import Days, Inputs, LiveStar, Loader, Warehouse, publish_views
+from starhouse.audits.stored import broken_rules, facts_per_version
 from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS
 from starhouse.plans.facts import FACT_DAY
 from starhouse.reports import dashboards, sales
@@ -94,6 +95,16 @@ def test_reloading_a_withdrawn_day_equals_a_fresh_load_without_it(inputs, loaded
     assert days_of(before ^ data_files(loaded.warehouse.root)).first == BUSY_DAY
 
 
+def test_the_audit_finds_a_batch_that_was_withdrawn_without_a_reload(loaded):
+    versions = loaded.warehouse.versions(CUSTOMER)
+    withdrawn = facts_per_version(loaded.warehouse, CUSTOMER).where(F.col("load_date") == BUSY_DAY).collect()
+    versions.replace(versions.read().limit(0), BUSY_DAY)
+    assert_same_rows(
+        broken_rules(loaded.warehouse).where("breaches > 0").select("rule", "breaches"),
+        [("key_gap", len(withdrawn)), ("dangling_key", sum(version.fact_count for version in withdrawn))],
+    )
+
+
 def test_a_stopped_reload_leaves_its_days_pending(inputs, awkward_dir, loaded, monkeypatch):
     monkeypatch.setattr(Loader, "load_dimensions", stop)
     with pytest.raises(InterruptedError):
