@@ -119,6 +119,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                     AS distinct_estimate)"""
             for name in rows.columns
         )
-        return rows.selectExpr(f"array({statistics}) AS profile").selectExpr(f"'{table}' AS table_name", "inline(profile)")
+        summary = rows.selectExpr(f"array({statistics}) AS profile")
+        return summary.selectExpr(f"'{table}' AS table_name", "inline(profile)")
 
     return stack(profile(table, rows) for table, rows in tables.items())

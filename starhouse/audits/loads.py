@@ -46,7 +46,8 @@ def missing_keys(inputs: Inputs) -> DataFrame:
     """
     supplier = {SUPPLIER.id: SUPPLIER.id}
     supplied = lookup_join(sold_lines(inputs), inputs["stock_items"], {"stock_item_id": "stock_item_id"}, supplier)
-    unkeyed = stack([_unkeyed(order_totals(inputs, CUSTOMER.id), inputs, CUSTOMER), _unkeyed(supplied, inputs, SUPPLIER)])
+    ordered = order_totals(inputs, CUSTOMER.id)
+    unkeyed = stack([_unkeyed(ordered, inputs, CUSTOMER), _unkeyed(supplied, inputs, SUPPLIER)])
     return unkeyed.groupBy("file_date", "dimension_name", "reason").agg(*summed_measures()).drop("total_quantity")
 
 

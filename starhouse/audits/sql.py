@@ -51,8 +51,10 @@ _KNOWN_IDS = [
 ]
 REFERENTIAL_INTEGRITY_AUDIT = STAR + " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) - count(id) AS null_count,
-           count(id) FILTER (NOT is_known) AS dangling_count, count(DISTINCT id) FILTER (NOT is_known) AS dangling_values
+    SELECT '{table}' AS table_name, '{column}' AS column_name,
+           count(*) AS row_count, count(*) - count(id) AS null_count,
+           count(id) FILTER (NOT is_known) AS dangling_count,
+           count(DISTINCT id) FILTER (NOT is_known) AS dangling_values
     FROM (SELECT {column} AS id, {column} IN (SELECT {known}) AS is_known FROM {table})"""
     for table, column, known in _KNOWN_IDS
 )

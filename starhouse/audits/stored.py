@@ -34,7 +34,7 @@ def broken_rules(warehouse: Warehouse) -> DataFrame:
 
     def rules(dimension: Dimension) -> DataFrame:
         key, versions = dimension.key, warehouse.versions(dimension).read()
-        keys = versions.agg(F.count("*").alias("checked"), F.count_distinct(key).alias("keys"), F.max(key).alias("last"))
+        keys = versions.selectExpr("count(*) AS checked", f"count(DISTINCT {key}) AS keys", f"max({key}) AS last")
         uses = facts.where(f"{key} IS NOT NULL").groupBy(key, tested_day).count().join(versions, key, "left")
         links = uses.agg(
             total("count").alias("checked"),

@@ -25,7 +25,8 @@ def strict_cast(text: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
         return text
     digits = f"substring_index({text}, '.', 1)" if isinstance(data_type, T.IntegralType) else text
-    return rf"IF({text} RLIKE r'\A(?:{_spelling(data_type)})\z', try_cast({digits} AS {data_type.simpleString()}), NULL)"
+    converted = f"try_cast({digits} AS {data_type.simpleString()})"
+    return rf"IF({text} RLIKE r'\A(?:{_spelling(data_type)})\z', {converted}, NULL)"
 
 
 def _spelling(data_type: T.DataType) -> str:

@@ -61,7 +61,7 @@ def intervals_in_load_order(inputs: Inputs, dimension: Dimension) -> DataFrame:
 
 def orders_with_valid_customer(inputs: Inputs, attributes: Sequence[str]) -> DataFrame:
     """Every order row with the customer version whose interval holds its date, whenever that version was filed."""
-    interval = {CUSTOMER.key: CUSTOMER.key, "valid_from_date": "valid_from_date", "valid_to_date": "valid_from_date_last"}
+    interval = {name: name for name in (CUSTOMER.key, "valid_from_date")} | {"valid_to_date": "valid_from_date_last"}
     return as_of_join(
         inputs["sales_orders"].select("order_id", CUSTOMER.id, "order_date"),
         keyed_versions(inputs, CUSTOMER, attributes),
@@ -74,7 +74,8 @@ def orders_with_valid_customer(inputs: Inputs, attributes: Sequence[str]) -> Dat
 
 def customers_at_month_ends(inputs: Inputs, first_month: date, last_month: date) -> DataFrame:
     """The customer base and its granted credit by category, at the end of each month of a range."""
-    rows = member_rows(inputs, CUSTOMER).withColumn("since", F.last_day(F.greatest("valid_from_date", F.lit(first_month))))
+    first_month_end = F.last_day(F.greatest("valid_from_date", F.lit(first_month)))
+    rows = member_rows(inputs, CUSTOMER).withColumn("since", first_month_end)
     last_end = F.last_day(F.lit(last_month))
     states = latest_per_key(rows.where(F.col("since") <= last_end), [CUSTOMER.id, "since"], VERSION_ORDER)
     replaced = F.lead("since").over(Window.partitionBy(CUSTOMER.id).orderBy("since"))
@@ -84,7 +85,11 @@ def customers_at_month_ends(inputs: Inputs, first_month: date, last_month: date)
     spans = (
         with_code_names(states.withColumn("months", months), inputs, ["customer_category_name"])
         .groupBy("customer_category_name", "since", "months")
-        .agg(F.count("*").alias("members"), F.count_if("is_on_credit_hold").alias("held"), F.sum("credit_limit").alias("credit"))
+        .agg(
+            F.count("*").alias("members"),
+            F.count_if("is_on_credit_hold").alias("held"),
+            F.sum("credit_limit").alias("credit"),
+        )
     )
     return (
         spans.withColumn("month", F.expr("explode(sequence(0, months - 1))"))

@@ -41,7 +41,8 @@ ON v.customer_id = o.customer_id AND order_date BETWEEN valid_from_date AND vali
 
 _TRACKED = ", ".join(TRACKED_CUSTOMER_COLUMNS)
 COMPACT_CUSTOMER_VERSIONS = f"""{STAR},
-    kept AS (FROM customer_rows QUALIFY customer_key = max(customer_key) OVER (PARTITION BY customer_id, valid_from_date)),
+    kept AS (
+        FROM customer_rows QUALIFY customer_key = max(customer_key) OVER (PARTITION BY customer_id, valid_from_date)),
     islands AS (
         SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY valid_from_date)
                 - row_number() OVER (PARTITION BY customer_id, {_TRACKED} ORDER BY valid_from_date) AS island
@@ -78,6 +79,7 @@ CUSTOMER_MONTH_END_SNAPSHOT = f"""{STAR},
     states AS (
         SELECT *, {code_name("customer_categories", "customer_category_id")} AS customer_category_name
         FROM customer_rows JOIN customer_intervals USING (customer_key))
-SELECT month_end, customer_category_name, count(*) AS customer_count, count(*) FILTER (is_on_credit_hold) AS on_hold_count,
+SELECT month_end, customer_category_name, count(*) AS customer_count,
+       count(*) FILTER (is_on_credit_hold) AS on_hold_count,
        coalesce(sum(credit_limit), 0)::DECIMAL(38, 2) AS total_credit_limit
 FROM month_ends JOIN states ON month_end BETWEEN valid_from_date AND valid_to_date GROUP BY ALL"""

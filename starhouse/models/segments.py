@@ -34,10 +34,13 @@ def buying_profiles(inputs: Inputs) -> DataFrame:
 def with_segments(profiles: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """Add ``segment_id`` by k-means on the standardized logarithms of the measures; 0 has the least revenue."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
-    count, means, spreads = profiles.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = [F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))]
+    count, means, spreads = profiles.agg(*moments).first()
     if count < 2:
         return profiles.withColumn("segment_id", F.lit(0))
-    scaled = ((log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads))
+    scaled = [
+        (log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)
+    ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3).fit(points)
     revenues = [center[_MEASURES.index("revenue")] for center in model.clusterCenters()]

@@ -56,7 +56,8 @@ def interval_join(
     The interval runs from ``d_first`` through ``d_last``. An event is compared with every interval of its key,
     which suits lookups that change on few days. Use :func:`as_of_join` where a key can have a long history.
     """
-    bounds = [(own, test, f"{name}_{end}") for own, name in days.items() for test, end in ((">=", "first"), ("<=", "last"))]
+    bounds = [(own, ">=", f"{name}_first") for own, name in days.items()]
+    bounds += [(own, "<=", f"{name}_last") for own, name in days.items()]
     return _left_join(events, intervals, [*((own, "=", key) for own, key in on.items()), *bounds], columns)
 
 
@@ -105,7 +106,8 @@ def as_of_join(
     )
 
     first, last = (_slot([f"{name}_{end}" for name in dates]) for end in ("first", "last"))
-    slotted_spells = standing.join(timelines, on, "left").selectExpr("*", f"explode(sequence({first}, {last})) AS _slot")
+    slots = f"explode(sequence({first}, {last})) AS _slot"
+    slotted_spells = standing.join(timelines, on, "left").selectExpr("*", slots)
     slotted_events = events.join(timelines, on, "left").selectExpr(*events.columns, f"{_slot(days)} AS _slot")
     return interval_join(slotted_events, slotted_spells, {on: on, "_slot": "_slot"}, days, columns).drop("_slot")
 

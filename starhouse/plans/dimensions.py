@@ -107,7 +107,7 @@ ITEMS_VALID_FROM = date(2013, 1, 1)
 
 
 def member_rows(inputs: Inputs, dimension: Dimension, days: Days = ALL_DAYS) -> DataFrame:
-    """The raw snapshot and change rows loaded on ``days``, with ``valid_from_date``, ``load_date`` and ``from_snapshot``.
+    """The snapshot and change rows of ``days``, with ``valid_from_date``, ``load_date`` and ``from_snapshot``.
 
     A snapshot row is loaded on the cutoff day. Its ``file_date`` is null, which sorts it ahead of every change.
     """

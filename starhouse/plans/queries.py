@@ -11,7 +11,7 @@ from starhouse.operators import versions
 from starhouse.operators.joins import lookup_join as join_lookup
 from starhouse.operators.keys import max_key
 from starhouse.operators.tables import split_at_cutoff, stack
-from starhouse.plans.attributes import PLACE_ATTRIBUTES, with_code_names, with_geography
+from starhouse.plans.attributes import PLACE_ATTRIBUTES, raw_columns, with_code_names, with_geography
 from starhouse.plans.dimensions import (
     CUSTOMER,
     DIMENSIONS,
@@ -55,7 +55,7 @@ def cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplier row with the names of its category and delivery method beside their codes."""
     inputs, names = Inputs.from_parquet(spark, data_dir), ["supplier_category_name", "delivery_method_name"]
-    codes = member_rows(inputs, SUPPLIER).select("supplier_id", "load_date", "supplier_category_id", "delivery_method_id")
+    codes = member_rows(inputs, SUPPLIER).select("supplier_id", "load_date", *raw_columns(names))
     return with_code_names(codes, inputs, names)
 
 
@@ -131,7 +131,8 @@ def join_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its date key and its customer's first key; no validity date is tested."""
     inputs = Inputs.from_parquet(spark, data_dir)
-    orders = inputs["sales_orders"].select("order_id", dates.date_key("order_date").alias("order_date_key"), CUSTOMER.id)
+    order_date_key = dates.date_key("order_date").alias("order_date_key")
+    orders = inputs["sales_orders"].select("order_id", order_date_key, CUSTOMER.id)
     return _with_first_key(orders, inputs, CUSTOMER)
 
 

@@ -90,7 +90,8 @@ WITH {_member_rows("customer", "F")}, {_member_rows("supplier", "N")},
 
 _SALE = "order_line_id, order_id, customer_id, order_date, stock_item_id, quantity, unit_price"
 
-UNION_SNAPSHOT_CHANGES = f"{STAR} SELECT * EXCLUDE (file_date, is_change, valid_from_date, customer_key) FROM customer_rows"
+UNION_SNAPSHOT_CHANGES = f"""{STAR}
+SELECT * EXCLUDE (file_date, is_change, valid_from_date, customer_key) FROM customer_rows"""
 
 CUTOFF_SPLIT = f"""
 SELECT customer_id, valid_from, file_date, if(valid_from::DATE <= {CUTOFF}, 'history', 'new') AS side
@@ -102,7 +103,8 @@ SELECT supplier_id, load_date, supplier_category_id, delivery_method_id,
        {code_name("delivery_methods", "delivery_method_id")} AS delivery_method_name
 FROM supplier_rows"""
 
-MIXED_TYPE_KEY_JOIN = f"SELECT stock_item_id, color_id, {code_name('colors', 'color_id')} AS color_name FROM stock_items"
+MIXED_TYPE_KEY_JOIN = f"""
+SELECT stock_item_id, color_id, {code_name("colors", "color_id")} AS color_name FROM stock_items"""
 
 HIERARCHY_JOIN = f"SELECT customer_id, {PLACE} FROM customer_snapshot c {geography('c', OPEN_END)}"
 

@@ -42,8 +42,9 @@ def dashboard_panels(star: Star, top_customers: int = 25) -> DataFrame:
     An order has one year, so a dashboard's year filter can add the rows up. Every panel covers all sales except
     ``top_customers``, which lists each year's best under their id and current name.
     """
-    orders = materialize(star.orders(*_CUSTOMER_ATTRIBUTES).withColumn("order_year", F.year("order_date")))
-    lines = star.lines(item=["brand"], supplier=["supplier_category_name"]).withColumn("order_year", F.year("order_date"))
+    order_year = F.year("order_date")
+    orders = materialize(star.orders(*_CUSTOMER_ATTRIBUTES).withColumn("order_year", order_year))
+    lines = star.lines(item=["brand"], supplier=["supplier_category_name"]).withColumn("order_year", order_year)
     return stack(
         [
             _panels(orders, _ORDER_PANELS, F.count("*")),

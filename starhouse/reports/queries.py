@@ -112,7 +112,8 @@ def backorder_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and items per month, year and overall, from stored monthly sketches."""
     sketches = estimates.monthly_sketches(Inputs.from_parquet(spark, data_dir))
-    return estimates.distinct_counts(Warehouse(spark, scratch_folder(spark, "marts")).store("monthly_sketches", sketches))
+    marts = Warehouse(spark, scratch_folder(spark, "marts"))
+    return estimates.distinct_counts(marts.store("monthly_sketches", sketches))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

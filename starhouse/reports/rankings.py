@@ -25,14 +25,15 @@ def brand_growth(star: Star) -> DataFrame:
     def months_ago(months: int) -> Column:
         return money(F.sum("revenue").over(by_month.rangeBetween(-months, -months)))
 
-    growth = "IF(previous_year_revenue > 0, double(revenue - previous_year_revenue) / double(previous_year_revenue), NULL)"
+    now, before = F.col("revenue"), F.col("previous_year_revenue")
+    growth = F.when(before > 0, (now - before).cast("double") / before.cast("double"))
     return monthly.withColumns(
         {
             "previous_month_revenue": months_ago(1),
             "previous_year_revenue": months_ago(12),
             "year_to_date_revenue": money(F.sum("revenue").over(this_year)),
         }
-    ).withColumn("yearly_growth", F.expr(growth))
+    ).withColumn("yearly_growth", growth)
 
 
 def top_customers(star: Star, count: int = 10) -> DataFrame:

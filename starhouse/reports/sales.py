@@ -54,7 +54,8 @@ def by_supplier(star: Star, *attributes: str) -> DataFrame:
 def by_period(star: Star, kinds: Sequence[str] = ("day", "month", "quarter", "year")) -> DataFrame:
     """Totals per calendar period of the order date, and one row for all sales, undated ones included."""
     days = star.orders().groupBy("order_date").agg(*measures(F.count("*")))
-    starts = ", ".join(f"'{kind}', " + ("order_date" if kind == "day" else f"trunc(order_date, '{kind}')") for kind in kinds)
+    first_days = {kind: "order_date" if kind == "day" else f"trunc(order_date, '{kind}')" for kind in kinds}
+    starts = ", ".join(f"'{kind}', {first_day}" for kind, first_day in first_days.items())
     periods = days.selectExpr("*", f"stack({len(kinds) + 1}, {starts}, 'total', NULL) AS (period_kind, period_start)")
     always_a_total = periods.limit(0).agg(F.lit("total").alias("period_kind"))
     return (

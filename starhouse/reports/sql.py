@@ -56,7 +56,8 @@ def _brand_revenue(months: str) -> str:
 MONTHLY_REVENUE_GROWTH = f"""{STAR},
     monthly AS (
         SELECT brand, {_ORDER_MONTH}, {REVENUE} AS amount FROM {_WITH_ITEM} WHERE order_date IS NOT NULL GROUP BY ALL)
-SELECT *, if(previous_year_revenue > 0, (revenue - previous_year_revenue) / previous_year_revenue, NULL) AS yearly_growth
+SELECT *,
+       if(previous_year_revenue > 0, (revenue - previous_year_revenue) / previous_year_revenue, NULL) AS yearly_growth
 FROM (SELECT brand, order_month, amount AS revenue,
              {_brand_revenue("= m.order_month - INTERVAL 1 MONTH")} AS previous_month_revenue,
              {_brand_revenue("= m.order_month - INTERVAL 12 MONTH")} AS previous_year_revenue,
@@ -131,7 +132,8 @@ WITH RECURSIVE links AS (SELECT DISTINCT order_id, order_date, backorder_order_i
                order_date AS final_date
         FROM links WHERE link IS NULL OR link NOT IN (SELECT order_id FROM links)
         UNION ALL
-        SELECT links.order_id, status, final_order_id, hops + 1, final_date FROM links JOIN walks ON link = walks.order_id)
+        SELECT links.order_id, status, final_order_id, hops + 1, final_date
+        FROM links JOIN walks ON link = walks.order_id)
 SELECT order_id, coalesce(status, 'loop') AS chain_status, final_order_id, hops,
        (final_date - order_date)::INT AS days_to_final
 FROM links LEFT JOIN walks USING (order_id)"""
@@ -166,12 +168,14 @@ _PANELS = [
     ("customers", "state_province", "state_province_name"),
 ]
 _PANEL_TOTALS = " UNION ALL ".join(
-    f"SELECT '{dashboard}' AS dashboard, '{panel}' AS panel, order_year, {label} AS label, {_MEASURES} FROM wide GROUP BY ALL"
+    f"""SELECT '{dashboard}' AS dashboard, '{panel}' AS panel, order_year, {label} AS label, {_MEASURES}
+        FROM wide GROUP BY ALL"""
     for dashboard, panel, label in _PANELS
 )
 DASHBOARD_EXTRACTS = f"""{STAR},
     wide AS (
-        SELECT year(order_date)::INT AS order_year, order_date, order_id, quantity, amount, c.*, brand, supplier_category_name
+        SELECT year(order_date)::INT AS order_year, order_date, order_id, quantity, amount,
+               c.*, brand, supplier_category_name
         FROM {_WITH_CUSTOMER} LEFT JOIN items USING (stock_item_key) LEFT JOIN supplier_versions USING (supplier_key)),
     best AS (
         FROM (SELECT order_year, customer_id, {_MEASURES} FROM wide WHERE customer_id IS NOT NULL GROUP BY ALL)
@@ -180,4 +184,5 @@ DASHBOARD_EXTRACTS = f"""{STAR},
 UNION ALL
 SELECT 'customers', 'top_customers', order_year, concat_ws(' ', customer_id, customer_name),
        line_count, order_count, total_quantity, revenue
-FROM best JOIN customer_rows USING (customer_id) JOIN customer_intervals USING (customer_key) WHERE is_active_member = 'Y'"""
+FROM best JOIN customer_rows USING (customer_id) JOIN customer_intervals USING (customer_key)
+WHERE is_active_member = 'Y'"""

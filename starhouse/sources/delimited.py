@@ -45,7 +45,9 @@ class Quoted:
 
     def names(self, header: Column) -> Column:
         as_written = F.split(header, re.escape(self.separator))
-        return F.when(header.contains('"'), self.fields(header)).otherwise(as_written) if self.quoted_header else as_written
+        if not self.quoted_header:
+            return as_written
+        return F.when(header.contains('"'), self.fields(header)).otherwise(as_written)
 
     def line(self, fields: Column) -> Column:
         """The inverse of :meth:`fields`. Only values that need quotes get them."""

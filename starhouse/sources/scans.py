@@ -46,7 +46,9 @@ def scan_typed(spark: SparkSession, folder: str, schema: StructType, separator:
     return Scan(_records(spark, folder, separator), schema)
 
 
-def scan_inferred(spark: SparkSession, folder: str, separator: str = "|", pinned: StructType | None = None) -> DataFrame:
+def scan_inferred(
+    spark: SparkSession, folder: str, separator: str = "|", pinned: StructType | None = None
+) -> DataFrame:
     """Read the sound records of a folder, or of a glob of folders, taking column types from their content.
 
     One stray value turns a whole column into text. A caller that cannot have that names the column in

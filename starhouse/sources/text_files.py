@@ -124,7 +124,8 @@ def write_lines(
         piece = "pmod(xxhash64(_row), _files)"
     # A line that ends in CR gets a CRLF end, so that reading takes only the added CR for part of the line end.
     text = r"IF(endswith(text, '\r'), text || '\r', text) AS text"
-    pieces = lines.join(oversized, "_layout", "left").selectExpr(*layout, f"coalesce({piece}, 0) AS _piece", "_row", text)
+    pieces = lines.join(oversized, "_layout", "left")
+    pieces = pieces.selectExpr(*layout, f"coalesce({piece}, 0) AS _piece", "_row", text)
     file = [*layout, "_piece"]
     files = (
         (pieces.repartitionByRange(*file) if order_by else pieces)

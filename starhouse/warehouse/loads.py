@@ -130,7 +130,8 @@ class Loader:
 
     def load_stock_items(self, valid_from: date = ITEMS_VALID_FROM) -> DataFrame:
         """Write the stock item dimension in id order and return it."""
-        return self.warehouse.store(STOCK_ITEMS, stock_item_dimension(self.inputs, valid_from).orderBy("stock_item_key"))
+        items = stock_item_dimension(self.inputs, valid_from)
+        return self.warehouse.store(STOCK_ITEMS, items.orderBy("stock_item_key"))
 
     def load_calendar(self, calendar: DataFrame) -> DataFrame:
         """Write the date dimension in date order and return it."""

@@ -111,7 +111,11 @@ def dimension_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _stored_versions(spark, data_dir, CUSTOMER, ALL_DAYS)
         .groupBy("load_date")
-        .agg(F.count("*").alias("versions"), F.min(CUSTOMER.key).alias("first_key"), F.max(CUSTOMER.key).alias("last_key"))
+        .agg(
+            F.count("*").alias("versions"),
+            F.min(CUSTOMER.key).alias("first_key"),
+            F.max(CUSTOMER.key).alias("last_key"),
+        )
     )
 
 
@@ -150,7 +154,8 @@ def warehouse_initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = _through_key(warehouse.facts.read(), warehouse.versions(CUSTOMER).read(), CUSTOMER.key, *customer)
     facts = _through_key(facts, warehouse.table(STOCK_ITEMS), "stock_item_key", *item)
     facts = _through_key(facts, warehouse.versions(SUPPLIER).read(), SUPPLIER.key, *supplier)
-    return facts.select("order_line_id", "order_id", "order_date_key", *customer, *item, *supplier, "quantity", "unit_price")
+    attributes = [*customer, *item, *supplier]
+    return facts.select("order_line_id", "order_id", "order_date_key", *attributes, "quantity", "unit_price")
 
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def _extract_versions(member: str) -> str:
     return f"""{member}_versions AS (
         SELECT {member}_id AS id, valid_from::DATE AS day, day AS filed, true AS is_export
         FROM {valid_records("dims", f"{member}s")}
-        UNION ALL SELECT {member}_id, valid_from::DATE, file_date, false FROM {valid_records("changes", f"{member}s")})"""
+        UNION ALL SELECT {member}_id, valid_from::DATE, file_date, false
+        FROM {valid_records("changes", f"{member}s")})"""
 
 
 def _extract_version_start(member: str) -> str:
@@ -122,7 +123,8 @@ FROM stored JOIN today USING (customer_id)
 WHERE {" OR ".join(f"stored.{name} IS DISTINCT FROM today.{name}" for name in _NAMES)}"""
 
 UPSERT_CURRENT_SUPPLIERS = f"""{STAR},
-    candidates AS (FROM supplier_rows QUALIFY supplier_key = max(supplier_key) OVER (PARTITION BY supplier_id, file_date)),
+    candidates AS (
+        FROM supplier_rows QUALIFY supplier_key = max(supplier_key) OVER (PARTITION BY supplier_id, file_date)),
     judged AS (
         SELECT *, EXISTS (FROM candidates e WHERE e.supplier_id = c.supplier_id AND e.supplier_key < c.supplier_key
                           AND e.valid_from > c.valid_from) AS is_stale

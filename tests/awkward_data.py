@@ -43,7 +43,8 @@ def write_awkward_tables(folder: Path, seed: int = 11) -> None:
     for name, rows in maker.tables().items():
         pq.write_table(arrow_table(INPUT_TABLES[name], rows), folder / f"{name}.parquet")
     files = awkward_files(seed)
-    pq.write_table(pa.table({"file_path": list(files), "file_text": list(files.values())}), folder / "extract_files.parquet")
+    packed = pa.table({"file_path": list(files), "file_text": list(files.values())})
+    pq.write_table(packed, folder / "extract_files.parquet")
 
 
 def awkward_files(seed: int = 11) -> dict[str, str]:
@@ -63,7 +64,9 @@ class _Maker:
                 for name in CODE_LISTS
                 for code in range(1, 9)
             ],
-            **{name: self._members(name, range(1, 10)) for name in ("customer_snapshot", "supplier_snapshot", "stock_items")},
+            "customer_snapshot": self._members("customer_snapshot", range(1, 10)),
+            "supplier_snapshot": self._members("supplier_snapshot", range(1, 10)),
+            "stock_items": self._members("stock_items", range(1, 10)),
             **{name: self._feed(name, 130) for name in FEEDS.values()},
         }
         for line in tables["sales_order_lines"]:
@@ -78,7 +81,8 @@ class _Maker:
             for name in "ab":
                 files[f"orders/OrderDatePartition={day}/{name}.csv"] = self._file("orders")
                 files[f"order_lines/OrderDate={day}/{name}.csv"] = self._file("order_lines")
-            files |= {f"changes/{day}/{entity}/a.csv": self._file(entity) for entity in self.chance.sample(list(FEEDS), 2)}
+            for entity in self.chance.sample(list(FEEDS), 2):
+                files[f"changes/{day}/{entity}/a.csv"] = self._file(entity)
         return files | {
             **{path: self._file("orders") for path in STRAYS},
             "dims/customers/empty.csv": "",

@@ -33,7 +33,8 @@ def test_subtree_totals_equal_a_plain_walk(spark):
     expected = Counter(amounts)
     for node, amount in amounts.items():
         expected.update(dict.fromkeys(ancestors(node), amount))
-    totals = subtree_totals(frame(spark, LINKS, FOREST.items()), frame(spark, "node bigint, amount bigint", amounts.items()))
+    own = frame(spark, "node bigint, amount bigint", amounts.items())
+    totals = subtree_totals(frame(spark, LINKS, FOREST.items()), own)
     assert_same_rows(totals, list(expected.items()))
 
 
@@ -48,7 +49,8 @@ def test_frequent_pairs_equal_brute_force(spark, min_baskets, tile_items):
     chance = random.Random(3)
     baskets = [chance.sample(range(40), size) for size in [40, 40, 25, 25, 12, *chance.choices(range(1, 7), k=150)]]
     shared = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
-    members = frame(spark, "basket bigint, item bigint", [(i, item) for i, items in enumerate(baskets) for item in items])
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    members = frame(spark, "basket bigint, item bigint", rows)
     expected = [(*pair, count) for pair, count in shared.items() if count >= min_baskets]
     assert_same_rows(frequent_pairs(members, min_baskets, tile_items), expected)
 

@@ -31,7 +31,7 @@ def made_up_histories(chance: random.Random) -> list[tuple]:
         4: [(60 - i, i) for i in range(60)],
         5: [(i, 30) for i in range(60)],
         6: [(40_000, 0), *((i, i + 1) for i in range(60))],
-        **{member: [(chance.randrange(60), chance.randrange(60)) for _ in range(member - 6)] for member in range(7, 16)},
+        **{6 + size: [(chance.randrange(60), chance.randrange(60)) for _ in range(size)] for size in range(1, 10)},
     }
     rows = [(member, day(valid), day(known)) for member, history in pairs.items() for valid, known in history]
     rows += [(None, day(0), day(0)), (3, None, day(0)), (7, OPEN_END, day(5)), (8, day(5), OPEN_END)]
@@ -59,13 +59,15 @@ def test_as_of_join_equals_brute_force(spark, monkeypatch, days, broadcast_rows)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(broadcast_rows)
     versions, events = made_up_histories(chance), made_up_events(chance)
-    joined = as_of_join(frame(spark, EVENTS, events), frame(spark, VERSIONS, versions), "member", days, ["key"], {"key": "key"})
+    left, right = frame(spark, EVENTS, events), frame(spark, VERSIONS, versions)
+    joined = as_of_join(left, right, "member", days, ["key"], {"key": "key"})
     assert_same_rows(joined, [(*event, brute_force(versions, *event[: 1 + len(days)])) for event in events])
 
 
 def test_spells_grow_linearly_with_the_versions(spark):
     versions = frame(spark, VERSIONS, made_up_histories(random.Random(1))).dropna()
-    spells = dict(bitemporal_spells(versions, ["member"], "valid", "known", ["key"]).groupBy("member").count().collect())
+    standing = bitemporal_spells(versions, ["member"], "valid", "known", ["key"])
+    spells = dict(standing.groupBy("member").count().collect())
     assert all(spells[member] <= 3 * count for member, count in versions.groupBy("member").count().collect())
 
 
@@ -77,5 +79,6 @@ def test_as_of_join_without_versions_keeps_every_event(spark):
 
 def test_codes_match_by_numeric_value(spark):
     codes = [Decimal("2.0"), Decimal("2.5"), Decimal("9.0"), None]
-    rows, lookup = frame(spark, "code decimal(4,1)", zip(codes)), frame(spark, "id bigint, name string", [(2, "b"), (3, "c")])
-    assert_same_rows(lookup_join(rows, lookup, {"code": "id"}, {"label": "name"}), list(zip(codes, ["b", None, None, None])))
+    lookup = frame(spark, "id bigint, name string", [(2, "b"), (3, "c")])
+    named = lookup_join(frame(spark, "code decimal(4,1)", zip(codes)), lookup, {"code": "id"}, {"label": "name"})
+    assert_same_rows(named, list(zip(codes, ["b", None, None, None])))

@@ -28,7 +28,8 @@ def test_numbering_equals_a_global_window(rows):
 def test_running_total_equals_a_global_window(rows):
     amounts = rows.withColumn("amount", F.expr("CAST(position_hash / 7 AS decimal(38,2))"))
     so_far = Window.orderBy("position_hash")
-    expected = amounts.select("*", F.row_number().over(so_far), F.sum("amount").over(so_far), F.expr("sum(amount) OVER ()"))
+    totals = [F.sum("amount").over(so_far), F.expr("sum(amount) OVER ()")]
+    expected = amounts.select("*", F.row_number().over(so_far), *totals)
     assert_same_rows(with_running_total(amounts, ["position_hash"], "amount"), expected)
 
 

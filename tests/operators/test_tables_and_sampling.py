@@ -20,7 +20,8 @@ def test_conform_orders_casts_and_refuses_missing_columns(spark):
 
 
 def test_stack_matches_by_name_and_keeps_copies(spark):
-    sets = [frame(spark, "a int, b int", [(1, 2)]), frame(spark, "b int, a int", [(2, 1)]), frame(spark, "c int", [(3,)])]
+    rows = {"a int, b int": (1, 2), "b int, a int": (2, 1), "c int": (3,)}
+    sets = [frame(spark, ddl, [row]) for ddl, row in rows.items()]
     assert_same_rows(stack(sets), [(1, 2, None), (1, 2, None), (None, None, 3)])
 
 

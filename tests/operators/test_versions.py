@@ -51,12 +51,14 @@ def test_a_day_finds_the_version_whose_interval_holds_it(spark, log):
 
 
 def test_the_latest_row_is_taken_whole(spark):
-    rows = frame(spark, "id int, at int, filed int, name string", [(1, 1, 9, "old"), (1, 2, None, "x"), *[(1, 2, 1, None)] * 2])
+    versions = [(1, 1, 9, "old"), (1, 2, None, "x"), (1, 2, 1, None), (1, 2, 1, None)]
+    rows = frame(spark, "id int, at int, filed int, name string", versions)
     assert_same_rows(latest_per_key(rows, ["id"], ["at", "filed"]), [(1, 2, 1, None)])
 
 
 def test_unchanged_periods_merge_but_a_returning_value_starts_anew(spark):
-    days = frame(spark, "id int, valid_from_date date, v string", [(1, START, None), (1, FEB_1, None), (1, MAR_1, ""), (1, APR_1, None)])
+    periods = [(1, START, None), (1, FEB_1, None), (1, MAR_1, ""), (1, APR_1, None)]
+    days = frame(spark, "id int, valid_from_date date, v string", periods)
     assert_same_rows(
         merge_unchanged_periods(days, "id", ["v"]),
         [(1, START, FEB_29, None, 2), (1, MAR_1, date(2020, 3, 31), "", 1), (1, APR_1, OPEN_END, None, 1)],
@@ -64,8 +66,10 @@ def test_unchanged_periods_merge_but_a_returning_value_starts_anew(spark):
 
 
 def test_edits_treat_null_as_a_value(spark):
-    rows = frame(spark, "id int, at int, v string", [(1, 1, None), (1, 2, "a"), (1, 3, "a"), (1, 4, None), (2, 1, "a"), (2, 2, None)])
+    versions = [(1, 1, None), (1, 2, "a"), (1, 3, "a"), (1, 4, None), (2, 1, "a"), (2, 2, None)]
+    rows = frame(spark, "id int, at int, v string", versions)
     assert_same_rows(
-        field_changes(rows, "id", ["at"], ["v"]), [(1, 2, "v", None, "a"), (1, 4, "v", "a", None), (2, 2, "v", "a", None)]
+        field_changes(rows, "id", ["at"], ["v"]),
+        [(1, 2, "v", None, "a"), (1, 4, "v", "a", None), (2, 2, "v", "a", None)],
     )
     assert_same_rows(reverted_edits(rows, "id", "at", ["v"]), [(1, "v", 4, 2, "a", None)])

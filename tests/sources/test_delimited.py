@@ -59,18 +59,21 @@ def read_escaped(line: str) -> list[str | None]:
 )
 def test_every_short_line_is_read_as_the_grammar_says(spark, dialect, read):
     lines = frame(spark, "text string", zip(ALL_SHORT_LINES))
-    assert dict(lines.select("text", dialect.fields(F.col("text"))).collect()) == {line: read(line) for line in ALL_SHORT_LINES}
+    parsed = dict(lines.select("text", dialect.fields(F.col("text"))).collect())
+    assert parsed == {line: read(line) for line in ALL_SHORT_LINES}
 
 
 @pytest.mark.parametrize("separator", [",", "|", "\t"])
 def test_any_values_survive_writing_and_reading(spark, separator):
     values = [None, "", " ", "NULL", '"', "\\", '\\"', "a\\b", ",|\t", "\r", "x\u2028y", "$1", "🎈"]
-    rows, dialect = frame(spark, "fields array<string>", ([list(three)] for three in product(values, repeat=3))), Quoted(separator)
+    rows = frame(spark, "fields array<string>", ([list(three)] for three in product(values, repeat=3)))
+    dialect = Quoted(separator)
     assert rows.where(~dialect.fields(dialect.line(F.col("fields"))).eqNullSafe(F.col("fields"))).collect() == []
 
 
 def test_a_field_may_have_ten_million_characters(spark):
-    line = spark.range(1).select(F.concat(F.lit('1|"'), F.repeat(F.lit('ab\\"\\\\c'), (F.col("id") + 2_000_000).cast("int")), F.lit('"')).alias("text"))
+    value = F.repeat(F.lit('ab\\"\\\\c'), (F.col("id") + 2_000_000).cast("int"))
+    line = spark.range(1).select(F.concat(F.lit('1|"'), value, F.lit('"')).alias("text"))
     lengths = (F.length(dialect.fields(F.col("text"))[1]) for dialect in (Quoted("|"), Literal("|", escapes=True)))
     assert tuple(line.select(*lengths).first()) == (10_000_000, 10_000_002)
 
@@ -78,14 +81,29 @@ def test_a_field_may_have_ten_million_characters(spark):
 @pytest.mark.parametrize(
     ("data_type", "fitting", "unfit"),
     [
-        (INT, {"7": 7, "-007.0": -7, "2147483647": 2**31 - 1}, ["2.5", "7.00", "7.", " 7", "+7", "1e2", "2147483648", "٣"]),
+        (
+            INT,
+            {"7": 7, "-007.0": -7, "2147483647": 2**31 - 1},
+            ["2.5", "7.00", "7.", " 7", "+7", "1e2", "2147483648", "٣"],
+        ),
         (ID, {"-9223372036854775808": -(2**63)}, ["9223372036854775808", "-", "7\r"]),
-        (DECIMAL(4, 1), {"999.9": Decimal("999.9"), "-2": Decimal(-2), "2.": Decimal(2)}, ["1000", "2.50", ".5", "NaN"]),
+        (
+            DECIMAL(4, 1),
+            {"999.9": Decimal("999.9"), "-2": Decimal(-2), "2.": Decimal(2)},
+            ["1000", "2.50", ".5", "NaN"],
+        ),
         (FLAG, {"True": True, "1": True, "False": False, "0": False}, ["true", "yes", "1.0"]),
-        (DATE, {"2020-02-29": date(2020, 2, 29)}, ["2021-02-29", "2020-2-3", "2020", "0000-01-01", "2020-02-03 00:00:00"]),
+        (
+            DATE,
+            {"2020-02-29": date(2020, 2, 29)},
+            ["2021-02-29", "2020-2-3", "2020", "0000-01-01", "2020-02-03 00:00:00"],
+        ),
         (
             TIMESTAMP,
-            {"9999-12-31 23:59:59.9999999": datetime.max, "2020-09-27 03:00:00.5": datetime(2020, 9, 27, 3, 0, 0, 500000)},
+            {
+                "9999-12-31 23:59:59.9999999": datetime.max,
+                "2020-09-27 03:00:00.5": datetime(2020, 9, 27, 3, 0, 0, 500000),
+            },
             ["2020-01-01", "2020-01-01T00:00:00", "2020-01-01 23:59:60", "2020-01-01 00:00:00.12345678"],
         ),
     ],

@@ -46,13 +46,15 @@ def test_types_are_inferred_from_all_files(spark, tmp_path):
     folder = write_files(tmp_path, files)
     types = ["bigint", "decimal(38,10)", "string", "timestamp_ntz", "date", "boolean", "string", "string", "string"]
     assert [data_type for _, data_type in scan_inferred(spark, folder, ";").dtypes] == types
-    assert_same_rows(scan_inferred(spark, folder, ";", columns(rate=ID, absent=ID)).select("rate", "absent"), [(2, None), (None, None)])
+    pinned = scan_inferred(spark, folder, ";", columns(rate=ID, absent=ID))
+    assert_same_rows(pinned.select("rate", "absent"), [(2, None), (None, None)])
 
 
 def test_a_feed_is_read_from_both_kinds_of_day_folder(spark, tmp_path):
     header = "|".join(CITIES.names)
     folders = ["2020-01-01/cities", "day=2020-01-02/cities", "2020-01-02/countries", "2020-02-30/cities"]
-    root = write_files(tmp_path, {f"changes/{folder}/a.csv": f"{header}\n{i}|||||||" for i, folder in enumerate(folders)})
+    files = {f"changes/{folder}/a.csv": f"{header}\n{i}|||||||" for i, folder in enumerate(folders)}
+    root = write_files(tmp_path, files)
     feed = scan_change_feed(spark, root, "cities").rows
     assert_same_rows(feed.select("city_id", "file_date"), [(0, date(2020, 1, 1)), (1, date(2020, 1, 2))])
     assert len(scan_change_feed(spark, root, "cities", date(2020, 1, 1)).rows.inputFiles()) == 1
@@ -75,7 +77,8 @@ def test_real_files_read_like_packed_ones(spark, tmp_path, area):
 
 def test_a_large_file_is_split_between_tasks_and_keeps_its_line_numbers(spark, tmp_path):
     text = "\r\n".join(["the|header", *("" if i % 50 == 0 else f"line|{i}" for i in range(2, 3000))])
-    folder = write_files(tmp_path, {"large.csv": text, "other.csv": text.replace("header", "second"), "small.csv": "h\n1"})
+    files = {"large.csv": text, "other.csv": text.replace("header", "second"), "small.csv": "h\n1"}
+    folder = write_files(tmp_path, files)
     whole = read_lines(spark, [folder], ".csv").toArrow()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         in_blocks = read_lines(spark, [folder], ".csv", whole_file_bytes=100)
@@ -86,7 +89,11 @@ def test_a_large_file_is_split_between_tasks_and_keeps_its_line_numbers(spark, t
 @pytest.mark.parametrize("order_by", [(), ("line_number",)])
 def test_a_large_folder_is_written_as_several_files_with_a_header_each(spark, tmp_path, order_by):
     lines = spark.range(1000).selectExpr(
-        "IF(id < 990, 'large', 'small') AS folder", "'head' AS header", "string(id) AS text", "'f' AS file_path", "id AS line_number"
+        "IF(id < 990, 'large', 'small') AS folder",
+        "'head' AS header",
+        "string(id) AS text",
+        "'f' AS file_path",
+        "id AS line_number",
     )
     write_lines(lines, str(tmp_path), ["folder"], None, order_by, file_bytes=500)
     files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("folder=large/part-*"))]

@@ -32,7 +32,8 @@ def test_replacing_days_leaves_others_alone_and_clears_those_without_rows(spark,
 
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     table = day_table(spark, tmp_path)
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("xxhash64(id) AS id", f"IF(id < 10, DATE '{MON}', DATE '{TUE}') AS day")
+    day = f"IF(id < 10, DATE '{MON}', DATE '{TUE}') AS day"
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("xxhash64(id) AS id", day)
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         table.replace(rows, Days.since(MON))
     assert len(data_files(table.root, f"day={MON}")) == 1

@@ -11,7 +11,8 @@ def test_from_delivered_files_to_a_sql_answer(spark, awkward_dir, tmp_path, caps
     delivery = write_files(tmp_path / "delivery", awkward_files())
     lake = ["--lake", f"{tmp_path}/lake"]
     star = [*lake, "--warehouse", f"{tmp_path}/warehouse"]
-    statement = "SELECT order_line_id, valid_from_date FROM fact_sales LEFT JOIN dim_customers_scd2 USING (customer_key)"
+    statement = """
+        SELECT order_line_id, valid_from_date FROM fact_sales LEFT JOIN dim_customers_scd2 USING (customer_key)"""
 
     main(["land", "--delivery", delivery, *lake, "--full-exports"])
     main(["build", *star, "--cutoff", "2019-12-31"])

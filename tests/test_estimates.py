@@ -26,7 +26,8 @@ def test_distinct_customers_and_items(spark, data_dir):
     exact = f"""{STAR}
         SELECT kind, if(kind = 'total', NULL, date_trunc(replace(kind, 'total', 'day'), order_date)::DATE),
                count(*), count(DISTINCT customer_id), count(DISTINCT stock_item_id)
-        FROM (SELECT *, unnest(['month', 'year', 'total']) AS kind FROM sales WHERE order_date IS NOT NULL) GROUP BY ALL"""
+        FROM (SELECT *, unnest(['month', 'year', 'total']) AS kind FROM sales WHERE order_date IS NOT NULL)
+        GROUP BY ALL"""
     expected = {row[:2]: (row[2], near(row[3]), near(row[4])) for row in run_sql(exact, data_dir)}
     assert {row[:2]: row[2:] for row in queries.approx_distinct_customers(spark, data_dir).collect()} == expected
 

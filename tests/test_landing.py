@@ -79,13 +79,16 @@ def test_a_new_run_lands_only_what_is_missing(spark, lake):
 def test_split_writes_one_ordered_snapshot_and_sets_the_rest_aside(spark, tmp_path):
     old, new = "2019-12-31 12:00:00", "2020-01-01 00:00:00"
     files = {
-        "dims/cities/a.csv": f'city_id|city_name|border|valid_from\n10|"Ten"|x\\|y|{old}\n3|a\\|b||{old}\n4|||soon\n5|short',
+        "dims/cities/a.csv": "\n".join(
+            ["city_id|city_name|border|valid_from", f'10|"Ten"|x\\|y|{old}', f"3|a\\|b||{old}", "4|||soon", "5|short"]
+        ),
         "dims/cities/b.csv": f"city_id|valid_from|city_name|tag\n9|{old}|Nine|t\n8|{new}|Eight|",
     }
     split_exports(packed(spark, files), str(tmp_path), CUTOFF)
     (snapshot,) = tmp_path.glob("dims/*/part-*")
     assert snapshot.read_text().splitlines()[1:] == [f"9|Nine|||||{old}||t", f'10|"Ten"|||||{old}||']
-    assert [path.rpartition("/")[0] for path in data_files(tmp_path / "changes")] == [f"ChangeDate={FIRST}/entity=cities"]
+    (change_file,) = data_files(tmp_path / "changes")
+    assert change_file.startswith(f"ChangeDate={FIRST}/entity=cities/")
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/rejects").select("line_number", "reason", "column_name"),
         [(3, "separator_in_value", "city_name"), (4, "no_timestamp", "valid_from"), (5, "broken", None)],
@@ -106,7 +109,8 @@ def test_cleaning_twice_changes_nothing(spark, tmp_path):
 @pytest.mark.parametrize("letters", ['|"\\ a', "\n\r\t#🎈"])
 def test_exported_changes_survive_the_trip(spark, tmp_path, letters):
     names = [None, "NULL", *("".join(word) for size in range(5) for word in product(letters, repeat=size))]
-    rows = [dict(city_name=name, valid_from=datetime(2020, 1, 1, 1, 2, 3, 456789), valid_to=datetime.max) for name in names]
+    validity = dict(valid_from=datetime(2020, 1, 1, 1, 2, 3, 456789), valid_to=datetime.max)
+    rows = [dict(city_name=name, **validity) for name in names]
     cities = inputs_of(spark, cities=rows)["cities"].drop("file_date")
     for _ in range(2):
         export_changes(spark, {"cities": cities}, str(tmp_path), CUTOFF)

@@ -39,7 +39,8 @@ def test_risk_features_ignore_what_happens_after_ordering(spark, awkward_dir):
     inputs = Inputs.from_parquet(spark, awkward_dir)
     later = ["picked_quantity", "picked_by_person_id", "picking_completed_when", "last_edited_by", "last_edited_when"]
     blank = dict.fromkeys([*later, "backorder_order_id"], F.lit(None))
-    blanked = inputs.replacing(**{name: inputs[name].withColumns(blank) for name in ("sales_orders", "sales_order_lines")})
+    tables = ("sales_orders", "sales_order_lines")
+    blanked = inputs.replacing(**{name: inputs[name].withColumns(blank) for name in tables})
     assert_same_rows(*(order_features(side).select("order_id", F.posexplode("features")) for side in (inputs, blanked)))
 
 
@@ -69,7 +70,8 @@ def test_forecasts_are_finite_on_awkward_data(spark, awkward_dir):
 def test_segments_are_tight_and_their_measures_exact(spark, medium_dir):
     segments = queries.customer_segments(spark, medium_dir)
     exact = f"""{STAR}
-        SELECT customer_id, max(max(order_date)) OVER () - max(order_date), count(DISTINCT order_id), coalesce(sum(amount), 0)
+        SELECT customer_id, max(max(order_date)) OVER () - max(order_date), count(DISTINCT order_id),
+               coalesce(sum(amount), 0)
         FROM sales WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1"""
     assert_same_rows(segments.drop("segment_id"), run_sql(exact, medium_dir))
 
@@ -84,7 +86,8 @@ def test_segments_are_tight_and_their_measures_exact(spark, medium_dir):
 
 @pytest.mark.parametrize("customers", [0, 1, 3])
 def test_identical_customers_share_a_segment(spark, customers):
-    profiles = frame(spark, "customer_id int, recency_days int, order_count int, revenue int", [(i, 0, 1, -5) for i in range(customers)])
+    ddl = "customer_id int, recency_days int, order_count int, revenue int"
+    profiles = frame(spark, ddl, [(i, 0, 1, -5) for i in range(customers)])
     assert [row.segment_id for row in with_segments(profiles).collect()] == [0] * customers
 
 
@@ -101,7 +104,8 @@ def checked_recommendations(spark, data_dir: str) -> dict[int, list[int]]:
         assert rank == len(recommended[customer]) and customer in known
     sold = set().union(*known.values())
     for customer, items in known.items():
-        assert len(set(recommended[customer]) & (sold - items)) == len(recommended[customer]) == min(10, len(sold - items))
+        eligible = sold - items
+        assert len(set(recommended[customer]) & eligible) == len(recommended[customer]) == min(10, len(eligible))
     return recommended
 
 

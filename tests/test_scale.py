@@ -68,7 +68,8 @@ def test_latest_rows_are_thinned_out_before_the_shuffle(spark, awkward_dir):
 def test_a_member_with_a_third_of_all_events_and_versions_is_spread_out(spark):
     def rows(count: int, delay: str) -> DataFrame:
         days = "date_add(DATE '2020-01-01', int(pmod(xxhash64(id), 400)))"
-        return spark.range(count).selectExpr("id", "IF(id % 3 = 0, 0, id % 9973) AS member", f"{days} AS valid", f"{days} + int({delay}) AS known")
+        member = "IF(id % 3 = 0, 0, id % 9973) AS member"
+        return spark.range(count).selectExpr("id", member, f"{days} AS valid", f"{days} + int({delay}) AS known")
 
     events = rows(300_000, "IF(id % 50 = 0, id % 31, 0)").toDF("event", "member", "valid_on", "known_on")
     with settings(spark, NOTHING_IS_SMALL), many_partitions(spark):

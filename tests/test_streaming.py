@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -94,7 +95,10 @@ def test_supplier_history(spark, inputs, inbox):
 
 def test_distinct_lines(spark, inputs, inbox):
     table, lines = ingest.distinct_lines_table(spark, inbox.output), inputs["sales_order_lines"]
-    inbox.play({"sales_order_lines": lines}, lambda run: ingest.append_distinct_lines(inbox.stream("sales_order_lines"), table, run))
+    inbox.play(
+        {"sales_order_lines": lines},
+        lambda run: ingest.append_distinct_lines(inbox.stream("sales_order_lines"), table, run),
+    )
     assert_same_rows(table.read(), lines.distinct())
 
 
@@ -124,10 +128,12 @@ def test_real_files_are_landed_once_however_late(spark, tmp_path, inbox):
     files, lake, at_once = awkward_files(), Lake(spark, inbox.output), Lake(spark, f"{tmp_path}/batch")
     for wave in range(2):
         root = write_files(tmp_path / "in", dict(list(files.items())[wave::2]))
-        inbox.run(lambda run: ingest.land_arriving_files(ingest.file_stream(spark, root), lake, run), stop_once=wave == 1)
+        stream = ingest.file_stream(spark, root)
+        inbox.run(partial(ingest.land_arriving_files, stream, lake), stop_once=wave == 1)
     for area in DAILY_AREAS:
         at_once.land(packed(spark, files), area)
-        assert_same_rows(*(side.records(area).select("entity", "file_date", "header", "text") for side in (lake, at_once)))
+        columns = ["entity", "file_date", "header", "text"]
+        assert_same_rows(lake.records(area).select(*columns), at_once.records(area).select(*columns))
     assert_same_rows(lake.inventory(DAILY_AREAS), at_once.inventory(DAILY_AREAS))
 
 

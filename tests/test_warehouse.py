@@ -110,13 +110,15 @@ def test_a_stopped_reload_leaves_its_days_pending(inputs, awkward_dir, loaded, m
     with pytest.raises(InterruptedError):
         loaded.reload(BUSY_DAY)
     assert loaded.warehouse.next_process_date() == BUSY_DAY
-    expected = run_sql(f"SELECT file_date, count(*) FROM sales_orders WHERE file_date >= '{BUSY_DAY}' GROUP BY 1", awkward_dir)
+    waiting = f"SELECT file_date, count(*) FROM sales_orders WHERE file_date >= '{BUSY_DAY}' GROUP BY 1"
+    expected = run_sql(waiting, awkward_dir)
     assert_same_rows(pending_days(inputs, loaded.warehouse.log).select("process_date", "order_rows"), expected)
 
 
 def test_misuse_is_refused_before_anything_is_written(spark, awkward_dir, inputs, empty, loaded):
     with pytest.raises(ValueError, match="sales_order_lines lacks the declared columns tax_rate"):
-        Loader(inputs.replacing(sales_order_lines=inputs["sales_order_lines"].drop("tax_rate")), empty.warehouse).build()
+        incomplete = inputs.replacing(sales_order_lines=inputs["sales_order_lines"].drop("tax_rate"))
+        Loader(incomplete, empty.warehouse).build()
     with pytest.raises(RuntimeError, match="initial build"):
         empty.run_next_day()
     assert not data_files(empty.warehouse.root)
