@@ -1,8 +1,11 @@
 """Items that a customer has not bought yet, from what customers with the same signature items buy.
 
 A customer's *signature* is the few items that it buys most for how rare they are (tf-idf). Customers who share
-a signature item form a community, which is described by its favourite items. The work is linear in the
-purchases: no customer is compared with every item, and no item with every other item of a customer.
+a signature item form a community, and all customers together form one more. An item's score for a customer is
+the greatest share of members that bought it in any of the customer's communities.
+
+The best items under that score are found exactly, with work that is linear in the purchases: no customer is
+compared with every item, and no item with every other item of a customer.
 """
 
 from __future__ import annotations
@@ -12,19 +15,24 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.operators.joins import splittable
 from starhouse.operators.ordering import number_rows
 from starhouse.operators.tables import stack
 from starhouse.plans.sales import sold_lines
-from starhouse.session import materialize
+from starhouse.session import checkpoint, materialize
 from starhouse.sources.inputs import Inputs
 
-# The size of the model: signature items per customer, and favourite items per community.
-SIGNATURE_ITEMS = 5
-FAVOURITES = 40
+SIGNATURE_ITEMS = 3
 
 # Imaginary members who bought nothing, so that a tiny community's taste counts for little.
 _PRIOR_MEMBERS = 5
 
+# How much a share among all customers counts, compared with the same share in a signature's community.
+_EVERYONE_WEIGHT = 0.5
+
+# A long run of ranks is spelled out in pieces of this size, each in a task of its own.
+_RANKS_PER_TASK = 4096
+
 
 def purchases_through(inputs: Inputs, last_day: date) -> DataFrame:
     """(customer_id, stock_item_id, sales) for the known items ordered through ``last_day``."""
@@ -38,51 +46,56 @@ def purchases_through(inputs: Inputs, last_day: date) -> DataFrame:
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
-    """For each customer, ``count`` items that others bought and it did not, best first; all if fewer remain.
-
-    Items that none of the customer's communities favours follow in order of overall popularity.
-    """
+    """For each customer, ``count`` items that others bought and it did not, best first; all if fewer remain."""
     pair = ["customer_id", "stock_item_id"]
     purchases = materialize(purchases)
-    buyers = purchases.groupBy("stock_item_id").agg(F.count("*").alias("buyers"))
-    popularity = materialize(number_rows(buyers, [F.desc("buyers"), "stock_item_id"], "popularity"))
-    bought = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
-
-    distinctiveness = F.col("sales") * F.log(bought.agg(F.count("*")).scalar() / F.col("buyers"))
-    rated = purchases.join(popularity, "stock_item_id").withColumn("score", distinctiveness)
-    signatures = materialize(
-        _best(rated, "customer_id", SIGNATURE_ITEMS).selectExpr("customer_id", "stock_item_id AS community")
+    customers = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("bought")))
+    share_of_all = F.count("*") / F.lit(max(customers.count(), 1))
+    items = materialize(purchases.groupBy("stock_item_id").agg(share_of_all.alias("share_of_all")))
+
+    rated = purchases.join(items, "stock_item_id").withColumn("score", F.expr("-sales * ln(share_of_all)"))
+    signatures = materialize(_best(rated, SIGNATURE_ITEMS).selectExpr("customer_id", "stock_item_id AS community"))
+    rankings = _rankings(signatures, purchases, items)
+
+    # At most ``bought`` items of a ranking are ruled out, so nothing below ``bought + count`` can be among the best.
+    # The community of all customers has no signature item; its null is matched like any other value.
+    memberships = stack([signatures.join(customers, "customer_id"), customers])
+    ranks = (
+        memberships.selectExpr("customer_id", "community AS member_of", f"bought + {count} AS depth")
+        .selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_TASK})) AS start")
+        .repartition("customer_id", "member_of", "start")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_TASK - 1}, depth))) AS wanted")
     )
-    shares = (
-        signatures.join(purchases, "customer_id")
-        .groupBy("community", "stock_item_id")
-        .agg(F.count("*").alias("score"))
-    )
-    # Every member bought the community's own item, so its top count is its size.
-    size = F.max("score").over(Window.partitionBy("community"))
-    favourites = _best(shares, "community", FAVOURITES).withColumn("score", F.col("score") / (size + _PRIOR_MEMBERS))
-    suggested = (
-        signatures.join(materialize(favourites.drop("item_rank")), "community")
+    scores = (
+        ranks.join(rankings, F.expr("member_of <=> community AND wanted = rank"))
         .groupBy(*pair)
-        .agg(F.sum(F.col("score").cast("decimal(8,7)")).alias("score"))
-        .join(purchases, pair, "left_anti")
+        .agg(F.max("score").alias("score"))
     )
-    personal = materialize(_best(suggested, "customer_id", count))
-
-    # At most ``bought`` of the most popular items are ruled out, so that many more than ``count`` always suffice.
-    short = bought.join(personal.where(F.col("item_rank") == count), "customer_id", "left_anti")
-    popular = (
-        short.selectExpr("customer_id", f"bought + {count} AS depth")
-        .selectExpr("*", "explode(sequence(1, depth, 4096)) AS start")
-        .repartition("customer_id", "start")
-        .selectExpr("customer_id", "explode(sequence(start, least(start + 4095, depth))) AS popularity")
-        .join(popularity, "popularity")
-        .join(stack([purchases.select(*pair), personal.select(*pair)]), pair, "left_anti")
+    return _best(scores.join(purchases, pair, "left_anti"), count).select("customer_id", "item_rank", "stock_item_id")
+
+
+def _rankings(signatures: DataFrame, purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """(community, rank, stock_item_id, score). A signature's community lists the items whose score it raises."""
+    everyone = items.select("stock_item_id", (F.col("share_of_all") * _EVERYONE_WEIGHT).alias("score"))
+    sizes = splittable(signatures.groupBy("community").agg(F.count("*").alias("members")))
+    favourites = (
+        signatures.join(purchases, "customer_id")
+        .groupBy("community", "stock_item_id")
+        .agg((F.count("*") - 1).alias("further_buyers"))
+        .where("further_buyers > 0")
+        .join(sizes, "community")
+        .join(everyone.withColumnRenamed("score", "floor"), "stock_item_id")
+        .withColumn("score", F.col("further_buyers") / (F.col("members") + _PRIOR_MEMBERS))
+        .where("score > floor")
+        .select("community", "stock_item_id", "score")
     )
-    candidates = stack([personal.select(*pair, "score"), popular.selectExpr(*pair, "-popularity AS score")])
-    return _best(candidates, "customer_id", count).select("customer_id", "item_rank", "stock_item_id")
+    scored = checkpoint(stack([favourites, everyone]))
+    listed = number_rows(scored, ["community", F.desc("score"), "stock_item_id"], "row")
+    starts = listed.groupBy(F.col("community").alias("of")).agg(F.min("row").alias("first_row"))
+    ranked = listed.join(starts, F.expr("community <=> of"))
+    return ranked.selectExpr("community", "row - first_row + 1 AS rank", "stock_item_id", "score")
 
 
-def _best(items: DataFrame, group: str, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("score"), "stock_item_id"))
+def _best(items: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_item_id"))
     return items.withColumn("item_rank", rank).where(F.col("item_rank") <= count)

@@ -47,7 +47,11 @@ def subtree_totals(links: DataFrame, amounts: DataFrame) -> DataFrame:
     combined before they are shuffled, so a parent may have any number of children.
     """
     totals, jumps = amounts, checkpoint(links.select("node", "parent"))
-    while not jumps.isEmpty():
+    before = None
+    while remaining := jumps.count():
+        if remaining == before:
+            raise ValueError("The links contain a loop")
+        before = remaining
         receivers = F.explode(F.array_compact(F.array("node", "parent"))).alias("node")
         shares = totals.join(jumps, "node", "left").select(receivers, "amount")
         totals = checkpoint(shares.groupBy("node").agg(F.sum("amount").alias("amount")))

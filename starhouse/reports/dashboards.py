@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.tables import stack
 from starhouse.plans.star import Star
-from starhouse.reports.sales import measures
+from starhouse.reports.sales import line_totals, measures
 from starhouse.session import materialize
 
 # Each panel is (dashboard, name) with the SQL expression that labels its rows.
@@ -26,6 +26,7 @@ _LINE_PANELS = {
     ("overview", "brand"): "brand",
     ("overview", "supplier_category"): "supplier_category_name",
 }
+_PANEL_ROW = ("dashboard", "panel", "order_year", "label")
 _CUSTOMER_ATTRIBUTES = (
     "customer_id",
     "customer_category_name",
@@ -47,18 +48,17 @@ def dashboard_panels(star: Star, top_customers: int = 25) -> DataFrame:
     lines = star.lines(item=["brand"], supplier=["supplier_category_name"]).withColumn("order_year", order_year)
     return stack(
         [
-            _panels(orders, _ORDER_PANELS, F.count("*")),
-            _panels(lines, _LINE_PANELS, F.count_distinct("order_id")),
+            _labelled(orders, _ORDER_PANELS).groupBy(*_PANEL_ROW).agg(*measures(F.count("*"))),
+            line_totals(_labelled(lines, _LINE_PANELS), *_PANEL_ROW),
             _best_customers(orders, star.active_customers("customer_name"), top_customers),
         ]
     )
 
 
-def _panels(sales: DataFrame, panels: Mapping[tuple[str, str], str], order_count: Column) -> DataFrame:
-    """All panels of one grain in a single pass over the sales."""
+def _labelled(sales: DataFrame, panels: Mapping[tuple[str, str], str]) -> DataFrame:
+    """Each sale once per panel, so that all panels of one grain take a single pass."""
     labels = ", ".join(f"'{dashboard}', '{panel}', {label}" for (dashboard, panel), label in panels.items())
-    labelled = sales.selectExpr("*", f"stack({len(panels)}, {labels}) AS (dashboard, panel, label)")
-    return labelled.groupBy("dashboard", "panel", "order_year", "label").agg(*measures(order_count))
+    return sales.selectExpr("*", f"stack({len(panels)}, {labels}) AS (dashboard, panel, label)")
 
 
 def _best_customers(orders: DataFrame, names: DataFrame, count: int) -> DataFrame:

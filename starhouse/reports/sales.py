@@ -33,22 +33,37 @@ def by_year_and_customer(star: Star, *attributes: str) -> DataFrame:
     return star.orders(*attributes).groupBy(order_year, *attributes).agg(*measures(F.count("*")))
 
 
+def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
+    """The four measures per ``keys`` over sales by line, where an order can fall into many groups.
+
+    Distinct orders are counted exactly, with one bit per order in words of 64 consecutive ids. Orders with
+    close ids are stored together, so a large group shuffles up to 64 times fewer rows than for a distinct count.
+    """
+    word, bits = F.expr("shiftright(order_id, 6)"), F.expr("bit_or(shiftleft(1L, int(order_id & 63)))")
+    words = lines.groupBy(*keys, word).agg(bits.alias("orders"), *summed_measures())
+    return words.groupBy(*keys).agg(*measures(total(F.bit_count("orders"))))
+
+
 def by_item(star: Star, *attributes: str) -> DataFrame:
     """Totals per combination of stock item attributes."""
-    return star.lines(item=attributes).groupBy(*attributes).agg(*measures(F.count_distinct("order_id")))
+    return line_totals(star.lines(item=attributes), *attributes)
 
 
 def item_cube(star: Star, *attributes: str) -> DataFrame:
-    """Totals for every subset of the item attributes. ``subtotal_mask`` has a bit set for each one left out."""
-    totals = measures(F.count_distinct("order_id"))
-    mask = F.grouping_id().cast("int").alias("subtotal_mask")
-    cube = star.lines(item=attributes).cube(*attributes).agg(mask, *totals)
-    return cube.select("subtotal_mask", *(name for name in cube.columns if name != "subtotal_mask"))
+    """Totals for every subset of the item attributes.
+
+    ``subtotal_mask`` has a bit set for each attribute that is left out; the last attribute has the lowest bit.
+    """
+    masks = F.explode(F.lit(list(range(1 << len(attributes)))))
+    bits = enumerate(reversed(attributes))
+    masked = {name: F.expr(f"IF(getbit(subtotal_mask, {bit}) = 0, {name}, NULL)") for bit, name in bits}
+    cells = star.lines(item=attributes).withColumn("subtotal_mask", masks).withColumns(masked)
+    return line_totals(cells, "subtotal_mask", *attributes)
 
 
 def by_supplier(star: Star, *attributes: str) -> DataFrame:
     """Totals per combination of supplier attributes, as the supplier was recorded for each sale."""
-    return star.lines(supplier=attributes).groupBy(*attributes).agg(*measures(F.count_distinct("order_id")))
+    return line_totals(star.lines(supplier=attributes), *attributes)
 
 
 def by_period(star: Star, kinds: Sequence[str] = ("day", "month", "quarter", "year")) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
@@ -45,8 +46,9 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _shared_folder_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+        configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if in_use is None or (configured and urlparse(configured).path.strip("./") not in in_use):
+            context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

@@ -130,7 +130,7 @@ def _path_pattern(area: Area, label: str) -> str:
     """A regex for an area's folders, in which group 1 is the day and group 2 the entity."""
     day_label = label if area.by_entity else f"{area.day_level}="
     day = f"{day_label}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/" if area.day_level else "()"
-    return f"{area.name}/{day}{'([^/]+)/' if area.by_entity else '()'}"
+    return f"{re.escape(area.name)}/{day}{'([^/]+)/' if area.by_entity else '()'}"
 
 
 @dataclass(frozen=True)

@@ -123,8 +123,8 @@ class Loader:
         table = self.warehouse.versions(dimension)
         earlier = None
         if stored := table.days() & Days.before(days.first):
-            # Keys rise from batch to batch, so the last batch has the greatest unless it was withdrawn.
-            last_batch = table.read(stored.last)
+            # After the cutoff, keys rise from batch to batch, so the last has the greatest unless it was withdrawn.
+            last_batch = table.read(Days.of(stored.last) & Days.after(self.inputs.cutoff))
             earlier = table.read(stored) if last_batch.isEmpty() else last_batch
         table.replace(keyed_versions(self.inputs, dimension, days=days, earlier=earlier), days)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.days import Days
 from starhouse.functions.dates import OPEN_END, key_date
+from starhouse.operators.joins import splittable
 from starhouse.operators.versions import latest_per_key
 from starhouse.plans.attributes import describe, with_geography
 from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS, VERSION_ORDER, member_rows
@@ -32,13 +33,10 @@ def restate_fact_keys(loader: Loader) -> DataFrame:
     daily = Days.after(inputs.cutoff)
     lookup = loader.key_lookup(daily)
     keys = [dimension.key for dimension in DIMENSIONS]
-
-    # A null key does not tell whose version was missing, so the members are taken from the order and the item.
-    buyers = inputs["sales_orders"].selectExpr("order_id", f"file_date AS {FACT_DAY}", "customer_id").distinct()
     stored = (
-        facts.read(daily)
+        _with_identity(facts.read(daily))
         .withColumnsRenamed({key: f"old_{key}" for key in keys})
-        .join(buyers.where(daily.holds(FACT_DAY)), ["order_id", FACT_DAY])
+        .join(_buyers(inputs.filed("sales_orders", daily)), ["order_id", FACT_DAY])
         .join(lookup.items, "stock_item_key", "left")
         .withColumns({"order_date": key_date("order_date_key"), "file_date": F.lit(OPEN_END)})
     )
@@ -47,17 +45,35 @@ def restate_fact_keys(loader: Loader) -> DataFrame:
         lookup.with_supplier_key(lookup.with_customer_key(stored))
         .withColumnsRenamed({key: f"new_{key}" for key in keys})
         .where(" OR ".join(f"NOT old_{key} <=> new_{key}" for key in keys))
-        .select("order_line_id", FACT_DAY, *old_and_new)
+        .select("order_line_id", FACT_DAY, *old_and_new, "fact")
     )
 
     if days := Days.found_in(corrections, FACT_DAY):
-        new_keys = corrections.selectExpr("order_line_id", FACT_DAY, *(f"new_{key}" for key in keys), "true AS is_new")
+        new_keys = corrections.selectExpr("fact", *(f"new_{key}" for key in keys), "true AS is_new").distinct()
         affected = facts.read(days)
-        patched = affected.join(new_keys.distinct(), ["order_line_id", FACT_DAY], "left")
+        patched = _with_identity(affected).join(new_keys, "fact", "left")
         patched = patched.withColumns({key: F.expr(f"IF(is_new, new_{key}, {key})") for key in keys})
         facts.replace(patched, days, rows_per_day(affected, FACT_DAY))
         loader.warehouse.on_change()
-    return corrections
+    return corrections.drop("fact")
+
+
+def _with_identity(facts: DataFrame) -> DataFrame:
+    """Add ``fact``, all columns as one value. No id is unique, and structs compare null as equal to null."""
+    return facts.withColumn("fact", F.struct(*facts.columns))
+
+
+def _buyers(orders: DataFrame) -> DataFrame:
+    """Each order's customer, which a null key does not tell. An id that was used for two customers is left out."""
+    return (
+        orders.groupBy("order_id", F.col("file_date").alias(FACT_DAY))
+        .agg(
+            F.min("customer_id").alias("customer_id"),
+            F.expr("min(customer_id) <=> max(customer_id) AND count(customer_id) IN (0, count(*))").alias("is_clear"),
+        )
+        .where("is_clear")
+        .transform(splittable)
+    )
 
 
 def recover_late_lines(loader: Loader) -> DataFrame:
@@ -70,7 +86,8 @@ def recover_late_lines(loader: Loader) -> DataFrame:
     loaded = warehouse.log.loaded()
     strays = materialize(stray_line_facts(loader.inputs, loader.key_lookup(loaded), loaded))
     stored = warehouse.facts.read(Days.found_in(strays, FACT_DAY))
-    recovered = materialize(strays.join(stored, [FACT_DAY, "order_line_id"], "left_anti").select(*strays.columns))
+    sale = F.struct(FACT_DAY, "order_id", "order_line_id").alias("sale")
+    recovered = materialize(strays.select("*", sale).join(stored.select(sale), "sale", "left_anti").drop("sale"))
     warehouse.facts.append(recovered)
     warehouse.on_change()
     return recovered

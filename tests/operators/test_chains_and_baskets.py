@@ -38,6 +38,11 @@ def test_subtree_totals_equal_a_plain_walk(spark):
     assert_same_rows(totals, list(expected.items()))
 
 
+def test_totals_over_a_loop_are_refused(spark):
+    with pytest.raises(ValueError, match="loop"):
+        subtree_totals(frame(spark, LINKS, [(1, 2), (2, 1)]), frame(spark, "node bigint, amount bigint", [(1, 5)]))
+
+
 def test_no_links(spark):
     links, amounts = frame(spark, LINKS, []), frame(spark, "node bigint, amount bigint", [(1, 5)])
     assert find_roots(links).count() == 0

@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from starhouse import FolderTree
-from starhouse.sources.file_tree import AREAS, ORDERS
-from starhouse.sources.scans import scan_change_feed, scan_day_folders, scan_inferred, scan_typed
-from starhouse.sources.schemas import CITIES, ID, TEXT, columns
+from starhouse.sources.file_tree import AREAS, DIMS, ORDERS
+from starhouse.sources.foreign_tree import ForeignTree
+from starhouse.sources.scans import Scan, scan_change_feed, scan_day_folders, scan_inferred, scan_typed
+from starhouse.sources.schemas import CITIES, ENTITIES, ID, TEXT, columns
 from starhouse.sources.text_files import read_lines, write_lines
 from tests.awkward_data import awkward_files
 from tests.builders import packed, settings, write_files
@@ -75,6 +76,25 @@ def test_real_files_read_like_packed_ones(spark, tmp_path, area):
     assert_same_rows(unpacked.lines(area).drop("file_path"), packed(spark, files).lines(area).drop("file_path"))
 
 
+def test_a_foreign_delivery_reads_under_the_declared_names(spark, tmp_path):
+    def pascal_case(schema) -> str:
+        return "|".join(schema.names).title().replace("_Id", "ID").replace("_Url", "URL").replace("_", "")
+
+    files = {
+        "Full/Shop_Customers/a.csv": f"{pascal_case(ENTITIES['customers'])}\n1{'|' * 30}",
+        "Full/Shop_Colors/a.csv": "ColorID|ColorName|LastEditedBy|ValidFrom|ValidTo\n2||||",
+        "Full/calendar/a.csv": "DateKey|Date|Day|WeekDay|WeekDayName|Month|MonthName|Quarter|Year\n3||||||||",
+        "New_Orders/OrderDatePartition=2020-01-01/a.csv": f"{pascal_case(ENTITIES['orders'])}\n4{'|' * 15}",
+    }
+    root = write_files(tmp_path, files)
+    folders = {DIMS: f"{root}/Full", ORDERS: f"{root}/New_Orders"}
+    tree = ForeignTree(spark, folders, {"Shop_Customers": "customers", "Shop_Colors": "colors"})
+    sources = {"customers": DIMS, "colors": DIMS, "calendar": DIMS, "orders": ORDERS}
+    scans = [Scan(tree.records(area, entities=[entity]), ENTITIES[entity]) for entity, area in sources.items()]
+    assert [[row[0] for row in scan.rows.collect()] for scan in scans] == [[1], [2], [3], [4]]
+    assert date(2020, 1, 1) in tree.days(ORDERS)
+
+
 def test_a_large_file_is_split_between_tasks_and_keeps_its_line_numbers(spark, tmp_path):
     text = "\r\n".join(["the|header", *("" if i % 50 == 0 else f"line|{i}" for i in range(2, 3000))])
     files = {"large.csv": text, "other.csv": text.replace("header", "second"), "small.csv": "h\n1"}

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 from starhouse.cli import main
 from starhouse.warehouse.sql import EXTRACTS_TO_STAR
 from tests.awkward_data import awkward_files
@@ -7,7 +9,7 @@ from tests.builders import write_files
 from tests.comparison import assert_same_rows, run_sql
 
 
-def test_from_delivered_files_to_a_sql_answer(spark, awkward_dir, tmp_path, capsys):
+def test_from_delivered_files_to_a_sql_answer_and_repairs(spark, awkward_dir, tmp_path, capsys):
     delivery = write_files(tmp_path / "delivery", awkward_files())
     lake = ["--lake", f"{tmp_path}/lake"]
     star = [*lake, "--warehouse", f"{tmp_path}/warehouse"]
@@ -23,3 +25,10 @@ def test_from_delivered_files_to_a_sql_answer(spark, awkward_dir, tmp_path, caps
 
     expected = run_sql(f"SELECT order_line_id, customer_valid_from FROM ({EXTRACTS_TO_STAR})", awkward_dir)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), expected)
+
+    main(["repair", *star])
+    recovered = int(re.search(r"Recovered sales: (\d+)", capsys.readouterr().out)[1])
+    main(["repair", *star])
+    assert "Recovered sales: 0\nRestated sales: 0\n" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/warehouse/fact_sales").count() == len(expected) + recovered
+    main(["audit", "--warehouse", f"{tmp_path}/warehouse"])
