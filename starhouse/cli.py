@@ -65,10 +65,11 @@ def reload(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add late lines, correct keys after late changes, and publish current geography."""
+    """Add late lines, correct keys after late changes, extend the calendar and publish current geography."""
     loader = _loader(spark, args)
     print(f"Recovered sales: {repairs.recover_late_lines(loader).count()}")
     print(f"Restated sales: {repairs.restate_fact_keys(loader).count()}")
+    print(f"New calendar days: {repairs.extend_calendar(loader).count()}")
     print(f"Customers with new geography: {repairs.propagate_geography(loader).count()}")
 
 

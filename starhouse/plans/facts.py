@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starhouse.days import Days
 from starhouse.functions.dates import date_key
-from starhouse.operators.joins import splittable
+from starhouse.operators.joins import lookup_join, splittable
+from starhouse.operators.versions import latest_per_key
 from starhouse.plans.dimensions import CUSTOMER, SUPPLIER, Dimension
 from starhouse.plans.sales import SAME_ORDER_AND_DAY, with_version
 from starhouse.sources.inputs import Inputs
@@ -60,6 +61,15 @@ class KeyLookup:
         return with_version(rows, versions, dimension.id, [key], {key: key}, self.cutoff)
 
 
+class SnapshotKeyLookup(KeyLookup):
+    """The same keys for sales that are all historical. They test no date, so a plain join finds them."""
+
+    def _with_key(self, rows: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
+        member, key = dimension.id, dimension.key
+        snapshot = latest_per_key(versions.where("from_snapshot"), [member], ["valid_from_date", key])
+        return lookup_join(rows, splittable(snapshot), {member: member}, {key: key})
+
+
 def item_bridge(item_dimension: DataFrame, stock_items: DataFrame) -> DataFrame:
     """Each item of the dimension with its key and its supplier's id. An item outside the dimension has neither."""
     keys = item_dimension.select("stock_item_id", "stock_item_key")

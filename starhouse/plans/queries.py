@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starhouse.days import Days
 from starhouse.functions import dates
 from starhouse.operators import versions
-from starhouse.operators.joins import lookup_join as join_lookup
 from starhouse.operators.keys import max_key
 from starhouse.operators.tables import split_at_cutoff, stack
 from starhouse.plans.attributes import PLACE_ATTRIBUTES, raw_columns, with_code_names, with_geography
@@ -22,7 +21,7 @@ from starhouse.plans.dimensions import (
     member_rows,
     stock_item_dimension,
 )
-from starhouse.plans.facts import item_bridge
+from starhouse.plans.facts import SnapshotKeyLookup, item_bridge
 from starhouse.plans.sales import SAME_ORDER_AND_DAY
 from starhouse.sources.inputs import Inputs
 from starhouse.sources.schemas import CUSTOMERS
@@ -34,9 +33,9 @@ def _first_batch(inputs: Inputs, dimension: Dimension) -> DataFrame:
     return keyed_versions(inputs, dimension, [], Days.through(inputs.cutoff))
 
 
-def _with_first_key(rows: DataFrame, inputs: Inputs, dimension: Dimension) -> DataFrame:
-    snapshot = _first_batch(inputs, dimension).where("from_snapshot")
-    return join_lookup(rows, snapshot, {dimension.id: dimension.id}, {dimension.key: dimension.key})
+def _first_keys(inputs: Inputs) -> SnapshotKeyLookup:
+    items = item_bridge(stock_item_dimension(inputs), inputs["stock_items"])
+    return SnapshotKeyLookup(_first_batch(inputs, CUSTOMER), _first_batch(inputs, SUPPLIER), items, inputs.cutoff)
 
 
 def union_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,12 +132,11 @@ def surrogate_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.from_parquet(spark, data_dir)
     order_date_key = dates.date_key("order_date").alias("order_date_key")
     orders = inputs["sales_orders"].select("order_id", order_date_key, CUSTOMER.id)
-    return _with_first_key(orders, inputs, CUSTOMER)
+    return _first_keys(inputs).with_customer_key(orders)
 
 
 def bridge_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with its item's key and, through the item, its supplier's first key."""
     inputs = Inputs.from_parquet(spark, data_dir)
-    bridge = item_bridge(stock_item_dimension(inputs), inputs["stock_items"])
-    lines = inputs["sales_order_lines"].join(bridge, "stock_item_id", "left")
-    return _with_first_key(lines.select("order_line_id", "stock_item_key", SUPPLIER.id), inputs, SUPPLIER)
+    lines = _first_keys(inputs).with_item_and_supplier_keys(inputs["sales_order_lines"])
+    return lines.select("order_line_id", "stock_item_key", SUPPLIER.id, SUPPLIER.key)

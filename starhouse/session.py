@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -115,3 +115,19 @@ def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
                 spark.conf.unset(setting)
             else:
                 spark.conf.set(setting, original)
+
+
+def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from merging a shuffle into fewer tasks than cores, for work that costs far more than its bytes."""
+    return overriding(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep costly ``rows`` on the executors for a block that reads them several times. Lost parts are recomputed."""
+    spark = rows.sparkSession
+    with overriding(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"), on_all_cores(spark):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()

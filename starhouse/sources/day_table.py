@@ -12,14 +12,8 @@ from pyspark.sql.types import StructType
 
 from starhouse.days import ALL_DAYS, Days
 from starhouse.operators.tables import conform
-from starhouse.sources.folders import (
-    day_folders,
-    day_scope,
-    listing_in_bulk,
-    no_rows,
-    replace_folders,
-    writing_many_folders,
-)
+from starhouse.session import on_all_cores
+from starhouse.sources.folders import day_folders, day_scope, listing_in_bulk, no_rows, replace_folders
 
 # A day is only cut into pieces of at least this many rows.
 MIN_PIECE_ROWS = 50_000
@@ -65,7 +59,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the days of ``rows``, next to those already there."""
-        with writing_many_folders(rows.sparkSession):
+        with on_all_cores(rows.sparkSession):
             self._lay_out(rows, {}).write.parquet(self.root, mode="append", partitionBy=self.day_column)
 
     def _lay_out(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> DataFrame:

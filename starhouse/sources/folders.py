@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starhouse.days import Days
-from starhouse.session import overriding
+from starhouse.session import on_all_cores, overriding
 
 _DAY_FOLDER = re.compile(r"(?:\w+=)?([0-9]{4}-[0-9]{2}-[0-9]{2})")
 
@@ -63,11 +63,6 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     return overriding(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
-def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep all cores writing. Each folder costs a file, so few bytes are no reason to merge tasks."""
-    return overriding(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-
-
 def replace_folders(
     rows: DataFrame, root: str, levels: Sequence[str], scope: str | None, file_format: str, **options: str
 ) -> None:
@@ -79,7 +74,7 @@ def replace_folders(
     spark = rows.sparkSession
     files_in_scope = f"{root}/{scope}/part-*"
     old_files = set(glob(spark, files_in_scope)) if scope else set()
-    with writing_many_folders(spark):
+    with on_all_cores(spark):
         rows.write.save(root, file_format, "overwrite", list(levels), partitionOverwriteMode="dynamic", **options)
     if old_files:
         for folder in sorted({parent(path) for path in glob(spark, files_in_scope) if path in old_files}):

@@ -9,7 +9,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.days import Days
+from starhouse.days import ALL_DAYS, Days
 from starhouse.operators.tables import conform, stack
 from starhouse.session import run_together
 from starhouse.sources.schemas import DAILY_TABLES, INPUT_TABLES
@@ -39,17 +39,19 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self._once(name, lambda: conform(self._open_table(name), INPUT_TABLES[name], name))
 
-    def check(self) -> None:
-        """Open all tables, so that a missing one or a missing column shows before any work is done."""
-        run_together(self.spark, *(partial(self.__getitem__, name) for name in INPUT_TABLES))
+    def open_all(self, days: Days) -> None:
+        """Open every table for a load of ``days``, so that a missing table or column shows before any write."""
+        static = (partial(self.__getitem__, name) for name in INPUT_TABLES if name not in DAILY_TABLES)
+        run_together(self.spark, *static, *(partial(self.filed, name, days) for name in DAILY_TABLES))
 
     def filed(self, name: str, days: Days) -> DataFrame:
         """The rows of a daily table that were filed on ``days``."""
         return self[name].where(days.holds("file_date"))
 
-    def filing_days(self) -> Days:
+    def filing_days(self, within: Days = ALL_DAYS) -> Days:
         """The days on which anything was filed."""
-        return Days.found_in(stack(self[name].select("file_date") for name in DAILY_TABLES), "file_date")
+        tables = run_together(self.spark, *(partial(self.filed, name, within) for name in DAILY_TABLES))
+        return Days.found_in(stack(rows.select("file_date") for rows in tables), "file_date")
 
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs with other rows for the named tables."""

@@ -28,7 +28,7 @@ from starhouse.plans.dimensions import (
     keyed_versions,
     stock_item_dimension,
 )
-from starhouse.plans.facts import KeyLookup, daily_facts, history_facts, item_bridge
+from starhouse.plans.facts import KeyLookup, SnapshotKeyLookup, daily_facts, history_facts, item_bridge
 from starhouse.session import checkpoint, run_together
 from starhouse.sources.day_table import rows_per_day
 from starhouse.sources.file_tree import AREAS, DIMS, FileTree
@@ -63,11 +63,11 @@ class Loader:
         The result is that of :meth:`build` and :meth:`catch_up`, but each table is written in a single pass.
         """
         spark, cutoff, log = self.inputs.spark, self.inputs.cutoff, self.warehouse.log
-        self.inputs.check()
+        days = Days.through(max(cutoff, through or self._last_known_day()))
+        self.inputs.open_all(days)
         if calendar is None:
             calendar = missing_days(no_rows(spark, CALENDAR), self.inputs["sales_orders"])
         load_calendar = partial(self.load_calendar, conform(calendar, CALENDAR, "The calendar"))
-        days = Days.through(max(cutoff, through or self._last_known_day()))
         log.reopen(log.loaded())
         run_together(spark, partial(self.load_dimensions, days), self.load_stock_items, load_calendar)
         self.load_sales(days)
@@ -158,6 +158,11 @@ class Loader:
     def key_lookup(self, days: Days) -> KeyLookup:
         """The stored keys that sales filed on ``days`` can take, gathered from the many batches into one table."""
         items = item_bridge(self.warehouse.table(STOCK_ITEMS), self.inputs["stock_items"])
+        cutoff = self.inputs.cutoff
+        if days.last <= cutoff:
+            first_batches = (self.warehouse.versions(dimension).read(cutoff) for dimension in (CUSTOMER, SUPPLIER))
+            return SnapshotKeyLookup(*first_batches, items, cutoff)
+
         members: dict[Dimension, DataFrame] = {}
         if len(days) <= _SHORT_LOAD_DAYS:
             sold = self.inputs.filed("sales_order_lines", days).select("stock_item_id").distinct()
@@ -165,13 +170,13 @@ class Loader:
             members = {CUSTOMER: self.inputs.filed("sales_orders", days), SUPPLIER: items}
 
         def gather(dimension: Dimension) -> DataFrame:
-            versions = self.warehouse.versions(dimension).read(Days.through(max(days.last, self.inputs.cutoff)))
+            versions = self.warehouse.versions(dimension).read(Days.through(days.last))
             if members:
                 versions = versions.join(members[dimension].select(dimension.id).distinct(), dimension.id, "left_semi")
             return checkpoint(versions.drop(*dimension.attributes.names))
 
         customers, suppliers = run_together(self.inputs.spark, partial(gather, CUSTOMER), partial(gather, SUPPLIER))
-        return KeyLookup(customers, suppliers, items, self.inputs.cutoff)
+        return KeyLookup(customers, suppliers, items, cutoff)
 
     def _load_days(self, days: Days, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
         self.load_dimensions(days, dimensions)
@@ -190,7 +195,7 @@ class Loader:
     def _last_known_day(self) -> date:
         """The last day that has input or was ever loaded: a reopened day must be redone even if it is now empty."""
         logged = Days.of([self.inputs.cutoff, *(entry.last_day for entry in self.warehouse.log.entries())])
-        return (self.inputs.filing_days() | logged).last
+        return (self.inputs.filing_days(Days.after(logged.last)) | logged).last
 
 
 def load_from_files(delivery: FileTree, lake: Lake, warehouse: Warehouse, cutoff: date) -> None:

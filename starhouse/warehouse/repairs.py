@@ -1,4 +1,4 @@
-"""Corrections for what a nightly load could not know: late changes, late lines and moved geography.
+"""Corrections for what a nightly load could not know: late changes, late lines, new days, moved geography.
 
 Reloading a day returns it to what was known that night, so the repairs are run again afterwards.
 """
@@ -13,11 +13,13 @@ from starhouse.functions.dates import OPEN_END, key_date
 from starhouse.operators.joins import splittable
 from starhouse.operators.versions import latest_per_key
 from starhouse.plans.attributes import describe, with_geography
+from starhouse.plans.calendar import missing_days
 from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS, VERSION_ORDER, member_rows
 from starhouse.plans.facts import FACT_DAY, stray_line_facts
 from starhouse.session import materialize
 from starhouse.sources.day_table import rows_per_day
 from starhouse.warehouse.loads import Loader
+from starhouse.warehouse.store import DATES
 
 CURRENT_CUSTOMERS = "current_customers"
 
@@ -93,6 +95,14 @@ def recover_late_lines(loader: Loader) -> DataFrame:
     return recovered
 
 
+def extend_calendar(loader: Loader) -> DataFrame:
+    """Add the days that the orders span and the date dimension lacks, and return them."""
+    added = materialize(missing_days(loader.warehouse.table(DATES), loader.inputs["sales_orders"]))
+    loader.warehouse.append(DATES, added)
+    loader.warehouse.on_change()
+    return added
+
+
 def propagate_geography(loader: Loader) -> DataFrame:
     """Store ``current_customers``: each active version with today's geography next to the one it was loaded with.
 

@@ -54,6 +54,10 @@ class Warehouse(Star):
         rows.write.parquet(self._folder(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self._folder(name))
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that is stored as a whole."""
+        rows.write.parquet(self._folder(name), mode="append")
+
     def cutoff(self) -> date:
         """The last day of history, as recorded by the initial build."""
         history = [entry for entry in self.log.entries() if entry.first_day == date.min]

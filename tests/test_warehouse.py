@@ -153,6 +153,12 @@ def test_recovering_adds_facts_once_and_keeps_all_files(loaded, complete):
     assert_same_rows(loaded.warehouse.facts.read(), complete.facts.read().union(recovered.drop("line_file_date")))
 
 
+def test_the_calendar_is_extended_once(loaded, complete):
+    loaded.load_calendar(complete.table("dim_date").where("year_number = 2020"))
+    assert repairs.extend_calendar(loaded).count() > repairs.extend_calendar(loaded).count() == 0
+    assert_same_rows(loaded.warehouse.table("dim_date"), complete.table("dim_date"))
+
+
 @pytest.mark.parametrize(
     "report",
     [sales.category_moves, dashboards.dashboard_panels, lambda star: sales.item_cube(star, *sales.PRODUCT_ATTRIBUTES)],
