@@ -1,4 +1,4 @@
-"""Publishing typed dimension changes as a feed of delimited files, by effective day and entity."""
+"""Exporting typed tables as pipe-delimited files: snapshots, and changes by effective day and entity."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from starhouse.functions.dates import day_of
 from starhouse.operators.tables import split_at_cutoff
 from starhouse.session import run_together
 from starhouse.sources.day_table import rows_per_day, spread_days
-from starhouse.sources.file_tree import CHANGES
+from starhouse.sources.delimited import Literal
+from starhouse.sources.file_tree import CHANGES, DIMS
 from starhouse.sources.folders import glob, listing_in_bulk, no_rows, replace_folders
 from starhouse.sources.schemas import DATE, ENTITIES, TEXT, columns
+from starhouse.sources.text_files import write_lines
 
 # The dialect of a delivery, in the terms of Spark's CSV source.
 _CSV = {
@@ -29,7 +31,25 @@ _CSV = {
 }
 
 # Spark reads "" as null unless some other text stands for null. This one is a pair of Unicode noncharacters.
-_NULL_MARKER = "﷐﷯"
+_NULL_MARKER = "\ufdd0\ufdef"
+
+
+def export_snapshot(rows: DataFrame, root: str, entity: str) -> DataFrame:
+    """Write an entity's rows in id order with a header and no added quotes, and return the rows left out.
+
+    Without quotes a value cannot hold a pipe or a line end, and the empty string is written like null.
+    """
+    names = ENTITIES[entity].names
+    values = F.expr(f"array({', '.join(f'string({name})' for name in names)})")
+    is_unwritable = F.array_join(values, "").rlike(r"[|\r\n]")
+    lines = rows.where(~is_unwritable).select(
+        F.lit(entity).alias("entity"),
+        F.lit("|".join(names)).alias("header"),
+        Literal("|").line(values).alias("text"),
+        names[0],
+    )
+    write_lines(lines, f"{root}/{DIMS.name}", DIMS.levels, f"entity={entity}", order_by=[names[0], "text"])
+    return rows.where(is_unwritable)
 
 
 def export_changes(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, cutoff: date) -> None:

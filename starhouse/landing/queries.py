@@ -6,19 +6,30 @@ Each returns what it wrote, read back from the files.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.days import Days
 from starhouse.landing import validation
-from starhouse.landing.change_export import export_changes, read_exported_changes
+from starhouse.landing.export import export_changes, export_snapshot, read_exported_changes
 from starhouse.landing.lake import Lake
 from starhouse.landing.prepare import PREPARED, clean_stock_items, split_exports
 from starhouse.operators.sampling import sample_by_count, sample_by_fraction
 from starhouse.operators.tables import count_after_cutoff, days_changed, stack
-from starhouse.session import scratch_folder
-from starhouse.sources.delimited import Literal, field, field_rows
-from starhouse.sources.file_tree import CHANGES, DIMS, ORDER_LINES, ORDERS, Area, FolderTree, PackedTree
+from starhouse.session import run_together, scratch_folder
+from starhouse.sources.delimited import Literal, field, field_rows, valid_rows
+from starhouse.sources.file_tree import (
+    AREAS,
+    CHANGES,
+    DAILY_AREAS,
+    DIMS,
+    ORDER_LINES,
+    ORDERS,
+    Area,
+    FolderTree,
+    PackedTree,
+)
 from starhouse.sources.inputs import DEFAULT_CUTOFF, Inputs
 from starhouse.sources.schemas import ENTITIES, FEEDS
 
@@ -85,6 +96,15 @@ def clean_stock_item_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*(field(name).alias(name) for name in names))
 
 
+def csv_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the customer snapshot without quotes; each customer's id and name as written, or as left out."""
+    target, names = scratch_folder(spark, "snapshot"), ["customer_id", "customer_name"]
+    left_out = export_snapshot(Inputs.from_parquet(spark, data_dir)["customer_snapshot"], target, "customers")
+    records = FolderTree(spark, target, ".txt").records(DIMS, dialect=PREPARED)
+    written = valid_rows(records, ENTITIES["customers"]).selectExpr(*names, "true AS is_written")
+    return stack([written, left_out.selectExpr(*names, "false AS is_written")])
+
+
 def change_feed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the changes after the cutoff by effective day and entity; id, name and start of each written row."""
     inputs, target = Inputs.from_parquet(spark, data_dir), scratch_folder(spark, "feed")
@@ -99,6 +119,20 @@ def change_feed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map(written, FEEDS))
 
 
+def land_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the full exports and all days of history; the records landed and set aside per entity and day."""
+    delivery, lake = PackedTree.from_parquet(spark, data_dir), _new_lake(spark)
+    run_together(spark, *(partial(lake.land, delivery, area, _HISTORY) for area in AREAS))
+    return lake.inventory(AREAS)
+
+
+def land_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the orders, lines and changes of all pending days after the cutoff; the same inventory."""
+    delivery, lake = PackedTree.from_parquet(spark, data_dir), _new_lake(spark)
+    run_together(spark, *(partial(lake.land_pending, delivery, area, _DAILY) for area in DAILY_AREAS))
+    return lake.inventory(DAILY_AREAS)
+
+
 def land_initial_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all full exports as text; one row per landed field."""
     lake = _new_lake(spark)

@@ -43,6 +43,21 @@ SELECT nullif({text_of("stock_item_id")}, '') AS stock_item_id, {_CLEANED}, {_UN
 FROM (SELECT *, string_split(line, '|') AS fields FROM lines WHERE area = 'dims' AND entity = 'stock_items')
 WHERE len(fields) = len(names)"""
 
+CSV_SNAPSHOT_WRITE = r"""
+SELECT customer_id, if(is_written, nullif(customer_name, ''), customer_name) AS customer_name, is_written
+FROM (SELECT *, NOT regexp_matches(whole_row::VARCHAR, '[|\r\n]') AS is_written FROM customer_snapshot whole_row)"""
+
+
+def lake_inventory(condition: str) -> str:
+    return f"""{RECORDS}
+    SELECT entity, file_date, count(*) FILTER (is_sound) AS landed_records,
+           count(*) FILTER (NOT is_sound) AS broken_records, count(DISTINCT fields[1]) FILTER (is_sound) AS distinct_ids
+    FROM records WHERE {condition} GROUP BY ALL"""
+
+
+LAND_FULL = lake_inventory(f"area = 'dims' OR file_date <= {CUTOFF}")
+LAND_DAILY = lake_inventory(f"file_date > {CUTOFF}")
+
 LAND_INITIAL_DIMENSIONS = RECORDS + field_rows("(FROM records WHERE area = 'dims')", "entity")
 LAND_DAILY_CHANGES = RECORDS + field_rows("(FROM records WHERE area = 'changes')", "entity, file_date")
 

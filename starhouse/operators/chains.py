@@ -1,7 +1,8 @@
 """Walks along links in which every node has at most one parent: backorders, billing hierarchies.
 
-Both operators double the length of their jumps in each pass, so a chain of a million links takes twenty
-passes. Each pass is checkpointed and handles only the nodes that are still on their way.
+Both operators use pointer jumping. Each pass strings four jumps of the pass before together, so a chain of a
+million links takes ten passes. A pass is written as a table, not checkpointed: a checkpoint would inherit
+Spark's size estimate, which the self-joins multiply until computing it takes longer than the pass.
 """
 
 from __future__ import annotations
@@ -10,51 +11,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.tables import stack
-from starhouse.session import checkpoint
+from starhouse.session import materialize
+
+_JUMPS_PER_PASS = 4
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow ``links`` (node, parent) to the first node that has no link of its own.
 
     Returns (node, root, hops) for every linked node that gets there. Nodes in a loop, or leading into one,
-    give no row.
+    give no row. ``links`` is read several times. Only the nodes still on their way are written in a pass.
     """
-    walking = checkpoint(links.selectExpr("node", "parent AS root", "1L AS hops", "false AS arrived"))
+    walking = links.selectExpr("node", "parent AS root", "1L AS hops", "false AS arrived")
     arrived = [walking.where("false")]
     before, remaining = None, walking.count()
     # Distances to a root have no gaps, so once a pass finishes no walk, only loops are left.
     while remaining and remaining != before:
         ahead = stack([walking, *arrived]).toDF("root", "next_root", "next_hops", "next_arrived")
-        jumped = checkpoint(
-            walking.join(ahead, "root", "left").selectExpr(
+        for _ in range(_JUMPS_PER_PASS - 1):
+            walking = walking.join(ahead, "root", "left").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "hops + coalesce(next_hops, 0) AS hops",
                 "coalesce(next_arrived, true) AS arrived",
             )
-        )
+        jumped = materialize(walking)
         arrived.append(jumped.where("arrived"))
         walking = jumped.where("NOT arrived")
         before, remaining = remaining, walking.count()
     return stack(arrived).drop("arrived")
 
 
-def subtree_totals(links: DataFrame, amounts: DataFrame) -> DataFrame:
+def subtree_totals(nodes: DataFrame) -> DataFrame:
     """Add to each node's amount the amounts of all nodes below it.
 
-    ``links`` (node, parent) must be free of loops. ``amounts`` and the result are (node, amount). After pass k
-    a total covers the 2^k nearest levels; handing it to the ancestor 2^k links up doubles that. Sums are
-    combined before they are shuffled, so a parent may have any number of children.
+    ``nodes`` is (node, parent, amount) with a null parent for a root, and the result is (node, amount). Before
+    each pass, a total covers the levels within one jump below its node. Handing it to the ancestors one, two and
+    three jumps up makes that four jumps. Sums are combined before they are shuffled, so a parent may have any
+    number of children.
     """
-    totals, jumps = amounts, checkpoint(links.select("node", "parent"))
+    nodes = materialize(nodes.select("node", "parent", "amount"))
     before = None
-    while remaining := jumps.count():
+    while remaining := nodes.where("parent IS NOT NULL").count():
         if remaining == before:
             raise ValueError("The links contain a loop")
         before = remaining
-        receivers = F.explode(F.array_compact(F.array("node", "parent"))).alias("node")
-        shares = totals.join(jumps, "node", "left").select(receivers, "amount")
-        totals = checkpoint(shares.groupBy("node").agg(F.sum("amount").alias("amount")))
-        onward = jumps.toDF("parent", "ancestor")
-        jumps = checkpoint(jumps.join(onward, "parent").selectExpr("node", "ancestor AS parent"))
-    return totals
+        climbing = nodes.where("parent IS NOT NULL")
+        paths = climbing.selectExpr("*", "array(node) AS passed")
+        for _ in range(_JUMPS_PER_PASS - 1):
+            paths = paths.join(climbing.selectExpr("node AS parent", "parent AS onward"), "parent", "left")
+            paths = paths.selectExpr("node", "onward AS parent", "amount", "array_append(passed, parent) AS passed")
+        shares = paths.selectExpr("*", "explode(passed) AS receiver").selectExpr(
+            "receiver AS node", "IF(receiver = node, parent, NULL) AS parent", "amount"
+        )
+        per_node = stack([shares, nodes.where("parent IS NULL")]).groupBy("node")
+        nodes = materialize(per_node.agg(F.max("parent").alias("parent"), F.sum("amount").alias("amount")))
+    return nodes.drop("parent")

@@ -65,17 +65,17 @@ def billing_rollup(inputs: Inputs) -> DataFrame:
         .join(splittable(payers), F.expr("payer = parent AND payer != node"), "left")
         .select("node", "parent", money("amount").alias("amount"))
     )
-    links = accounts.where("parent IS NOT NULL")
-    roots = materialize(find_roots(links))
-    totals = subtree_totals(links.join(roots, "node", "left_semi"), accounts.select("node", "amount"))
+    tops = accounts.where("parent IS NULL").selectExpr("node", "node AS root", "0L AS hops")
+    rooted = stack([tops, find_roots(accounts.where("parent IS NOT NULL"))])
+    totals = subtree_totals(accounts.join(rooted, "node", "left_semi"))
     return (
-        accounts.join(roots, "node", "left")
-        .join(totals.withColumnRenamed("amount", "total"), "node")
+        accounts.join(rooted, "node", "left")
+        .join(totals.withColumnRenamed("amount", "group_revenue"), "node", "left")
         .selectExpr(
             "node AS customer_id",
-            "IF(parent IS NULL, node, root) AS top_payer_id",
-            "int(IF(parent IS NULL, 0, hops)) AS payer_depth",
+            "root AS top_payer_id",
+            "int(hops) AS payer_depth",
             "amount AS own_revenue",
-            "IF(parent IS NULL OR root IS NOT NULL, total, NULL) AS group_revenue",
+            "group_revenue",
         )
     )

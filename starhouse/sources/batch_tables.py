@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starhouse.operators.tables import conform, stack
-from starhouse.sources.folders import base_name, glob, listing_in_bulk, no_rows, parent
+from starhouse.sources.folders import base_name, glob, listing_in_bulk, no_rows, parent, replace_table
 
 _BATCH_FOLDER = re.compile(r"(batch|full)=([0-9]+)")
+_MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Batch(NamedTuple):
@@ -52,8 +53,8 @@ class _BatchTable:
             return self.spark.read.schema(self.schema).parquet(*(batch.folder for batch in batches))
 
     def _write(self, number: int, rows: DataFrame, is_full: bool = False) -> None:
-        writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.root}/{'full' if is_full else 'batch'}={number}", mode="overwrite")
+        folder = f"{self.root}/{'full' if is_full else 'batch'}={number}"
+        replace_table(conform(rows, self.schema), folder, **_MARK_WHEN_FINISHED)
 
 
 @dataclass(frozen=True)

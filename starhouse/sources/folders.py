@@ -63,6 +63,23 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     return overriding(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
+def written_files(spark: SparkSession, folders: str) -> set[str]:
+    """The data in the folders that match a glob, which must all have been written by Spark.
+
+    Called before anything is overwritten, so that a mistaken target, such as the delivery itself, is not lost.
+    """
+    found = {path for path in glob(spark, f"{folders}/*") if not base_name(path).startswith(("_", "."))}
+    if foreign := sorted(path for path in found if not base_name(path).startswith(("part-", "batch="))):
+        raise FileExistsError(f"{foreign[0]} was not written by Spark and is not overwritten")
+    return found
+
+
+def replace_table(rows: DataFrame, folder: str, **options: str) -> None:
+    """Write ``rows`` as the Parquet table in ``folder``, in place of an earlier version of it."""
+    written_files(rows.sparkSession, folder)
+    rows.write.options(**options).parquet(folder, mode="overwrite")
+
+
 def replace_folders(
     rows: DataFrame, root: str, levels: Sequence[str], scope: str | None, file_format: str, **options: str
 ) -> None:
@@ -72,10 +89,9 @@ def replace_folders(
     Spark's partition overwrite would leave such a folder as it was, so it is overwritten with no rows.
     """
     spark = rows.sparkSession
-    files_in_scope = f"{root}/{scope}/part-*"
-    old_files = set(glob(spark, files_in_scope)) if scope else set()
+    old_files = written_files(spark, f"{root}/{scope}") if scope else set()
     with on_all_cores(spark):
         rows.write.save(root, file_format, "overwrite", list(levels), partitionOverwriteMode="dynamic", **options)
     if old_files:
-        for folder in sorted({parent(path) for path in glob(spark, files_in_scope) if path in old_files}):
+        for folder in sorted(set(map(parent, old_files & written_files(spark, f"{root}/{scope}")))):
             no_rows(spark, rows.drop(*levels).schema).write.save(folder, file_format, "overwrite")

@@ -17,9 +17,10 @@ from starhouse.functions.measures import line_measures
 from starhouse.landing.lake import Lake
 from starhouse.operators.joins import lookup_join
 from starhouse.plans.calendar import delivered_calendar, missing_days
-from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS, SUPPLIER, Dimension, history_view
+from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS, SUPPLIER, Dimension, history_view, latest_rows
 from starhouse.plans.facts import FACT_DAY, FACT_SCHEMA
 from starhouse.session import run_together, scratch_folder
+from starhouse.sources.day_table import DayTable, rows_per_day
 from starhouse.sources.file_tree import PackedTree
 from starhouse.sources.inputs import DEFAULT_CUTOFF, Inputs
 from starhouse.sources.schemas import FEEDS
@@ -60,6 +61,20 @@ def _through_key(facts: DataFrame, dimension: DataFrame, key: str, *columns: str
     return lookup_join(facts, dimension, {key: key}, {name: name for name in columns})
 
 
+def partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw order lines by filing day, so that a nightly load opens a single folder."""
+    lines = Inputs.from_parquet(spark, data_dir)["sales_order_lines"]
+    table = DayTable(spark, scratch_folder(spark, "lines"), lines.schema, "file_date", ["order_id"])
+    table.replace(lines, ALL_DAYS, rows_per_day(lines, "file_date"))
+    return table.read()
+
+
+def parquet_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the latest customer rows as a table, so that readers need not rank the whole feed each time."""
+    loader = new_loader(spark, data_dir)
+    return loader.warehouse.store("latest_customers", latest_rows(loader.inputs, "customers"))
+
+
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first batch of the customer dimension: the snapshot with keys, code names and delivery geography."""
     return _stored_versions(spark, data_dir, CUSTOMER, _HISTORY).where("from_snapshot").select(*CUSTOMER.columns)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from starhouse.history.sql import LATEST_CUSTOMERS
 from starhouse.plans.sql import CUTOFF, OPEN_END, STAR, geography, version_key
 from starhouse.sources.sql import RECORDS, valid_records
 
 _FACT = "order_date_key, customer_key, stock_item_key, supplier_key, order_line_id, order_id, quantity, unit_price"
 
+PARTITION_WRITE = "SELECT * FROM sales_order_lines"
+PARQUET_MATERIALIZE = LATEST_CUSTOMERS
+
 DIM_CUSTOMERS = f"{STAR} SELECT * EXCLUDE (load_date, is_change) FROM customer_versions WHERE NOT is_change"
 DIM_SUPPLIERS = f"{STAR} SELECT * EXCLUDE (load_date, is_change) FROM supplier_versions WHERE NOT is_change"
 LOAD_CUSTOMER_CHANGES = f"{STAR} SELECT * EXCLUDE (is_change) FROM customer_versions"

@@ -25,6 +25,7 @@ from starhouse.plans.dimensions import CUSTOMER, SUPPLIER, Dimension
 from starhouse.plans.facts import FACT_DAY, FACT_SCHEMA
 from starhouse.plans.star import SALE_COLUMNS, Star
 from starhouse.sources.day_table import DayTable
+from starhouse.sources.folders import replace_table
 from starhouse.sources.load_log import LoadLog
 
 STOCK_ITEMS, DATES = "dim_stock_items", "dim_date"
@@ -51,7 +52,7 @@ class Warehouse(Star):
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that is stored as a whole, and return the stored rows."""
-        rows.write.parquet(self._folder(name), mode="overwrite")
+        replace_table(rows, self._folder(name))
         return self.spark.read.schema(rows.schema).parquet(self._folder(name))
 
     def append(self, name: str, rows: DataFrame) -> None:

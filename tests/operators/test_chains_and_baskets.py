@@ -12,6 +12,7 @@ from tests.builders import frame
 from tests.comparison import assert_same_rows
 
 LINKS = "node bigint, parent bigint"
+NODES = f"{LINKS}, amount bigint"
 
 # A chain of 70, a parent of 100 children halfway up it, and a random forest.
 FOREST = {node: node - 1 for node in range(1, 71)} | {node: 35 for node in range(100, 200)}
@@ -33,20 +34,18 @@ def test_subtree_totals_equal_a_plain_walk(spark):
     expected = Counter(amounts)
     for node, amount in amounts.items():
         expected.update(dict.fromkeys(ancestors(node), amount))
-    own = frame(spark, "node bigint, amount bigint", amounts.items())
-    totals = subtree_totals(frame(spark, LINKS, FOREST.items()), own)
+    totals = subtree_totals(frame(spark, NODES, [(node, FOREST.get(node), amount) for node, amount in amounts.items()]))
     assert_same_rows(totals, list(expected.items()))
 
 
 def test_totals_over_a_loop_are_refused(spark):
     with pytest.raises(ValueError, match="loop"):
-        subtree_totals(frame(spark, LINKS, [(1, 2), (2, 1)]), frame(spark, "node bigint, amount bigint", [(1, 5)]))
+        subtree_totals(frame(spark, NODES, [(1, 2, 5), (2, 1, 5)]))
 
 
 def test_no_links(spark):
-    links, amounts = frame(spark, LINKS, []), frame(spark, "node bigint, amount bigint", [(1, 5)])
-    assert find_roots(links).count() == 0
-    assert_same_rows(subtree_totals(links, amounts), [(1, 5)])
+    assert find_roots(frame(spark, LINKS, [])).count() == 0
+    assert_same_rows(subtree_totals(frame(spark, NODES, [(1, None, 5)])), [(1, 5)])
 
 
 @pytest.mark.parametrize(("min_baskets", "tile_items"), [(3, 128), (3, 4), (1, 4), (5, 1)])

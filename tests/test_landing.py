@@ -68,6 +68,13 @@ def test_a_day_without_files_is_empty_even_if_it_had_some(spark, lake):
     assert_same_rows(lake.records(CHANGES).select("entity"), [("cities",)])
 
 
+def test_a_delivery_that_is_mistaken_for_the_lake_is_not_overwritten(spark, tmp_path):
+    root = write_files(tmp_path, line_file(FIRST, 1))
+    with pytest.raises(FileExistsError, match="a.csv"):
+        Lake(spark, root).land(FolderTree(spark, root), ORDER_LINES)
+    assert FolderTree(spark, root).records(ORDER_LINES).count() == 1
+
+
 def test_a_new_run_lands_only_what_is_missing(spark, lake):
     lake.land(packed(spark, line_file(SECOND, 2)), ORDER_LINES, Days.since(FIRST))
     delivery = packed(spark, line_file(FIRST, 1) | line_file(SECOND, 2))
