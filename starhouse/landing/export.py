@@ -16,7 +16,7 @@ from starhouse.sources.day_table import rows_per_day, spread_days
 from starhouse.sources.delimited import Literal
 from starhouse.sources.file_tree import CHANGES, DIMS
 from starhouse.sources.folders import glob, listing_in_bulk, no_rows, replace_folders
-from starhouse.sources.schemas import DATE, ENTITIES, TEXT, columns
+from starhouse.sources.schemas import DATE, ENTITIES, FLAG, TEXT, columns
 from starhouse.sources.text_files import write_lines
 
 # The dialect of a delivery, in the terms of Spark's CSV source.
@@ -42,7 +42,7 @@ def export_snapshot(rows: DataFrame, root: str, entity: str) -> DataFrame:
     names = ENTITIES[entity].names
     values = F.expr(f"array({', '.join(f'string({name})' for name in names)})")
     is_unwritable = F.array_join(values, "").rlike(r"[|\r\n]")
-    lines = rows.where(~is_unwritable).select(
+    lines = _declared_columns(rows.where(~is_unwritable), entity).select(
         F.lit(entity).alias("entity"),
         F.lit("|".join(names)).alias("header"),
         Literal("|").line(values).alias("text"),
@@ -59,7 +59,7 @@ def export_changes(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     """
 
     def export(entity: str) -> None:
-        _, changes = split_at_cutoff(tables[entity].select(*ENTITIES[entity].names), "valid_from", cutoff)
+        _, changes = split_at_cutoff(_declared_columns(tables[entity], entity), "valid_from", cutoff)
         placed = changes.withColumns({CHANGES.day_level: day_of("valid_from"), "entity": F.lit(entity)})
         balanced = spread_days(placed, CHANGES.day_level, rows_per_day(placed, CHANGES.day_level))
         replace_folders(balanced, f"{root}/{CHANGES.name}", CHANGES.levels, f"*/entity={entity}", "csv", **_CSV)
@@ -76,3 +76,9 @@ def read_exported_changes(spark: SparkSession, root: str, entity: str) -> DataFr
         reader = spark.read.schema(schema).options(**_CSV, basePath=top, multiLine=True, nullValue=_NULL_MARKER)
         rows = reader.csv(folders) if folders else no_rows(spark, schema)
     return rows.withColumnRenamed(CHANGES.day_level, "change_date")
+
+
+def _declared_columns(rows: DataFrame, entity: str) -> DataFrame:
+    """An entity's columns, with flags spelled True and False as in a delivery."""
+    spelled = (f"initcap(string({f.name})) AS {f.name}" if f.dataType == FLAG else f.name for f in ENTITIES[entity])
+    return rows.selectExpr(*spelled)

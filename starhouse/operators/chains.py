@@ -61,7 +61,7 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
         for _ in range(_JUMPS_PER_PASS - 1):
             paths = paths.join(climbing.selectExpr("node AS parent", "parent AS onward"), "parent", "left")
             paths = paths.selectExpr("node", "onward AS parent", "amount", "array_append(passed, parent) AS passed")
-        shares = paths.selectExpr("*", "explode(passed) AS receiver").selectExpr(
+        shares = paths.selectExpr("*", "explode(array_compact(passed)) AS receiver").selectExpr(
             "receiver AS node", "IF(receiver = node, parent, NULL) AS parent", "amount"
         )
         per_node = stack([shares, nodes.where("parent IS NULL")]).groupBy("node")

@@ -8,8 +8,8 @@ from itertools import product
 
 import pytest
 
-from starhouse import Days, FolderTree, Lake
-from starhouse.landing.change_export import export_changes, read_exported_changes
+from starhouse import Days, FolderTree, Inputs, Lake
+from starhouse.landing.export import export_changes, read_exported_changes
 from starhouse.landing.prepare import clean_stock_items, split_exports
 from starhouse.sources.file_tree import CHANGES, DIMS, ORDER_LINES
 from starhouse.sources.scans import scan_change_feed
@@ -124,3 +124,10 @@ def test_exported_changes_survive_the_trip(spark, tmp_path, letters):
     assert_same_rows(read_exported_changes(spark, str(tmp_path), "cities").select(*cities.columns), cities)
     if "\n" not in letters:
         assert_same_rows(scan_change_feed(spark, str(tmp_path), "cities").rows.drop("file_date"), cities)
+
+
+def test_an_exported_feed_is_a_valid_delivery(spark, awkward_dir, tmp_path, lake):
+    customers = Inputs.from_parquet(spark, awkward_dir)["customer_changes"].drop("file_date")
+    export_changes(spark, {"customers": customers}, f"{tmp_path}/feed", CUTOFF)
+    lake.land(FolderTree(spark, f"{tmp_path}/feed"), CHANGES)
+    assert_same_rows(lake.read(CHANGES, "customers").drop("file_date"), customers.where("year(valid_from) > 2019"))
