@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.measures import total
+from starhouse.operators.sketches import column_statistics
 from starhouse.operators.tables import stack
-from starhouse.reports.estimates import HLL_BITS
 from starhouse.sources.inputs import Inputs
 from starhouse.sources.schemas import CODE_LISTS
 
@@ -111,15 +111,4 @@ def lateness(inputs: Inputs) -> DataFrame:
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, the exact numbers of rows and nulls and an estimate of the distinct values; one scan per table."""
-
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        statistics = ", ".join(
-            f"""struct('{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
-                hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {HLL_BITS}))
-                    AS distinct_estimate)"""
-            for name in rows.columns
-        )
-        summary = rows.selectExpr(f"array({statistics}) AS profile")
-        return summary.selectExpr(f"'{table}' AS table_name", "inline(profile)")
-
-    return stack(profile(table, rows) for table, rows in tables.items())
+    return stack(column_statistics(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())

@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.measures import money, or_zero, total
+from starhouse.operators.sketches import HLL_BITS, frequent_values
 from starhouse.plans.sales import sold_lines
 from starhouse.plans.star import Star
 from starhouse.sources.inputs import Inputs
 
-# HyperLogLog sketches of 2^14 registers: at most 16 KB each, with a standard error of 0.8%.
-HLL_BITS = 14
-
 
 def monthly_sketches(inputs: Inputs) -> DataFrame:
     """One row per order month: its number of sales, and sketches of its distinct customers and items."""
@@ -58,15 +55,5 @@ def order_value_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99), ac
 
 
 def frequent_items(lines: DataFrame, share: float = 0.002) -> DataFrame:
-    """The items on at least ``share`` of all lines, and none on less than half of it, in one pass.
-
-    A frequent-items sketch that tracks k items is off by less than 3.5 n / k. It is sized to keep that under
-    an eighth of the threshold, and items are reported from three quarters of the threshold on.
-    """
-    reported, tracked = ceil(2 / share), ceil(28 / share)
-    return (
-        lines.where("stock_item_id IS NOT NULL")
-        .selectExpr(f"approx_top_k(stock_item_id, {reported}, {tracked}) AS top", "count(*) AS total_lines")
-        .selectExpr("inline(top) AS (stock_item_id, line_estimate)", "total_lines")
-        .where(F.col("line_estimate") >= F.col("total_lines") * (0.75 * share))
-    )
+    """The items on at least ``share`` of all lines, and none on less than half of it, with estimated counts."""
+    return frequent_values(lines, "stock_item_id", share).toDF("stock_item_id", "line_estimate", "total_lines")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep the lake, the star and small summary tables current.
 
 A row belongs to its ``file_date`` however late it arrives, so no job has a watermark. What must be remembered
-for good lives in Parquet tables that are read only for the days or keys a batch touches. Every job resumes
+for good lives in Parquet tables, of which a batch takes only the days or keys it touches. Every job resumes
 from its checkpoint, and a repeated batch changes nothing.
 """

@@ -9,6 +9,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starhouse import Warehouse
+from starhouse.plans.dimensions import DIMENSIONS
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table of a folder."""
@@ -45,6 +48,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def assert_same_star(actual: Warehouse, expected: Warehouse) -> None:
+    assert_same_rows(actual.facts.read(), expected.facts.read())
+    for dimension in DIMENSIONS:
+        assert_same_rows(actual.versions(dimension).read(), expected.versions(dimension).read())
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Names, types and rows must all agree."""
     found, wanted = actual.toArrow(), connect(data_dir).sql(sql).to_arrow_table()

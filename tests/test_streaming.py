@@ -9,7 +9,6 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse import Inputs, Lake, LiveStar, Loader, Warehouse
@@ -22,8 +21,7 @@ from starhouse.streaming.refresh import refresh_warehouse
 from starhouse.streaming.runner import Run, table_stream
 from tests.awkward_data import awkward_files
 from tests.builders import data_files, packed, write_files
-from tests.comparison import assert_same_rows, run_sql
-from tests.test_warehouse import BUSY_DAY, assert_same_star
+from tests.comparison import assert_same_rows, assert_same_star, run_sql
 
 
 @dataclass(frozen=True)
@@ -143,7 +141,7 @@ def test_the_star_follows_rows_that_arrive_for_loaded_days(spark, tmp_path, inpu
     def job(run: Run) -> StreamingQuery:
         return refresh_warehouse(inputs, inbox.root, warehouse, run)
 
-    early = {name: inputs[name].where(F.col("file_date") < BUSY_DAY).where("xxhash64(*) > 0") for name in DAILY_TABLES}
+    early = {name: inputs[name].where("file_date < '2020-07-01' AND xxhash64(*) > 0") for name in DAILY_TABLES}
     late = {name: inputs[name].exceptAll(early[name]) for name in DAILY_TABLES}
     last = {"countries": late.pop("countries")}
     inbox.deliver(early)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from starhouse import Days, Inputs, LiveStar, Loader, Warehouse, publish_views
 from starhouse.audits.stored import broken_rules, facts_per_version
-from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS
+from starhouse.plans.dimensions import CUSTOMER
 from starhouse.plans.facts import FACT_DAY
 from starhouse.reports import dashboards, sales
 from starhouse.warehouse import repairs
 from starhouse.warehouse.current_suppliers import current_suppliers_table, merge_supplier_changes
 from starhouse.warehouse.loads import pending_days
 from tests.builders import data_files, inputs_of
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, assert_same_star, run_sql
 
 FIRST_DAY, SECOND_DAY, BUSY_DAY = date(2020, 1, 1), date(2020, 1, 2), date(2020, 7, 1)
 
@@ -42,12 +42,6 @@ def loaded(spark, inputs, complete, tmp_path) -> Loader:
     return Loader(inputs, Warehouse(spark, shutil.copytree(complete.root, f"{tmp_path}/copy")))
 
 
-def assert_same_star(actual: Warehouse, expected: Warehouse) -> None:
-    assert_same_rows(actual.facts.read(), expected.facts.read())
-    for dimension in DIMENSIONS:
-        assert_same_rows(actual.versions(dimension).read(), expected.versions(dimension).read())
-
-
 def days_of(files: set[str]) -> Days:
     return Days.of(date.fromisoformat(path.split("=")[1][:10]) for path in files if "=" in path)
 
