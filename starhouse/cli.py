@@ -19,7 +19,7 @@ from starhouse.sources.inputs import Inputs
 from starhouse.warehouse import repairs
 from starhouse.warehouse.loads import Loader
 from starhouse.warehouse.store import Warehouse
-from starhouse.warehouse.views import publish_views
+from starhouse.warehouse.views import publish_star_views, publish_views
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -83,9 +83,12 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL statement on the warehouse's views."""
-    loader = _loader(spark, args)
-    publish_views(loader.inputs, loader.warehouse)
+    """Run a SQL statement on the star's views and, if inputs are named, on the raw and latest views too."""
+    if args.lake or args.tables:
+        loader = _loader(spark, args)
+        publish_views(loader.inputs, loader.warehouse)
+    else:
+        publish_star_views(Warehouse(spark, args.warehouse))
     result = spark.sql(args.statement)
     if args.output:
         result.write.parquet(args.output)
@@ -115,10 +118,13 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        if "warehouse" in folders and command is not audit:
-            source = options.add_mutually_exclusive_group(required=True)
-            source.add_argument("--lake", metavar="FOLDER", help="take the inputs from a lake")
-            source.add_argument("--tables", metavar="FOLDER", help="take the inputs from Parquet tables")
+        return options
+
+    def add_with_inputs(command: Command, required: bool = True) -> argparse.ArgumentParser:
+        options = add(command, "warehouse")
+        source = options.add_mutually_exclusive_group(required=required)
+        source.add_argument("--lake", metavar="FOLDER", help="take the inputs from a lake")
+        source.add_argument("--tables", metavar="FOLDER", help="take the inputs from Parquet tables")
         return options
 
     add(prepare, "delivery", "target").add_argument("--cutoff", required=True, **day)
@@ -126,13 +132,13 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--day", help="land this day again", **day)
     landing.add_argument("--suffix", default=".csv", help="the ending of data files; prepare writes .txt")
     landing.add_argument("--full-exports", action="store_true", help="also land the full dimension exports")
-    add(build, "warehouse").add_argument("--cutoff", required=True, help="the last day of history", **day)
-    add(next_day, "warehouse")
-    add(catch_up, "warehouse").add_argument("--through", **day)
-    add(reload, "warehouse").add_argument("--day", required=True, **day)
-    add(repair, "warehouse")
+    add_with_inputs(build).add_argument("--cutoff", required=True, help="the last day of history", **day)
+    add_with_inputs(next_day)
+    add_with_inputs(catch_up).add_argument("--through", **day)
+    add_with_inputs(reload).add_argument("--day", required=True, **day)
+    add_with_inputs(repair)
     add(audit, "warehouse")
-    querying = add(sql, "warehouse")
+    querying = add_with_inputs(sql, required=False)
     querying.add_argument("statement")
     querying.add_argument("--output", metavar="FOLDER", help="write the whole result here instead of showing its start")
     return parser

@@ -19,7 +19,10 @@ from starhouse.streaming.runner import Run
 
 
 def file_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The ``.csv`` files that arrive anywhere under a delivery's ``root``, as (file_path, file_text)."""
+    """The ``.csv`` files that arrive anywhere under a delivery's ``root``, as (file_path, file_text).
+
+    Each file is one row. Files too large for that are landed with :meth:`Lake.land`, which splits them.
+    """
     files = spark.readStream.text(root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     depth = sum(1 for part in glob(spark, root)[0].split("/") if part)
     relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")

@@ -39,7 +39,7 @@ class Warehouse(Star):
         self.root = root
         self.facts = DayTable(spark, f"{root}/fact_sales", FACT_SCHEMA, FACT_DAY, ["order_id"])
         self.log = LoadLog(spark, f"{root}/load_log")
-        self.on_change: Callable[[], None] = lambda: None
+        self.on_change: Callable[[], object] = lambda: None
 
     def versions(self, dimension: Dimension) -> DayTable:
         """The version log of customers or suppliers, with one batch per load day."""

@@ -15,13 +15,18 @@ from starhouse.warehouse.store import DATES, STOCK_ITEMS, Warehouse
 
 
 def publish_views(inputs: Inputs, warehouse: Warehouse) -> list[str]:
-    """Register the raw, latest, dimension and fact relations as temporary views, and return their names.
+    """Register the raw, latest, dimension and fact relations as temporary views, and return their names."""
+    return _register(_input_relations(inputs)) + publish_star_views(warehouse)
 
-    A view lists its files when it is registered, so the star's views are registered again after each load
-    that is finished through this ``warehouse`` object.
+
+def publish_star_views(warehouse: Warehouse) -> list[str]:
+    """Register the dimension and fact views alone, and return their names.
+
+    A view lists its files when it is registered, so these are registered again after each load that is
+    finished through this ``warehouse`` object.
     """
-    warehouse.on_change = partial(_publish_star, warehouse)
-    return _register(_input_relations(inputs)) + _publish_star(warehouse)
+    warehouse.on_change = partial(publish_star_views, warehouse)
+    return _register(_star_relations(warehouse))
 
 
 def _input_relations(inputs: Inputs) -> dict[str, DataFrame]:
@@ -41,13 +46,13 @@ def _input_relations(inputs: Inputs) -> dict[str, DataFrame]:
     return relations | {f"latest_{entity}": latest_rows(inputs, entity) for entity in FEEDS}
 
 
-def _publish_star(warehouse: Warehouse) -> list[str]:
+def _star_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     relations = {"fact_sales": warehouse.facts.read(), **{name: warehouse.table(name) for name in (STOCK_ITEMS, DATES)}}
     for dimension in DIMENSIONS:
         versions = warehouse.versions(dimension).read()
         relations[f"dim_{dimension.member}s"] = versions.select(*dimension.columns, "load_date")
         relations[f"dim_{dimension.member}s_scd2"] = history_view(versions, dimension)
-    return _register(relations)
+    return relations
 
 
 def _register(relations: dict[str, DataFrame]) -> list[str]:

@@ -21,7 +21,7 @@ def test_from_delivered_files_to_a_sql_answer_and_repairs(spark, awkward_dir, tm
     main(["next-day", *star])
     assert "Loaded: 2020-01-01 through 2020-01-01" in capsys.readouterr().out
     main(["catch-up", *star])
-    main(["sql", *star, statement, "--output", f"{tmp_path}/answer"])
+    main(["sql", "--warehouse", f"{tmp_path}/warehouse", statement, "--output", f"{tmp_path}/answer"])
 
     expected = run_sql(f"SELECT order_line_id, customer_valid_from FROM ({EXTRACTS_TO_STAR})", awkward_dir)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), expected)
