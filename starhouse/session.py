@@ -129,6 +129,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with overriding(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"), on_all_cores(spark):
         try:
-            yield rows.persist()
+            # Filled first, because concurrent readers of an empty cache would each compute the rows.
+            rows.persist().count()
+            yield rows
         finally:
             rows.unpersist()
