@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,13 @@ def test_nightly_runs_a_stop_and_a_catch_up_equal_one_backfill(spark, empty, com
     assert data_files(restarted.warehouse.root) == files
 
 
+@pytest.mark.parametrize("folder", ["dim_customers/load_date=2020-07-01", "dim_stock_items", "dim_date"])
+def test_dimension_files_are_in_key_order(complete, folder):
+    files = sorted(Path(complete.root, folder).glob("part-*"))
+    keys = [key for path in files for key in pq.ParquetFile(path).read().column(0).to_pylist()]
+    assert keys and keys == sorted(keys)
+
+
 def test_a_day_without_rows_is_recorded_too(loaded):
     files, day = data_files(loaded.warehouse.root, "*/*=*"), loaded.warehouse.next_process_date()
     assert loaded.run_next_day() == day < loaded.warehouse.next_process_date()
