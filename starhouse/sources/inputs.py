@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.days import ALL_DAYS, Days
 from starhouse.operators.tables import conform, stack
 from starhouse.session import run_together
+from starhouse.sources.folders import no_rows
 from starhouse.sources.schemas import DAILY_TABLES, INPUT_TABLES
 
 # The last day of history: snapshots describe this day, and daily loads start on the next.
@@ -57,6 +58,10 @@ class Inputs:
         """The same inputs with other rows for the named tables."""
         return Inputs(self.spark, lambda name: tables[name] if name in tables else self[name], self.cutoff)
 
+    def without(self, *names: str) -> Inputs:
+        """The same inputs for a job that does not depend on the named tables: they count as empty and stay closed."""
+        return self.replacing(**{name: no_rows(self.spark, INPUT_TABLES[name]) for name in names})
+
     def _once(self, key: Hashable, open_rows: Callable[[], DataFrame]) -> DataFrame:
         """Open ``key`` a single time, even if concurrent loads ask for it."""
         with self._locks.setdefault(key, Lock()):

@@ -5,6 +5,7 @@ Each returns rows read from the stored tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -16,9 +17,10 @@ from starhouse.functions.dates import key_date
 from starhouse.functions.measures import line_measures
 from starhouse.landing.lake import Lake
 from starhouse.operators.joins import lookup_join
+from starhouse.plans.attributes import GEOGRAPHY
 from starhouse.plans.calendar import delivered_calendar, missing_days
 from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS, SUPPLIER, Dimension, history_view, latest_rows
-from starhouse.plans.facts import FACT_DAY, FACT_SCHEMA
+from starhouse.plans.facts import FACT_DAY
 from starhouse.session import run_together, scratch_folder
 from starhouse.sources.day_table import DayTable, rows_per_day
 from starhouse.sources.file_tree import PackedTree
@@ -32,10 +34,21 @@ from starhouse.warehouse.views import publish_views
 
 _HISTORY, _DAILY = Days.through(DEFAULT_CUTOFF), Days.after(DEFAULT_CUTOFF)
 
+# Inputs that no surrogate key depends on, and those that no first batch depends on.
+_DESCRIPTIONS = ("code_lists", *(level.table for level in GEOGRAPHY))
+_CHANGES = ("customer_changes", "supplier_changes")
 
-def new_loader(spark: SparkSession, data_dir: str) -> Loader:
+
+def new_loader(spark: SparkSession, data_dir: str, unused: Sequence[str] = ()) -> Loader:
     """A loader from the tables in ``data_dir`` into an empty warehouse in the shared scratch folder."""
-    return Loader(Inputs.from_parquet(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse")))
+    inputs = Inputs.from_parquet(spark, data_dir).without(*unused)
+    return Loader(inputs, Warehouse(spark, scratch_folder(spark, "warehouse")))
+
+
+def _first_batch(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    loader = new_loader(spark, data_dir, _CHANGES)
+    loader.load_versions(dimension, _HISTORY)
+    return loader.warehouse.versions(dimension).read().select(*dimension.columns)
 
 
 def _stored_versions(spark: SparkSession, data_dir: str, dimension: Dimension, *loads: Days) -> DataFrame:
@@ -45,18 +58,13 @@ def _stored_versions(spark: SparkSession, data_dir: str, dimension: Dimension, *
     return loader.warehouse.versions(dimension).read()
 
 
-def _with_dimensions(spark: SparkSession, data_dir: str, days: Days) -> Loader:
-    loader = new_loader(spark, data_dir)
+def _with_keys(spark: SparkSession, data_dir: str, days: Days) -> Loader:
+    """A loader for jobs on facts alone. Its stored dimensions have the keys for ``days`` but no looked-up names."""
+    loader = new_loader(spark, data_dir, _DESCRIPTIONS if days & _DAILY else _DESCRIPTIONS + _CHANGES)
     run_together(spark, partial(loader.load_dimensions, days), loader.load_stock_items)
     return loader
 
 
-def _fully_loaded(spark: SparkSession, data_dir: str) -> Loader:
-    loader = new_loader(spark, data_dir)
-    loader.backfill()
-    return loader
-
-
 def _through_key(facts: DataFrame, dimension: DataFrame, key: str, *columns: str) -> DataFrame:
     return lookup_join(facts, dimension, {key: key}, {name: name for name in columns})
 
@@ -77,12 +85,12 @@ def parquet_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first batch of the customer dimension: the snapshot with keys, code names and delivery geography."""
-    return _stored_versions(spark, data_dir, CUSTOMER, _HISTORY).where("from_snapshot").select(*CUSTOMER.columns)
+    return _first_batch(spark, data_dir, CUSTOMER)
 
 
 def dim_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first batch of the supplier dimension: the snapshot with keys, code names and delivery city."""
-    return _stored_versions(spark, data_dir, SUPPLIER, _HISTORY).where("from_snapshot").select(*SUPPLIER.columns)
+    return _first_batch(spark, data_dir, SUPPLIER)
 
 
 def dim_stock_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,19 +144,19 @@ def dimension_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """All historical facts in one piece, with lines matched to orders by id alone."""
-    return _with_dimensions(spark, data_dir, _HISTORY).load_history_by_order_id()
+    return _with_keys(spark, data_dir, _HISTORY).load_history_by_order_id()
 
 
 def load_historical_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of every historical day, keyed by the dimensions' first batch."""
-    loader = _with_dimensions(spark, data_dir, _HISTORY)
+    loader = _with_keys(spark, data_dir, _HISTORY)
     loader.load_sales(_HISTORY)
     return loader.warehouse.facts.read()
 
 
 def load_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of every day after the cutoff, keyed by the versions valid on the order date and known by then."""
-    loader = _with_dimensions(spark, data_dir, ALL_DAYS)
+    loader = _with_keys(spark, data_dir, ALL_DAYS)
     loader.load_sales(_DAILY)
     return loader.warehouse.facts.read()
 
@@ -156,12 +164,14 @@ def load_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inventory of the stored fact table: each historical or daily folder with its totals and keyed sales."""
     keyed = (F.count(dimension.key).alias(f"{dimension.member}_keys") for dimension in DIMENSIONS)
-    return _fully_loaded(spark, data_dir).warehouse.facts.read().groupBy(FACT_DAY).agg(*line_measures(), *keyed)
+    loader = new_loader(spark, data_dir, _DESCRIPTIONS)
+    loader.backfill()
+    return loader.warehouse.facts.read().groupBy(FACT_DAY).agg(*line_measures(), *keyed)
 
 
 def warehouse_initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole star from history with one call, and read every fact back through its dimensions."""
-    loader = new_loader(spark, data_dir)
+    loader = new_loader(spark, data_dir, _CHANGES)
     loader.build(delivered_calendar(PackedTree.from_parquet(spark, data_dir)))
     warehouse = loader.warehouse
     customer = ["customer_id", "customer_name", "customer_category_name"]
@@ -229,15 +239,17 @@ def extracts_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load everything, then correct the facts whose version became known later; their old and new keys."""
-    loader = _with_dimensions(spark, data_dir, ALL_DAYS)
+    """Load the daily sales, then correct the facts whose version became known later; their old and new keys."""
+    loader = _with_keys(spark, data_dir, ALL_DAYS)
     loader.load_sales(_DAILY)
     return repairs.restate_fact_keys(loader)
 
 
 def recover_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything, then add the lines that were filed apart from their order; the facts gained."""
-    return repairs.recover_late_lines(_fully_loaded(spark, data_dir)).select(*FACT_SCHEMA.names, "line_file_date")
+    loader = new_loader(spark, data_dir, _DESCRIPTIONS)
+    loader.backfill()
+    return repairs.recover_late_lines(loader)
 
 
 def propagate_geography(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from starhouse.days import Days
 from starhouse.functions.dates import OPEN_END, key_date
 from starhouse.operators.joins import splittable
 from starhouse.operators.versions import latest_per_key
-from starhouse.plans.attributes import describe, with_geography
+from starhouse.plans.attributes import PLACE_ATTRIBUTES, with_geography
 from starhouse.plans.calendar import missing_days
 from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS, VERSION_ORDER, member_rows
 from starhouse.plans.facts import FACT_DAY, stray_line_facts
@@ -108,12 +108,12 @@ def propagate_geography(loader: Loader) -> DataFrame:
 
     Returns the customers for whom the two differ. The version log is left as it is.
     """
-    inputs, attributes = loader.inputs, CUSTOMER.attributes.names
+    inputs, attributes = loader.inputs, ["customer_name", *PLACE_ATTRIBUTES]
     active = latest_per_key(member_rows(inputs, CUSTOMER), [CUSTOMER.id], VERSION_ORDER)
     old_names = {name: f"old_{name}" for name in _PLACE_NAMES}
     as_loaded = with_geography(active, inputs, _PLACE_NAMES, "load_date").withColumnsRenamed(old_names)
     as_loaded = as_loaded.select(*active.columns, *old_names.values(), F.lit(OPEN_END).alias("today"))
-    current = describe(as_loaded, inputs, attributes, known_on="today")
+    current = with_geography(as_loaded, inputs, attributes, "today")
     stored = loader.warehouse.store(CURRENT_CUSTOMERS, current.select(CUSTOMER.id, *attributes, *old_names.values()))
     moved = stored.where(" OR ".join(f"NOT {old} <=> {name}" for name, old in old_names.items()))
     pairs = (column for name, old in old_names.items() for column in (old, f"{name} AS new_{name}"))

@@ -11,6 +11,7 @@ import pytest
 from starhouse import Days, FolderTree, Inputs, Lake
 from starhouse.landing.export import export_changes, read_exported_changes
 from starhouse.landing.prepare import clean_stock_items, split_exports
+from starhouse.landing.staging import LakeInputs
 from starhouse.sources.file_tree import CHANGES, DIMS, ORDER_LINES
 from starhouse.sources.scans import scan_change_feed
 from starhouse.sources.schemas import ORDER_LINES as LINE_SCHEMA
@@ -83,6 +84,12 @@ def test_a_new_run_lands_only_what_is_missing(spark, lake):
     assert_same_rows(landed_lines(lake), [(1, FIRST), (2, SECOND)])
 
 
+def test_a_nightly_load_parses_only_its_own_day_of_the_lake(spark, lake):
+    lake.land(packed(spark, line_file(FIRST, 1) | line_file(SECOND, 2)), ORDER_LINES)
+    parsed = LakeInputs(lake, CUTOFF).filed("sales_order_lines", Days.of(SECOND))
+    assert_same_rows(spark.read.parquet(*parsed.inputFiles()).select("order_line_id"), [(2,)])
+
+
 def test_split_writes_one_ordered_snapshot_and_sets_the_rest_aside(spark, tmp_path):
     old, new = "2019-12-31 12:00:00", "2020-01-01 00:00:00"
     files = {

@@ -15,6 +15,7 @@ from starhouse.operators.joins import as_of_join, splittable
 from starhouse.plans.dimensions import CUSTOMER, SUPPLIER, keyed_versions, stock_item_dimension
 from starhouse.plans.facts import KeyLookup, daily_facts, item_bridge
 from starhouse.reports import queries as reports
+from starhouse.session import checkpoint
 from tests.builders import many_partitions, settings
 from tests.test_queries_match_sql import UNSTORED
 
@@ -53,11 +54,27 @@ def test_a_report_reads_only_the_columns_it_needs(spark, awkward_dir):
     ]
 
 
-def test_a_daily_load_pushes_its_day_into_both_scans(spark, awkward_dir):
-    inputs = Inputs.from_parquet(spark, awkward_dir)
+def facts_of(inputs: Inputs, day: date) -> DataFrame:
     versions = (keyed_versions(inputs, dimension, []) for dimension in (CUSTOMER, SUPPLIER))
     keys = KeyLookup(*versions, item_bridge(stock_item_dimension(inputs), inputs["stock_items"]), inputs.cutoff)
-    scans = re.findall(r"sales_order\w+\.parquet.*", plan(daily_facts(inputs, keys, Days.of(date(2020, 7, 1)))))
+    return daily_facts(inputs, keys, Days.of(day))
+
+
+def test_a_hot_order_and_a_hot_item_are_split_in_the_fact_load(spark, medium_dir):
+    inputs, day = Inputs.from_parquet(spark, medium_dir), date(2020, 7, 1)
+    orders, lines = (inputs[name].withColumn("file_date", F.lit(day)) for name in ("sales_orders", "sales_order_lines"))
+    busiest = lines.selectExpr("mode(order_id) AS order_id", "mode(stock_item_id) AS stock_item_id").first().asDict()
+    hot = {name: F.expr(f"IF(order_line_id % 3 = 0, {value}, {name})") for name, value in busiest.items()}
+    skewed = inputs.replacing(sales_orders=orders, sales_order_lines=checkpoint(lines.withColumns(hot).repartition(8)))
+    with settings(spark, NOTHING_IS_SMALL | SKEW_STARTS_EARLY):
+        facts = facts_of(skewed, day)
+        facts.toArrow()
+        assert {"order_id", "stock_item_id"} <= set(re.findall(r"Join\(skew=true\) \[(\w+)", plan(facts)))
+
+
+def test_a_daily_load_pushes_its_day_into_both_scans(spark, awkward_dir):
+    facts = facts_of(Inputs.from_parquet(spark, awkward_dir), date(2020, 7, 1))
+    scans = re.findall(r"sales_order\w+\.parquet.*", plan(facts))
     assert len(scans) == 2 and all("EqualTo(file_date,2020-07-01)" in scan for scan in scans)
 
 
