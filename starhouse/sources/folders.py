@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager, suppress
 from datetime import date
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,8 +20,8 @@ _DAY_FOLDER = re.compile(r"(?:\w+=)?([0-9]{4}-[0-9]{2}-[0-9]{2})")
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob pattern, sorted."""
     jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    file_system, path = _locate(spark, pattern)
+    found = file_system.globStatus(path)
     if not found:
         return []
     # Joined inside the JVM, because fetching thousands of paths one by one takes longer than listing them.
@@ -28,6 +29,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(paths.mkString("\n").split("\n"))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def base_name(path: str) -> str:
     return path.rpartition("/")[2]
 

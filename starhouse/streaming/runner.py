@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starhouse.sources.folders import make_folder
 from starhouse.sources.schemas import INPUT_TABLES
 
 
 def table_stream(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``<inbox>/<table>``."""
+    """The rows of the Parquet files that arrive in ``<inbox>/<table>``, which need not exist yet."""
+    make_folder(spark, f"{inbox}/{table}")
     return spark.readStream.schema(INPUT_TABLES[table]).parquet(f"{inbox}/{table}")
 
 

@@ -143,7 +143,7 @@ def test_the_star_follows_rows_that_arrive_for_loaded_days(spark, tmp_path, inpu
 
     early = {name: inputs[name].where("file_date < '2020-07-01' AND xxhash64(*) > 0") for name in DAILY_TABLES}
     late = {name: inputs[name].exceptAll(early[name]) for name in DAILY_TABLES}
-    last = {"countries": late.pop("countries")}
+    last = {"countries": early.pop("countries").union(late.pop("countries"))}
     inbox.deliver(early)
     inbox.run(job)
     inbox.deliver(late)
