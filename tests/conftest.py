@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import gc
 import os
 
 import pytest
@@ -26,12 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-@pytest.fixture(autouse=True)
-def release_earlier_frames() -> None:
-    """Py4J handles form cycles, so a used DataFrame keeps its broadcasts in the JVM until Python collects them."""
-    gc.collect()
-
-
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

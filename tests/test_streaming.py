@@ -141,8 +141,11 @@ def test_the_star_follows_rows_that_arrive_for_loaded_days(spark, tmp_path, inpu
     def job(run: Run) -> StreamingQuery:
         return refresh_warehouse(inputs, inbox.root, warehouse, run)
 
-    early = {name: inputs[name].where("file_date < '2020-07-01' AND xxhash64(*) > 0") for name in DAILY_TABLES}
-    late = {name: inputs[name].exceptAll(early[name]) for name in DAILY_TABLES}
+    def is_early(name: str) -> str:
+        return f"file_date < '2020-07-01' AND xxhash64({inputs[name].columns[0]}, file_date) > 0"
+
+    early = {name: inputs[name].where(is_early(name)) for name in DAILY_TABLES}
+    late = {name: inputs[name].where(f"NOT ({is_early(name)})") for name in DAILY_TABLES}
     last = {"countries": early.pop("countries").union(late.pop("countries"))}
     inbox.deliver(early)
     inbox.run(job)
