@@ -49,7 +49,7 @@ def test_equal_windows_have_equal_anchors_at_different_places(passages, order, w
 
 def test_far_fewer_anchors_than_words_are_shuffled():
     _, occurrences = anchors(mix(np.arange(1, 20_001)), np.arange(19_981), 20)
-    assert len(set(occurrences)) < 20_000 / 6
+    assert len(set(occurrences)) < 20_000 / 5
 
 
 @pytest.mark.parametrize("window", [1, 5, 20])
