@@ -104,8 +104,7 @@ def encode(
         return [lists, model.decode(lists)] if with_decoded else [lists]
 
     columns = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    kept = [name for name in keep if name not in ("ids", "decoded")]
-    return map_texts(docs, text, kept, encode_block, columns, _BLOCK_BYTES)
+    return map_texts(docs, text, keep, encode_block, columns, _BLOCK_BYTES)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:

@@ -126,16 +126,21 @@ def map_texts(
     columns: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Return ``keep`` and the declared ``columns``, for which ``function`` gives one value per text."""
-    source = spread(rows.select(F.col(text).cast("string").alias("_text"), *keep))
-    schema = StructType([*source.schema.fields[1:], *StructType.fromDDL(columns)])
-    arrow_schema = to_arrow_schema(schema)
+    """Return ``keep`` and the declared ``columns``, for which ``function`` gives one value per text.
+
+    A kept column with the name of a declared one is replaced by it.
+    """
+    results = StructType.fromDDL(columns)
+    kept = [column for column in keep if not isinstance(column, str) or column not in results.names]
+    source = spread(rows.select(F.col(text).cast("string").alias("text"), F.struct(*kept).alias("_kept")))
+    schema = StructType([source.schema["_kept"], *results])
+    types = to_arrow_schema(results).types
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, batch in text_blocks(batches, block_bytes):
-            yield pa.record_batch([*batch.columns[1:], *function(texts)], schema=arrow_schema)
+            yield pa.record_batch([batch["_kept"], *map(pa.array, function(texts), types)], schema.names)
 
-    return source.mapInArrow(apply, schema)
+    return source.mapInArrow(apply, schema).select("_kept.*", *results.names)
 
 
 def spread(rows: DataFrame) -> DataFrame:
