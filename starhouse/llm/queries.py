@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm import pieces
+from starhouse.llm.context_mixing import ContextMixer
 from starhouse.llm.mixing import Mix, repeating_weights
+from starhouse.llm.quality import fit_quality
 from starhouse.llm.simhash import near_duplicates
 from starhouse.llm.substrings import remove_repeats
+from starhouse.llm.tables import DOCUMENT_KEY, document_key, stage
 from starhouse.llm.texts import single_spaced
+from starhouse.llm.top_k import quantized, top_k
+from starhouse.llm.toxicity import ToxicityModel, fit_toxicity
+from starhouse.llm.unigrams import unigram_scores
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 REPEAT_WORDS = 20
+GOOD_FROM, TOXIC_FROM = 0.7, 0.5
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -22,6 +30,49 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a checksum of ``doc_id`` deals a row into one of several folds. Models hold such a fold out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels of three quarters of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    scores = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out, "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model learned from the labels of four fifths of the documents."""
+    return fit_toxicity(docs, labels.where(~in_fold(5, 0)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether the model has never seen its label."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity_model(docs, read_table(spark, data_dir, "labels")).score(docs)
+    toxic = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", in_fold(5, 0), "score", toxic.alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under context mixing and under word counts, both from four fifths of all."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 1)
+    training = docs.where(~held_out)
+    baseline = stage(unigram_scores(docs, training).withColumnRenamed("log10_probability", "base_score"))
+    scores = ContextMixer(training).score(docs, keep=["doc_id", *document_key("doc_id", "text")])
+    score = (F.col("bits") * -math.log10(2)).alias("score")
+    return scores.join(baseline, DOCUMENT_KEY).select(
+        "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", score, "bits_per_byte"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is a multiple of 50, the five others with the greatest inner product."""
+    vectors = quantized(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
