@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.spells import bitemporal_spells, spells
 
-# A member with more versions than this has its timeline cut into slots.
+# A member that changed on more days than this has its timeline cut into slots.
 SHORT_HISTORY = 16
 
-# A slot is this many days, divided by the member's number of versions, wide; at least one day.
-_SLOT_BUDGET_DAYS = 1024
-
 # Most rows of a few fixed-width columns that are broadcast: tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
@@ -40,12 +37,13 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Count a lookup of a few fixed-width columns; broadcast it if it is small, else leave it to a shuffle.
+def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
+    """Broadcast a lookup of a few fixed-width columns if it has few ``rows``, which are counted unless given.
 
     For a heavily filtered lookup Spark's estimate is far too high, and it would shuffle the large side first.
     """
-    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else splittable(lookup)
+    is_small = (lookup.count() if rows is None else rows) <= BROADCAST_ROWS
+    return F.broadcast(lookup) if is_small else splittable(lookup)
 
 
 def interval_join(
@@ -98,23 +96,43 @@ def as_of_join(
         standing = spells(versions, [on], dates[0], [*dates, *tie_break])
     else:
         standing = bitemporal_spells(versions, [on], *dates, tie_break)
-    timelines = broadcast_if_small(
+    timelines = broadcast_if_small(long_timelines(versions, on, dates))
+    slotted_events = events.join(timelines, on, "left").selectExpr(*events.columns, f"{_slot(days)} AS _slot")
+    slotted_spells = in_each_slot(standing.join(timelines, on, "left"), dates)
+    return interval_join(slotted_events, slotted_spells, {on: on, "_slot": "_slot"}, days, columns).drop("_slot")
+
+
+def long_timelines(versions: DataFrame, on: str, dates: Sequence[str]) -> DataFrame:
+    """For each member with a long history, the days ``_from`` and ``_to`` that are cut into slots of ``_width``.
+
+    There are no more slots than days on which the member changed. They cover the middle half of those days and as
+    much again on either side, so a date far from the others falls into an outer slot and adds none.
+    """
+    change_days = F.sort_array(F.collect_set(F.expr(f"unix_date({_earliest(dates)})"))).alias("days")
+    return (
         versions.groupBy(on)
-        .agg(F.count("*").alias("_versions"), F.expr(f"max({_earliest(dates)})").alias("_last_change"))
-        .where(f"_versions > {SHORT_HISTORY}")
-        .selectExpr(on, "_last_change", f"ceil({_SLOT_BUDGET_DAYS} / _versions) AS _width")
+        .agg(change_days)
+        .where(f"size(days) > {SHORT_HISTORY}")
+        .selectExpr("*", "days[int(size(days) / 4)] AS early", "days[int(3 * size(days) / 4)] AS late")
+        .selectExpr(
+            on,
+            "greatest(array_min(days), 2 * early - late) AS _from",
+            "least(array_max(days), 2 * late - early) AS _to",
+            "size(days) AS days",
+        )
+        .selectExpr(on, "_from", "_to", "ceil((_to - _from + 1) / days) AS _width")
     )
 
+
+def in_each_slot(standing: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Repeat spells, which have their member's timeline, for each ``_slot`` that they reach into."""
     first, last = (_slot([f"{name}_{end}" for name in dates]) for end in ("first", "last"))
-    slots = f"explode(sequence({first}, {last})) AS _slot"
-    slotted_spells = standing.join(timelines, on, "left").selectExpr("*", slots)
-    slotted_events = events.join(timelines, on, "left").selectExpr(*events.columns, f"{_slot(days)} AS _slot")
-    return interval_join(slotted_events, slotted_spells, {on: on, "_slot": "_slot"}, days, columns).drop("_slot")
+    return standing.selectExpr("*", f"explode(sequence({first}, {last})) AS _slot")
 
 
 def _slot(dates: Iterable[str]) -> str:
-    """The slot of the earliest of ``dates``. A short history is one slot, and so is all time after the last change."""
-    return f"coalesce(unix_date({_earliest([*dates, '_last_change'])}) div _width, 0)"
+    """The slot of the earliest of ``dates``. A short history is one slot."""
+    return f"coalesce((least(greatest(unix_date({_earliest([*dates])}), _from), _to) - _from) div _width, 0)"
 
 
 def _earliest(dates: Sequence[str]) -> str:

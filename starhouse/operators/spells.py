@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import OPEN_END, end_before
@@ -19,7 +19,8 @@ from starhouse.operators.versions import latest_per_key
 
 def spells(versions: DataFrame, member: Sequence[str], since: str, order_by: Sequence[str]) -> DataFrame:
     """The days on which each version is the greatest by ``order_by`` among those whose day ``since`` has come."""
-    outdone_on = F.min(since).over(_greater(member, order_by))
+    greatest_first = Window.partitionBy(*member).orderBy(*map(F.desc, order_by))
+    outdone_on = F.min(since).over(greatest_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
         latest_per_key(versions, [*member, since], order_by)
         .withColumns({f"{since}_first": F.col(since), f"{since}_last": end_before(outdone_on)})
@@ -32,53 +33,66 @@ def bitemporal_spells(
 ) -> DataFrame:
     """For a pair of days, the version that stands is the latest of those ``valid`` and ``known`` by then.
 
-    "Latest" is by ``valid``, then ``known``, then ``tie_break``. Each later version takes away the days from
-    which it is both valid and known, which leaves a staircase. Each of its steps is one spell::
+    "Latest" is by ``valid``, then ``known``, then ``tie_break``. Take a member's versions in the order in which they
+    became known. Each newcomer starts two spells: its own, which ends where the next version known so far begins,
+    and a shortened one for the version before it. So there are at most twice as many spells as versions::
 
-        known ^      |             Version 3 was known before the back-dated version 2.
-              |  1   | 2  |  3     Version 1 has three spells: until 2 is valid; from then
-              |      +----+        until 3 is valid, as long as 2 is unknown; and from then
-              |  1     1  |  3     on, as long as 3 is unknown.
-              |           +-----
-              |  1     1     1
+        known ^      |    |
+              |  1   | 2  |  3     The back-dated version 2 becomes known and shortens 1 again.
+              +------+----+
+              |  1        |  3     Version 3 becomes known and shortens 1.
+              +-----------+-----
+              |  1
               +-----------------> valid
     """
-    latest_first = Window.partitionBy(*member).orderBy(F.desc(valid), F.desc(known))
-    corner = F.struct(F.col(known).alias("known"), F.col(valid).alias("valid"))
-    ranked = latest_per_key(versions, [*member, valid, known], tie_break).withColumns(
-        {
-            "_next": F.lag(corner).over(latest_first),
-            "_first_known": F.min(corner).over(_greater(member, [valid, known])),
-            "_opens_day": ~F.lead(valid).over(latest_first).eqNullSafe(F.col(valid)),
-        }
+    day_pairs = latest_per_key(versions, [*member, valid, known], tie_break)
+    in_turn = Window.partitionBy(*member).orderBy(known, valid)
+    numbered = day_pairs.select(
+        *member,
+        F.struct(*versions.columns).alias("version"),
+        F.struct(F.col(valid).alias("valid"), (F.row_number().over(in_turn) - 1).alias("turn")).alias("own"),
+        F.count("*").over(in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("turns"),
     )
-    # The staircase ends at the later version that was known first. On the way there, only the first version of
-    # each day can add a step. If versions arrive in date order there is nothing on the way.
-    on_the_way = F.collect_list(F.when(F.col("_opens_day"), corner)).over(
-        _greater([*member, "_first_known"], [valid, known])
+    starts = _with_earlier_neighbours(numbered, member).selectExpr(
+        *member,
+        "own.turn",
+        f"version.{known} AS since",
+        "stack(2, own.turn, above.valid, version, below.turn, own.valid, NULL) AS (owner, until, version)",
     )
-    steps = f"""
-        aggregate(
-            concat(array(_next), reverse(_on_the_way), array(_first_known)),
-            array(struct({valid} AS valid_first, DATE '{OPEN_END}' AS known_last)),
-            (steps, later) -> IF(
-                greatest(later.known, {known}) <= element_at(steps, -1).known_last AND later IS NOT NULL,
-                array_append(steps, struct(later.valid AS valid_first, later.known - 1 AS known_last)),
-                steps))"""
+    of_owner = Window.partitionBy(*member, "owner").orderBy("turn")
     return (
-        ranked.withColumn("_on_the_way", on_the_way)
-        .selectExpr(*versions.columns, f"{steps} AS _steps")
-        .selectExpr("*", "posexplode_outer(_steps) AS (_index, _step)")
-        .selectExpr(
-            *versions.columns,
-            f"_step.valid_first AS {valid}_first",
-            f"coalesce(get(_steps, _index + 1).valid_first - 1, DATE '{OPEN_END}') AS {valid}_last",
-            f"{known} AS {known}_first",
-            f"_step.known_last AS {known}_last",
+        starts.where("owner IS NOT NULL")
+        .withColumns({"version": F.first("version").over(of_owner), "replaced": F.lead("since").over(of_owner)})
+        .select(
+            "version.*",
+            F.col(f"version.{valid}").alias(f"{valid}_first"),
+            end_before(F.col("until")).alias(f"{valid}_last"),
+            F.col("since").alias(f"{known}_first"),
+            end_before(F.col("replaced")).alias(f"{known}_last"),
         )
         .where(f"{valid}_first <= {valid}_last AND {known}_first <= {known}_last")
     )
 
 
-def _greater(member: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*member).orderBy(*map(F.desc, order_by)).rowsBetween(Window.unboundedPreceding, -1)
+def _with_earlier_neighbours(versions: DataFrame, member: Sequence[str]) -> DataFrame:
+    """Add the nearest (valid, turn) ``below`` and ``above`` each version's ``own`` among those of earlier turns.
+
+    The turns before a turn are one block for each set bit of its number. There is a window for each bit, so a
+    member with n versions costs n log n rows, in whatever order they came.
+    """
+    copies = versions.withColumn("bit", F.expr("explode(sequence(0, length(bin(turns - 1)) - 1))"))
+    copies = copies.withColumns(
+        {
+            "version": F.expr("IF(bit = 0, version, NULL)"),
+            "block": F.expr("shiftright(own.turn, bit + 1)"),
+            "is_later": F.expr("getbit(own.turn, bit) = 1"),
+        }
+    )
+    block, version = Window.partitionBy(*member, "bit", "block"), Window.partitionBy(*member, "own")
+    nearest = F.last(F.when(~F.col("is_later"), F.col("own")), ignorenulls=True)
+    sides = {"below": F.asc("own"), "above": F.desc("own")}
+    return (
+        copies.withColumns({side: F.when(F.col("is_later"), nearest.over(block.orderBy(sides[side]))) for side in sides})
+        .withColumns({"below": F.max("below").over(version), "above": F.min("above").over(version)})
+        .where("bit = 0")
+    )

@@ -8,7 +8,7 @@ import pytest
 
 from starhouse.functions.dates import OPEN_END
 from starhouse.operators import joins
-from starhouse.operators.joins import as_of_join, lookup_join
+from starhouse.operators.joins import as_of_join, in_each_slot, long_timelines, lookup_join
 from starhouse.operators.spells import bitemporal_spells
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -68,7 +68,25 @@ def test_spells_grow_linearly_with_the_versions(spark):
     versions = frame(spark, VERSIONS, made_up_histories(random.Random(1))).dropna()
     standing = bitemporal_spells(versions, ["member"], "valid", "known", ["key"])
     spells = dict(standing.groupBy("member").count().collect())
-    assert all(spells[member] <= 3 * count for member, count in versions.groupBy("member").count().collect())
+    assert all(spells[member] <= 2 * count for member, count in versions.groupBy("member").count().collect())
+
+
+def test_a_long_history_with_far_off_dates_stays_linear(spark):
+    chance = random.Random(2)
+    history = [(day(i), day(i + chance.choice([0] * 9 + [30]))) for i in range(20_000)]
+    history += [(date.min, day(9)), (day(9), date.min), (OPEN_END, day(0)), (OPEN_END, OPEN_END)]
+    rows = [(1, *days, key) for key, days in enumerate(history)]
+    versions, dates = frame(spark, VERSIONS, rows), ["valid", "known"]
+
+    standing = bitemporal_spells(versions, ["member"], *dates, ["key"])
+    assert "collect_list" not in standing._jdf.queryExecution().optimizedPlan().toString()
+    assert in_each_slot(standing.join(long_timelines(versions, "member", dates), "member"), dates).count() < 4 * len(rows)
+
+    days = [date.min, OPEN_END, *(day(chance.randrange(20_000)) for _ in range(10))]
+    events = [(1, valid_on, known_on) for valid_on in days for known_on in days]
+    pairs = {"valid_on": "valid", "known_on": "known"}
+    joined = as_of_join(frame(spark, EVENTS, events), versions, "member", pairs, ["key"], {"key": "key"})
+    assert_same_rows(joined, [(*event, brute_force(rows, *event)) for event in events])
 
 
 def test_as_of_join_without_versions_keeps_every_event(spark):

@@ -95,6 +95,18 @@ def test_a_member_with_a_third_of_all_events_and_versions_is_spread_out(spark):
         assert largest_share(joined) < 0.2
 
 
+def test_a_hot_member_with_a_short_history_is_split_without_forcing_spark(spark):
+    def rows(count: int, member: str) -> DataFrame:
+        day = "date_add(DATE '2020-01-01', int(id % 400)) AS day"
+        return spark.range(0, count, 1, 8).selectExpr("xxhash64(id) AS id", f"{member} AS member", day)
+
+    with settings(spark, NOTHING_IS_SMALL | SKEW_STARTS_EARLY):
+        events, versions = rows(90_000, "IF(id % 3 = 0, 0, id % 9973)"), rows(20_000, "id % 9973")
+        totals = as_of_join(events, versions, "member", {"day": "day"}, ["id"], {"key": "id"}).groupBy("member").max()
+        totals.toArrow()
+        assert "skew=true" in plan(totals)
+
+
 def test_a_hot_key_is_split_in_a_join_with_an_aggregated_lookup(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     with settings(spark, NOTHING_IS_SMALL | SKEW_STARTS_EARLY):
