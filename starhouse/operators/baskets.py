@@ -15,18 +15,24 @@ TILE_ITEMS = 128
 def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """(item_a, item_b, baskets) for the pairs that share at least ``min_baskets`` of ``members`` (basket, item).
 
-    ``members`` has distinct rows without nulls and is read several times.
+    ``members`` has distinct rows without nulls and is read twice. Items in too few baskets are dropped first.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each item sets aside its
     ``min_baskets - 1`` largest baskets. A frequent pair must still meet in a basket that neither item set aside,
     so candidates come from those alone, and the set-aside baskets are then checked per candidate. A huge basket
     thus only pairs the items that occur in ``min_baskets`` huge baskets. No pair is lost and no count estimated.
     """
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    members = materialize(members.join(splittable(frequent), "item", "left_semi"))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_items)
     sizes = materialize(sizes)
     in_small = members.join(sizes, "basket", "left_anti")
-    small_tiles = in_small.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    meetings = _meetings(small_tiles.selectExpr("items AS left_items", "items AS right_items"))
+    meetings = (
+        in_small.groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .selectExpr("items", "posexplode(items) AS (smaller, item_b)")
+        .selectExpr("explode(slice(items, 1, smaller)) AS item_a", "item_b")
+    )
     if sizes.isEmpty():
         return _counted(meetings).where(F.col("baskets") >= min_baskets)
 
