@@ -24,8 +24,8 @@ _LINE_FEATURES = (
     "avg(ln(1 + price))",
 )
 
-# Lead times beyond this many months are all equally long.
-_LONGEST_LEAD_MONTHS = 6
+# Months at first and their logarithm later on, so that no lead time is too long for the exponentials.
+_LEAD = "asinh(greatest(lead_time_days, 0) / 30) AS lead_months"
 
 
 def order_features(inputs: Inputs) -> DataFrame:
@@ -50,7 +50,7 @@ def order_features(inputs: Inputs) -> DataFrame:
         lookup_join(lines.distinct(), inputs["stock_items"], {"stock_item_id": "stock_item_id"}, attributes)
         .selectExpr(
             "order_id",
-            f"least(greatest(lead_time_days, 0) / 30, {_LONGEST_LEAD_MONTHS}) AS lead_months",
+            _LEAD,
             "double(is_chiller_stock <=> true) AS chilled",
             "double(greatest(quantity, 0)) AS units",
             "double(greatest(unit_price, 0)) AS price",

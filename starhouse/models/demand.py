@@ -20,15 +20,17 @@ from starhouse.session import materialize
 LEVEL_WEEKS = 8
 SHARE_HALF_LIFE_WEEKS = 52
 
-# Last year's season is averaged over this many weeks on either side, and may move the level by this factor.
+# Last year's season is averaged over this many weeks on either side.
 SEASON_REACH_WEEKS = 3
-SEASON_LIMIT = 1.5
 
 
-def forecast_demand(star: Star, stock_items: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
+def forecast_demand(
+    star: Star, stock_items: DataFrame, first_week: date, weeks: int = 4, season_weight: float = 0.7
+) -> DataFrame:
     """One row per item and week from the Monday ``first_week``: the forecast, and the actual demand so far.
 
-    Only sales ordered before ``first_week`` affect the forecast.
+    Only sales ordered before ``first_week`` affect the forecast. One year is thin evidence for a season, so last
+    year's rise or fall is raised to the power ``season_weight``: 0 ignores it and 1 repeats it.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"{first_week} is not a Monday")
@@ -41,7 +43,7 @@ def forecast_demand(star: Star, stock_items: DataFrame, first_week: date, weeks:
     )
     past = demand.where("week < 0").selectExpr("stock_item_id", "week", "double(greatest(quantity, 0)) AS quantity")
     weight = F.expr(f"sum(quantity * pow(2, week / {SHARE_HALF_LIFE_WEEKS}))")
-    unit_totals = (F.try_divide(F.expr(_total_forecast(ahead)), weight) for ahead in range(weeks))
+    unit_totals = (F.try_divide(F.expr(_total_forecast(ahead, season_weight)), weight) for ahead in range(weeks))
     per_weight = past.agg(F.array(*unit_totals)).scalar()
     return (
         stock_items.join(past.groupBy("stock_item_id").agg(weight.alias("weight")), "stock_item_id", "left")
@@ -56,7 +58,7 @@ def forecast_demand(star: Star, stock_items: DataFrame, first_week: date, weeks:
     )
 
 
-def _total_forecast(ahead: int) -> str:
+def _total_forecast(ahead: int, season_weight: float) -> str:
     """SQL for all items' demand ``ahead`` weeks on: the level, times how last year's moved from the same point."""
 
     def mean(first: int, last: int) -> str:
@@ -64,4 +66,4 @@ def _total_forecast(ahead: int) -> str:
 
     same_time_last_year = mean(ahead - 52 - SEASON_REACH_WEEKS, ahead - 52 + SEASON_REACH_WEEKS)
     season = f"coalesce(try_divide({same_time_last_year}, {mean(-52 - LEVEL_WEEKS, -53)}), 1)"
-    return f"{mean(-LEVEL_WEEKS, -1)} * least(greatest({season}, {1 / SEASON_LIMIT}), {SEASON_LIMIT})"
+    return f"{mean(-LEVEL_WEEKS, -1)} * pow({season}, {season_weight})"

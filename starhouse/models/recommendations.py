@@ -1,8 +1,9 @@
-"""Items that a customer has not bought yet, from what customers with the same signature items buy.
+"""Items that a customer has not bought yet, from what the customers of its community buy.
 
-A customer's *signature* is the few items that it buys most for how rare they are (tf-idf). Customers who share
-a signature item form a community, and all customers together form one more. An item's score for a customer is
-the greatest share of members that bought it in any of the customer's communities.
+Customers and items are grouped into communities by label propagation: each in turn joins the community that most
+of its purchases lead to, beyond what that community's size would give by chance (Barber and Clark, 2009). Every
+purchase has a vote, and the number of communities follows from the data. An item's score for a customer is the
+share of its community that bought the item, or a part of the share among all customers if that is more.
 
 The best items under that score are found exactly, with work that is linear in the purchases: no customer is
 compared with every item, and no item with every other item of a customer.
@@ -22,12 +23,10 @@ from starhouse.plans.sales import sold_lines
 from starhouse.session import checkpoint, materialize
 from starhouse.sources.inputs import Inputs
 
-SIGNATURE_ITEMS = 3
-
 # Imaginary members who bought nothing, so that a tiny community's taste counts for little.
 _PRIOR_MEMBERS = 5
 
-# How much a share among all customers counts, compared with the same share in a signature's community.
+# How much a share among all customers counts, compared with the same share in a community.
 _EVERYONE_WEIGHT = 0.5
 
 # A long run of ranks is spelled out in pieces of this size, each in a task of its own.
@@ -35,31 +34,33 @@ _RANKS_PER_TASK = 4096
 
 
 def purchases_through(inputs: Inputs, last_day: date) -> DataFrame:
-    """(customer_id, stock_item_id, sales) for the known items ordered through ``last_day``."""
+    """The distinct (customer_id, stock_item_id) for the known items ordered through ``last_day``."""
     return (
         sold_lines(inputs, order_columns=["customer_id"])
         .where(F.col("customer_id").isNotNull() & (F.col("order_date") <= last_day))
-        .groupBy("customer_id", "stock_item_id")
-        .agg(F.count("*").alias("sales"))
+        .select("customer_id", "stock_item_id")
+        .distinct()
         .join(inputs["stock_items"], "stock_item_id", "left_semi")
     )
 
 
-def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
-    """For each customer, ``count`` items that others bought and it did not, best first; all if fewer remain."""
+def recommend(purchases: DataFrame, count: int = 10, rounds: int = 3) -> DataFrame:
+    """For each customer, ``count`` items that others bought and it did not, best first; all if fewer remain.
+
+    Every item starts as a community of its own, and moves ``rounds`` times.
+    """
     pair = ["customer_id", "stock_item_id"]
     purchases = materialize(purchases)
     customers = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("bought")))
     share_of_all = F.count("*") / F.lit(max(customers.count(), 1))
     items = materialize(purchases.groupBy("stock_item_id").agg(share_of_all.alias("share_of_all")))
 
-    rated = purchases.join(items, "stock_item_id").withColumn("score", F.expr("-sales * ln(share_of_all)"))
-    signatures = materialize(_best(rated, SIGNATURE_ITEMS).selectExpr("customer_id", "stock_item_id AS community"))
-    rankings = _rankings(signatures, purchases, items)
+    members = _communities(purchases, rounds)
+    rankings = _rankings(members, purchases, items)
 
     # At most ``bought`` items of a ranking are ruled out, so nothing below ``bought + count`` can be among the best.
-    # The community of all customers has no signature item; its null is matched like any other value.
-    memberships = stack([signatures.join(customers, "customer_id"), customers])
+    # The community of all customers has no name; its null is matched like any other value.
+    memberships = stack([members.join(customers, "customer_id"), customers])
     ranks = (
         memberships.selectExpr("customer_id", "community AS member_of", f"bought + {count} AS depth")
         .selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_TASK})) AS start")
@@ -74,12 +75,31 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     return _best(scores.join(purchases, pair, "left_anti"), count).select("customer_id", "item_rank", "stock_item_id")
 
 
-def _rankings(signatures: DataFrame, purchases: DataFrame, items: DataFrame) -> DataFrame:
-    """(community, rank, stock_item_id, score). A signature's community lists the items whose score it raises."""
+def _communities(purchases: DataFrame, rounds: int) -> DataFrame:
+    """Each customer's ``community``."""
+    total = purchases.count()
+
+    def choose(votes: DataFrame, voter: str) -> DataFrame:
+        votes = materialize(votes.groupBy(voter, "community").count())
+        sizes = splittable(votes.groupBy("community").agg(F.sum("count").alias("size")))
+        turnouts = splittable(votes.groupBy(voter).agg(F.sum("count").alias("turnout")))
+        surplus = F.struct(F.col("count") - F.col("turnout") * (F.col("size") / total), "community")
+        best = votes.join(sizes, "community").join(turnouts, voter).groupBy(voter).agg(F.max(surplus).alias("best"))
+        return materialize(best.select(voter, "best.community"))
+
+    members = choose(purchases.withColumn("community", F.col("stock_item_id")), "customer_id")
+    for _ in range(rounds):
+        homes = choose(purchases.join(members, "customer_id"), "stock_item_id")
+        members = choose(purchases.join(homes, "stock_item_id"), "customer_id")
+    return members
+
+
+def _rankings(members: DataFrame, purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """(community, rank, stock_item_id, score). A community lists the items whose score it raises."""
     everyone = items.select("stock_item_id", (F.col("share_of_all") * _EVERYONE_WEIGHT).alias("score"))
-    sizes = splittable(signatures.groupBy("community").agg(F.count("*").alias("members")))
+    sizes = splittable(members.groupBy("community").agg(F.count("*").alias("members")))
     favourites = (
-        signatures.join(purchases, "customer_id")
+        members.join(purchases, "customer_id")
         .groupBy("community", "stock_item_id")
         .agg((F.count("*") - 1).alias("further_buyers"))
         .where("further_buyers > 0")
