@@ -14,7 +14,7 @@ from starhouse.days import Days
 from starhouse.landing import validation
 from starhouse.landing.export import export_changes, export_snapshot, read_exported_changes
 from starhouse.landing.lake import Lake
-from starhouse.landing.prepare import PREPARED, clean_stock_items, split_exports
+from starhouse.landing.prepare import PREPARED, clean_stock_items, prepared_fields, split_exports
 from starhouse.operators.sampling import sample_by_count, sample_by_fraction
 from starhouse.operators.tables import count_after_cutoff, days_changed, stack
 from starhouse.session import run_together, scratch_folder
@@ -83,8 +83,7 @@ def split_extracts_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the full exports into snapshots and daily change folders; one row per written field."""
     target = scratch_folder(spark, "prepared")
     split_exports(PackedTree.from_parquet(spark, data_dir), target, DEFAULT_CUTOFF)
-    records = stack(FolderTree(spark, target, ".txt").records(area, dialect=PREPARED) for area in (DIMS, CHANGES))
-    return field_rows(records, "entity", "file_date").withColumnRenamed("file_date", "change_date")
+    return prepared_fields(spark, target).withColumnRenamed("file_date", "change_date")
 
 
 def clean_stock_item_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def header_drift(delivery: FileTree) -> DataFrame:
     A column has moved if its rank among the names common to both lists differs, so a missing or extra column
     does not make all later ones count as moved.
     """
-    headers = stack(delivery.lines(area, entities=ENTITIES).where("line_number = 1") for area in AREAS)
+    headers = stack(delivery.headers(area, ENTITIES) for area in AREAS)
     findings = {
         "missing": "array_except(declared, found)",
         "extra": "array_except(found, declared)",

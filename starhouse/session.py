@@ -121,16 +121,3 @@ def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
 def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep Spark from merging a shuffle into fewer tasks than cores, for work that costs far more than its bytes."""
     return overriding(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep costly ``rows`` on the executors for a block that reads them several times. Lost parts are recomputed."""
-    spark = rows.sparkSession
-    with overriding(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"), on_all_cores(spark):
-        try:
-            # Filled first, because concurrent readers of an empty cache would each compute the rows.
-            rows.persist().count()
-            yield rows
-        finally:
-            rows.unpersist()

@@ -1,6 +1,6 @@
 """Parquet tables that are written in numbered batches and stay readable throughout.
 
-Each batch goes into a folder of its own. Finished folders are never rewritten and unfinished ones are ignored,
+Each batch goes into folders of its own. Finished batches are never rewritten and unfinished ones are ignored,
 so a stop at any point leaves the earlier table intact, and a repeated batch changes nothing. Batch numbers
 must rise, and there is one writer at a time.
 """
@@ -12,21 +12,27 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starhouse.days import ALL_DAYS, Days
 from starhouse.operators.tables import conform, stack
-from starhouse.sources.folders import base_name, glob, listing_in_bulk, no_rows, parent, replace_table
+from starhouse.sources.folders import (
+    MARK_WHEN_FINISHED,
+    any_of,
+    base_name,
+    day_scope,
+    glob,
+    listing_in_bulk,
+    make_folder,
+    no_rows,
+    parent,
+    replace_folders,
+    replace_table,
+)
 
 _BATCH_FOLDER = re.compile(r"(batch|full)=([0-9]+)")
-_MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-
-class _Batch(NamedTuple):
-    number: int
-    is_full: bool
-    folder: str
 
 
 @dataclass(frozen=True)
@@ -35,55 +41,63 @@ class _BatchTable:
     root: str
     schema: StructType
 
-    def last_batch(self) -> int:
-        """The number of the newest finished batch, or -1."""
-        return max((batch.number for batch in self._batches()), default=-1)
-
-    def _batches(self) -> list[_Batch]:
-        """The finished batches from the newest full one onward, oldest first."""
-        folders = map(parent, glob(self.spark, f"{self.root}/*/_SUCCESS"))
-        named = ((_BATCH_FOLDER.fullmatch(base_name(folder)), folder) for folder in folders)
-        batches = sorted(_Batch(int(match[2]), match[1] == "full", folder) for match, folder in named if match)
-        return batches[max((i for i, batch in enumerate(batches) if batch.is_full), default=0) :]
-
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        if not batches:
+    def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
         with listing_in_bulk(self.spark):
-            return self.spark.read.schema(self.schema).parquet(*(batch.folder for batch in batches))
-
-    def _write(self, number: int, rows: DataFrame, is_full: bool = False) -> None:
-        folder = f"{self.root}/{'full' if is_full else 'batch'}={number}"
-        replace_table(conform(rows, self.schema), folder, **_MARK_WHEN_FINISHED)
+            return self.spark.read.schema(self.schema).options(**options).parquet(*folders).select(*self.schema.names)
 
 
 @dataclass(frozen=True)
 class AppendTable(_BatchTable):
-    """A table that only gains rows."""
+    """A table that only gains rows, under ``file_date=DAY/batch=N/``."""
 
-    def read(self) -> DataFrame:
-        return self._scan(self._batches())
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows filed on ``days``. No other day's folder is opened."""
+        scope, finished = day_scope(self.spark, self.root, days, "/batch=*"), self._finished()
+        folders = glob(self.spark, f"{self.root}/{scope}") if scope else []
+        return self._scan([folder for folder in folders if base_name(folder) in finished], basePath=self.root)
 
     def append(self, number: int, rows: DataFrame) -> None:
-        if number > self.last_batch():
-            self._write(number, rows)
+        if f"batch={number}" not in self._finished():
+            by_day = conform(rows, self.schema).hint("rebalance", "file_date").withColumn("batch", F.lit(number))
+            replace_folders(by_day, self.root, ["file_date", "batch"], None, "parquet")
+            make_folder(self.spark, f"{self.root}/_finished/batch={number}")
+
+    def _finished(self) -> set[str]:
+        return set(map(base_name, glob(self.spark, f"{self.root}/_finished/*")))
+
+
+class _Batch(NamedTuple):
+    number: int
+    is_full: bool
+    folder: str
 
 
 @dataclass(frozen=True)
 class UpsertTable(_BatchTable):
-    """A table in which a batch replaces all rows of the keys it touches.
+    """A table in which a batch replaces all rows of the keys it touches, under ``batch=N/bucket=B/``.
 
-    A batch stores only those keys, and a reader takes each key from the newest batch that has it. After
-    ``full_every`` batches the whole table is stored again; the folders before that one are no longer read.
+    A batch stores only those keys, and a reader takes each key from the newest batch that has it. Keys are hashed
+    into a fixed number of ``buckets``, and a merge opens only the buckets of its own keys. After ``full_every``
+    batches the whole table is stored again; the folders before that one are no longer read.
     """
 
     key: Sequence[str]
     full_every: int = 16
+    buckets: int = 16
+
+    def last_batch(self) -> int:
+        """The number of the newest finished batch, or -1."""
+        return max((batch.number for batch in self._batches()), default=-1)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``keys``."""
-        batches = self._batches()
-        rows = self._layers([self._scan([batch]) for batch in batches] or [self._scan([])])
+        batches, buckets = self._batches(), "*"
+        if keys is not None and batches:
+            buckets = any_of(str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect())
+        layers = [self._scan(glob(self.spark, f"{batch.folder}/bucket={buckets}")) for batch in batches]
+        rows = self._layers(layers or [self._scan([])])
         if keys is not None:
             wanted = keys.selectExpr(*(f"{name} AS _key_{name}" for name in self.key)).distinct()
             rows = rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in self.key)), "left_semi")
@@ -96,9 +110,23 @@ class UpsertTable(_BatchTable):
             return
         rows = combine(self.read(changes), changes)
         if len(batches) < self.full_every:
-            self._write(number, rows)
+            self._write(f"batch={number}", rows)
         else:
-            self._write(number, self._top_layer(self._layers([self.read(), rows])), is_full=True)
+            self._write(f"full={number}", self._top_layer(self._layers([self.read(), rows])))
+
+    def _batches(self) -> list[_Batch]:
+        """The finished batches from the newest full one onward, oldest first."""
+        folders = map(parent, glob(self.spark, f"{self.root}/*/_SUCCESS"))
+        named = ((_BATCH_FOLDER.fullmatch(base_name(folder)), folder) for folder in folders)
+        batches = sorted(_Batch(int(match[2]), match[1] == "full", folder) for match, folder in named if match)
+        return batches[max((i for i, batch in enumerate(batches) if batch.is_full), default=0) :]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key)), self.buckets)
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        by_bucket = conform(rows, self.schema).withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        replace_table(by_bucket, f"{self.root}/{name}", "bucket", **MARK_WHEN_FINISHED)
 
     def _layers(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
         return stack(rows.selectExpr(*self.schema.names, f"{i} AS _layer") for i, rows in enumerate(oldest_first))

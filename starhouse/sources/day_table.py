@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from starhouse.days import ALL_DAYS, Days
 from starhouse.operators.tables import conform
 from starhouse.session import on_all_cores
-from starhouse.sources.folders import day_folders, day_scope, listing_in_bulk, no_rows, replace_folders
+from starhouse.sources.folders import day_folders, day_scope, emptied_folders, listing_in_bulk, no_rows, replace_folders
 
 # A day is only cut into pieces of at least this many rows.
 MIN_PIECE_ROWS = 50_000
@@ -35,8 +35,9 @@ class DayTable:
     is_ordered: bool = False
 
     def days(self) -> Days:
-        """The days that have a folder."""
-        return Days.of(day_folders(self.spark, self.root, ALL_DAYS).values())
+        """The days that have rows."""
+        folders = day_folders(self.spark, self.root, ALL_DAYS)
+        return Days.of(folders[folder] for folder in folders.keys() - emptied_folders(self.spark, self.root))
 
     def read(self, days: Days | date = ALL_DAYS) -> DataFrame:
         """The rows stored for ``days``, with the day taken from the folder. No other folder is opened."""

@@ -98,13 +98,18 @@ class Literal:
 Dialect = Quoted | Literal
 
 
+def with_names(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add the array of ``names`` in the ``header``, unless that was done earlier, once per file."""
+    return files if "names" in files.columns else files.withColumn("names", dialect.names(F.col("header")))
+
+
 def parse_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Keep the records among ``lines`` and add the arrays ``names`` and ``fields``; the latter is null if broken."""
     # Filters cannot move below a generator, so each line is parsed once however often its fields are tested.
     parsed = F.explode(F.array(dialect.fields(F.col("text"))))
     return (
-        lines.where("line_number > 1 AND text != ''")
-        .select("*", dialect.names(F.col("header")).alias("names"), parsed.alias("fields"))
+        with_names(lines.where("line_number > 1 AND text != ''"), dialect)
+        .withColumn("fields", parsed)
         .withColumn("fields", F.expr("IF(size(fields) = size(names), fields, NULL)"))
     )
 
@@ -123,11 +128,12 @@ def fields_in_order(names: Column) -> Column:
     return F.when(F.col("names") == names, F.col("fields")).otherwise(F.transform(names, lambda name: field(name)))
 
 
-def field_rows(records: DataFrame, *carried: str) -> DataFrame:
-    """One row per non-null field of each sound record, with the record's first field as ``record_id``."""
+def field_rows(records: DataFrame, *carried: str, record_id: Column | None = None) -> DataFrame:
+    """One row per non-null field of each sound record, with a ``record_id``: by default the record's first field."""
     return (
         sound(records)
-        .selectExpr(*carried, "fields[0] AS record_id", "arrays_zip(names, fields) AS _pairs")
+        .withColumn("record_id", F.col("fields")[0] if record_id is None else record_id)
+        .selectExpr(*carried, "record_id", "arrays_zip(names, fields) AS _pairs")
         .selectExpr(*carried, "record_id", "inline_outer(_pairs) AS (column_name, field_value)")
         .where("field_value IS NOT NULL")
     )

@@ -14,19 +14,20 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.days import ALL_DAYS, Days
 from starhouse.functions.text import strict_cast
-from starhouse.sources.delimited import Dialect, Quoted, parse_records
-from starhouse.sources.folders import day_folders, glob
+from starhouse.sources.delimited import Dialect, Quoted, parse_records, with_names
+from starhouse.sources.folders import any_of, base_name, day_folders, glob, hidden_files, inside, parent
 from starhouse.sources.schemas import DATE
-from starhouse.sources.text_files import deal_out, read_lines, split_lines
+from starhouse.sources.text_files import Step, TextFiles, split_lines, unchanged, with_header
 
 DELIVERED = Quoted("|")
 
@@ -52,17 +53,35 @@ ORDER_LINES = Area("order_lines", "OrderDate", by_entity=False)
 DAILY_AREAS = (ORDERS, ORDER_LINES, CHANGES)
 AREAS = (DIMS, *DAILY_AREAS)
 
+# Full exports have no day; their stamp is kept under this one.
+UNDATED = date.min
+
 
 class FileTree(ABC):
-    """Text files arranged in areas."""
+    """Text files arranged in areas. Rows about a file have its ``file_path``, ``entity`` and ``file_date``."""
 
     @abstractmethod
-    def lines(self, area: Area, days: Days | date = ALL_DAYS, entities: Collection[str] | None = None) -> DataFrame:
-        """(file_path, entity, file_date, header, line_number, text); ``file_date`` is the folder's day."""
+    def lines(
+        self,
+        area: Area,
+        days: Days | date = ALL_DAYS,
+        entities: Collection[str] | None = None,
+        by_header: Step = unchanged,
+    ) -> DataFrame:
+        """Each line's ``header``, ``line_number`` and ``text``, and what ``by_header`` adds once per file."""
 
     @abstractmethod
-    def days(self, area: Area) -> Days:
-        """The days for which ``area`` has a folder."""
+    def headers(self, area: Area, entities: Collection[str] | None = None) -> DataFrame:
+        """The ``header`` of each file that is not empty."""
+
+    @abstractmethod
+    def listing(self, area: Area, days: Days = ALL_DAYS) -> DataFrame:
+        """Each data file with a ``stamp`` that changes when the file does."""
+
+    def stamps(self, area: Area, days: Days = ALL_DAYS) -> dict[date, int]:
+        """For each day with data files, a number that changes when one of them is added, altered or withdrawn."""
+        by_day = self.listing(area, days).groupBy("file_date").agg(F.bit_xor("stamp"))
+        return {day or UNDATED: stamp for day, stamp in by_day.collect()}
 
     def records(
         self,
@@ -72,7 +91,7 @@ class FileTree(ABC):
         dialect: Dialect = DELIVERED,
     ) -> DataFrame:
         """The parsed records among :meth:`lines`."""
-        return parse_records(self.lines(area, days, entities), dialect)
+        return parse_records(self.lines(area, days, entities, partial(with_names, dialect=dialect)), dialect)
 
 
 @dataclass(frozen=True)
@@ -86,12 +105,15 @@ class PackedTree(FileTree):
         """Use the table ``<folder>/extract_files.parquet``."""
         return cls(spark.read.parquet(f"{folder}/extract_files.parquet"))
 
-    def lines(self, area: Area, days: Days | date = ALL_DAYS, entities: Collection[str] | None = None) -> DataFrame:
+    def lines(self, area, days=ALL_DAYS, entities=None, by_header=unchanged) -> DataFrame:
         # One row can hold a huge file, and Spark cannot split a row.
-        return deal_out(split_lines(self._files(area, Days.of(days), entities)))
+        return split_lines(self._files(area, Days.of(days), entities), by_header, deal_out=True)
 
-    def days(self, area: Area) -> Days:
-        return Days.found_in(self._files(area, ALL_DAYS, None), "file_date")
+    def headers(self, area, entities=None) -> DataFrame:
+        return with_header(self._files(area, ALL_DAYS, entities)).drop("file_text")
+
+    def listing(self, area, days=ALL_DAYS) -> DataFrame:
+        return self._files(area, days, None).withColumn("stamp", F.xxhash64("file_path", "file_text")).drop("file_text")
 
     def _files(self, area: Area, days: Days, entities: Collection[str] | None) -> DataFrame:
         place = _Place(area, rf"\A{_path_pattern(area, label='')}[^/]+\.csv\z")
@@ -101,7 +123,7 @@ class PackedTree(FileTree):
 
 @dataclass(frozen=True)
 class FolderTree(FileTree):
-    """A tree of real files under ``root``. Folders may also carry Spark's ``name=`` prefix.
+    """A tree of real files under ``root``, or ``only`` some of them. Folders may carry Spark's ``name=`` prefix.
 
     An absent day or area is empty; an absent root is an error.
     """
@@ -109,21 +131,29 @@ class FolderTree(FileTree):
     spark: SparkSession
     root: str
     suffix: str = ".csv"
+    only: Sequence[str] | None = None
+
+    def lines(self, area, days=ALL_DAYS, entities=None, by_header=unchanged) -> DataFrame:
+        return self._files(area, Days.of(days), entities).lines(by_header)
 
-    def lines(self, area: Area, days: Days | date = ALL_DAYS, entities: Collection[str] | None = None) -> DataFrame:
-        top = self._top(area)
-        folders = day_folders(self.spark, top, Days.of(days)) if area.day_level else glob(self.spark, top)
-        pattern = rf"/{_path_pattern(area, label=r'(?:\w+=)?')}(?:batch=[0-9]+/)?[^/]+{re.escape(self.suffix)}\z"
-        place = _Place(area, pattern, is_uri=True)
-        return read_lines(self.spark, list(folders), self.suffix, lambda files: place.select(files, ALL_DAYS, entities))
+    def headers(self, area, entities=None) -> DataFrame:
+        return self._files(area, ALL_DAYS, entities).headers()
 
-    def days(self, area: Area) -> Days:
-        return Days.of(day_folders(self.spark, self._top(area), ALL_DAYS).values())
+    def listing(self, area, days=ALL_DAYS) -> DataFrame:
+        return self._files(area, days, None).stamps()
 
-    def _top(self, area: Area) -> str:
-        if not glob(self.spark, self.root):
+    def _files(self, area: Area, days: Days, entities: Collection[str] | None) -> TextFiles:
+        if not (roots := glob(self.spark, self.root)):
             raise FileNotFoundError(f"There is no folder {self.root}")
-        return f"{self.root}/{area.name}"
+        top, hidden = f"{roots[0]}/{area.name}", []
+        if self.only is not None:
+            paths = [path for path in self.only if path.startswith(f"{top}/")]
+        elif paths := list(day_folders(self.spark, top, days) if area.day_level else glob(self.spark, top)):
+            folders = f"{parent(paths[0])}/{any_of(map(base_name, paths))}{'/*' * area.by_entity}"
+            hidden = hidden_files(self.spark, folders, self.suffix)
+        name = rf"(?:batch=[0-9]+/)?[^/]+{re.escape(self.suffix)}\z"
+        place = _Place(area, inside(roots[0]) + _path_pattern(area, label=r"(?:\w+=)?") + name, is_uri=True)
+        return TextFiles(self.spark, paths, self.suffix, lambda files: place.select(files, days, entities), hidden)
 
 
 def _path_pattern(area: Area, label: str) -> str:

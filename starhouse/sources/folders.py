@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager, suppress
 from datetime import date
+from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starhouse.days import Days
-from starhouse.session import on_all_cores, overriding
+from starhouse.session import on_all_cores, overriding, run_together, scratch_folder
 
 _DAY_FOLDER = re.compile(r"(?:\w+=)?([0-9]{4}-[0-9]{2}-[0-9]{2})")
+_JOBS_AT_ONCE = 16
+
+# Writer options that leave a _SUCCESS file, whatever the cluster's default.
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -29,6 +37,40 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(paths.mkString("\n").split("\n"))
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def inside(folder: str) -> str:
+    """A regex for the start of the URIs of files that were found under a listed ``folder``, up to their own part."""
+    return rf"\A(?:[^/]+/+){{{sum(1 for part in folder.split('/') if part)}}}"
+
+
+def hidden_files(spark: SparkSession, folders: str, suffix: str) -> list[str]:
+    """The files directly in a glob of folders that end in ``suffix``, but that Spark skips for their first letter."""
+    return glob(spark, f"{folders}/[_.]*{suffix}")
+
+
+class Copy(NamedTuple):
+    """The name of a file's copy, and the URI and modification time of the file itself."""
+
+    name: str
+    uri: str
+    modified: int
+
+
+def visible_copies(spark: SparkSession, files: Sequence[str], suffix: str) -> tuple[str, list[Copy]]:
+    """Copy hidden files to a new scratch folder under names that Spark reads, and return it and the copies."""
+    folder, copies = scratch_folder(spark, "hidden"), []
+    for number, file in enumerate(files):
+        name = f"{base_name(folder)}-{number}{suffix}"
+        (source_system, source), target = _locate(spark, file), _locate(spark, f"{folder}/{name}")
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(source_system, source, *target, False, source_system.getConf())
+        copies.append(Copy(name, source.toUri().toString(), source_system.getFileStatus(source).getModificationTime()))
+    return folder, copies
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
@@ -59,8 +101,13 @@ def day_folders(spark: SparkSession, root: str, days: Days) -> dict[str, date]:
 
 def day_scope(spark: SparkSession, root: str, days: Days, below: str = "") -> str | None:
     """A glob for the existing folders of ``days``, followed by ``below``; None if there is no such folder."""
-    names = [base_name(path) for path in day_folders(spark, root, days)]
-    return f"{{{','.join(names)}}}{below}" if names else None
+    folders = day_folders(spark, root, days)
+    return any_of(map(base_name, folders)) + below if folders else None
+
+
+def any_of(names: Iterable[str]) -> str:
+    """A glob for any of some plain names."""
+    return f"{{{','.join(names)}}}"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -85,10 +132,10 @@ def written_files(spark: SparkSession, folders: str) -> set[str]:
     return found
 
 
-def replace_table(rows: DataFrame, folder: str, **options: str) -> None:
+def replace_table(rows: DataFrame, folder: str, *levels: str, **options: str) -> None:
     """Write ``rows`` as the Parquet table in ``folder``, in place of an earlier version of it."""
     written_files(rows.sparkSession, folder)
-    rows.write.options(**options).parquet(folder, mode="overwrite")
+    rows.write.options(**options).parquet(folder, "overwrite", list(levels))
 
 
 def replace_folders(
@@ -97,12 +144,25 @@ def replace_folders(
     """Write ``rows`` into ``level=value`` folders under ``root``, replacing the folders that get rows.
 
     ``scope`` is a glob, relative to ``root``, of folders whose old content must go even if no row replaces it.
-    Spark's partition overwrite would leave such a folder as it was, so it is overwritten with no rows.
+    Spark's partition overwrite would leave such a folder as it was, so it is overwritten with no files at all.
     """
     spark = rows.sparkSession
     old_files = written_files(spark, f"{root}/{scope}") if scope else set()
     with on_all_cores(spark):
         rows.write.save(root, file_format, "overwrite", list(levels), partitionOverwriteMode="dynamic", **options)
     if old_files:
-        for folder in sorted(set(map(parent, old_files & written_files(spark, f"{root}/{scope}")))):
-            no_rows(spark, rows.drop(*levels).schema).write.save(folder, file_format, "overwrite")
+        outdated = sorted(set(map(parent, old_files & written_files(spark, f"{root}/{scope}"))))
+        for folders in batched(outdated, _JOBS_AT_ONCE):
+            run_together(spark, *(partial(_write_nothing, spark, folder) for folder in folders))
+
+
+def emptied_folders(spark: SparkSession, root: str) -> set[str]:
+    """The folders directly under ``root`` that :func:`replace_folders` has left without files."""
+    marked = map(parent, glob(spark, f"{root}/*/_SUCCESS"))
+    return {folder for folder in marked if not glob(spark, f"{folder}/part-*")}
+
+
+def _write_nothing(spark: SparkSession, folder: str) -> None:
+    """An empty table with partitions has no file but its success mark."""
+    nothing = spark.range(0).withColumn("part", F.lit(0))
+    nothing.write.options(**MARK_WHEN_FINISHED, partitionOverwriteMode="static").parquet(folder, "overwrite", "part")

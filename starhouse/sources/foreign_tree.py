@@ -2,69 +2,108 @@
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.days import ALL_DAYS, Days
-from starhouse.sources.file_tree import Area, FileTree, FolderTree
+from starhouse.days import ALL_DAYS
+from starhouse.sources.file_tree import DELIVERED, Area, FileTree, FolderTree
 from starhouse.sources.folders import base_name, parent
-from starhouse.sources.schemas import CODE_LISTS
+from starhouse.sources.schemas import ENTITIES
+from starhouse.sources.text_files import unchanged
 
-# Header names, as patterns in snake case, that are too general or too specific, with the declared name of each.
+# Parts of names that such a system writes in capitals.
+_ACRONYMS = ("id", "url")
+
+# What one entry of each code list is called. Its id and name columns start with this.
+_CODE_NOUNS = {
+    "customer_categories": "CustomerCategory",
+    "buying_groups": "BuyingGroup",
+    "delivery_methods": "DeliveryMethod",
+    "supplier_categories": "SupplierCategory",
+    "colors": "Color",
+    "package_types": "PackageType",
+}
+
+# The usual header names that are more than another spelling, with the declared name of each.
 ALIASES = {
-    "stock_items": {"size": "item_size"},
-    "cities": {"location": "city_location"},
-    "countries": {"region": "world_region"},
+    "stock_items": {"Size": "item_size"},
+    "cities": {"Location": "city_location"},
+    "countries": {"Region": "world_region"},
     "calendar": {
-        "date": "calendar_date",
-        "day": "day_of_month",
-        "month": "month_number",
-        "quarter": "quarter_number",
-        "year": "year_number",
+        "Date": "calendar_date",
+        "Day": "day_of_month",
+        "Month": "month_number",
+        "Quarter": "quarter_number",
+        "Year": "year_number",
     },
-    **dict.fromkeys(CODE_LISTS, {r"\w+_id": "code_id", r"\w+_name": "code_name"}),
+    **{entity: {f"{noun}ID": "code_id", f"{noun}Name": "code_name"} for entity, noun in _CODE_NOUNS.items()},
 }
 
 
+def pascal_case(name: str) -> str:
+    """``customer_id`` as ``CustomerID``."""
+    return "".join(part.upper() if part in _ACRONYMS else part.capitalize() for part in name.split("_"))
+
+
 @dataclass(frozen=True)
 class ForeignTree(FileTree):
-    """Real files that read as a regular delivery, without being copied or renamed.
+    """Real files under ``root`` that read as a regular delivery, without being copied or renamed.
 
-    ``folders`` says where each area is, and ``entities`` which entity a folder name stands for. Other folder
-    names are taken as they are. Header names are turned into snake case and then looked up in :data:`ALIASES`.
+    ``folders`` says where below the root an area is, ``entities`` which entity a folder name stands for, and
+    ``columns``, per entity, which declared column a header name stands for. Declared names in Pascal case and the
+    :data:`ALIASES` need not be listed. All other names are taken as they are.
     """
 
     spark: SparkSession
-    folders: Mapping[Area, str]
-    entities: Mapping[str, str]
+    root: str
+    folders: Mapping[str, str] = field(default_factory=dict)
+    entities: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+    def lines(self, area, days=ALL_DAYS, entities=None, by_header=unchanged) -> DataFrame:
+        tree, foreign_area = self._locate(area)
+        wanted = self._folder_names(area, entities)
+        return tree.lines(foreign_area, days, wanted, lambda files: by_header(self._translated(files, area)))
 
-    def lines(self, area: Area, days: Days | date = ALL_DAYS, entities: Collection[str] | None = None) -> DataFrame:
+    def headers(self, area, entities=None) -> DataFrame:
         tree, foreign_area = self._locate(area)
-        meanings = self.entities if area.by_entity else {foreign_area.name: area.name}
-        if entities is not None:
-            entities = [*entities, *(folder for folder, entity in meanings.items() if entity in entities)]
-        lines = tree.lines(foreign_area, days, entities).replace(dict(meanings), subset="entity")
-        return lines.withColumn("header", _declared_header())
+        return self._translated(tree.headers(foreign_area, self._folder_names(area, entities)), area)
 
-    def days(self, area: Area) -> Days:
+    def listing(self, area, days=ALL_DAYS) -> DataFrame:
+        """Stamps also change with the names given, so that a corrected name makes the files count as new."""
         tree, foreign_area = self._locate(area)
-        return tree.days(foreign_area)
+        names = zlib.crc32(json.dumps([self.entities, self.columns], sort_keys=True).encode())
+        files = tree.listing(foreign_area, days).withColumn("entity", self._entity(area))
+        return files.withColumn("stamp", F.xxhash64("stamp", F.lit(names)))
 
     def _locate(self, area: Area) -> tuple[FolderTree, Area]:
-        folder = self.folders[area].rstrip("/")
-        return FolderTree(self.spark, parent(folder) or "."), replace(area, name=base_name(folder))
-
-
-def _declared_header() -> Column:
-    snake_case = F.lower(F.regexp_replace("header", "(?<=[a-z0-9])(?=[A-Z])", "_"))
-    header = snake_case
-    for entity, aliases in ALIASES.items():
-        renamed = snake_case
-        for pattern, name in aliases.items():
-            renamed = F.regexp_replace(renamed, rf"\b{pattern}\b", name)
-        header = F.when(F.col("entity") == entity, renamed).otherwise(header)
-    return header
+        folder = f"{self.root}/{self.folders.get(area.name, area.name).strip('/')}"
+        return FolderTree(self.spark, parent(folder)), replace(area, name=base_name(folder))
+
+    def _folder_names(self, area: Area, entities: Collection[str] | None) -> list[str] | None:
+        if entities is None or (area.name in entities and not area.by_entity):
+            return None
+        return [name for name in {*entities, *self.entities} if self.entities.get(name, name) in entities]
+
+    def _entity(self, area: Area) -> Column:
+        return _renamed(F.col("entity"), F.col("entity"), self.entities) if area.by_entity else F.lit(area.name)
+
+    def _translated(self, files: DataFrame, area: Area) -> DataFrame:
+        declared = {}
+        for entity, schema in ENTITIES.items():
+            names = {pascal_case(name): name for name in schema.names} | ALIASES.get(entity, {})
+            declared |= {f"{entity}/{theirs}": ours for theirs, ours in {**names, **self.columns.get(entity, {})}.items()}
+        names = F.transform(
+            DELIVERED.names(F.col("header")), lambda name: _renamed(name, F.concat_ws("/", "entity", name), declared)
+        )
+        files = files.withColumn("entity", self._entity(area))
+        return files.withColumn("header", F.array_join(names, DELIVERED.separator))
+
+
+def _renamed(name: Column, key: Column, meanings: Mapping[str, str]) -> Column:
+    return F.coalesce(F.try_element_at(F.from_json(F.lit(json.dumps(meanings)), "map<string, string>"), key), name)

@@ -2,35 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from threading import Lock
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.days import ALL_DAYS, Days
 from starhouse.operators.tables import conform, stack
 from starhouse.session import run_together
-from starhouse.sources.folders import no_rows
 from starhouse.sources.schemas import DAILY_TABLES, INPUT_TABLES
 
+T = TypeVar("T")
+
 # The last day of history: snapshots describe this day, and daily loads start on the next.
 DEFAULT_CUTOFF = date(2019, 12, 31)
 
 
+class Delivery(NamedTuple):
+    """A named kind of files, the ``tables`` made from them, and for each day a stamp that changes with its files."""
+
+    name: str
+    tables: Sequence[str]
+    stamps: Mapping[date, int]
+
+
 class Inputs:
     """The raw tables by name, as in ``inputs["sales_orders"]``, and the cutoff day of their snapshots.
 
-    A table is opened when it is first used, and is refused if it lacks a declared column.
+    A table is opened when it is first used, and is refused if it lacks a declared column. It keeps its list of
+    files until the next load begins.
     """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], cutoff: date = DEFAULT_CUTOFF):
         self.spark = spark
         self.cutoff = cutoff
         self._open_table = open_table
-        self._opened: dict[Hashable, DataFrame] = {}
+        self._opened: dict[Hashable, object] = {}
         self._locks: dict[Hashable, Lock] = {}
+        self._loads, self._loads_lock = 0, Lock()
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF) -> Inputs:
@@ -40,6 +53,19 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self._once(name, lambda: conform(self._open_table(name), INPUT_TABLES[name], name))
 
+    @contextmanager
+    def reopened(self) -> Iterator[None]:
+        """See the files that are there now. Blocks inside or beside this one share its view of them."""
+        with self._loads_lock:
+            if not self._loads:
+                self._opened.clear()
+            self._loads += 1
+        try:
+            yield
+        finally:
+            with self._loads_lock:
+                self._loads -= 1
+
     def open_all(self, days: Days) -> None:
         """Open every table for a load of ``days``, so that a missing table or column shows before any write."""
         static = (partial(self.__getitem__, name) for name in INPUT_TABLES if name not in DAILY_TABLES)
@@ -50,21 +76,38 @@ class Inputs:
         return self[name].where(days.holds("file_date"))
 
     def filing_days(self, within: Days = ALL_DAYS) -> Days:
-        """The days on which anything was filed."""
+        """The days for which anything was delivered."""
         tables = run_together(self.spark, *(partial(self.filed, name, within) for name in DAILY_TABLES))
         return Days.found_in(stack(rows.select("file_date") for rows in tables), "file_date")
 
+    def item_records(self) -> DataFrame:
+        """The stock items as they were delivered. Unlike ``stock_items``, these may repeat or lack an id."""
+        return self["stock_items"]
+
+    def deliveries(self) -> list[Delivery]:
+        """What is known about the files behind the tables. Plain tables say nothing about that."""
+        return []
+
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs with other rows for the named tables."""
-        return Inputs(self.spark, lambda name: tables[name] if name in tables else self[name], self.cutoff)
-
-    def without(self, *names: str) -> Inputs:
-        """The same inputs for a job that does not depend on the named tables: they count as empty and stay closed."""
-        return self.replacing(**{name: no_rows(self.spark, INPUT_TABLES[name]) for name in names})
+        return DerivedInputs(self, lambda name: tables[name] if name in tables else self[name])
 
-    def _once(self, key: Hashable, open_rows: Callable[[], DataFrame]) -> DataFrame:
-        """Open ``key`` a single time, even if concurrent loads ask for it."""
+    def _once(self, key: Hashable, open_it: Callable[[], T]) -> T:
+        """Open ``key`` a single time, even if concurrent jobs ask for it."""
         with self._locks.setdefault(key, Lock()):
-            if key not in self._opened:
-                self._opened[key] = open_rows()
-        return self._opened[key]
+            if (opened := self._opened.get(key)) is None:
+                opened = self._opened[key] = open_it()
+            return opened
+
+
+class DerivedInputs(Inputs):
+    """Inputs that take some of their tables from a ``base``, which is reopened with them."""
+
+    def __init__(self, base: Inputs, open_table: Callable[[str], DataFrame]):
+        super().__init__(base.spark, open_table, base.cutoff)
+        self._base = base
+
+    @contextmanager
+    def reopened(self) -> Iterator[None]:
+        with self._base.reopened(), super().reopened():
+            yield

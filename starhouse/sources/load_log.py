@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Row, SparkSession
 
 from starhouse.days import Days
 from starhouse.sources.folders import glob
-from starhouse.sources.schemas import DATE, FLAG, INT, columns
+from starhouse.sources.schemas import DATE, FLAG, ID, INT, columns
 
-_ENTRY = columns(entry=INT, is_loaded=FLAG, first_day=DATE, last_day=DATE)
+_ENTRY = columns(entry=INT, is_loaded=FLAG, first_day=DATE, last_day=DATE, stamp=ID)
 
 
 @dataclass(frozen=True)
 class LoadLog:
     """An append-only Parquet journal with one row per span of days that a run finished or reopened.
 
-    Its size follows the number of runs, not the data. Days without rows are recorded like any other.
+    Its size follows the number of runs and days, not the data. Days without rows are recorded like any other.
+    A day can be recorded with the *stamp* of the files it was made from, which tells later whether they changed.
     """
 
     spark: SparkSession
@@ -33,23 +36,39 @@ class LoadLog:
 
     def record(self, days: Days) -> None:
         """Note that all writes for ``days`` have succeeded."""
-        self._append(days, is_loaded=True)
+        self._append([(True, *span, None) for span in days.spans])
+
+    def stamps(self) -> dict[date, int]:
+        """The last stamp recorded for each day."""
+        return {entry.first_day: entry.stamp for entry in self.entries() if entry.stamp is not None}
+
+    def outdated(self, stamps: Mapping[date, int]) -> dict[date, int]:
+        """Those of ``stamps`` that are not the last one recorded for their day."""
+        return dict(stamps.items() - self.stamps().items()) if stamps else {}
+
+    def record_stamps(self, stamps: Mapping[date, int]) -> None:
+        """Like :meth:`record`, for days that were made from files with these stamps."""
+        self._append([(True, day, day, stamp) for day, stamp in sorted(stamps.items())])
 
     def reopen(self, days: Days) -> None:
         """Note that ``days`` must be loaded again. Done before rewriting them, this makes a stop harmless."""
-        self._append(days, is_loaded=False)
+        self._append([(False, *span, None) for span in days.spans])
 
     def entries(self) -> list[Row]:
         """All entries, oldest first."""
-        return sorted(self.spark.read.schema(_ENTRY).parquet(self.root).collect()) if self._files() else []
+        entries = self.spark.read.schema(_ENTRY).parquet(self.root).collect() if self._files() else []
+        return sorted(entries, key=lambda entry: (entry.entry, entry.first_day))
 
     def _files(self) -> list[str]:
         """One file per entry."""
         return glob(self.spark, f"{self.root}/part-*")
 
-    def _append(self, days: Days, is_loaded: bool) -> None:
-        if not days:
+    def _append(self, spans: Sequence[tuple[bool, date, date, int | None]]) -> None:
+        if not spans:
             return
         number = len(self._files()) + 1
-        spans = ", ".join(f"({number}, {is_loaded}, DATE '{first}', DATE '{last}')" for first, last in days.spans)
-        self.spark.sql(f"VALUES {spans}").toDF(*_ENTRY.names).coalesce(1).write.parquet(self.root, mode="append")
+        rows = ", ".join(
+            f"({number}, {is_loaded}, DATE '{first}', DATE '{last}', bigint({'NULL' if stamp is None else stamp}))"
+            for is_loaded, first, last, stamp in spans
+        )
+        self.spark.sql(f"VALUES {rows}").toDF(*_ENTRY.names).coalesce(1).write.parquet(self.root, mode="append")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from pyspark.sql.types import StructType
 from starhouse.days import ALL_DAYS, Days
 from starhouse.sources import delimited
 from starhouse.sources.file_tree import CHANGES, DIMS, Area, FolderTree
-from starhouse.sources.folders import glob
+from starhouse.sources.folders import glob, hidden_files, inside
 from starhouse.sources.schemas import CODE_LIST, CODE_LISTS, ENTITIES
-from starhouse.sources.text_files import read_lines
+from starhouse.sources.text_files import TextFiles
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Scan:
 
 
 def scan_typed(spark: SparkSession, folder: str, schema: StructType, separator: str = "|") -> Scan:
-    """Read the ``.csv`` files of a folder with a declared schema, binding columns by each file's own header."""
+    """Read the ``.csv`` files directly in a folder with a declared schema, binding columns by each file's header."""
     return Scan(_records(spark, folder, separator), schema)
 
 
@@ -83,4 +84,6 @@ def _records(spark: SparkSession, folder: str, separator: str) -> DataFrame:
     folders = glob(spark, folder)
     if not folders:
         raise FileNotFoundError(f"There is no folder {folder}")
-    return delimited.parse_records(read_lines(spark, folders, ".csv"), delimited.Quoted(separator))
+    is_child, dialect = F.col("file_path").rlike(rf"{inside(folders[0])}[^/]+\z"), delimited.Quoted(separator)
+    files = TextFiles(spark, folders, ".csv", lambda found: found.where(is_child), hidden_files(spark, folder, ".csv"))
+    return delimited.parse_records(files.lines(partial(delimited.with_names, dialect=dialect)), dialect)

@@ -6,7 +6,19 @@ from pyspark.sql import types as T
 
 from starhouse.sources.schemas import ENTITIES
 
-RECORDS = r"""
+
+def parsed(lines: str) -> str:
+    """A query that adds ``fields`` and ``is_sound`` to a relation with a ``line`` and its header's ``names``."""
+    return rf"""
+        SELECT *,
+               list_transform(regexp_extract_all(line || '|', '(?s)("(?:[^"\\]|\\.)*"|[^"|]*)\|', 1), lambda f:
+                   if(f[1] = '"', regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g'), nullif(f, ''))) AS fields,
+               regexp_full_match(line || '|', '(?s)(("([^"\\]|\\.)*"|[^"|]*)\|)+')
+                   AND len(fields) = len(names) AS is_sound
+        FROM {lines}"""
+
+
+_LINES = r"""
 WITH placed AS (
         SELECT file_path, file_text, split_part(file_path, '/', 1) AS area,
                CASE area WHEN 'dims' THEN split_part(file_path, '/', 2)
@@ -16,20 +28,17 @@ WITH placed AS (
         WHERE regexp_full_match(file_path, '(dims/[^/]+|changes/\d{4}-\d\d-\d\d/[^/]+'
             || '|(orders/OrderDatePartition|order_lines/OrderDate)=\d{4}-\d\d-\d\d)/[^/]+\.csv')),
     files AS (
-        SELECT * EXCLUDE (file_text), regexp_split_to_array(file_text, '\r?\n') AS lines,
+        SELECT * EXCLUDE (file_text),
+               regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n') AS lines,
                string_split(lines[1], '|') AS names
         FROM placed WHERE file_text <> '' AND (area = 'dims' OR file_date IS NOT NULL)),
     lines AS (
         SELECT * FROM (SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number
                        FROM files)
-        WHERE line_number > 1 AND line <> ''),
-    records AS (
-        SELECT *,
-               list_transform(regexp_extract_all(line || '|', '(?s)("(?:[^"\\]|\\.)*"|[^"|]*)\|', 1), lambda f:
-                   if(f[1] = '"', regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g'), nullif(f, ''))) AS fields,
-               regexp_full_match(line || '|', '(?s)(("([^"\\]|\\.)*"|[^"|]*)\|)+')
-                   AND len(fields) = len(names) AS is_sound
-        FROM lines),
+        WHERE line_number > 1 AND line <> '')"""
+
+RECORDS = rf"""{_LINES},
+    records AS ({parsed("lines")}),
     literal_records AS (
         SELECT *,
                list_transform(regexp_extract_all('|' || line, '(?s)\|((?:[^|\\]|\\.?)*)', 1), lambda f:
@@ -71,12 +80,12 @@ def first_unfit(entity: str) -> str:
     return f"CASE {' '.join(tests)} END"
 
 
-def valid_records(area: str, entity: str) -> str:
-    """A subquery with an entity's valid records in an area, typed, and their ``file_date``."""
+def valid_records(area: str, entity: str, records: str = "records") -> str:
+    """A subquery with an entity's valid records in the areas like ``area``, typed, and their ``file_date``."""
     values = ", ".join(f"{value_of(field)} AS {field.name}" for field in ENTITIES[entity])
     return f"""(
-        SELECT {values}, file_date FROM records
-        WHERE area = '{area}' AND entity = '{entity}' AND is_sound
+        SELECT {values}, file_date FROM {records}
+        WHERE area LIKE '{area}' AND entity = '{entity}' AND is_sound
           AND {first_missing(entity)} IS NULL AND {first_unfit(entity)} IS NULL)"""
 
 

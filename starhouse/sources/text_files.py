@@ -2,97 +2,169 @@
 
 Spark's CSV source applies one header to all files and cannot say where a bad line stood. Delivered files
 disagree about their columns, so they are read as text and parsed by :mod:`starhouse.sources.delimited`.
+
+Whatever a file's size, a byte order mark at its start is skipped, and only LF and CRLF end a line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import broadcast_if_small
 from starhouse.operators.ordering import number_rows
-from starhouse.session import materialize
-from starhouse.sources.folders import listing_in_bulk, no_rows, replace_folders
+from starhouse.operators.tables import stack
+from starhouse.session import checkpoint, materialize
+from starhouse.sources.folders import listing_in_bulk, literal, no_rows, replace_folders, visible_copies
 from starhouse.sources.schemas import ID, TEXT, columns
 
-LINES = columns(file_path=TEXT, header=TEXT, line_number=ID, text=TEXT)
+# A step that filters rows or adds columns to them.
+Step = Callable[[DataFrame], DataFrame]
 
 # Files up to this size are read in one piece. Written files aim at half of it.
 WHOLE_FILE_BYTES = 32 << 20
 
+# Lines that travel together when a file is dealt out to several tasks.
+_RUN_LINES = 1024
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """Turn (file_text, ...) into (..., header, line_number, text). The header is line 1; an empty file has none."""
-    carried = [name for name in files.columns if name != "file_text"]
-    return (
-        files.where("file_text != ''")
-        .withColumn("header", F.expr(r"regexp_replace(substring_index(file_text, '\n', 1), r'\r\z', '')"))
-        .selectExpr(*carried, "header", r"posexplode(split(replace(file_text, '\r\n', '\n'), '\n')) AS (_index, text)")
-        .selectExpr(*carried, "header", "_index + 1L AS line_number", "text")
-    )
+_BYTE_ORDER_MARK = "\ufeff"
 
 
-def deal_out(lines: DataFrame) -> DataFrame:
-    """Spread runs of lines evenly over all tasks. Parsing a line costs far more than shuffling it."""
-    return lines.withColumn("_run", F.expr("line_number div 1024")).hint("rebalance", "file_path", "_run").drop("_run")
+def unchanged(value):
+    return value
 
 
-def read_lines(
-    spark: SparkSession,
-    folders: Sequence[str],
-    suffix: str,
-    by_path: Callable[[DataFrame], DataFrame] = lambda files: files,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The lines of all files below ``folders`` whose name ends in ``suffix``; ``file_path`` is the file's URI.
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the first line of each ``file_text`` as ``header``. An empty file has none and is dropped."""
+    text = F.expr(f"IF(startswith(file_text, '{_BYTE_ORDER_MARK}'), substr(file_text, 2), file_text)")
+    header = F.regexp_extract("file_text", r"(?s)\A(.*?)(?:\r?\n|\z)", 1)
+    return files.withColumn("file_text", text).where("file_text != ''").withColumn("header", header)
 
-    ``by_path`` may filter on ``file_path`` and derive columns from it; files that it drops are not opened. Files
-    are read whole, and only shuffled if a few bulky ones would leave most cores idle. Files larger than
-    ``whole_file_bytes`` are split between tasks.
-    """
-    if not folders:
-        return by_path(no_rows(spark, LINES))
-
-    def scan(whole: bool) -> DataFrame:
-        with listing_in_bulk(spark):
-            return spark.read.text(
-                list(folders), wholetext=whole, lineSep="\n", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True
-            )
-
-    path, is_small = "_metadata.file_path AS file_path", F.col("_metadata.file_size") <= whole_file_bytes
-    files = scan(whole=True)
-    lines = split_lines(by_path(files.where(is_small).selectExpr(path, "value AS file_text")))
-    bulky_tasks = _task_count(files.where(F.col("_metadata.file_size") > whole_file_bytes // 16))
-    if 0 < bulky_tasks < 4 * spark.sparkContext.defaultParallelism:
-        lines = deal_out(lines)
-    if not bulky_tasks or not _task_count(files.where(~is_small)):
-        return lines
-    blocks = scan(whole=False).where(~is_small).selectExpr(path, "_metadata.file_block_start AS block", "value")
-    return lines.unionByName(_number_blocks(by_path(blocks), by_path))
 
+def split_lines(files: DataFrame, by_header: Step = unchanged, deal_out: bool = False) -> DataFrame:
+    """Turn (file_text, ...) into (..., header, line_number, text), where the header is line 1.
 
-def _task_count(files: DataFrame) -> int:
-    """How many tasks a scan has. Spark knows that from the listing, without running anything."""
-    return files.rdd.getNumPartitions()
+    ``by_header`` may derive columns from the header, and does so before the lines are taken apart. With
+    ``deal_out``, runs of lines are spread over all tasks, since parsing a line costs far more than shuffling it.
+    """
+    files = with_header(files)
+    carried = [name for name in files.columns if name != "file_text"]
+    runs = files.selectExpr(*carried, "0 AS _run", r"split(replace(file_text, '\r\n', '\n'), '\n') AS _lines")
+    if deal_out:
+        cut = f"transform(sequence(1, size(_lines), {_RUN_LINES}), first -> slice(_lines, first, {_RUN_LINES}))"
+        runs = runs.selectExpr(*carried, f"posexplode_outer({cut}) AS (_run, _lines)")
+        runs = runs.hint("rebalance", "file_path", "_run")
+    lines = by_header(runs).selectExpr("*", "posexplode_outer(_lines) AS (_index, _text)")
+    numbered = lines.selectExpr("*", f"_run * {_RUN_LINES}L + _index + 1 AS line_number", "_text AS text")
+    return numbered.drop("_run", "_lines", "_index", "_text")
 
 
-def _number_blocks(blocks: DataFrame, by_path: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Number the lines of files that were read in blocks, from one row of counts per block.
+class TextFiles:
+    """The files at or below ``paths`` whose name ends in ``suffix``. Their ``file_path`` is their URI.
 
-    The lines are stored first, because a second scan might cut the files at other places.
+    ``by_path`` may filter on ``file_path`` and derive columns from it; files that it drops are not opened. Spark
+    overlooks names that start with a dot or an underscore, so the ``hidden`` files are read from copies.
     """
-    text = r"regexp_replace(value, r'\r\z', '') AS text"
-    lines = materialize(blocks.selectExpr("file_path", "block", "monotonically_increasing_id() AS place", text))
-    so_far = Window.partitionBy("file_path").orderBy("block")
-    sizes = lines.groupBy("file_path", "block").agg(F.min("place").alias("place"), F.count("*").alias("size"))
-    headers = lines.where("block = 0").join(sizes, ["file_path", "block", "place"], "left_semi")
-    shifts = sizes.select(
-        "file_path", "block", (F.sum("size").over(so_far) - F.col("size") - F.col("place") + 1).alias("shift")
-    ).join(headers.selectExpr("file_path", "text AS header"), "file_path")
-    numbered = lines.join(materialize(by_path(shifts)), ["file_path", "block"])
-    return numbered.withColumn("line_number", F.expr("place + shift")).drop("block", "place", "shift")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Sequence[str],
+        suffix: str,
+        by_path: Step = unchanged,
+        hidden: Sequence[str] = (),
+    ):
+        self._spark, self._suffix, self._by_path = spark, suffix, by_path
+        self._paths, self._file_path = [*map(literal, paths)], F.col("_metadata.file_path")
+        self._modified = F.unix_millis("_metadata.file_modification_time")
+        if hidden:
+            folder, copies = visible_copies(spark, hidden, suffix)
+            place = F.array_position(F.lit([copy.name for copy in copies]), F.col("_metadata.file_name")).cast("int")
+            self._paths.append(folder)
+            self._file_path = F.coalesce(F.get(F.lit([copy.uri for copy in copies]), place - 1), self._file_path)
+            self._modified = F.coalesce(F.get(F.lit([copy.modified for copy in copies]), place - 1), self._modified)
+
+    def stamps(self) -> DataFrame:
+        """One row per file with a ``stamp`` that changes with its path, size or time. No file is opened."""
+        if not self._paths:
+            return self._by_path(no_rows(self._spark, columns(file_path=TEXT, stamp=ID)))
+        stamp = F.xxhash64(self._file_path, "length", self._modified).alias("stamp")
+        return self._placed(self._scan("binaryFile"), stamp)
+
+    def headers(self, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """One row per file that is not empty, with its ``header``. Of a large file only the first block is read."""
+        if not self._paths:
+            return self._by_path(no_rows(self._spark, columns(file_path=TEXT, header=TEXT)))
+        is_small = F.col("_metadata.file_size") <= whole_file_bytes
+        small = self._placed(self._scan("text", wholetext=True).where(is_small), F.col("value").alias("file_text"))
+        starts = self._scan("text", lineSep="\n").where(~is_small).where("_metadata.file_block_start = 0")
+        starts = self._placed(starts, "value").withColumn("place", F.monotonically_increasing_id())
+        large = starts.groupBy("file_path").agg(F.min_by(_without_line_end(F.lit(False)), "place").alias("header"))
+        return with_header(small).drop("file_text").unionByName(self._by_path(large))
+
+    def lines(self, by_header: Step = unchanged, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """All lines, as :func:`split_lines` gives them.
+
+        Files are read whole, and only shuffled if a few bulky ones would leave most cores idle. Files larger than
+        ``whole_file_bytes`` are split between tasks, with the same result.
+        """
+        if not self._paths:
+            return split_lines(self._by_path(no_rows(self._spark, columns(file_path=TEXT, file_text=TEXT))), by_header)
+        size, files = F.col("_metadata.file_size"), self._scan("text", wholetext=True)
+        bulky_tasks = _task_count(files.where(size > whole_file_bytes // 16))
+        small = self._placed(files.where(size <= whole_file_bytes), F.col("value").alias("file_text"))
+        lines = split_lines(small, by_header, 0 < bulky_tasks < 4 * self._spark.sparkContext.defaultParallelism)
+        if not bulky_tasks or not _task_count(files.where(size > whole_file_bytes)):
+            return lines
+        large = self._scan("text", lineSep="\n").where(size > whole_file_bytes)
+        return lines.unionByName(self._in_blocks(large, by_header))
+
+    def _in_blocks(self, scan: DataFrame, by_header: Step) -> DataFrame:
+        """Number the lines of files that are read in blocks, from one row of counts per block.
+
+        The lines are stored first, because a second scan might cut the files at other places.
+        """
+        block = ["file_path", "block", "file_size"]
+        lines = self._placed(scan, F.col("_metadata.file_block_start").alias("block"), "_metadata.file_size", "value")
+        lines = materialize(lines.select(*block, F.monotonically_increasing_id().alias("place"), "value"))
+        size = F.sum(F.octet_length("value") + 1).alias("bytes")
+        blocks = lines.groupBy(*block).agg(F.min("place").alias("place"), F.count("*").alias("lines"), size)
+        file = Window.partitionBy("file_path")
+        # Lines and line feeds are one byte more than the file if the last has no end, less three for a skipped mark.
+        is_open = (F.sum("bytes").over(file) - F.col("file_size")).isin(1, -2)
+        blocks = blocks.withColumns(
+            {
+                "shift": F.sum("lines").over(file.orderBy("block")) - F.col("lines") - F.col("place") + 1,
+                "open_line": F.when(is_open, F.sum("lines").over(file)),
+            }
+        )
+        firsts = lines.where("block = 0").join(blocks, ["file_path", "block", "place"])
+        headers = firsts.select("file_path", _without_line_end(F.col("open_line") == 1).alias("header"))
+        blocks = blocks.select("file_path", "block", "shift", "open_line").join(headers, "file_path")
+        numbered = lines.join(materialize(by_header(self._by_path(blocks))), ["file_path", "block"])
+        numbered = numbered.withColumn("line_number", F.expr("place + shift"))
+        numbered = numbered.withColumn("text", _without_line_end(F.expr("line_number = open_line")))
+        return numbered.drop("block", "file_size", "place", "value", "shift", "open_line")
+
+    def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
+        reader = self._spark.read.options(pathGlobFilter=f"*{self._suffix}", recursiveFileLookup=True, **options)
+        with listing_in_bulk(self._spark):
+            return reader.load(self._paths, file_format)
+
+    def _placed(self, scan: DataFrame, *values: Column | str) -> DataFrame:
+        return self._by_path(scan.select(self._file_path.alias("file_path"), *values))
+
+
+def _without_line_end(is_open: Column) -> Column:
+    """The text of a ``value`` that was cut at a line feed, unless it ``is_open``: the last line, with none after it."""
+    return F.when(is_open, F.col("value")).otherwise(F.regexp_replace("value", r"\r\z", ""))
+
+
+def _task_count(files: DataFrame) -> int:
+    """How many tasks a scan has. Spark knows that from the listing, without running anything."""
+    return files.rdd.getNumPartitions()
 
 
 def write_lines(
@@ -102,36 +174,44 @@ def write_lines(
     scope: str | None,
     order_by: Sequence[str] = (),
     file_bytes: int = WHOLE_FILE_BYTES // 2,
+    spell_header: Callable[[Column], Column] = unchanged,
 ) -> None:
     """Write (*levels, header, text) as files that start with their header, replacing the folders in ``scope``.
 
     The lines of one folder and header are cut into files of about ``file_bytes``, so many small sources become
     few files and a huge one is spread over many tasks. With ``order_by``, lines and files are in that order;
     without, a file's lines follow ``file_path`` and ``line_number``. ``lines`` is read twice, first for its sizes.
+
+    A task writes one file per folder, so the files of a folder are given to different tasks. Each sorts its lines
+    behind their header and streams them out.
     """
     layout = [*levels, "header"]
-    lines = lines.withColumn("_layout", F.xxhash64(*layout))
-    oversized = broadcast_if_small(
-        lines.groupBy("_layout")
-        .agg(F.ceil(F.sum(F.octet_length("text") + 1) / file_bytes).alias("_files"), F.count("*").alias("_lines"))
-        .where("_files > 1")
-    )
     if order_by:
-        lines = number_rows(lines, [*layout, *order_by], "_row")
-        piece = "_row div ceil(_lines / _files)"
+        lines, piece = number_rows(lines, [*layout, *order_by], "_row"), "(_row - _start) div ceil(_lines / _files)"
     else:
-        lines = lines.withColumn("_row", F.struct("file_path", "line_number"))
-        piece = "pmod(xxhash64(_row), _files)"
-    # A line that ends in CR gets a CRLF end, so that reading takes only the added CR for part of the line end.
-    text = r"IF(endswith(text, '\r'), text || '\r', text) AS text"
-    pieces = lines.join(oversized, "_layout", "left")
-    pieces = pieces.selectExpr(*layout, f"coalesce({piece}, 0) AS _piece", "_row", text)
-    file = [*layout, "_piece"]
-    files = (
-        (pieces.repartitionByRange(*file) if order_by else pieces)
-        .groupBy(*file)
-        .agg(F.sort_array(F.collect_list(F.struct("_row", "text"))).getField("text").alias("_body"))
-        .sortWithinPartitions(*file)
-        .select(*levels, F.concat_ws("\n", "header", "_body").alias("value"))
+        lines, piece = lines.withColumn("_row", F.struct("file_path", "line_number")), "pmod(xxhash64(_row), _files)"
+    size, folder = F.sum(F.octet_length("text") + 1), Window.partitionBy(*levels).orderBy("header")
+    layouts = lines.groupBy(*layout, F.xxhash64(*layout).alias("_layout")).agg(
+        size.alias("_bytes"),
+        F.ceil(size / file_bytes).alias("_files"),
+        F.count("*").alias("_lines"),
+        (F.min("_row") if order_by else F.lit(0)).alias("_start"),
     )
-    replace_folders(files, root, levels, scope, "text", maxRecordsPerFile="1")
+    layouts = checkpoint(layouts.withColumn("_first", F.sum("_files").over(folder) - F.col("_files")))
+    count, widest, total = layouts.selectExpr("count(*)", "max(_first + _files)", "sum(_bytes)").first()
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(widest, total // file_bytes, min(count, cores)) if count else 1
+
+    def task(file: str) -> Column:
+        """Ordered files take the first tasks, whose numbers they are named after."""
+        return ((F.lit(0) if order_by else F.pmod(F.xxhash64(*levels), F.lit(tasks))) + F.expr(file)) % tasks
+
+    heads = layouts.withColumn("_file", F.expr("explode(sequence(_first, _first + _files - 1))"))
+    heads = heads.select(*levels, task("_file").alias("_task"), spell_header(F.col("header")).alias("value"))
+    # A line that ends in CR gets a CRLF end, so that reading takes only the added CR for part of the line end.
+    text = F.expr(r"IF(endswith(text, '\r'), text || '\r', text)").alias("value")
+    sizes = broadcast_if_small(layouts.drop(*layout), count)
+    bodies = lines.withColumn("_layout", F.xxhash64(*layout)).join(sizes, "_layout")
+    bodies = bodies.select(*levels, task(f"_first + {piece}").alias("_task"), "_row", text)
+    files = stack([bodies, heads]).repartitionById(tasks, F.col("_task").cast("int"))
+    replace_folders(files.sortWithinPartitions(*levels, "_row").select(*levels, "value"), root, levels, scope, "text")

@@ -39,6 +39,12 @@ def packed(spark: SparkSession, files: Mapping[str, str]) -> PackedTree:
     return PackedTree(frame(spark, "file_path string, file_text string", files.items()))
 
 
+def delimited_file(schema: StructType, *rows: Mapping) -> str:
+    """The text of a delivered file with all declared columns; those that a row leaves out are null."""
+    records = ([str(row.get(name, "")) for name in schema.names] for row in rows)
+    return "\n".join(map("|".join, [schema.names, *records]))
+
+
 def write_files(root: Path, files: Mapping[str, str]) -> str:
     for path, text in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)

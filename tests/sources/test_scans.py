@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 
 import pytest
 
 from starhouse import FolderTree
 from starhouse.sources.file_tree import AREAS, DIMS, ORDERS
 from starhouse.sources.foreign_tree import ForeignTree
-from starhouse.sources.scans import Scan, scan_change_feed, scan_day_folders, scan_inferred, scan_typed
+from starhouse.sources.scans import Scan, scan_change_feed, scan_code_lists, scan_day_folders, scan_inferred, scan_typed
 from starhouse.sources.schemas import CITIES, ENTITIES, ID, TEXT, columns
-from starhouse.sources.text_files import read_lines, write_lines
+from starhouse.sources.text_files import TextFiles, split_lines, write_lines
 from tests.awkward_data import awkward_files
-from tests.builders import packed, settings, write_files
+from tests.builders import frame, packed, settings, write_files
 from tests.comparison import assert_same_rows
 
 
@@ -39,6 +40,25 @@ def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
     )
 
 
+def test_a_scan_reads_hidden_files_but_no_subfolder(spark, tmp_path):
+    files = {"a.csv": "id\n1", "_b.csv": "id\n2\nn/a", ".c.csv": "id\n3", "old/d.csv": "id\n4", "x=1/e.csv": "id\n5"}
+    scan = scan_typed(spark, write_files(tmp_path, files), columns(id=ID))
+    assert_same_rows(scan.rows, [(1,), (2,), (3,)])
+    assert scan.rejects.first().file_path.endswith(f"{tmp_path}/_b.csv")
+
+
+def test_code_lists_keep_their_types_when_a_value_surprises(spark, tmp_path):
+    files = {
+        "dims/colors/a.csv": "code_id|code_name|last_edited_by|valid_from\n1|Red|2|\nn/a|Blue||",
+        "dims/buying_groups/a.csv": "code_name|code_id\n7|2.0",
+        "dims/people/a.csv": "code_id\n9",
+    }
+    codes = scan_code_lists(spark, write_files(tmp_path, files))
+    assert [data_type for _, data_type in codes.dtypes] == ["string", "bigint", "string", "bigint", "timestamp_ntz"]
+    expected = [("colors", 1, "Red", 2), ("colors", None, "Blue", None), ("buying_groups", 2, "7", None)]
+    assert_same_rows(codes.drop("valid_from"), expected)
+
+
 def test_types_are_inferred_from_all_files(spark, tmp_path):
     files = {
         "a.csv": "id;rate;zip;at;day;flag;blank\n1;2;01234;2020-01-01 00:00:00;2020-01-01;True;\n",
@@ -71,9 +91,12 @@ def test_an_absent_day_is_empty_but_an_absent_root_is_an_error(spark, tmp_path):
 
 @pytest.mark.parametrize("area", AREAS, ids=lambda area: area.name)
 def test_real_files_read_like_packed_ones(spark, tmp_path, area):
-    files = awkward_files()
+    hidden = ["dims/people/_a.csv", "changes/2020-01-01/cities/.a.csv", "order_lines/OrderDate=2020-01-01/_a.csv"]
+    files = awkward_files() | dict.fromkeys([*hidden, "dims/old/dims/people/a.csv"], "id\n1")
     unpacked = FolderTree(spark, write_files(tmp_path / "a delivery", files))
-    assert_same_rows(unpacked.lines(area).drop("file_path"), packed(spark, files).lines(area).drop("file_path"))
+    trees = (unpacked, packed(spark, files))
+    assert_same_rows(*(tree.lines(area).drop("file_path") for tree in trees))
+    assert_same_rows(*(tree.headers(area).drop("file_path") for tree in trees))
 
 
 def test_a_foreign_delivery_reads_under_the_declared_names(spark, tmp_path):
@@ -82,30 +105,54 @@ def test_a_foreign_delivery_reads_under_the_declared_names(spark, tmp_path):
 
     files = {
         "Full/Shop_Customers/a.csv": f"{pascal_case(ENTITIES['customers'])}\n1{'|' * 30}",
-        "Full/Shop_Colors/a.csv": "ColorID|ColorName|LastEditedBy|ValidFrom|ValidTo\n2||||",
+        "Full/Shop_Colors/a.csv": "ColorID|Shade|LastEditedBy|ValidFrom|ValidTo\n2||||",
         "Full/calendar/a.csv": "DateKey|Date|Day|WeekDay|WeekDayName|Month|MonthName|Quarter|Year\n3||||||||",
         "New_Orders/OrderDatePartition=2020-01-01/a.csv": f"{pascal_case(ENTITIES['orders'])}\n4{'|' * 15}",
     }
     root = write_files(tmp_path, files)
-    folders = {DIMS: f"{root}/Full", ORDERS: f"{root}/New_Orders"}
-    tree = ForeignTree(spark, folders, {"Shop_Customers": "customers", "Shop_Colors": "colors"})
+    entities, own_names = {"Shop_Customers": "customers", "Shop_Colors": "colors"}, {"colors": {"Shade": "code_name"}}
+    tree = ForeignTree(spark, root, {"dims": "Full", "orders": "New_Orders"}, entities, own_names)
     sources = {"customers": DIMS, "colors": DIMS, "calendar": DIMS, "orders": ORDERS}
     scans = [Scan(tree.records(area, entities=[entity]), ENTITIES[entity]) for entity, area in sources.items()]
     assert [[row[0] for row in scan.rows.collect()] for scan in scans] == [[1], [2], [3], [4]]
-    assert date(2020, 1, 1) in tree.days(ORDERS)
+    assert date(2020, 1, 1) in tree.stamps(ORDERS)
 
 
 def test_a_large_file_is_split_between_tasks_and_keeps_its_line_numbers(spark, tmp_path):
     text = "\r\n".join(["the|header", *("" if i % 50 == 0 else f"line|{i}" for i in range(2, 3000))])
     files = {"large.csv": text, "other.csv": text.replace("header", "second"), "small.csv": "h\n1"}
     folder = write_files(tmp_path, files)
-    whole = read_lines(spark, [folder], ".csv").toArrow()
+    whole = TextFiles(spark, [folder], ".csv").lines().toArrow()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        in_blocks = read_lines(spark, [folder], ".csv", whole_file_bytes=100)
+        in_blocks = TextFiles(spark, [folder], ".csv").lines(whole_file_bytes=100)
     assert len(in_blocks.inputFiles()) > 10
     assert_same_rows(in_blocks, whole)
 
 
+def test_marks_and_line_ends_read_alike_at_every_size(spark, tmp_path):
+    endings = {"": ["2"], "\n": ["2"], "\r\n": ["2"], "\r": ["2\r"], "\r\r\n": ["2\r"], "\n\r": ["2", "\r"]}
+    files, expected = {}, []
+    for number, (mark, ending) in enumerate(product(["", "\ufeff"], endings)):
+        files[f"{number}.csv"] = f"{mark}id\r\n1\r1\n2{ending}"
+        expected += [(f"{number}.csv", "id", *line) for line in enumerate(["id", "1\r1", *endings[ending]], 1)]
+    real = TextFiles(spark, [write_files(tmp_path, files)], ".csv")
+    in_rows = split_lines(frame(spark, "file_path string, file_text string", files.items()), deal_out=True)
+    for lines in (in_rows, real.lines(), real.lines(whole_file_bytes=1)):
+        named = lines.selectExpr("substring_index(file_path, '/', -1)", "header", "line_number", "text")
+        assert_same_rows(named.where("text != ''"), expected)
+    for headers in (real.headers(), real.headers(whole_file_bytes=1)):
+        assert_same_rows(headers.select("header"), [("id",)] * len(files))
+
+
+def test_lines_with_different_headers_never_share_a_file(spark, tmp_path):
+    lines = spark.range(60).selectExpr(
+        "id % 2 AS folder", "string(id % 15) AS header", "string(id) AS text", "'f' AS file_path", "id AS line_number"
+    )
+    write_lines(lines, str(tmp_path), ["folder"], None)
+    files = [[*map(int, path.read_text().split())] for path in tmp_path.glob("*/part-*")]
+    assert sorted(files) == sorted([number % 15, number, number + 30] for number in range(30))
+
+
 @pytest.mark.parametrize("order_by", [(), ("line_number",)])
 def test_a_large_folder_is_written_as_several_files_with_a_header_each(spark, tmp_path, order_by):
     lines = spark.range(1000).selectExpr(

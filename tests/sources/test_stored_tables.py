@@ -28,6 +28,7 @@ def test_replacing_days_leaves_others_alone_and_clears_those_without_rows(spark,
     assert_same_rows(spark.read.parquet(table.root), [(1, MON), (4, WED)])
     assert data_files(table.root, f"day={MON}") == monday
     assert len(table.read(WED).inputFiles()) == 1
+    assert table.days() == Days.of([MON, WED]) and not data_files(table.root, f"day={TUE}")
 
 
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
@@ -49,21 +50,39 @@ def test_the_log_follows_its_last_entry_for_each_day(spark, tmp_path):
     assert LoadLog(spark, log.root).loaded() == Days.through(MON) | Days.of(WED)
 
 
+def test_the_log_knows_which_days_have_other_files_now(spark, tmp_path):
+    log = LoadLog(spark, f"{tmp_path}/log")
+    log.record_stamps({MON: 1, TUE: -(2**63)})
+    log.record_stamps({MON: 3})
+    assert log.outdated({MON: 1, TUE: -(2**63), WED: 4}) == {MON: 1, WED: 4}
+
+
+def test_a_merge_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), columns(id=ID), ["id"])
+    table.merge(0, spark.range(1000), lambda _, changes: changes)
+    found = table.read(frame(spark, "id int", [(7,)]))
+    assert_same_rows(found, [(7,)])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, table.buckets)
+
+
 def test_upserts_replace_all_rows_of_a_key_and_are_folded_together(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), columns(key=ID, value=ID), ["key"], full_every=2)
     batches = [[(1, 1), (1, 2), (2, 1), (None, 1)], [(1, 3)], [(None, 2), (None, 3)], [(3, 1)]]
     for number, rows in [*enumerate(batches), (1, [(1, 99)])]:
         table.merge(number, frame(spark, "key bigint, value bigint", rows), lambda _, changes: changes)
     assert_same_rows(table.read(), [(1, 3), (2, 1), (None, 2), (None, 3), (3, 1)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"full=2", "batch=3"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"full=2", "batch=3"}
 
 
 def test_an_unfinished_batch_is_ignored_and_written_again(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), columns(id=ID))
-    table.append(0, spark.range(2))
-    unmarked = spark.range(50, 60).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{tmp_path}/batch=1")
+    def rows(*days: date):
+        return frame(spark, "id bigint, file_date date", enumerate(days))
+
+    table = AppendTable(spark, str(tmp_path), columns(id=ID, file_date=DATE))
+    table.append(0, rows(MON, TUE))
+    spark.range(50, 60).write.parquet(f"{tmp_path}/file_date={TUE}/batch=1")
     assert table.read().count() == 2
     for _ in range(2):
-        table.append(1, spark.range(2, 3))
-    assert_same_rows(table.read(), spark.range(3))
+        table.append(1, rows(TUE))
+    assert_same_rows(table.read(), [(0, MON), (1, TUE), (0, TUE)])
+    assert len(table.read(Days.of(MON)).inputFiles()) == 1

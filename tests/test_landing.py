@@ -10,12 +10,13 @@ import pytest
 
 from starhouse import Days, FolderTree, Inputs, Lake
 from starhouse.landing.export import export_changes, read_exported_changes
-from starhouse.landing.prepare import clean_stock_items, split_exports
+from starhouse.landing.prepare import clean_stock_items, prepare_exports, prepared_fields, split_exports
 from starhouse.landing.staging import LakeInputs
 from starhouse.sources.file_tree import CHANGES, DIMS, ORDER_LINES
 from starhouse.sources.scans import scan_change_feed
+from starhouse.sources.schemas import CITIES
 from starhouse.sources.schemas import ORDER_LINES as LINE_SCHEMA
-from tests.builders import data_files, inputs_of, packed, write_files
+from tests.builders import data_files, delimited_file, inputs_of, packed, write_files
 from tests.comparison import assert_same_rows
 
 CUTOFF, FIRST, SECOND = date(2019, 12, 31), date(2020, 1, 1), date(2020, 1, 2)
@@ -84,6 +85,13 @@ def test_a_new_run_lands_only_what_is_missing(spark, lake):
     assert_same_rows(landed_lines(lake), [(1, FIRST), (2, SECOND)])
 
 
+def test_landing_some_exports_leaves_the_others(spark, lake):
+    lake.land(packed(spark, {f"dims/{entity}/a.csv": 'id\n1\n"open' for entity in ("colors", "people", "cities")}), DIMS)
+    lake.land(packed(spark, {"dims/colors/b.csv": "id\n2", "dims/cities/b.csv": "id"}), DIMS, check_types=False)
+    assert_same_rows(lake.records(DIMS).select("entity", "text"), [("colors", "2"), ("people", "1")])
+    assert_same_rows(lake.rejects(DIMS).select("entity").distinct(), [("people",)])
+
+
 def test_a_nightly_load_parses_only_its_own_day_of_the_lake(spark, lake):
     lake.land(packed(spark, line_file(FIRST, 1) | line_file(SECOND, 2)), ORDER_LINES)
     parsed = LakeInputs(lake, CUTOFF).filed("sales_order_lines", Days.of(SECOND))
@@ -100,7 +108,7 @@ def test_split_writes_one_ordered_snapshot_and_sets_the_rest_aside(spark, tmp_pa
     }
     split_exports(packed(spark, files), str(tmp_path), CUTOFF)
     (snapshot,) = tmp_path.glob("dims/*/part-*")
-    assert snapshot.read_text().splitlines()[1:] == [f"9|Nine|||||{old}||t", f'10|"Ten"|||||{old}||']
+    assert snapshot.read_text().splitlines()[1:] == [f"9|Nine|{old}|t", f'10|"Ten"|{old}|']
     (change_file,) = data_files(tmp_path / "changes")
     assert change_file.startswith(f"ChangeDate={FIRST}/entity=cities/")
     assert_same_rows(
@@ -109,6 +117,29 @@ def test_split_writes_one_ordered_snapshot_and_sets_the_rest_aside(spark, tmp_pa
     )
 
 
+def test_a_swapped_id_column_does_not_split_the_snapshot(spark, tmp_path):
+    start = "2019-01-01 00:00:00"
+    files = {
+        "dims/cities/a.csv": f"city_id|city_name|valid_from\n3|C|{start}\n1|A|{start}",
+        "dims/cities/b.csv": f"city_name|city_id|valid_from\nB|2|{start}",
+    }
+    split_exports(packed(spark, files), str(tmp_path), CUTOFF)
+    (snapshot,) = tmp_path.glob("dims/*/part-*")
+    assert [line[:3] for line in snapshot.read_text().splitlines()[1:]] == ["1|A", "2|B", "3|C"]
+    ids = prepared_fields(spark, str(tmp_path)).where("column_name = 'city_id'")
+    assert_same_rows(ids.select("record_id", "field_value"), [("1", "1"), ("B", "2"), ("3", "3")])
+
+
+def test_preparing_does_not_hide_a_missing_column(spark, tmp_path, lake):
+    files = {
+        "dims/cities/a.csv": delimited_file(CITIES, dict(city_id=1, valid_from="2019-01-01 00:00:00")),
+        "dims/cities/b.csv": "city_id|valid_from\n2|2019-01-01 00:00:00",
+    }
+    lake.land(prepare_exports(spark, packed(spark, files), f"{tmp_path}/prepared", CUTOFF), DIMS)
+    assert_same_rows(lake.read(DIMS, "cities").select("city_id"), [(1,)])
+    assert_same_rows(lake.rejects(DIMS).select("reason", "column_name"), [("missing_column", "city_name")])
+
+
 def test_cleaning_twice_changes_nothing(spark, tmp_path):
     def cleaned(text: str, target: str) -> str:
         clean_stock_items(packed(spark, {"dims/stock_items/a.csv": text}), f"{tmp_path}/{target}")
@@ -116,7 +147,7 @@ def test_cleaning_twice_changes_nothing(spark, tmp_path):
         return snapshot.read_text()
 
     once = cleaned('stock_item_id|stock_item_name|brand\n1|"Rule 12\\""|"A\\B"', "once")
-    assert once.splitlines()[1].startswith('1|Rule 12|||||"A\\B"|')
+    assert once.splitlines()[1] == '1|Rule 12|"A\\B"'
     assert cleaned(once, "twice") == once
 
 
