@@ -2,17 +2,20 @@
 
 from starhouse.days import Days
 from starhouse.landing.lake import Lake
+from starhouse.landing.prepare import prepare_exports
 from starhouse.plans.star import LiveStar
 from starhouse.session import build_session
 from starhouse.sources.file_tree import FolderTree, PackedTree
+from starhouse.sources.foreign_tree import ForeignTree
 from starhouse.sources.inputs import Inputs
 from starhouse.warehouse.loads import Loader, load_from_files
 from starhouse.warehouse.store import Warehouse
-from starhouse.warehouse.views import publish_views
+from starhouse.warehouse.views import publish_lake_views, publish_views
 
 __all__ = [
     "Days",
     "FolderTree",
+    "ForeignTree",
     "Inputs",
     "Lake",
     "LiveStar",
@@ -21,5 +24,7 @@ __all__ = [
     "Warehouse",
     "build_session",
     "load_from_files",
+    "prepare_exports",
+    "publish_lake_views",
     "publish_views",
 ]

@@ -88,3 +88,8 @@ STORED_STAR_AUDIT = STAR + " UNION ALL ".join(
     UNION ALL SELECT '{member}', unnest(['dangling_key', 'version_starts_later']), count({member}_key), 0 FROM facts"""
     for member in ("customer", "supplier")
 )
+STORED_STAR_AUDIT += """
+UNION ALL SELECT 'stock_item', unnest(['repeated_key', 'key_gap']), count(*), 0 FROM stock_items
+UNION ALL SELECT 'stock_item', 'dangling_key', count(stock_item_key), 0 FROM facts
+UNION ALL SELECT 'date', 'repeated_key', coalesce(max(order_date) - min(order_date) + 1, 0), 0 FROM sales_orders
+UNION ALL SELECT 'date', 'dangling_key', count(order_date_key), 0 FROM facts"""

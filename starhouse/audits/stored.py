@@ -10,7 +10,7 @@ from starhouse.functions.measures import or_zero, total
 from starhouse.operators.tables import stack
 from starhouse.plans.dimensions import DIMENSIONS, Dimension
 from starhouse.plans.facts import FACT_DAY
-from starhouse.warehouse.store import Warehouse
+from starhouse.warehouse.store import DATES, STOCK_ITEMS, Warehouse
 
 
 def facts_per_version(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -26,26 +26,34 @@ def facts_per_version(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
 def broken_rules(warehouse: Warehouse) -> DataFrame:
     """Per dimension and rule, how many rows were ``checked`` and how many ``breaches`` there are.
 
-    Keys must be unique (repeated_key) and run from 1 without gaps (key_gap). A fact's key must exist
-    (dangling_key), and after the cutoff its version must start by the order date (version_starts_later).
+    Keys must be unique (repeated_key), and all but date keys must run from 1 without gaps (key_gap). Each of a
+    fact's four keys must exist (dangling_key), and after the cutoff its customer and supplier versions must start
+    by the order date (version_starts_later).
     """
     facts = warehouse.facts.read()
     tested_day = F.when(F.col(FACT_DAY) > warehouse.cutoff(), F.col("order_date_key")).alias("tested_day")
 
-    def rules(dimension: Dimension) -> DataFrame:
-        key, versions = dimension.key, warehouse.versions(dimension).read()
-        keys = versions.selectExpr("count(*) AS checked", f"count(DISTINCT {key}) AS keys", f"max({key}) AS last")
-        uses = facts.where(f"{key} IS NOT NULL").groupBy(key, tested_day).count().join(versions, key, "left")
+    def rules(name: str, rows: DataFrame, key: str, *waived: str) -> DataFrame:
+        keys = rows.selectExpr(f"count({key}) AS checked", f"count(DISTINCT {key}) AS keys", f"max({key}) AS last")
+        starts = rows.groupBy(key).agg(F.min("valid_from_date").alias("start"), F.count("*").alias("holders"))
+        uses = facts.where(f"{key} IS NOT NULL").groupBy(key, tested_day).count().join(starts, key, "left")
         links = uses.agg(
             total("count").alias("checked"),
-            total(F.when(F.isnull("load_date"), F.col("count"))).alias("dangling"),
-            total(F.when(date_key("valid_from_date") > F.col("tested_day"), F.col("count"))).alias("premature"),
+            total(F.when(F.isnull("holders"), F.col("count"))).alias("dangling"),
+            total(F.when(date_key("start") > F.col("tested_day"), F.col("count"))).alias("premature"),
         )
         breaches = [
             keys.selectExpr("checked", "stack(2, 'repeated_key', checked - keys, 'key_gap', coalesce(last, 0) - keys)"),
             links.selectExpr("checked", "stack(2, 'dangling_key', dangling, 'version_starts_later', premature)"),
         ]
-        named = stack(breaches).toDF("checked", "rule", "breaches")
-        return named.select(F.lit(dimension.member).alias("dimension_name"), "rule", "checked", "breaches")
-
-    return stack(map(rules, DIMENSIONS))
+        named = stack(breaches).toDF("checked", "rule", "breaches").where(~F.col("rule").isin(*waived))
+        return named.select(F.lit(name).alias("dimension_name"), "rule", "checked", "breaches")
+
+    days = warehouse.table(DATES).selectExpr("date_key AS order_date_key", "calendar_date AS valid_from_date")
+    return stack(
+        [
+            *(rules(dimension.member, warehouse.versions(dimension).read(), dimension.key) for dimension in DIMENSIONS),
+            rules("stock_item", warehouse.table(STOCK_ITEMS), "stock_item_key", "version_starts_later"),
+            rules("date", days, "order_date_key", "version_starts_later", "key_gap"),
+        ]
+    )

@@ -3,44 +3,52 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from starhouse.audits.stored import broken_rules
 from starhouse.days import Days
 from starhouse.landing.lake import Lake
-from starhouse.landing.prepare import clean_stock_items, split_exports
+from starhouse.landing.prepare import PreparedTree, prepare_exports
 from starhouse.landing.staging import LakeInputs
 from starhouse.session import build_session
-from starhouse.sources.file_tree import DAILY_AREAS, DIMS, FolderTree
+from starhouse.sources.file_tree import DAILY_AREAS, DIMS, FileTree, FolderTree
+from starhouse.sources.foreign_tree import ForeignTree
 from starhouse.sources.inputs import Inputs
 from starhouse.warehouse import repairs
-from starhouse.warehouse.loads import Loader
+from starhouse.warehouse.loads import Loader, load_from_files
 from starhouse.warehouse.store import Warehouse
-from starhouse.warehouse.views import publish_star_views, publish_views
+from starhouse.warehouse.views import publish_lake_views, publish_star_views, publish_views
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split full exports at the cutoff and clean the stock item export."""
-    delivery = FolderTree(spark, args.delivery)
-    split_exports(delivery, args.target, args.cutoff)
-    clean_stock_items(delivery, args.target)
+    prepare_exports(spark, _downloaded(spark, args), args.target, args.cutoff)
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the delivered days that are not in the lake yet, or one day again."""
-    delivery, lake = FolderTree(spark, args.delivery, args.suffix), Lake(spark, args.lake)
-    if args.full_exports:
-        lake.land(delivery, DIMS)
-    for area in DAILY_AREAS:
-        if args.day:
+    """Land the exports and days whose files are new or have changed, or one day again."""
+    delivery, lake = _delivery(spark, args), Lake(spark, args.lake)
+    if args.day:
+        for area in DAILY_AREAS:
             lake.land(delivery, area, args.day)
-        else:
-            _report(f"Landed {area.name}", lake.land_pending(delivery, area))
+        return
+    landed = lake.land_all_pending(delivery)
+    print(f"Landed {DIMS.name}: {'the full exports' if landed[DIMS] else 'nothing was pending'}")
+    for area in DAILY_AREAS:
+        _report(f"Landed {area.name}", landed[area])
+
+
+def nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land and load whatever is new in the delivery; the first run builds the star."""
+    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
+    _report("Loaded", load_from_files(_delivery(spark, args), lake, warehouse, args.cutoff or warehouse.cutoff()))
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -55,7 +63,7 @@ def next_day(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load all days that are not loaded yet."""
+    """Load all delivered days that are not loaded yet, and those that came late."""
     _report("Loaded", _loader(spark, args).catch_up(args.through))
 
 
@@ -66,10 +74,10 @@ def reload(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add late lines, correct keys after late changes, extend the calendar and publish current geography."""
-    loader = _loader(spark, args)
-    print(f"Recovered sales: {repairs.recover_late_lines(loader).count()}")
-    print(f"Restated sales: {repairs.restate_fact_keys(loader).count()}")
-    print(f"New calendar days: {repairs.extend_calendar(loader).count()}")
+    loader, days = _loader(spark, args), Days.since(args.since)
+    print(f"Recovered sales: {repairs.recover_late_lines(loader, days).count()}")
+    print(f"Restated sales: {repairs.restate_fact_keys(loader, days).count()}")
+    print(f"New calendar days: {repairs.extend_calendar(loader, days).count()}")
     print(f"Customers with new geography: {repairs.propagate_geography(loader).count()}")
 
 
@@ -83,12 +91,16 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL statement on the star's views and, if inputs are named, on the raw and latest views too."""
-    if args.lake or args.tables:
+    """Run a SQL statement on the views of a warehouse, of a lake or of both."""
+    if args.lake:
+        publish_lake_views(Lake(spark, args.lake))
+    if args.warehouse and args.tables:
         loader = _loader(spark, args)
         publish_views(loader.inputs, loader.warehouse)
-    else:
+    elif args.warehouse:
         publish_star_views(Warehouse(spark, args.warehouse))
+    elif not args.lake:
+        raise SystemExit("Name a --warehouse, a --lake or both")
     result = spark.sql(args.statement)
     if args.output:
         result.write.parquet(args.output)
@@ -96,6 +108,17 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _downloaded(spark: SparkSession, args: argparse.Namespace) -> FileTree:
+    if args.source_names is None:
+        return FolderTree(spark, args.delivery)
+    return ForeignTree(spark, args.delivery, **json.loads(args.source_names.read_text()))
+
+
+def _delivery(spark: SparkSession, args: argparse.Namespace) -> FileTree:
+    downloaded = _downloaded(spark, args)
+    return PreparedTree(spark, downloaded, args.prepared) if args.prepared else downloaded
+
+
 def _loader(spark: SparkSession, args: argparse.Namespace, cutoff: date | None = None) -> Loader:
     warehouse = Warehouse(spark, args.warehouse)
     cutoff = cutoff or warehouse.cutoff()
@@ -121,22 +144,29 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     def add_with_inputs(command: Command, required: bool = True) -> argparse.ArgumentParser:
-        options = add(command, "warehouse")
+        options = add(command)
+        options.add_argument("--warehouse", required=required, metavar="FOLDER")
         source = options.add_mutually_exclusive_group(required=required)
         source.add_argument("--lake", metavar="FOLDER", help="take the inputs from a lake")
         source.add_argument("--tables", metavar="FOLDER", help="take the inputs from Parquet tables")
         return options
 
-    add(prepare, "delivery", "target").add_argument("--cutoff", required=True, **day)
-    landing = add(land, "delivery", "lake")
-    landing.add_argument("--day", help="land this day again", **day)
-    landing.add_argument("--suffix", default=".csv", help="the ending of data files; prepare writes .txt")
-    landing.add_argument("--full-exports", action="store_true", help="also land the full dimension exports")
+    def add_with_delivery(command: Command, *folders: str) -> argparse.ArgumentParser:
+        options = add(command, "delivery", *folders)
+        foreign = "JSON with the source system's own names for its folders, entities and columns"
+        options.add_argument("--source-names", type=Path, metavar="FILE", help=foreign)
+        if command is not prepare:
+            options.add_argument("--prepared", metavar="FOLDER", help="use the exports that prepare wrote here")
+        return options
+
+    add_with_delivery(prepare, "target").add_argument("--cutoff", required=True, **day)
+    add_with_delivery(land, "lake").add_argument("--day", help="land this day again", **day)
+    add_with_delivery(nightly, "lake", "warehouse").add_argument("--cutoff", help="needed on the first night", **day)
     add_with_inputs(build).add_argument("--cutoff", required=True, help="the last day of history", **day)
     add_with_inputs(next_day)
     add_with_inputs(catch_up).add_argument("--through", **day)
     add_with_inputs(reload).add_argument("--day", required=True, **day)
-    add_with_inputs(repair)
+    add_with_inputs(repair).add_argument("--since", default=date.min, help="the first filing day to look at", **day)
     add(audit, "warehouse")
     querying = add_with_inputs(sql, required=False)
     querying.add_argument("statement")

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starhouse.days import ALL_DAYS, Days
 from starhouse.functions.dates import day_of
-from starhouse.operators.joins import lookup_join, splittable
+from starhouse.operators.joins import splittable
 from starhouse.operators.keys import assign_keys, continue_keys
 from starhouse.operators.tables import stack
 from starhouse.operators.versions import latest_per_key, with_validity
@@ -102,6 +102,8 @@ STOCK_ITEM_SCHEMA = columns(
     valid_from_date=DATE,
 )
 
+_ITEM_ATTRIBUTES = ("color_name", "package_type_name", "brand", "lead_time_days")
+
 # Items have no history; they count as valid since the first day of the business calendar.
 ITEMS_VALID_FROM = date(2013, 1, 1)
 
@@ -158,12 +160,16 @@ def history_view(versions: DataFrame, dimension: Dimension) -> DataFrame:
     return with_validity(versions.select(*dimension.columns), dimension.id, dimension.key, dimension.inactive_label)
 
 
+def item_order() -> list[Column]:
+    """The order of an item's records. Sales go with the first: that with the least supplier."""
+    return [F.asc_nulls_last(name) for name in (SUPPLIER.id, *raw_columns(_ITEM_ATTRIBUTES))]
+
+
 def stock_item_dimension(inputs: Inputs, valid_from: date = ITEMS_VALID_FROM) -> DataFrame:
-    """One row per item, keyed in id order, with its color, outer package and the supplier's name at the cutoff."""
-    attributes = ["color_name", "package_type_name", "brand", "lead_time_days"]
-    items = inputs["stock_items"].select("stock_item_id", "supplier_id", *raw_columns(attributes))
-    keyed = with_code_names(assign_keys(items, ["stock_item_id"], "stock_item_key"), inputs, attributes)
+    """One row per item record, keyed in id order, with its color, outer package and supplier name at the cutoff."""
+    items = inputs.item_records().select("stock_item_id", SUPPLIER.id, *raw_columns(_ITEM_ATTRIBUTES))
+    keyed = assign_keys(items, ["stock_item_id", *item_order()], "stock_item_key")
     # A snapshot cut from a full export can hold a supplier twice, which must not double its items.
-    suppliers = splittable(latest_per_key(inputs["supplier_snapshot"], [SUPPLIER.id], ["valid_from", "supplier_name"]))
-    named = lookup_join(keyed, suppliers, {SUPPLIER.id: SUPPLIER.id}, {"supplier_name": "supplier_name"})
+    suppliers = inputs["supplier_snapshot"].groupBy(SUPPLIER.id).agg(F.min("supplier_name").alias("supplier_name"))
+    named = with_code_names(keyed, inputs, _ITEM_ATTRIBUTES).join(splittable(suppliers), SUPPLIER.id, "left")
     return named.withColumn("valid_from_date", F.lit(valid_from)).select(*STOCK_ITEM_SCHEMA.names)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starhouse.days import Days
 from starhouse.functions.dates import date_key
 from starhouse.operators.joins import lookup_join, splittable
+from starhouse.operators.tables import stack
 from starhouse.operators.versions import latest_per_key
 from starhouse.plans.dimensions import CUSTOMER, SUPPLIER, Dimension
 from starhouse.plans.sales import SAME_ORDER_AND_DAY, with_version
@@ -71,32 +72,41 @@ class SnapshotKeyLookup(KeyLookup):
 
 
 def item_bridge(item_dimension: DataFrame, stock_items: DataFrame) -> DataFrame:
-    """Each item of the dimension with its key and its supplier's id. An item outside the dimension has neither."""
-    keys = item_dimension.select("stock_item_id", "stock_item_key")
-    return splittable(keys.join(stock_items.select("stock_item_id", "supplier_id"), "stock_item_id", "left"))
+    """Each item of the dimension with its first key and its supplier's id. An item outside it has neither."""
+    sides = [item_dimension.select("stock_item_id", "stock_item_key"), stock_items.select("stock_item_id", SUPPLIER.id)]
+    least = (F.min(name).alias(name) for name in ("stock_item_key", SUPPLIER.id))
+    return splittable(stack(sides).groupBy("stock_item_id").agg(*least).dropna(subset="stock_item_key"))
+
+
+def match_on_same_day(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each pair of a line and an order with the same order id that were filed on the same day."""
+    return lines.select(*_LINE_COLUMNS).join(orders, SAME_ORDER_AND_DAY)
+
+
+def match_by_order_id(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each pair with the same order id. ``file_date`` is the order's, and the line's is ``line_file_date``."""
+    return lines.select(*_LINE_COLUMNS).withColumnRenamed("file_date", "line_file_date").join(orders, "order_id")
 
 
 def daily_facts(inputs: Inputs, keys: KeyLookup, days: Days) -> DataFrame:
     """The facts of the sales filed on ``days``. The customer is looked up once per order, not once per line."""
     orders = keys.with_customer_key(inputs.filed("sales_orders", days).select(*_ORDER_COLUMNS))
-    lines = inputs.filed("sales_order_lines", days).select(*_LINE_COLUMNS)
-    return _as_facts(keys.with_item_and_supplier_keys(lines.join(orders, SAME_ORDER_AND_DAY)))
+    sales = match_on_same_day(inputs.filed("sales_order_lines", days), orders)
+    return _as_facts(keys.with_item_and_supplier_keys(sales))
 
 
 def history_facts(inputs: Inputs, keys: KeyLookup) -> DataFrame:
     """All history in one piece, matching lines to orders by id alone, whatever days they were filed on."""
     history = Days.through(inputs.cutoff)
     orders = keys.with_customer_key(inputs.filed("sales_orders", history).select(*_ORDER_COLUMNS))
-    lines = inputs.filed("sales_order_lines", history).select(*_LINE_COLUMNS).drop("file_date")
-    return _as_facts(keys.with_item_and_supplier_keys(lines.join(orders, "order_id"))).drop(FACT_DAY)
+    sales = match_by_order_id(inputs.filed("sales_order_lines", history), orders)
+    return _as_facts(keys.with_item_and_supplier_keys(sales)).drop(FACT_DAY)
 
 
 def stray_line_facts(inputs: Inputs, keys: KeyLookup, days: Days) -> DataFrame:
     """Facts for lines that were filed on another of ``days`` than their order, as if they had come with it."""
     orders = inputs.filed("sales_orders", days).select(*_ORDER_COLUMNS)
-    lines = inputs.filed("sales_order_lines", days).select(*_LINE_COLUMNS)
-    strays = lines.withColumnRenamed("file_date", "line_file_date").join(orders, "order_id")
-    strays = strays.where("line_file_date != file_date")
+    strays = match_by_order_id(inputs.filed("sales_order_lines", days), orders).where("line_file_date != file_date")
     return _as_facts(keys.with_item_and_supplier_keys(keys.with_customer_key(strays)), "line_file_date")
 
 

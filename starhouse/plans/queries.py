@@ -21,8 +21,7 @@ from starhouse.plans.dimensions import (
     member_rows,
     stock_item_dimension,
 )
-from starhouse.plans.facts import SnapshotKeyLookup, item_bridge
-from starhouse.plans.sales import SAME_ORDER_AND_DAY
+from starhouse.plans.facts import SnapshotKeyLookup, item_bridge, match_by_order_id, match_on_same_day
 from starhouse.sources.inputs import Inputs
 from starhouse.sources.schemas import CUSTOMERS
 
@@ -118,13 +117,13 @@ def version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a line and its order, whatever days the two were filed on."""
     inputs = Inputs.from_parquet(spark, data_dir)
-    return inputs["sales_order_lines"].join(inputs["sales_orders"], "order_id").select(*_SALE)
+    return match_by_order_id(inputs["sales_order_lines"], inputs["sales_orders"]).select(*_SALE)
 
 
 def join_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its business ids: a line and its order, filed on the same day."""
     inputs = Inputs.from_parquet(spark, data_dir)
-    return inputs["sales_order_lines"].join(inputs["sales_orders"], SAME_ORDER_AND_DAY).select(*_SALE, "file_date")
+    return match_on_same_day(inputs["sales_order_lines"], inputs["sales_orders"]).select(*_SALE, "file_date")
 
 
 def surrogate_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

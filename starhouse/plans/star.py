@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from starhouse.operators.joins import lookup_join
 from starhouse.operators.versions import latest_per_key
-from starhouse.plans.attributes import describe, raw_columns, with_code_names
+from starhouse.plans.attributes import PLACE_ATTRIBUTES, describe, raw_columns, with_code_names, with_geography
 from starhouse.plans.dimensions import CUSTOMER, SUPPLIER, VERSION_ORDER, Dimension, member_rows
 from starhouse.plans.sales import order_totals, sold_lines, with_version
+from starhouse.session import materialize
 from starhouse.sources.inputs import Inputs
 
 SALE_COLUMNS = ("order_id", "order_date", "line_count", "total_quantity", "revenue")
@@ -32,6 +33,10 @@ class Star(ABC):
     def lines(self, item: Sequence[str] = (), supplier: Sequence[str] = ()) -> DataFrame:
         """Sales by order line: :data:`SALE_COLUMNS` and the named item and supplier attributes."""
 
+    @abstractmethod
+    def items(self, *attributes: str) -> DataFrame:
+        """``stock_item_id`` and the named attributes of each item."""
+
     @abstractmethod
     def active_customers(self, *attributes: str) -> DataFrame:
         """``customer_id`` and the named attributes of each customer's active version."""
@@ -60,12 +65,21 @@ class LiveStar(Star):
             lines = self._with_attributes(lines, SUPPLIER, supplier)
         return lines.select(*SALE_COLUMNS, *item, *supplier)
 
+    def items(self, *attributes: str) -> DataFrame:
+        return with_code_names(self.inputs["stock_items"], self.inputs, attributes).select("stock_item_id", *attributes)
+
     def active_customers(self, *attributes: str) -> DataFrame:
         active = latest_per_key(member_rows(self.inputs, CUSTOMER), [CUSTOMER.id], VERSION_ORDER)
         return describe(active, self.inputs, attributes).select(CUSTOMER.id, *attributes)
 
     def _with_attributes(self, sales: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
+        """Places are looked up per version, which takes shuffles. Codes stay narrow until the sales have them."""
+        places = [name for name in attributes if name in PLACE_ATTRIBUTES]
+        carried = [*raw_columns([name for name in attributes if name not in places]), *places]
         versions = member_rows(self.inputs, dimension)
-        columns = {name: name for name in [*raw_columns(attributes), "load_date"]}
+        if places:
+            needed = dict.fromkeys([dimension.id, *VERSION_ORDER, "load_date", "from_snapshot", *carried])
+            versions = materialize(with_geography(versions, self.inputs, places, "load_date").select(*needed))
+        columns = {name: name for name in carried}
         matched = with_version(sales, versions, dimension.id, VERSION_ORDER, columns, self.inputs.cutoff)
-        return describe(matched, self.inputs, attributes)
+        return with_code_names(matched, self.inputs, attributes)

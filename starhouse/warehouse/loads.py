@@ -6,10 +6,10 @@ them one at a time. Loading a day again replaces it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from starhouse.days import ALL_DAYS, Days
 from starhouse.landing.lake import Lake
 from starhouse.landing.staging import LakeInputs
 from starhouse.operators.tables import conform, stack
-from starhouse.plans.calendar import missing_days
+from starhouse.plans.attributes import GEOGRAPHY
+from starhouse.plans.calendar import calendar_gaps
 from starhouse.plans.dimensions import (
     CUSTOMER,
     DIMENSIONS,
@@ -29,11 +30,11 @@ from starhouse.plans.dimensions import (
     stock_item_dimension,
 )
 from starhouse.plans.facts import KeyLookup, SnapshotKeyLookup, daily_facts, history_facts, item_bridge
-from starhouse.session import checkpoint, run_together
+from starhouse.session import checkpoint, materialize, run_together
 from starhouse.sources.day_table import rows_per_day
-from starhouse.sources.file_tree import AREAS, DIMS, FileTree
+from starhouse.sources.file_tree import DIMS, FileTree
 from starhouse.sources.folders import no_rows
-from starhouse.sources.inputs import Inputs
+from starhouse.sources.inputs import Delivery, Inputs
 from starhouse.sources.load_log import LoadLog
 from starhouse.sources.schemas import CALENDAR, DAILY_TABLES
 from starhouse.warehouse.store import DATES, STOCK_ITEMS, Warehouse
@@ -42,9 +43,24 @@ from starhouse.warehouse.store import DATES, STOCK_ITEMS, Warehouse
 _SHORT_LOAD_DAYS = 31
 
 
+def on_current_files(load: Callable) -> Callable:
+    """Let a function of a :class:`Loader` see the input files that are there when it starts."""
+
+    @wraps(load)
+    def run(loader: Loader, *args, **kwargs):
+        with loader.inputs.reopened():
+            return load(loader, *args, **kwargs)
+
+    return run
+
+
 @dataclass(frozen=True)
 class Loader:
-    """The loads from ``inputs`` into ``warehouse``."""
+    """The loads from ``inputs`` into ``warehouse``.
+
+    A lake tells which days got other files after they were loaded, and the nightly loads correct those first.
+    Plain tables cannot tell; there, a late day is passed to :meth:`reload` or :meth:`absorb`.
+    """
 
     inputs: Inputs
     warehouse: Warehouse
@@ -57,39 +73,71 @@ class Loader:
         """
         self.backfill(calendar, through=self.inputs.cutoff)
 
+    @on_current_files
     def backfill(self, calendar: DataFrame | None = None, through: date | None = None) -> None:
-        """Build the star and load the later days ``through`` a day, by default the last with input.
+        """Build the star and load the later days ``through`` a day, by default the last delivered.
 
         The result is that of :meth:`build` and :meth:`catch_up`, but each table is written in a single pass.
         """
         spark, cutoff, log = self.inputs.spark, self.inputs.cutoff, self.warehouse.log
         days = Days.through(max(cutoff, through or self._last_known_day()))
         self.inputs.open_all(days)
-        if calendar is None:
-            calendar = missing_days(no_rows(spark, CALENDAR), self.inputs["sales_orders"])
-        load_calendar = partial(self.load_calendar, conform(calendar, CALENDAR, "The calendar"))
+        calendar = no_rows(spark, CALENDAR) if calendar is None else conform(calendar, CALENDAR, "The calendar")
+
+        def load_calendar() -> None:
+            given = materialize(calendar)
+            self.load_calendar(given.union(calendar_gaps(given, self.inputs.filed("sales_orders", days))))
+
         log.reopen(log.loaded())
-        run_together(spark, partial(self.load_dimensions, days), self.load_stock_items, load_calendar)
+        run_together(spark, partial(self.load_dimensions, days), self.load_stock_items, load_calendar, self._sign)
         self.load_sales(days)
         log.record(Days.through(cutoff))
         self._finish(days & Days.after(cutoff))
 
+    @on_current_files
     def run_next_day(self) -> date:
         """Load the stored process date, advance it, and return the day that was loaded."""
         day = self._resume_at()
+        self._settle_late_files()
         self._load_days(Days.of(day))
         return day
 
+    @on_current_files
     def catch_up(self, through: date | None = None) -> Days:
-        """Load all days from the stored process date ``through`` a day, by default the last with input.
+        """Load all days from the stored process date ``through`` a day, by default the last delivered.
 
-        Returns the days loaded: none if the warehouse was up to date.
+        Returns the days loaded, late ones included: none if the warehouse was up to date.
         """
         days = Days.between(self._resume_at(), through or self._last_known_day())
+        late = self._settle_late_files()
         if days:
             self._load_days(days)
-        return days
+        return days | late
 
+    @on_current_files
+    def absorb(self, arrived: Mapping[str, Days]) -> None:
+        """Rebuild exactly what depends on the days for which each daily table has new rows, and load up to the last.
+
+        Orders and lines affect their own day's facts. A customer or supplier change shifts all later keys, and with
+        them all later facts. A geography change alters later versions but no key, so it leaves the facts alone.
+        """
+        cutoff, loaded = self.inputs.cutoff, self.warehouse.log.loaded()
+        new_days = Days.through(max((days.last for days in arrived.values() if days), default=cutoff)) - loaded
+
+        def since_first(*tables: str) -> Days:
+            firsts = [arrived[table].first for table in tables if arrived.get(table)]
+            return (Days.since(min(firsts)) & loaded if firsts else Days()) | new_days
+
+        places = [level.table for level in GEOGRAPHY]
+        versions = {dimension: since_first(f"{dimension.member}_changes", *places) for dimension in DIMENSIONS}
+        run_together(self.inputs.spark, *(partial(self.load_versions, *job) for job in versions.items() if job[1]))
+
+        rekeyed = since_first(*(f"{dimension.member}_changes" for dimension in DIMENSIONS)) & Days.after(cutoff)
+        if fact_days := rekeyed | arrived.get("sales_orders", Days()) | arrived.get("sales_order_lines", Days()):
+            self.load_sales(fact_days)
+        self._finish(new_days)
+
+    @on_current_files
     def reload(self, day: date, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
         """Load a past day again after its input changed, along with everything that depends on it.
 
@@ -106,10 +154,12 @@ class Loader:
             self.warehouse.log.reopen(later)
             self._load_days(later, dimensions)
 
+    @on_current_files
     def load_dimensions(self, days: Days | date, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
         """Write the customer and supplier versions of ``days``."""
         run_together(self.inputs.spark, *(partial(self.load_versions, dimension, days) for dimension in dimensions))
 
+    @on_current_files
     def load_versions(self, dimension: Dimension, days: Days | date) -> None:
         """Write one batch per day with a version for every row filed on it; the cutoff day has the snapshot.
 
@@ -123,11 +173,11 @@ class Loader:
         table = self.warehouse.versions(dimension)
         earlier = None
         if stored := table.days() & Days.before(days.first):
-            # After the cutoff, keys rise from batch to batch, so the last has the greatest unless it was withdrawn.
-            last_batch = table.read(Days.of(stored.last) & Days.after(self.inputs.cutoff))
-            earlier = table.read(stored) if last_batch.isEmpty() else last_batch
+            # After the cutoff, keys rise from batch to batch, so the last has the greatest.
+            earlier = table.read(stored.last if stored.last > self.inputs.cutoff else stored)
         table.replace(keyed_versions(self.inputs, dimension, days=days, earlier=earlier), days)
 
+    @on_current_files
     def load_stock_items(self, valid_from: date = ITEMS_VALID_FROM) -> DataFrame:
         """Write the stock item dimension in id order and return it."""
         items = stock_item_dimension(self.inputs, valid_from)
@@ -137,16 +187,30 @@ class Loader:
         """Write the date dimension in date order and return it."""
         return self.warehouse.store(DATES, calendar.orderBy("calendar_date"))
 
+    @on_current_files
+    def extend_calendar(self, days: Days = ALL_DAYS) -> DataFrame:
+        """Make the date dimension reach, without gaps, the orders filed on ``days``, and return the added rows."""
+        added = checkpoint(calendar_gaps(self.warehouse.table(DATES), self.inputs.filed("sales_orders", days)))
+        if not added.isEmpty():
+            self.warehouse.append(DATES, added)
+        return added
+
+    @on_current_files
     def load_sales(self, days: Days | date) -> None:
-        """Write the facts of ``days``, historical or daily. The dimensions must be loaded through the last one."""
+        """Write the facts of ``days``, historical or daily. The dimensions must be loaded through the last one.
+
+        Order dates that a stored date dimension lacks are added to it first.
+        """
         days = Days.of(days)
-        facts, day_sizes = run_together(
+        facts, day_sizes, _ = run_together(
             self.inputs.spark,
             lambda: daily_facts(self.inputs, self.key_lookup(days), days),
             lambda: rows_per_day(self.inputs.filed("sales_order_lines", days), "file_date"),
+            lambda: self.warehouse.has_table(DATES) and self.extend_calendar(days),
         )
         self.warehouse.facts.replace(facts, days, day_sizes)
 
+    @on_current_files
     def load_history_by_order_id(self) -> DataFrame:
         """Write all history in one piece, also matching lines filed apart from their order, and return it.
 
@@ -187,21 +251,58 @@ class Loader:
         self.warehouse.log.record(days)
         self.warehouse.on_change()
 
+    def _settle_late_files(self) -> Days:
+        """Correct the loaded days whose files have changed since, and return them. New exports rebuild everything."""
+        if not (news := self._unsigned()):
+            return Days()
+        loaded = self.warehouse.log.loaded()
+        late = {table: Days.of(delivery.stamps) & loaded for delivery in news for table in delivery.tables}
+        if late.keys() - DAILY_TABLES:
+            self.backfill(checkpoint(self.warehouse.table(DATES)), through=loaded.last)
+        elif any(late.values()):
+            self.absorb(late)
+        self._sign()
+        return Days.of(day for delivery in news for day in delivery.stamps) & loaded
+
+    def _unsigned(self) -> list[Delivery]:
+        """The deliveries, cut down to the days for whose present files the warehouse has no receipt."""
+
+        def unsigned(delivery: Delivery) -> Delivery:
+            return delivery._replace(stamps=self.warehouse.receipts(delivery.name).outdated(delivery.stamps))
+
+        found = run_together(self.inputs.spark, *(partial(unsigned, each) for each in self.inputs.deliveries()))
+        return [delivery for delivery in found if delivery.stamps]
+
+    def _sign(self) -> None:
+        """Note that no loaded day is behind the files that are there now."""
+        jobs = (partial(self.warehouse.receipts(name).record_stamps, stamps) for name, _, stamps in self._unsigned())
+        run_together(self.inputs.spark, *jobs)
+
     def _resume_at(self) -> date:
         if (cutoff := self.warehouse.cutoff()) != self.inputs.cutoff:
             raise ValueError(f"The warehouse was built with the cutoff {cutoff}, not {self.inputs.cutoff}")
         return self.warehouse.next_process_date()
 
     def _last_known_day(self) -> date:
-        """The last day that has input or was ever loaded: a reopened day must be redone even if it is now empty."""
+        """The last day that was delivered or ever loaded: a reopened day must be redone even if it is now empty."""
         logged = Days.of([self.inputs.cutoff, *(entry.last_day for entry in self.warehouse.log.entries())])
         return (self.inputs.filing_days(Days.after(logged.last)) | logged).last
 
 
-def load_from_files(delivery: FileTree, lake: Lake, warehouse: Warehouse, cutoff: date) -> None:
-    """Run everything from text files to the stored star: land, validate, build history, load every later day."""
-    run_together(lake.spark, *(partial(lake.land, delivery, area) for area in AREAS))
-    Loader(LakeInputs(lake, cutoff), warehouse).backfill(lake.read(DIMS, "calendar"))
+def load_from_files(
+    delivery: FileTree, lake: Lake, warehouse: Warehouse, cutoff: date, through: date | None = None
+) -> Days:
+    """Land and load whatever is new in a delivery, up to the day ``through`` if given, and return the days loaded.
+
+    This is the whole nightly routine. The first run builds the star; a later one goes by the logs of the lake and
+    the warehouse, takes in late days and late files too, and changes nothing if no file is new.
+    """
+    lake.land_all_pending(delivery, Days.through(through or date.max))
+    loader = Loader(LakeInputs(lake, cutoff), warehouse)
+    if date.min in warehouse.log.loaded():
+        return loader.catch_up(through)
+    loader.backfill(lake.read(DIMS, "calendar"), through)
+    return warehouse.log.loaded()
 
 
 def pending_days(inputs: Inputs, log: LoadLog) -> DataFrame:

@@ -5,7 +5,6 @@ Each returns rows read from the stored tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -16,39 +15,32 @@ from starhouse.days import ALL_DAYS, ONE_DAY, Days
 from starhouse.functions.dates import key_date
 from starhouse.functions.measures import line_measures
 from starhouse.landing.lake import Lake
+from starhouse.landing.prepare import prepare_exports
+from starhouse.landing.staging import LakeInputs
 from starhouse.operators.joins import lookup_join
-from starhouse.plans.attributes import GEOGRAPHY
+from starhouse.operators.tables import stack
 from starhouse.plans.calendar import delivered_calendar, missing_days
 from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS, SUPPLIER, Dimension, history_view, latest_rows
 from starhouse.plans.facts import FACT_DAY
 from starhouse.session import run_together, scratch_folder
 from starhouse.sources.day_table import DayTable, rows_per_day
-from starhouse.sources.file_tree import PackedTree
+from starhouse.sources.file_tree import DIMS, ORDER_LINES, ORDERS, PackedTree
 from starhouse.sources.inputs import DEFAULT_CUTOFF, Inputs
-from starhouse.sources.schemas import FEEDS
 from starhouse.warehouse import repairs
 from starhouse.warehouse.current_suppliers import current_suppliers_table, merge_supplier_changes
 from starhouse.warehouse.loads import Loader, load_from_files
 from starhouse.warehouse.store import STOCK_ITEMS, Warehouse
-from starhouse.warehouse.views import publish_views
 
 _HISTORY, _DAILY = Days.through(DEFAULT_CUTOFF), Days.after(DEFAULT_CUTOFF)
 
-# Inputs that no surrogate key depends on, and those that no first batch depends on.
-_DESCRIPTIONS = ("code_lists", *(level.table for level in GEOGRAPHY))
-_CHANGES = ("customer_changes", "supplier_changes")
 
-
-def new_loader(spark: SparkSession, data_dir: str, unused: Sequence[str] = ()) -> Loader:
+def new_loader(spark: SparkSession, data_dir: str) -> Loader:
     """A loader from the tables in ``data_dir`` into an empty warehouse in the shared scratch folder."""
-    inputs = Inputs.from_parquet(spark, data_dir).without(*unused)
-    return Loader(inputs, Warehouse(spark, scratch_folder(spark, "warehouse")))
+    return Loader(Inputs.from_parquet(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse")))
 
 
 def _first_batch(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    loader = new_loader(spark, data_dir, _CHANGES)
-    loader.load_versions(dimension, _HISTORY)
-    return loader.warehouse.versions(dimension).read().select(*dimension.columns)
+    return _stored_versions(spark, data_dir, dimension, _HISTORY).where("from_snapshot").select(*dimension.columns)
 
 
 def _stored_versions(spark: SparkSession, data_dir: str, dimension: Dimension, *loads: Days) -> DataFrame:
@@ -59,8 +51,8 @@ def _stored_versions(spark: SparkSession, data_dir: str, dimension: Dimension, *
 
 
 def _with_keys(spark: SparkSession, data_dir: str, days: Days) -> Loader:
-    """A loader for jobs on facts alone. Its stored dimensions have the keys for ``days`` but no looked-up names."""
-    loader = new_loader(spark, data_dir, _DESCRIPTIONS if days & _DAILY else _DESCRIPTIONS + _CHANGES)
+    """A loader whose warehouse has the customer, supplier and item dimensions for ``days``, and no facts yet."""
+    loader = new_loader(spark, data_dir)
     run_together(spark, partial(loader.load_dimensions, days), loader.load_stock_items)
     return loader
 
@@ -164,14 +156,14 @@ def load_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inventory of the stored fact table: each historical or daily folder with its totals and keyed sales."""
     keyed = (F.count(dimension.key).alias(f"{dimension.member}_keys") for dimension in DIMENSIONS)
-    loader = new_loader(spark, data_dir, _DESCRIPTIONS)
+    loader = new_loader(spark, data_dir)
     loader.backfill()
     return loader.warehouse.facts.read().groupBy(FACT_DAY).agg(*line_measures(), *keyed)
 
 
 def warehouse_initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole star from history with one call, and read every fact back through its dimensions."""
-    loader = new_loader(spark, data_dir, _CHANGES)
+    loader = new_loader(spark, data_dir)
     loader.build(delivered_calendar(PackedTree.from_parquet(spark, data_dir)))
     warehouse = loader.warehouse
     customer = ["customer_id", "customer_name", "customer_category_name"]
@@ -205,18 +197,6 @@ def warehouse_replay_with_restart(spark: SparkSession, data_dir: str, stop_on: d
     return second_run.warehouse.facts.read()
 
 
-def warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the views after the initial build, load all later days, and count the main views' rows in SQL."""
-    loader = new_loader(spark, data_dir)
-    loader.build()
-    publish_views(loader.inputs, loader.warehouse)
-    loader.catch_up()
-    views = ["raw_orders", "raw_order_lines", *(f"latest_{entity}" for entity in FEEDS), STOCK_ITEMS, "fact_sales"]
-    views += [f"dim_{dimension.member}s{suffix}" for dimension in DIMENSIONS for suffix in ("", "_scd2")]
-    counts = (f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {view}" for view in views)
-    return spark.sql(" UNION ALL ".join(counts))
-
-
 def extracts_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole warehouse from the raw text files; each fact with the start of its two dimension versions."""
     root = scratch_folder(spark, "branch")
@@ -238,6 +218,27 @@ def extracts_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prepared_exports_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the downloaded exports, land them with the others and build history; the stored members' names."""
+    root = scratch_folder(spark, "branch")
+    lake, warehouse = Lake(spark, f"{root}/lake"), Warehouse(spark, f"{root}/warehouse")
+    delivery = prepare_exports(spark, PackedTree.from_parquet(spark, data_dir), f"{root}/prepared", DEFAULT_CUTOFF)
+    run_together(spark, *(partial(lake.land, delivery, area, _HISTORY) for area in (DIMS, ORDERS, ORDER_LINES)))
+    Loader(LakeInputs(lake, DEFAULT_CUTOFF), warehouse).build(lake.read(DIMS, "calendar"))
+
+    def named(rows: DataFrame, member: str, party: str, code: str, *city: str) -> DataFrame:
+        identity = [f"'{member}' AS dimension_name", f"{member}_id AS member_id"]
+        return rows.selectExpr(*identity, f"{party}_name AS party_name", f"{code}_name AS code_name", *city)
+
+    return stack(
+        [
+            named(warehouse.versions(CUSTOMER).read(), "customer", "customer", "customer_category", "city_name"),
+            named(warehouse.versions(SUPPLIER).read(), "supplier", "supplier", "supplier_category", "city_name"),
+            named(warehouse.table(STOCK_ITEMS), "stock_item", "supplier", "color"),
+        ]
+    )
+
+
 def restate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the daily sales, then correct the facts whose version became known later; their old and new keys."""
     loader = _with_keys(spark, data_dir, ALL_DAYS)
@@ -247,14 +248,16 @@ def restate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything, then add the lines that were filed apart from their order; the facts gained."""
-    loader = new_loader(spark, data_dir, _DESCRIPTIONS)
+    loader = new_loader(spark, data_dir)
     loader.backfill()
     return repairs.recover_late_lines(loader)
 
 
 def propagate_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current customers with today's geography; those whose stored geography has gone stale."""
-    return repairs.propagate_geography(new_loader(spark, data_dir))
+    loader = new_loader(spark, data_dir)
+    loader.load_versions(CUSTOMER, ALL_DAYS)
+    return repairs.propagate_geography(loader)
 
 
 def upsert_current_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,37 +8,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.days import Days
-from starhouse.functions.dates import OPEN_END, key_date
+from starhouse.days import ALL_DAYS, Days
+from starhouse.functions.dates import OPEN_END, date_key, key_date
 from starhouse.operators.joins import splittable
+from starhouse.operators.tables import stack
 from starhouse.operators.versions import latest_per_key
 from starhouse.plans.attributes import PLACE_ATTRIBUTES, with_geography
-from starhouse.plans.calendar import missing_days
 from starhouse.plans.dimensions import CUSTOMER, DIMENSIONS, VERSION_ORDER, member_rows
 from starhouse.plans.facts import FACT_DAY, stray_line_facts
 from starhouse.session import materialize
 from starhouse.sources.day_table import rows_per_day
-from starhouse.warehouse.loads import Loader
-from starhouse.warehouse.store import DATES
+from starhouse.warehouse.loads import Loader, on_current_files
 
 CURRENT_CUSTOMERS = "current_customers"
 
 _PLACE_NAMES = ("city_name", "state_province_name", "sales_territory", "country_name")
 
 
-def restate_fact_keys(loader: Loader) -> DataFrame:
-    """Give daily facts the versions that hold for their order date in the complete history.
+@on_current_files
+def restate_fact_keys(loader: Loader, within: Days = ALL_DAYS) -> DataFrame:
+    """Give the daily facts ``within`` some days the versions that hold for their order date in the complete history.
 
     Returns the corrected sales with their old and new keys. Only days with such a sale are rewritten.
     """
     inputs, facts = loader.inputs, loader.warehouse.facts
-    daily = Days.after(inputs.cutoff)
-    lookup = loader.key_lookup(daily)
+    daily = within & Days.after(inputs.cutoff)
+    lookup = loader.key_lookup(Days.after(inputs.cutoff))
     keys = [dimension.key for dimension in DIMENSIONS]
     stored = (
-        _with_identity(facts.read(daily))
+        _with_buyer(_with_identity(facts.read(daily)), inputs.filed("sales_orders", daily), lookup.customers)
         .withColumnsRenamed({key: f"old_{key}" for key in keys})
-        .join(_buyers(inputs.filed("sales_orders", daily)), ["order_id", FACT_DAY])
         .join(lookup.items, "stock_item_key", "left")
         .withColumns({"order_date": key_date("order_date_key"), "file_date": F.lit(OPEN_END)})
     )
@@ -51,10 +50,11 @@ def restate_fact_keys(loader: Loader) -> DataFrame:
     )
 
     if days := Days.found_in(corrections, FACT_DAY):
-        new_keys = corrections.selectExpr("fact", *(f"new_{key}" for key in keys), "true AS is_new").distinct()
-        affected = facts.read(days)
-        patched = _with_identity(affected).join(new_keys, "fact", "left")
-        patched = patched.withColumns({key: F.expr(f"IF(is_new, new_{key}, {key})") for key in keys})
+        affected, before = _with_identity(facts.read(days)), corrections.select("fact")
+        after = corrections.select("fact.*", *old_and_new).withColumns({key: F.col(f"new_{key}") for key in keys})
+        # Equal facts can belong to different customers, of whom only some are corrected.
+        twins = affected.join(before, "fact", "left_semi").select("fact").exceptAll(before).select("fact.*")
+        patched = stack([affected.join(before, "fact", "left_anti"), twins, after])
         facts.replace(patched, days, rows_per_day(affected, FACT_DAY))
         loader.warehouse.on_change()
     return corrections.drop("fact")
@@ -65,28 +65,37 @@ def _with_identity(facts: DataFrame) -> DataFrame:
     return facts.withColumn("fact", F.struct(*facts.columns))
 
 
-def _buyers(orders: DataFrame) -> DataFrame:
-    """Each order's customer, which a null key does not tell. An id that was used for two customers is left out."""
-    return (
-        orders.groupBy("order_id", F.col("file_date").alias(FACT_DAY))
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.expr("min(customer_id) <=> max(customer_id) AND count(customer_id) IN (0, count(*))").alias("is_clear"),
-        )
-        .where("is_clear")
-        .transform(splittable)
-    )
-
+def _with_buyer(facts: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add each fact's ``customer_id``: from its key, and from its order if it has none that exists.
 
-def recover_late_lines(loader: Loader) -> DataFrame:
+    An order id may have been used for several customers. Each of its lines then has one keyless fact per order row
+    whose customer got no key. Those facts are equal, so they are dealt out to these rows in turn.
+    """
+    order = F.struct("order_id", FACT_DAY, "order_date_key").alias("order")
+    facts = facts.withColumn("order", order)
+    keyed = facts.join(customers.select(CUSTOMER.key, CUSTOMER.id), CUSTOMER.key)
+    keyless = materialize(facts.join(customers, CUSTOMER.key, "left_anti"))
+    orders = orders.withColumns({FACT_DAY: F.col("file_date"), "order_date_key": date_key("order_date")})
+    waiting = orders.select(order, CUSTOMER.id).join(keyed, ["order", CUSTOMER.id], "left_anti")
+    buyers = materialize(waiting.groupBy("order", CUSTOMER.id).agg(F.count("*").alias("own_rows")))
+    buyers = splittable(buyers.join(buyers.groupBy("order").agg(F.sum("own_rows").alias("all_rows")), "order"))
+    shared = keyless.groupBy(facts.columns).count().join(buyers.where("own_rows < all_rows"), "order")
+    dealt = shared.withColumn("_copy", F.expr("explode(array_repeat(0, int(count * own_rows div all_rows)))"))
+    sides = (keyed, keyless.join(buyers.where("own_rows = all_rows"), "order"), dealt)
+    return stack(side.select(*facts.columns, CUSTOMER.id) for side in sides)
+
+
+@on_current_files
+def recover_late_lines(loader: Loader, within: Days = ALL_DAYS) -> DataFrame:
     """Add the lines that were filed on another day than their order to that order's day of facts.
 
-    Only loaded days are looked at. Returns the facts added, each with its line's own ``line_file_date``. They
-    are appended as new files, so nothing already stored is rewritten.
+    Both must have been filed on loaded days ``within`` the given ones. Returns the facts added, each with its line's
+    own ``line_file_date``. They are appended as new files, so nothing already stored is rewritten.
     """
     warehouse = loader.warehouse
     loaded = warehouse.log.loaded()
-    strays = materialize(stray_line_facts(loader.inputs, loader.key_lookup(loaded), loaded))
+    days = loaded & within
+    strays = materialize(stray_line_facts(loader.inputs, loader.key_lookup(days or loaded), days))
     stored = warehouse.facts.read(Days.found_in(strays, FACT_DAY))
     sale = F.struct(FACT_DAY, "order_id", "order_line_id").alias("sale")
     recovered = materialize(strays.select("*", sale).join(stored.select(sale), "sale", "left_anti").drop("sale"))
@@ -95,24 +104,26 @@ def recover_late_lines(loader: Loader) -> DataFrame:
     return recovered
 
 
-def extend_calendar(loader: Loader) -> DataFrame:
-    """Add the days that the orders span and the date dimension lacks, and return them."""
-    added = materialize(missing_days(loader.warehouse.table(DATES), loader.inputs["sales_orders"]))
-    loader.warehouse.append(DATES, added)
+def extend_calendar(loader: Loader, within: Days = ALL_DAYS) -> DataFrame:
+    """Add the days that the date dimension lacks for the orders filed ``within`` some days, and return them."""
+    added = loader.extend_calendar(within)
     loader.warehouse.on_change()
     return added
 
 
+@on_current_files
 def propagate_geography(loader: Loader) -> DataFrame:
-    """Store ``current_customers``: each active version with today's geography next to the one it was loaded with.
+    """Store ``current_customers``: each active version with today's geography next to the one it was stored with.
 
     Returns the customers for whom the two differ. The version log is left as it is.
     """
     inputs, attributes = loader.inputs, ["customer_name", *PLACE_ATTRIBUTES]
-    active = latest_per_key(member_rows(inputs, CUSTOMER), [CUSTOMER.id], VERSION_ORDER)
+    versions = loader.warehouse.versions(CUSTOMER)
+    # The dimension keeps names only, so the delivery city is taken from the version's raw row.
+    active = latest_per_key(member_rows(inputs, CUSTOMER, versions.days()), [CUSTOMER.id], VERSION_ORDER)
     old_names = {name: f"old_{name}" for name in _PLACE_NAMES}
-    as_loaded = with_geography(active, inputs, _PLACE_NAMES, "load_date").withColumnsRenamed(old_names)
-    as_loaded = as_loaded.select(*active.columns, *old_names.values(), F.lit(OPEN_END).alias("today"))
+    as_loaded = loader.warehouse.active_customers(*_PLACE_NAMES).withColumnsRenamed(old_names)
+    as_loaded = as_loaded.join(active, CUSTOMER.id).withColumn("today", F.lit(OPEN_END))
     current = with_geography(as_loaded, inputs, attributes, "today")
     stored = loader.warehouse.store(CURRENT_CUSTOMERS, current.select(CUSTOMER.id, *attributes, *old_names.values()))
     moved = stored.where(" OR ".join(f"NOT {old} <=> {name}" for name, old in old_names.items()))

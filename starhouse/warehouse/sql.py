@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starhouse.history.sql import LATEST_CUSTOMERS
 from starhouse.plans.sql import CUTOFF, OPEN_END, STAR, geography, version_key
-from starhouse.sources.sql import RECORDS, valid_records
+from starhouse.sources.sql import RECORDS, parsed, valid_records
 
 _FACT = "order_date_key, customer_key, stock_item_key, supplier_key, order_line_id, order_id, quantity, unit_price"
 
@@ -66,26 +66,13 @@ SELECT {_FACT}, credit_limit, payment_days, {CUTOFF} + 2 AS next_process_date
 FROM facts LEFT JOIN customer_versions USING (customer_key) LEFT JOIN supplier_versions USING (supplier_key)
 WHERE file_date = {CUTOFF} + 1"""
 
-WAREHOUSE_VIEWS = f"""{STAR}
-SELECT 'raw_orders' AS view_name, count(*) AS row_count FROM sales_orders
-UNION ALL SELECT 'raw_order_lines', count(*) FROM sales_order_lines
-UNION ALL SELECT 'latest_customers', count(DISTINCT customer_id) FROM customer_rows
-UNION ALL SELECT 'latest_suppliers', count(DISTINCT supplier_id) FROM supplier_rows
-UNION ALL SELECT 'latest_cities', count(DISTINCT city_id) FROM cities
-UNION ALL SELECT 'latest_state_provinces', count(DISTINCT state_province_id) FROM state_provinces
-UNION ALL SELECT 'latest_countries', count(DISTINCT country_id) FROM countries
-UNION ALL SELECT unnest(['dim_customers', 'dim_customers_scd2']), count(*) FROM customer_rows
-UNION ALL SELECT unnest(['dim_suppliers', 'dim_suppliers_scd2']), count(*) FROM supplier_rows
-UNION ALL SELECT 'dim_stock_items', count(*) FROM stock_items
-UNION ALL SELECT 'fact_sales', count(*) FROM sales"""
-
-
-def _extract_versions(member: str) -> str:
+
+def _extract_versions(member: str, delivered: str) -> str:
     return f"""{member}_versions AS (
         SELECT {member}_id AS id, valid_from::DATE AS day, day AS filed, true AS is_export
         FROM {valid_records("dims", f"{member}s")}
         UNION ALL SELECT {member}_id, valid_from::DATE, file_date, false
-        FROM {valid_records("changes", f"{member}s")})"""
+        FROM {valid_records("changes", f"{member}s")} WHERE {delivered})"""
 
 
 def _extract_version_start(member: str) -> str:
@@ -95,7 +82,9 @@ def _extract_version_start(member: str) -> str:
     ) AS {member}_valid_from"""
 
 
-EXTRACTS_TO_STAR = f"""{RECORDS}, {_extract_versions("customer")}, {_extract_versions("supplier")},
+def facts_from_extracts(delivered: str) -> str:
+    """The facts that follow from the full exports and the day folders whose ``file_date`` meets a condition."""
+    return f"""{RECORDS}, {_extract_versions("customer", delivered)}, {_extract_versions("supplier", delivered)},
     items AS (
         SELECT stock_item_id, min(supplier_id) AS supplier_id FROM {valid_records("dims", "stock_items")} GROUP BY ALL),
     sales AS (
@@ -103,7 +92,46 @@ EXTRACTS_TO_STAR = f"""{RECORDS}, {_extract_versions("customer")}, {_extract_ver
         FROM {valid_records("order_lines", "order_lines")} JOIN {valid_records("orders", "orders")}
         USING (order_id, file_date) LEFT JOIN items USING (stock_item_id))
 SELECT * EXCLUDE (customer_id, supplier_id), {_extract_version_start("customer")}, {_extract_version_start("supplier")}
-FROM sales"""
+FROM sales WHERE {delivered}"""
+
+
+EXTRACTS_TO_STAR = facts_from_extracts("true")
+
+
+def _prepared(entity: str) -> str:
+    in_history = f"valid_from::DATE <= {CUTOFF}" if entity in ("customers", "suppliers", "cities") else "true"
+    return f"(FROM {valid_records('dims', entity, 'prepared')} WHERE {in_history})"
+
+
+def _least_name(entity: str, member: str, code: str) -> str:
+    return f"(SELECT min({member}_name) FROM {_prepared(entity)} found WHERE found.{member}_id = own.{code})"
+
+
+def _prepared_parties(member: str) -> str:
+    return f"""
+    SELECT '{member}' AS dimension_name, {member}_id AS member_id, {member}_name AS party_name,
+           {_least_name(f"{member}_categories", "code", f"{member}_category_id")} AS code_name,
+           {_least_name("cities", "city", "delivery_city_id")} AS city_name
+    FROM {_prepared(f"{member}s")} own"""
+
+
+PREPARED_EXPORTS_TO_STAR = rf"""{RECORDS},
+    rewritten AS (
+        SELECT area, entity, file_date, names, CASE
+            WHEN entity IN ('customers', 'cities') THEN if(
+                is_sound AND len(list_filter(fields, lambda f: contains(f, '|'))) = 0,
+                array_to_string(list_transform(fields, lambda f: coalesce(f, '')), '|'), NULL)
+            WHEN entity = 'stock_items' THEN if(
+                len(string_split(line, '|')) = len(names),
+                array_to_string(list_transform(string_split(line, '|'), lambda f, i: if(
+                    names[i] IN ('stock_item_name', 'search_details'), translate(f, '"\', ''), f)), '|'), NULL)
+            ELSE line END AS line
+        FROM literal_records),
+    prepared AS ({parsed("rewritten")})
+{_prepared_parties("customer")} UNION ALL {_prepared_parties("supplier")} UNION ALL
+SELECT 'stock_item', stock_item_id, {_least_name("suppliers", "supplier", "supplier_id")},
+       {_least_name("colors", "code", "color_id")}, NULL
+FROM {_prepared("stock_items")} own"""
 
 RESTATE_FACT_KEYS = f"""{STAR},
     compared AS (

@@ -3,7 +3,7 @@
 ::
 
     dim_customers/load_date=DAY/      dim_stock_items/      fact_sales/sales_order_path_date=DAY/
-    dim_suppliers/load_date=DAY/      dim_date/             load_log/
+    dim_suppliers/load_date=DAY/      dim_date/             load_log/    receipts/
 
 Everything is plain Parquet. There is no transaction across tables, so loads write dimensions, then facts, then
 the log, and every step can be repeated. There is one writer at a time.
@@ -25,7 +25,7 @@ from starhouse.plans.dimensions import CUSTOMER, SUPPLIER, Dimension
 from starhouse.plans.facts import FACT_DAY, FACT_SCHEMA
 from starhouse.plans.star import SALE_COLUMNS, Star
 from starhouse.sources.day_table import DayTable
-from starhouse.sources.folders import replace_table
+from starhouse.sources.folders import glob, replace_table
 from starhouse.sources.load_log import LoadLog
 
 STOCK_ITEMS, DATES = "dim_stock_items", "dim_date"
@@ -50,6 +50,13 @@ class Warehouse(Star):
         """Read a table that is stored as a whole, such as ``dim_stock_items`` or ``dim_date``."""
         return self.spark.read.parquet(self._folder(name))
 
+    def has_table(self, name: str) -> bool:
+        return bool(glob(self.spark, f"{self._folder(name)}/part-*"))
+
+    def receipts(self, delivery: str) -> LoadLog:
+        """The stamps of the files of one kind that the loaded days are up to date with."""
+        return LoadLog(self.spark, f"{self.root}/receipts/{delivery}")
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that is stored as a whole, and return the stored rows."""
         replace_table(rows, self._folder(name))
@@ -90,6 +97,10 @@ class Warehouse(Star):
         }
         return lines.withColumns(measures).select(*SALE_COLUMNS, *item, *supplier)
 
+    def items(self, *attributes: str) -> DataFrame:
+        first = F.min_by(F.struct(*attributes), "stock_item_key").alias("first")
+        return self.table(STOCK_ITEMS).groupBy("stock_item_id").agg(first).select("stock_item_id", "first.*")
+
     def active_customers(self, *attributes: str) -> DataFrame:
         active = latest_per_key(self.versions(CUSTOMER).read(), [CUSTOMER.id], ["valid_from_date", CUSTOMER.key])
         return active.select(CUSTOMER.id, *attributes)

@@ -1,34 +1,83 @@
-"""The warehouse by name, for SQL users."""
+"""The lake and the warehouse by name, for SQL users.
+
+A view lists its files when it is registered. Views are therefore registered again whenever a landing or a load
+finishes through the ``Lake`` or ``Warehouse`` object that they were published with.
+"""
 
 from __future__ import annotations
 
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.plans.attributes import GEOGRAPHY
+from starhouse.landing.lake import Lake
+from starhouse.landing.staging import LakeInputs
+from starhouse.operators.tables import stack
+from starhouse.operators.versions import latest_per_key
+from starhouse.plans.attributes import GEOGRAPHY, NEWEST
 from starhouse.plans.dimensions import DIMENSIONS, history_view, latest_rows
+from starhouse.sources.delimited import valid_rows
+from starhouse.sources.file_tree import AREAS, CHANGES, DIMS, Area
 from starhouse.sources.inputs import Inputs
-from starhouse.sources.schemas import CODE_LISTS, FEEDS
+from starhouse.sources.schemas import CODE_LISTS, ENTITIES, FEEDS
 from starhouse.warehouse.store import DATES, STOCK_ITEMS, Warehouse
 
+_EXPORTED = [entity for entity in ENTITIES if entity not in (area.name for area in AREAS)]
+
 
 def publish_views(inputs: Inputs, warehouse: Warehouse) -> list[str]:
-    """Register the raw, latest, dimension and fact relations as temporary views, and return their names."""
-    return _register(_input_relations(inputs)) + publish_star_views(warehouse)
+    """Register the raw, change, latest, dimension and fact relations as temporary views, and return their names."""
+    if isinstance(inputs, LakeInputs):
+        return publish_lake_views(inputs.lake) + publish_star_views(warehouse)
+    warehouse.on_change = partial(publish_views, inputs, warehouse)
+    with inputs.reopened():
+        return _register(_input_relations(inputs) | _star_relations(warehouse))
 
 
 def publish_star_views(warehouse: Warehouse) -> list[str]:
-    """Register the dimension and fact views alone, and return their names.
-
-    A view lists its files when it is registered, so these are registered again after each load that is
-    finished through this ``warehouse`` object.
-    """
+    """Register the dimension and fact views alone, and return their names."""
     warehouse.on_change = partial(publish_star_views, warehouse)
     return _register(_star_relations(warehouse))
 
 
+def publish_lake_views(lake: Lake) -> list[str]:
+    """Register typed views of the valid records in the landed files, and return their names. They need no star.
+
+    ``raw_ENTITY`` is a full export, or the orders or their lines. ``changed_ENTITY`` is a change feed, and
+    ``latest_ENTITY`` the newest record of each id in both. A filter on ``file_date`` opens only that day's files.
+    """
+    typed: dict[str, DataFrame] = {}
+    lock = Lock()
+
+    def publish(*areas: Area) -> list[str]:
+        fresh = {name: rows for area in areas for name, rows in _lake_relations(lake, area).items()}
+        with lock:
+            typed.update(fresh)
+            if any(area.by_entity for area in areas):
+                fresh |= {f"latest_{entity}": _latest(entity, typed) for entity in FEEDS}
+            return _register(fresh)
+
+    names = publish(*AREAS)
+    lake.on_change = publish
+    return names
+
+
+def _lake_relations(lake: Lake, area: Area) -> dict[str, DataFrame]:
+    records, dated = lake.records(area), ["file_date"] if area.day_level else []
+    prefix, entities = {DIMS: ("raw", _EXPORTED), CHANGES: ("changed", FEEDS)}.get(area, ("raw", [area.name]))
+    return {
+        f"{prefix}_{entity}": valid_rows(records.where(F.col("entity") == entity), ENTITIES[entity], *dated)
+        for entity in entities
+    }
+
+
+def _latest(entity: str, typed: dict[str, DataFrame]) -> DataFrame:
+    rows, names = stack([typed[f"raw_{entity}"], typed[f"changed_{entity}"]]), ENTITIES[entity].names
+    return latest_per_key(rows, names[:1], NEWEST).selectExpr(*names, "1 AS rn")
+
+
 def _input_relations(inputs: Inputs) -> dict[str, DataFrame]:
     relations = {
         "raw_orders": inputs["sales_orders"],

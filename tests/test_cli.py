@@ -16,7 +16,7 @@ def test_from_delivered_files_to_a_sql_answer_and_repairs(spark, awkward_dir, tm
     statement = """
         SELECT order_line_id, valid_from_date FROM fact_sales LEFT JOIN dim_customers_scd2 USING (customer_key)"""
 
-    main(["land", "--delivery", delivery, *lake, "--full-exports"])
+    main(["land", "--delivery", delivery, *lake])
     main(["build", *star, "--cutoff", "2019-12-31"])
     main(["next-day", *star])
     assert "Loaded: 2020-01-01 through 2020-01-01" in capsys.readouterr().out

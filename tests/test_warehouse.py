@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ from starhouse.audits.stored import broken_rules, facts_per_version
 from starhouse.plans.dimensions import CUSTOMER
 from starhouse.plans.facts import FACT_DAY
 from starhouse.reports import dashboards, sales
+from starhouse.sources.schemas import DAILY_TABLES
 from starhouse.warehouse import repairs
 from starhouse.warehouse.current_suppliers import current_suppliers_table, merge_supplier_changes
 from starhouse.warehouse.loads import pending_days
@@ -147,6 +148,64 @@ def test_restating_rewrites_only_corrected_days_and_only_keys(loaded, complete):
     assert repairs.restate_fact_keys(loaded).count() == 0
 
 
+def test_restating_tells_apart_two_customers_of_one_order_id(spark, empty):
+    def customer(customer_id: int, filed: date) -> dict:
+        return dict(customer_id=customer_id, valid_from=datetime(2019, 1, 1), file_date=filed)
+
+    order = dict(order_id=1, file_date=FIRST_DAY, order_date=FIRST_DAY)
+    inputs = inputs_of(
+        spark,
+        sales_orders=[order | dict(customer_id=customer_id) for customer_id in (1, 2, 3, 3)],
+        sales_order_lines=[dict(order_line_id=1, order_id=1, file_date=FIRST_DAY)] * 2,
+        customer_changes=[customer(1, FIRST_DAY), customer(2, SECOND_DAY)],
+    )
+    loader = Loader(inputs, empty.warehouse)
+    loader.backfill()
+    assert repairs.restate_fact_keys(loader, Days.since(SECOND_DAY)).isEmpty()
+    assert_same_rows(repairs.restate_fact_keys(loader).select("old_customer_key", "new_customer_key"), [(None, 2)] * 2)
+    assert_same_rows(loader.warehouse.facts.read().select("customer_key"), [(1,), (2,), (None,), (None,)] * 2)
+
+
+def test_current_customers_get_new_geography_while_their_versions_stay(loaded):
+    before = data_files(loaded.warehouse.root)
+    moved, current = repairs.propagate_geography(loaded), loaded.warehouse.table(repairs.CURRENT_CUSTOMERS)
+    assert_same_rows(current.select("customer_id", "old_city_name"), loaded.warehouse.active_customers("city_name"))
+    assert moved.join(current, "customer_id").where("new_city_name <=> city_name").count() == moved.count() > 0
+    assert {path.split("/")[0] for path in before ^ data_files(loaded.warehouse.root)} == {repairs.CURRENT_CUSTOMERS}
+
+
+def test_the_audit_finds_missing_items_and_days(loaded, complete):
+    loaded.load_calendar(complete.table("dim_date").where("year_number < 2021"))
+    loaded.warehouse.store("dim_stock_items", complete.table("dim_stock_items").where("stock_item_key != 1"))
+    facts = complete.facts.read()
+    assert_same_rows(
+        broken_rules(loaded.warehouse).where("breaches > 0").drop("checked"),
+        [
+            ("date", "dangling_key", facts.where("order_date_key > 20210000").count()),
+            ("stock_item", "dangling_key", facts.where("stock_item_key = 1").count()),
+            ("stock_item", "key_gap", 1),
+        ],
+    )
+
+
+def test_a_reused_loader_and_its_views_see_new_files(spark, tmp_path, inputs, empty, complete):
+    def deliver(days: Days) -> None:
+        for name in DAILY_TABLES:
+            inputs.filed(name, days).write.parquet(f"{tmp_path}/{name}", mode="append")
+
+    growing = Inputs(spark, lambda name: spark.read.parquet(f"{tmp_path}/{name}") if name in DAILY_TABLES else inputs[name])
+    loader = Loader(growing, empty.warehouse)
+    deliver(Days.before(FIRST_DAY))
+    loader.build()
+    publish_views(growing, loader.warehouse)
+    deliver(Days.since(FIRST_DAY))
+    loader.catch_up()
+    assert_same_star(loader.warehouse, complete)
+    assert_same_rows(spark.table("dim_date"), complete.table("dim_date"))
+    assert_same_rows(spark.table("raw_orders"), inputs["sales_orders"])
+    assert_same_rows(spark.table("changed_customers"), inputs["customer_changes"])
+
+
 def test_recovering_adds_facts_once_and_keeps_all_files(loaded, complete):
     before = data_files(loaded.warehouse.root)
     recovered = repairs.recover_late_lines(loaded)
