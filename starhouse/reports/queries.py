@@ -1,4 +1,4 @@
-"""The reports, computed straight from a folder of input tables."""
+"""The reports, on a folder of input tables. All but the dashboards are computed without storing the star."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from starhouse.plans.star import LiveStar
 from starhouse.reports import affinity, customers, dashboards, estimates, fulfilment, rankings, sales
 from starhouse.session import scratch_folder
 from starhouse.sources.inputs import Inputs
+from starhouse.warehouse.queries import new_loader
 from starhouse.warehouse.store import Warehouse
 
 
@@ -127,6 +128,7 @@ def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the panels of the overview and customer dashboards as one small table, and return it."""
-    panels = dashboards.dashboard_panels(_star(spark, data_dir))
-    return Warehouse(spark, scratch_folder(spark, "marts")).store("dashboard_panels", panels)
+    """Load the star, and store the panels of its overview and customer dashboards as one small table beside it."""
+    loader = new_loader(spark, data_dir)
+    loader.backfill()
+    return loader.warehouse.store("dashboard_panels", dashboards.dashboard_panels(loader.warehouse))

@@ -39,14 +39,30 @@ def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
     Distinct orders are counted exactly, with one bit per order in words of 64 consecutive ids. Orders with
     close ids are stored together, so a large group shuffles up to 64 times fewer rows than for a distinct count.
     """
-    word, bits = F.expr("shiftright(order_id, 6)"), F.expr("bit_or(shiftleft(1L, int(order_id & 63)))")
-    words = lines.groupBy(*keys, word).agg(bits.alias("orders"), *summed_measures())
+    return _add_up(_order_words(lines, *keys), *keys)
+
+
+def _order_words(lines: DataFrame, *keys: str) -> DataFrame:
+    bit = {"word": F.expr("shiftright(order_id, 6)"), "orders": F.expr("shiftleft(1L, int(order_id & 63))")}
+    return _merged_words(lines.withColumns(bit), *keys)
+
+
+def _merged_words(words: DataFrame, *keys: str) -> DataFrame:
+    return words.groupBy(*keys, "word").agg(F.bit_or("orders").alias("orders"), *summed_measures())
+
+
+def _add_up(words: DataFrame, *keys: str) -> DataFrame:
     return words.groupBy(*keys).agg(*measures(total(F.bit_count("orders"))))
 
 
 def by_item(star: Star, *attributes: str) -> DataFrame:
-    """Totals per combination of stock item attributes."""
-    return line_totals(star.lines(item=attributes), *attributes)
+    """Totals per combination of stock item attributes. If the id is among them, the others are joined last."""
+    item = "stock_item_id"
+    if item not in attributes or len(attributes) == 1:
+        return line_totals(star.lines(item=attributes), *attributes)
+    totals = by_item(star, item)
+    described = star.items(*(name for name in attributes if name != item))
+    return totals.join(described, item, "left").select(*attributes, *totals.columns[1:])
 
 
 def item_cube(star: Star, *attributes: str) -> DataFrame:
@@ -57,8 +73,9 @@ def item_cube(star: Star, *attributes: str) -> DataFrame:
     masks = F.explode(F.lit(list(range(1 << len(attributes)))))
     bits = enumerate(reversed(attributes))
     masked = {name: F.expr(f"IF(getbit(subtotal_mask, {bit}) = 0, {name}, NULL)") for bit, name in bits}
-    cells = star.lines(item=attributes).withColumn("subtotal_mask", masks).withColumns(masked)
-    return line_totals(cells, "subtotal_mask", *attributes)
+    finest = _order_words(star.lines(item=attributes), *attributes)
+    cells, cell = finest.withColumn("subtotal_mask", masks).withColumns(masked), ["subtotal_mask", *attributes]
+    return _add_up(_merged_words(cells, *cell), *cell)
 
 
 def by_supplier(star: Star, *attributes: str) -> DataFrame:
