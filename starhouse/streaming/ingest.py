@@ -5,38 +5,38 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.days import Days
 from starhouse.landing.lake import Lake
 from starhouse.session import run_together
 from starhouse.sources.batch_tables import AppendTable
-from starhouse.sources.file_tree import DAILY_AREAS, PackedTree
-from starhouse.sources.folders import glob
+from starhouse.sources.file_tree import DAILY_AREAS, FileTree, FolderTree, PackedTree
 from starhouse.sources.schemas import INPUT_TABLES
-from starhouse.streaming.runner import Run
+from starhouse.streaming.runner import Run, path_stream
 
 
-def file_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The ``.csv`` files that arrive anywhere under a delivery's ``root``, as (file_path, file_text).
+def land_arriving_files(root: str, lake: Lake, run: Run) -> StreamingQuery:
+    """Land the order, line and change files that arrive in the delivery under ``root``, whatever day they are for.
 
-    Each file is one row. Files too large for that are landed with :meth:`Lake.land`, which splits them.
+    The stream carries paths only, so a large file is split between tasks as in any other landing. Spark's streams do
+    not see names that start with a dot or an underscore; such files need :meth:`Lake.land_pending`.
     """
-    files = spark.readStream.text(root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    depth = sum(1 for part in glob(spark, root)[0].split("/") if part)
-    relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
-    return files.select(relative.alias("file_path"), F.col("value").alias("file_text"))
 
+    def land(batch: DataFrame, number: int) -> None:
+        paths = [path for (path,) in batch.collect()]
+        _add_batch(lake, FolderTree(lake.spark, root, only=paths), number)
 
-def land_arriving_files(files: DataFrame, lake: Lake, run: Run) -> StreamingQuery:
-    """Land the order, line and change files of a stream of (file_path, file_text), whatever day they are for."""
+    return run.start(path_stream(lake.spark, root, ".csv"), land)
+
+
+def land_packed_files(files: DataFrame, lake: Lake, run: Run) -> StreamingQuery:
+    """Like :func:`land_arriving_files`, for files that arrive as the rows (file_path, file_text) of a stream."""
+    return run.start(files, lambda batch, number: _add_batch(lake, PackedTree(batch), number))
 
-    def land(batch: DataFrame, number: int) -> None:
-        jobs = (partial(lake.add_batch, PackedTree(batch), area, number) for area in DAILY_AREAS)
-        run_together(batch.sparkSession, *jobs)
 
-    return run.start(files, land)
+def _add_batch(lake: Lake, arrived: FileTree, number: int) -> None:
+    run_together(lake.spark, *(partial(lake.add_batch, arrived, area, number) for area in DAILY_AREAS))
 
 
 def distinct_lines_table(spark: SparkSession, root: str) -> AppendTable:
@@ -51,8 +51,7 @@ def append_distinct_lines(lines: DataFrame, table: AppendTable, run: Run) -> Str
     """
 
     def append(batch: DataFrame, number: int) -> None:
-        stored = table.read().where(Days.found_in(batch, "file_date").holds("file_date"))
-        fresh = batch.dropDuplicates(["order_line_id"]).join(stored, "order_line_id", "left_anti")
-        table.append(number, fresh.sortWithinPartitions("file_date"))
+        stored = table.read(Days.found_in(batch, "file_date"))
+        table.append(number, batch.dropDuplicates(["order_line_id"]).join(stored, "order_line_id", "left_anti"))
 
     return run.start(lines, append)

@@ -2,66 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starhouse.days import Days
-from starhouse.operators.tables import stack
-from starhouse.plans.attributes import GEOGRAPHY
-from starhouse.plans.dimensions import DIMENSIONS
-from starhouse.session import run_together
-from starhouse.sources.inputs import Inputs
+from starhouse.days import ALL_DAYS, Days
+from starhouse.sources.day_table import DayTable
+from starhouse.sources.inputs import DerivedInputs, Inputs
 from starhouse.sources.schemas import DAILY_TABLES, INPUT_TABLES
-from starhouse.streaming.runner import Run, table_stream
+from starhouse.streaming.runner import Run, path_stream
 from starhouse.warehouse.loads import Loader
 from starhouse.warehouse.store import Warehouse
 
+_TABLE_AND_DAY = r"/(\w+)/file_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\z"
 
-def refresh_warehouse(static: Inputs, inbox: str, warehouse: Warehouse, run: Run) -> StreamingQuery:
-    """Load the orders, lines and changes that arrive in ``<inbox>/<table>``; ``static`` has the other inputs.
 
-    The stream reads only which table got rows for which day. The repeatable batch loads then rebuild what
-    depends on those days from the inbox, so there is no streaming state. A file that arrives during a batch
-    is settled by the next one. The first batch also builds the warehouse if that has not been done.
-    """
-    spark = static.spark
+def inbox_table(spark: SparkSession, inbox: str, name: str) -> DayTable:
+    """The folders ``<inbox>/<name>/file_date=DAY`` in which the Parquet files of a daily table arrive."""
+    return DayTable(spark, f"{inbox}/{name}", INPUT_TABLES[name], "file_date")
 
-    def load(batch: DataFrame, _: int) -> None:
-        per_table = batch.distinct().groupBy("table").agg(F.collect_set("file_date")).collect()
-        delivered = {name: spark.read.schema(INPUT_TABLES[name]).parquet(f"{inbox}/{name}") for name in DAILY_TABLES}
-        absorb(Loader(static.replacing(**delivered), warehouse), {table: Days.of(days) for table, days in per_table})
 
-    arrivals = (table_stream(spark, inbox, name).selectExpr(f"'{name}' AS table", "file_date") for name in DAILY_TABLES)
-    return run.start(stack(arrivals), load)
+class InboxInputs(DerivedInputs):
+    """The daily tables from an inbox, of which a load opens only its own days, and the others from ``static``."""
+
+    def __init__(self, static: Inputs, inbox: str):
+        self._daily = {name: inbox_table(static.spark, inbox, name) for name in DAILY_TABLES}
+        super().__init__(static, lambda name: self.filed(name, ALL_DAYS) if name in self._daily else static[name])
 
+    def filed(self, name: str, days: Days) -> DataFrame:
+        return self._once((name, days), lambda: self._daily[name].read(days))
 
-def absorb(loader: Loader, arrived: Mapping[str, Days]) -> None:
-    """Rebuild exactly what depends on the days for which each input table has new rows.
+    def filing_days(self, within: Days = ALL_DAYS) -> Days:
+        days = Days()
+        for table in self._daily.values():
+            days |= table.days()
+        return days & within
 
-    Orders and lines affect their own day's facts. A customer or supplier change shifts all later keys, and with
-    them all later facts. A geography change alters later versions but no key, so it leaves the facts alone.
+
+def refresh_warehouse(static: Inputs, inbox: str, warehouse: Warehouse, run: Run) -> StreamingQuery:
+    """Load the orders, lines and changes that arrive in an :func:`inbox_table`; ``static`` has the other inputs.
+
+    The stream reads only the paths of new files, which say which table got rows for which day. The repeatable batch
+    loads then rebuild what depends on those days, so there is no streaming state. A file that arrives during a batch
+    is settled by the next one. The first batch also builds the warehouse if that has not been done.
     """
-    warehouse, cutoff = loader.warehouse, loader.inputs.cutoff
-    loaded = warehouse.log.loaded()
-    if cutoff not in loaded:
-        loader.backfill()
-        return
-    new_days = Days.through(max((days.last for days in arrived.values() if days), default=cutoff)) - loaded
-
-    def since_first(*tables: str) -> Days:
-        firsts = [arrived[table].first for table in tables if arrived.get(table)]
-        return (Days.since(min(firsts)) & loaded if firsts else Days()) | new_days
-
-    places = [level.table for level in GEOGRAPHY]
-    versions = {dimension: since_first(f"{dimension.member}_changes", *places) for dimension in DIMENSIONS}
-    run_together(warehouse.spark, *(partial(loader.load_versions, *job) for job in versions.items() if job[1]))
-
-    rekeyed = since_first(*(f"{dimension.member}_changes" for dimension in DIMENSIONS)) & Days.after(cutoff)
-    if fact_days := rekeyed | arrived.get("sales_orders", Days()) | arrived.get("sales_order_lines", Days()):
-        loader.load_sales(fact_days)
-    warehouse.log.record(new_days)
-    warehouse.on_change()
+    loader = Loader(InboxInputs(static, inbox), warehouse)
+
+    def load(batch: DataFrame, _: int) -> None:
+        per_table = batch.groupBy("table").agg(F.collect_set("file_date")).collect()
+        if static.cutoff in warehouse.log.loaded():
+            loader.absorb({table: Days.of(days) for table, days in per_table})
+        else:
+            loader.backfill()
+
+    table, day = (F.regexp_extract("path", _TABLE_AND_DAY, group) for group in (1, 2))
+    files = path_stream(static.spark, inbox, ".parquet").where(table.isin(*DAILY_TABLES))
+    return run.start(files.select(table.alias("table"), day.try_cast("date").alias("file_date")), load)

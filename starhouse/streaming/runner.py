@@ -18,6 +18,13 @@ def table_stream(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(INPUT_TABLES[table]).parquet(f"{inbox}/{table}")
 
 
+def path_stream(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """The ``path`` of each file with this ending that arrives anywhere under ``root``. No file is opened."""
+    make_folder(spark, root)
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+    return reader.load(root, "binaryFile", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).select("path")
+
+
 @dataclass(frozen=True)
 class Run:
     """How a job runs: where it keeps its checkpoint, and how often it looks for input.

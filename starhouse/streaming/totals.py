@@ -21,7 +21,7 @@ _LEDGER = columns(order_id=ID, file_date=DATE, order_date=DATE, copies=ID, **_ME
 
 
 def daily_revenue_table(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, columns(order_date=DATE, **_MEASURES), ["order_date"])
+    return UpsertTable(spark, root, columns(order_date=DATE, **_MEASURES), ["order_date"], buckets=1)
 
 
 def maintain_daily_revenue(orders: DataFrame, lines: DataFrame, table: UpsertTable, run: Run) -> StreamingQuery:
@@ -35,10 +35,10 @@ def maintain_daily_revenue(orders: DataFrame, lines: DataFrame, table: UpsertTab
 
     def add(batch: DataFrame, number: int) -> None:
         arrived = checkpoint(_per_order(batch))
-        earlier = ledger.read().where(Days.found_in(arrived, "file_date").holds("file_date"))
+        earlier = ledger.read(Days.found_in(arrived, "file_date"))
         # The totals go first: once the ledger has this batch, the state before it can no longer be told.
         _add_to(table, number, _gains(earlier, arrived))
-        ledger.append(number, arrived.sortWithinPartitions("file_date"))
+        ledger.append(number, arrived)
 
     order_rows = orders.selectExpr(*SAME_ORDER_AND_DAY, "order_date", "1 AS copies")
     line_rows = lines.withColumn("revenue", line_value()).selectExpr(

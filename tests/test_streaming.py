@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 import pytest
@@ -11,13 +12,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starhouse import Inputs, Lake, LiveStar, Loader, Warehouse
+from starhouse import Days, Inputs, Lake, LiveStar, Loader, Warehouse
 from starhouse.functions.measures import summed_measures
 from starhouse.plans.dimensions import SUPPLIER, history_view, keyed_versions, latest_rows
 from starhouse.sources.file_tree import DAILY_AREAS
 from starhouse.sources.schemas import DAILY_TABLES
 from starhouse.streaming import ingest, members, totals
-from starhouse.streaming.refresh import refresh_warehouse
+from starhouse.streaming.refresh import InboxInputs, inbox_table, refresh_warehouse
 from starhouse.streaming.runner import Run, table_stream
 from tests.awkward_data import awkward_files
 from tests.builders import data_files, packed, write_files
@@ -126,8 +127,7 @@ def test_real_files_are_landed_once_however_late(spark, tmp_path, inbox):
     files, lake, at_once = awkward_files(), Lake(spark, inbox.output), Lake(spark, f"{tmp_path}/batch")
     for wave in range(2):
         root = write_files(tmp_path / "in", dict(list(files.items())[wave::2]))
-        stream = ingest.file_stream(spark, root)
-        inbox.run(partial(ingest.land_arriving_files, stream, lake), stop_once=wave == 1)
+        inbox.run(partial(ingest.land_arriving_files, root, lake), stop_once=wave == 1)
     for area in DAILY_AREAS:
         at_once.land(packed(spark, files), area)
         columns = ["entity", "file_date", "header", "text"]
@@ -141,21 +141,27 @@ def test_the_star_follows_rows_that_arrive_for_loaded_days(spark, tmp_path, inpu
     def job(run: Run) -> StreamingQuery:
         return refresh_warehouse(inputs, inbox.root, warehouse, run)
 
+    def deliver(tables: Mapping[str, DataFrame]) -> None:
+        for name, rows in tables.items():
+            inbox_table(spark, inbox.root, name).append(rows)
+
     def is_early(name: str) -> str:
         return f"file_date < '2020-07-01' AND xxhash64({inputs[name].columns[0]}, file_date) > 0"
 
     early = {name: inputs[name].where(is_early(name)) for name in DAILY_TABLES}
     late = {name: inputs[name].where(f"NOT ({is_early(name)})") for name in DAILY_TABLES}
     last = {"countries": early.pop("countries").union(late.pop("countries"))}
-    inbox.deliver(early)
+    deliver(early)
     inbox.run(job)
-    inbox.deliver(late)
+    deliver(late)
     inbox.run(job, stop_once=True)
     facts = data_files(warehouse.facts.root)
-    inbox.deliver(last)
+    deliver(last)
     inbox.run(job)
     assert data_files(warehouse.facts.root) == facts
 
     Loader(inputs, at_once).backfill()
     assert_same_star(warehouse, at_once)
     assert warehouse.next_process_date() == at_once.next_process_date()
+    opened = InboxInputs(inputs, inbox.root).filed("sales_orders", Days.of(date(2020, 7, 1))).inputFiles()
+    assert opened and all("/file_date=2020-07-01/" in path for path in opened)
