@@ -34,9 +34,8 @@ class Forest:
                 self._roots = above
 
     def stars(self) -> pa.RecordBatch:
-        """One link from each node to its root, other than from the root itself."""
-        labels = self.nodes[self._roots]
-        return pa.record_batch({"node": self.nodes, "label": labels}).filter(self.nodes != labels)
+        """One link from each node to its root."""
+        return pa.record_batch({"node": self.nodes, "label": self.nodes[self._roots]})
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -48,8 +47,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     levels: list[DataFrame] = []
     while not levels or not links.isEmpty():
-        stars = stage(links.hint("rebalance", "label").mapInArrow(partial(_contract, seed=len(levels)), LINKS))
-        trees = stars.union(stars.selectExpr("label AS node", "label")).toDF("node", "root")
+        stars = links.hint("rebalance", "label").mapInArrow(partial(_contract, seed=len(levels)), LINKS)
+        trees = stage(stars.toDF("node", "root"))
         levels.append(trees.groupBy("node").agg(F.min("root").alias("label")))
         touching = trees.join(levels[-1], "node").where("root != label")
         links = stage(touching.selectExpr("root AS node", "label").distinct())

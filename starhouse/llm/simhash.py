@@ -11,11 +11,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.arrays import from_lists, offsets_of, owners, ranges, row_blocks
+from starhouse.llm.bloom import BlockedBloomFilter
 from starhouse.llm.components import LINKS, Forest, connected_components, relabel
 from starhouse.llm.golay import fuzzy_keys, key_layouts
 from starhouse.llm.tables import DOCUMENT_KEY, document_key, stage
@@ -24,6 +26,7 @@ from starhouse.llm.texts import Texts, map_texts
 SHINGLE_SEED = 42
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
+_PRINTS_PER_TASK = 10_000
 _MEMBERS_IN_MEMORY = 1 << 16
 
 
@@ -95,10 +98,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, cell_size: int) -> D
     large group of near copies that already connects almost all members, so only those left outside the key's main
     component are then compared with its other cells. No link that could change a component is skipped.
     """
-    distinct = stage(prints.select("fingerprint").distinct()).repartition("fingerprint")
-    keys = distinct.mapInArrow(partial(_keys, layouts=key_layouts(max_distance)), "key long, fingerprint long")
-    shared = keys.groupBy("key").count().where("count > 1").selectExpr("key", f"ceil(count / {cell_size}) AS cells")
-    members = stage(keys.join(stage(shared), "key"))
+    members = _shared_keys(prints, max_distance, cell_size)
     inner = _cells(members).select("members", F.size("members").alias("probes")).distinct()
     verify = partial(_verify, max_distance=max_distance)
     labels = connected_components(inner.mapInArrow(verify, LINKS))
@@ -123,6 +123,17 @@ def _labelled(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame
     return relabel(prints.withColumn("label", F.col("fingerprint")), link_fingerprints(prints, max_distance, cell_size))
 
 
+def _shared_keys(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """(key, fingerprint, cells) for the keys of more than one fingerprint, with the number of cells each needs."""
+    distinct = stage(prints.select("fingerprint").distinct())
+    # Spark would size tasks by the fingerprints, which are a hundredth of the keys they turn into.
+    distinct = distinct.repartition(distinct.count() // _PRINTS_PER_TASK + 1)
+    keys = distinct.mapInArrow(partial(_keys, layouts=key_layouts(max_distance)), "key long, fingerprint long")
+    shared = stage(keys.groupBy("key").count().where("count > 1"))
+    members = BlockedBloomFilter(shared).possible_hits(keys).join(shared, "key")
+    return stage(members.select("key", "fingerprint", F.ceil(F.col("count") / cell_size).alias("cells")))
+
+
 def _keys(batches: Iterator[pa.RecordBatch], layouts: list) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = batch.column(0).to_numpy()
@@ -150,4 +161,5 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
                 left, ends = left[within], ends[within]
                 close = left[np.bitwise_count(bits[left] ^ bits[left + gap]) <= max_distance]
                 forest.link(node[close], node[close + gap])
-            yield forest.stars()
+            stars = forest.stars()
+            yield stars.filter(pc.not_equal(*stars.columns))

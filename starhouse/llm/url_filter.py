@@ -7,12 +7,10 @@ size turns nearly all of those away before any shuffle, and the exact join remov
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.llm.bloom import BlockedBloomFilter
 from starhouse.llm.tables import stage
 from starhouse.llm.texts import ascii_lower
 
@@ -21,9 +19,6 @@ RULES = "verdict string, host string, path string"
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _TRACKING = r"^(?:utm_[a-z]+|fbclid|gclid|ref)(?:=|\z)"
 
-# A block is four 64-bit words, and a key sets two bits in each.
-_WORDS = 4
-
 # Pages with the same key, such as a rule for a whole top-level domain, are confirmed in this many groups.
 _SALTS = 1024
 
@@ -50,32 +45,6 @@ def canonical(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(F.lit("//"), host, F.rtrim(path_of(url), F.lit("/"))), query))
 
 
-class BlockedBloomFilter:
-    """A Bloom filter of a ``key`` column in which all bits of a key lie in one 256-bit block, one row per block.
-
-    It has ``bits_per_key`` for each key but at most ``max_blocks``, which bounds the broadcast. Beyond that it lets
-    more false positives through, and still never misses a key.
-    """
-
-    def __init__(self, keys: DataFrame, bits_per_key: int = 16, max_blocks: int = 1 << 20):
-        self._size = min(keys.count() * bits_per_key // (64 * _WORDS) + 1, max_blocks)
-        words = [F.bit_or(mask).alias(name) for name, mask in self._masks().items()]
-        self._blocks = stage(keys.groupBy(self._block().alias("block")).agg(*words))
-
-    def possible_hits(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``key`` may be in the filter."""
-        present = reduce(and_, (F.col(name).bitwiseAND(mask) == mask for name, mask in self._masks().items()))
-        return rows.join(F.broadcast(self._blocks), (self._block() == F.col("block")) & present, "left_semi")
-
-    def _block(self) -> Column:
-        return F.pmod(F.hash("key"), F.lit(self._size))
-
-    @staticmethod
-    def _masks() -> dict[str, Column]:
-        bits = [f"shiftleft(1L, CAST(shiftright(xxhash64(key), {6 * n}) & 63 AS int))" for n in range(2 * _WORDS)]
-        return {f"word_{word}": F.expr(f"{bits[word]} | {bits[word + _WORDS]}") for word in range(_WORDS)}
-
-
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,

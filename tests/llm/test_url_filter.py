@@ -5,7 +5,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.llm.url_filter import RULES, BlockedBloomFilter, canonical, judge_urls
+from starhouse.llm.bloom import BlockedBloomFilter
+from starhouse.llm.url_filter import RULES, canonical, judge_urls
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
 
