@@ -2,7 +2,7 @@
 
 Bytes are spelled as hexadecimal digits, the commonest bytes with a single digit, and each digit as four bits.
 Four predictors look up, under a hash of their context, how often each bit was 0 and 1 in the training corpus.
-A mixer adds their log-odds with weights that a gate selects, and an adaptive map refines the sum. Mixer and map
+A gate selects a mixer, which adds their log-odds by weight, and an adaptive map, which refines the sum. Both
 learn online from the part of a text that is already scored, and start afresh with every text, so a score never
 depends on how the corpus is partitioned. The design follows Mahoney, "Adaptive Weighing of Context Models for
 Lossless Data Compression" (2005).
@@ -11,6 +11,7 @@ Lossless Data Compression" (2005).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,20 +32,30 @@ _END = 0xFF
 
 # Digits scored between two updates of the mixer and the map, and the sizes of their steps.
 _STRIDE = 128
-_MIXER_RATE, _MAP_RATE = 0.004, 0.003
-_MAP_CELLS = 16
+_MIXER_RATE, _LARGEST_STEP, _MAP_RATE = 0.004, 0.05, 0.003
+
+# The map has a correction for each whole number of log-odds up to this.
+_MAP_REACH = 15
+
+# Lanes worked on together, so that their arrays stay in the processor's cache.
+_LANES_AT_ONCE = 96
+
+# The signs of the bits of each digit and of a seventeenth, blank one.
+_SIGNS = np.array([*product([1, -1], repeat=4), [0] * 4], np.float32)
 
 # Log-odds are stored in one byte, in units of this size.
 _UNIT = 1 / 12
 
 _UNUSED = 0xFFFF
-_SPELLING_HASHES = mix(np.arange(1, 20 * 16 + 1) + 15 >> 4)
+
+# A hash of the digits before each code entry, within its byte.
+_SPELLING_HASHES = np.repeat(mix(np.arange(1, 21)), 16)
 
 
 class ContextMixer:
     """Learns its counts from all of ``docs``; null texts are empty, and repeated ones count each time.
 
-    Each predictor has ``2 ** table_bits`` contexts of 64 bytes, whatever the corpus; those tables are broadcast.
+    Each predictor has ``2 ** table_bits`` contexts of 32 bytes, whatever the corpus; those tables are broadcast.
     With no documents at all, every bit is a fair coin.
     """
 
@@ -52,11 +63,12 @@ class ContextMixer:
         code = _digit_code(hashed_counts(docs, text, lambda texts: [texts.data], 256))
 
         def cells(texts: Texts) -> list[np.ndarray]:
-            return _cells(*_digits(texts, code)[:3], table_bits)
+            digits, history, depth, _ = _digits(texts, code)
+            return [(context << 4) + (digits & 15) for context in _contexts(digits, history, depth, table_bits)]
 
         table = hashed_counts(docs, text, cells, _PREDICTORS << table_bits + 4, _log_odds)
         self._code, self._table_bits = code, table_bits
-        self._table = docs.sparkSession.sparkContext.broadcast(table)
+        self._table = docs.sparkSession.sparkContext.broadcast(table.view(np.uint32))
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
         """Return ``keep``, the ``bits`` that each whole text and its end cost, and its ``bits_per_byte``.
@@ -71,57 +83,59 @@ class ContextMixer:
         return map_texts(docs, text, keep, costs, "bits double, bits_per_byte double")
 
     def bits(self, texts: Texts) -> np.ndarray:
-        """Score the texts of a block side by side, one stride of each at a time."""
+        """The cost of each text of a block.
+
+        The digits of one text and gate learn only from each other, so they form a *lane* of their own. All lanes
+        are scored side by side, one stride of each at a time.
+        """
         digits, history, depth, offsets = _digits(texts, self._code)
-        longest_first = np.argsort(-np.diff(offsets), kind="stable")
-        firsts, lengths = offsets[longest_first], np.diff(offsets)[longest_first]
-        strides = -(-lengths // _STRIDE)
-        running = np.searchsorted(-strides, -np.arange(strides[0]))
-
-        # Digits in the order in which they are scored. Past its end, a text reads a blank that predicts nothing.
-        lane, start = ranges(0, running), np.repeat(np.arange(len(running)) * _STRIDE, running)
-        place = start[:, None] + np.arange(_STRIDE)
-        source = np.where(place < lengths[lane, None], place + firsts[lane, None], len(digits))
-        inputs = np.empty((len(lane), _PREDICTORS, _STRIDE), np.uint32)
-        for predictor, cells in enumerate(_cells(digits, history, depth, self._table_bits)):
-            inputs[:, predictor] = np.append(self._table.value.take(cells), np.uint32(0)).take(source)
-        gates = np.append(np.minimum(depth >> 1, _GATES - 1), np.uint8(0)).take(source) * np.uint32(0x01010101)
-
-        learner = _Learner(len(texts))
-        for first, count in zip(offsets_of(running), running):
-            learner.step(inputs[first : first + count].view(np.int8), gates[first : first + count].view(np.uint8))
-        blanks = 4 * (strides * _STRIDE - lengths)
-        return (learner.bits - blanks)[np.argsort(longest_first)]
+        gates = np.minimum(depth >> 1, _GATES - 1)
+        members = [np.flatnonzero(gates == gate) for gate in range(_GATES)]
+        lengths = np.concatenate([np.diff(np.searchsorted(places, offsets)) for places in members])
+        longest_first = np.argsort(-lengths, kind="stable")
+        firsts, lengths = offsets_of(lengths)[longest_first], lengths[longest_first]
+        members, learner = np.concatenate(members), _Learner(len(lengths))
+        for start in range(0, lengths[0], _STRIDE):
+            running, places = np.count_nonzero(lengths > start), np.arange(start, start + _STRIDE)
+            for first in range(0, running, _LANES_AT_ONCE):
+                lanes = slice(first, min(first + _LANES_AT_ONCE, running))
+                source = members.take(firsts[lanes, None] + places, mode="clip")
+                entries = digits.take(source)
+                contexts = _contexts(entries, history.take(source), depth.take(source), self._table_bits)
+                inputs = self._table.value.take((contexts << 3) + (entries >> 1 & 7)).view(np.int8)
+                # Past its end, a lane reads the blank digit.
+                signs = _SIGNS.take(np.where(places < lengths[lanes, None], entries & 15, 16), axis=0)
+                learner.step(lanes, inputs.astype(np.float32).swapaxes(0, 1), signs.reshape(len(source), -1))
+        blanks = 4 * (-lengths % _STRIDE)
+        return np.bincount(longest_first % len(texts), learner.bits - blanks)
 
 
 class _Learner:
-    """The mixer weights, refining map and cost so far of texts that are scored side by side.
+    """The mixer weights, refining map and cost so far of some lanes."""
 
-    All log-odds are those of the bit that did occur. Mixer and map are odd functions, so they would have given
-    the other bit exactly the remaining probability.
-    """
+    def __init__(self, lanes: int):
+        self.bits = np.zeros(lanes)
+        self._weights = np.full((lanes, _PREDICTORS), 1.2 / _PREDICTORS, np.float32)
+        self._corrections = np.zeros((lanes, 2 * _MAP_REACH + 1), np.float32)
+        self._middles = np.arange(lanes)[:, None] * (2 * _MAP_REACH + 1) + _MAP_REACH
+
+    def step(self, lanes: slice, inputs: np.ndarray, signs: np.ndarray) -> None:
+        """Score the next stride of ``lanes``, and then learn from it.
+
+        ``inputs`` are the log-odds of a 0 by (lane, predictor, bit). ``signs`` is 1 where the bit is 0 and -1 where
+        it is 1; a blank has sign 0, which costs one bit and teaches nothing.
+        """
+        weights, corrections = self._weights[lanes], self._corrections[lanes]
+        mixed = np.vecmat(weights * _UNIT, inputs).clip(-_MAP_REACH, _MAP_REACH)
+        cell = np.rint(mixed).astype(np.int32) + self._middles[: len(inputs)]
+        surprise = 1 + np.exp(-signs * (mixed + corrections.take(cell)))
+        self.bits[lanes] += np.log2(surprise).sum(axis=1)
 
-    def __init__(self, texts: int):
-        self.bits = np.zeros(texts)
-        self._weights = np.full((texts, _GATES, _PREDICTORS), 1.2 / _PREDICTORS, np.float32)
-        self._corrections = np.zeros(texts * _MAP_CELLS, np.float32)
-        self._own_cells = np.arange(texts)[:, None] * _MAP_CELLS
-
-    def step(self, inputs: np.ndarray, gates: np.ndarray) -> None:
-        """Score a stride of the first texts, given as (text, predictor, bit) and (text, bit), then learn from it."""
-        texts = len(inputs)
-        inputs, weights = inputs.astype(np.float32), self._weights[:texts]
-        chosen = (gates[:, None] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
-        mixed = np.einsum("tgb,tgb->tb", weights * _UNIT @ inputs, chosen).clip(1 - _MAP_CELLS, _MAP_CELLS - 1)
-        side, cell = np.sign(mixed), np.abs(mixed).astype(np.int32) + self._own_cells[:texts]
-        surprise = 1 + np.exp(-mixed - side * self._corrections.take(cell))
-        self.bits[:texts] += np.log2(surprise).sum(axis=1)
-
-        error = 1 - 1 / surprise
-        chosen *= error[:, None]
-        weights += (_MIXER_RATE * _UNIT * (chosen @ inputs.transpose(0, 2, 1))).clip(-0.05, 0.05)
-        gradient = np.bincount(cell.ravel(), (side * error).ravel(), texts * _MAP_CELLS)
-        self._corrections[: len(gradient)] += _MAP_RATE * gradient
+        error = signs - signs / surprise
+        weights += (_MIXER_RATE * _UNIT * np.matvec(inputs, error)).clip(-_LARGEST_STEP, _LARGEST_STEP)
+        # What is learned about odds for a 0 holds for the same odds for a 1.
+        gradient = np.bincount(cell.ravel(), error.ravel(), corrections.size).reshape(corrections.shape)
+        corrections += _MAP_RATE * (gradient - gradient[:, ::-1])
 
 
 def _digit_code(byte_counts: np.ndarray) -> np.ndarray:
@@ -162,25 +176,26 @@ def _digits(texts: Texts, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return entries.take(used), history.take(byte), depth.take(byte), np.searchsorted(byte, texts.offsets)
 
 
-def _cells(digits: np.ndarray, history: np.ndarray, depth: np.ndarray, table_bits: int) -> list[np.ndarray]:
-    """For each predictor, the table cell of each digit: sixteen cells in a row belong to one context."""
-    spelled, digit, cells = _SPELLING_HASHES.take(digits), (digits & 15).astype(np.uint64), []
-    for seen in (*_ORDERS, depth):
-        cell = history >> 64 - 8 * seen
-        cell += spelled
-        cell *= GOLDEN
-        cell >>= 64 - table_bits
-        cell <<= 4
-        cell += digit
-        cells.append(cell.view(np.int64))
-        digit += 1 << table_bits + 4
-    return cells
+def _contexts(digits: np.ndarray, history: np.ndarray, depth: np.ndarray, table_bits: int) -> np.ndarray:
+    """For each predictor, the number of each digit's context among those of all predictors."""
+    spelled, contexts = _SPELLING_HASHES.take(digits), np.empty((_PREDICTORS, *digits.shape), np.uint64)
+    for predictor, (context, seen) in enumerate(zip(contexts, (*_ORDERS, depth))):
+        np.right_shift(history, 64 - 8 * seen, out=context)
+        context += spelled
+        context *= GOLDEN
+        context >>= 64 - table_bits
+        context += predictor << table_bits
+    return contexts.view(np.int64)
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """Turn the digit counts of contexts into the log-odds of each digit's four bits, packed into four bytes."""
+    """Turn the 16 digit counts of each context into 32 bytes.
+
+    For each value of a digit's first three bits, they hold the log-odds of a 0 at each of its four bits, given the
+    bits before that one. One lookup thus serves a whole digit.
+    """
     odds = []
     for bit in range(4):
-        sides = counts.reshape(-1, 2, 8 >> bit).sum(axis=2) + 0.4
-        odds.append(np.repeat(np.log(sides / sides[:, ::-1]), 8 >> bit))
-    return np.rint(np.stack(odds, axis=1) / _UNIT).clip(-127, 127).astype(np.int8).view(np.uint32).ravel()
+        zeros, ones = (counts.reshape(-1, 2, 8 >> bit).sum(axis=2) + 0.4).T
+        odds.append(np.repeat(np.log(zeros / ones), 8 >> bit))
+    return np.rint(np.stack(odds, axis=1) / _UNIT).clip(-127, 127).astype(np.int8).ravel().view(np.uint16)

@@ -116,6 +116,8 @@ def text_blocks(
     for batch in batches:
         for block in row_blocks(byte_lengths(batch.column(0)) + 1, block_bytes):
             yield Texts.of(batch.column(0)[block]), batch[block]
+    # Python workers outlive their task, and Arrow would keep its free memory for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
