@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from starhouse.llm.arrays import from_lists, gathered, offsets_of, owners, ranges, run_starts, to_lists
 from starhouse.llm.recompression import anchors, window_names
-from starhouse.llm.tables import DOCUMENT_KEY, document_key, stage
+from starhouse.llm.tables import DOCUMENT_KEY, document_key, stage, staged
 from starhouse.llm.texts import Spans, Texts, spread, text_blocks
 
 _ANCHORS = "symbol long, _doc long, _variant int, start int, windows int"
@@ -60,10 +60,10 @@ def remove_repeats(
 
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """For each document with repeats, the ``starts`` of its windows that occurred before."""
-    anchored = stage(spread(texts).mapInArrow(partial(_anchors, window=window), _ANCHORS))
-    shared = stage(anchored.groupBy("symbol").count().where("count > 1").select("symbol"))
-    stretches = F.collect_list(F.struct("start", "windows")).alias("stretches")
-    suspects = stage(anchored.join(shared, "symbol", "left_semi").groupBy(DOCUMENT_KEY).agg(stretches))
+    with staged(spread(texts).mapInArrow(partial(_anchors, window=window), _ANCHORS)) as anchored:
+        with staged(anchored.groupBy("symbol").count().where("count > 1").select("symbol")) as shared:
+            stretches = F.collect_list(F.struct("start", "windows")).alias("stretches")
+            suspects = stage(anchored.join(shared, "symbol", "left_semi").groupBy(DOCUMENT_KEY).agg(stretches))
 
     rows = texts.join(suspects, DOCUMENT_KEY).select("_text", *DOCUMENT_KEY, "stretches.start", "stretches.windows")
     windows = rows.mapInArrow(partial(_windows, window=window), _WINDOWS)

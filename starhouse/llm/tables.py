@@ -2,18 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.session import materialize, overriding
+from starhouse.session import overriding, scratch_folder
 
 DOCUMENT_KEY = ["_doc", "_variant"]
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark release the shuffle files that led to them at once."""
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, for a large table that nothing reads after the block. Its new folder is then removed."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    try:
+        yield _written(rows, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     with overriding(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return materialize(rows)
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def document_key(doc_id: str, text: str) -> list[Column]:
