@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.tables import stage
-from starhouse.llm.texts import spread, word_count
+from starhouse.llm.texts import spread
+from starhouse.llm.words import word_count
 from starhouse.operators.ordering import number_rows
 from starhouse.operators.tables import stack
 

@@ -15,10 +15,10 @@ from starhouse.llm.quality import fit_quality
 from starhouse.llm.simhash import near_duplicates
 from starhouse.llm.substrings import remove_repeats
 from starhouse.llm.tables import DOCUMENT_KEY, document_key, stage
-from starhouse.llm.texts import single_spaced
 from starhouse.llm.top_k import quantized, top_k
 from starhouse.llm.toxicity import ToxicityModel, fit_toxicity
 from starhouse.llm.unigrams import unigram_scores
+from starhouse.llm.words import single_spaced
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 REPEAT_WORDS = 20

@@ -1,8 +1,7 @@
-"""Texts as blocks of bytes inside a task, and the column expressions that agree with them."""
+"""Texts as blocks of bytes inside a task."""
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,28 +15,12 @@ from pyspark.sql.types import StructType
 
 from starhouse.llm.arrays import combine, mix, offsets_of, ranges, row_blocks
 
-# A word is a stretch without ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 # Text handled at once. Working memory is a fixed multiple of this, or of the longest single text.
 BLOCK_BYTES = 1 << 19
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-
-
-def single_spaced(text: Column) -> Column:
-    """The words of a text joined by one space; empty for null."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-
-
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 class Spans(NamedTuple):
     """Stretches of a block's bytes, in order. Those of text i are ``offsets[i]:offsets[i + 1]``."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.bloom import BlockedBloomFilter
 from starhouse.llm.tables import stage
-from starhouse.llm.texts import ascii_lower
+from starhouse.llm.words import ascii_lower
 
 RULES = "verdict string, host string, path string"
 

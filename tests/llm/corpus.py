@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.texts import WORD, Texts
+from starhouse.llm.texts import Texts
+from starhouse.llm.words import WORD
 
 ODD_TEXTS = [
     None,

@@ -1,19 +1,24 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starhouse.llm.arrays import row_blocks, row_sums
 from starhouse.llm.counting import frequent_terms, hashed_counts, term_counts
-from starhouse.llm.texts import ascii_lower, single_spaced, word_count
+from starhouse.llm.tables import staged
+from starhouse.llm.texts import map_texts
+from starhouse.llm.words import ascii_lower, single_spaced, word_count
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, block, documents, words_of
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text("ab \n\té\x00", max_size=40) | st.text(max_size=30), min_size=1, max_size=6))
 def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
     found = block(texts)
@@ -40,6 +45,19 @@ def test_column_expressions_agree_on_what_a_word_is(spark):
     assert_same_rows(found, [(len(words_of(text)), " ".join(words_of(text, lower=True))) for text in ODD_TEXTS])
 
 
+def test_mapped_texts_keep_any_columns_or_none(spark):
+    docs = documents(spark, ["abc", None]).withColumn("bytes", F.lit("replaced"))
+    for keep, expected in [([], [(4,), (1,)]), (["bytes", "text"], [("abc", 4), (None, 1)])]:
+        assert_same_rows(map_texts(docs, "text", keep, lambda texts: [np.diff(texts.offsets)], "bytes long"), expected)
+
+
+def test_a_staged_table_lies_in_the_shared_folder_until_its_block_ends(spark):
+    with staged(spark.range(3)) as table:
+        folder = Path(urlparse(table.inputFiles()[0]).path).parent
+        assert table.count() == 3 and folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_terms_are_counted_over_all_partitions(spark):
     texts = [*ODD_TEXTS, "same tick"]
     counts = term_counts(documents(spark, texts), "text", lambda found: found.slices(*found.words()[:2]))

@@ -43,7 +43,8 @@ def test_verdicts_match_a_scan_of_all_rules_however_full_the_filter(spark, max_b
         ("block", "B.example.com", None),
         ("allow", "com", "/fr/"),
     ]
-    hosts = ["org", ".org", "xorg", "example.org", "a.example.org", "notexample.org", "x.b.example.com", "org:80", "É.com"]
+    hosts = ["org", ".org", "xorg", "example.org", "a.example.org", "notexample.org"]
+    hosts += ["x.b.example.com", "org:80", "É.com"]
     paths = ["", "/", "/es", "/es/", "/ES/", "/es/1", "/fr/1", "/en/\n2", "/" + "x" * 50_000]
     listed = [("xorg", "/es/1"), ("example.org", "/fr/1")]
     pages, expected = [], []
