@@ -23,8 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, d
     )
     drawn = stage(present.withColumn("draw", F.xxhash64("id")).orderBy("draw").limit(size))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
-    sample = texts.join(F.broadcast(drawn), "id").repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
-    return sample.groupBy("draw", "label").agg(F.max("text").alias("text"))
+    return texts.join(F.broadcast(drawn), "id").groupBy("draw", "label").agg(F.max("text").alias("text"))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -62,14 +62,14 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """For each document with repeats, the ``starts`` of its windows that occurred before."""
     with staged(spread(texts).mapInArrow(partial(_anchors, window=window), _ANCHORS)) as anchored:
         with staged(anchored.groupBy("symbol").count().where("count > 1").select("symbol")) as shared:
-            stretches = F.collect_list(F.struct("start", "windows")).alias("stretches")
+            stretches = F.collect_set(F.struct("start", "windows")).alias("stretches")
             suspects = stage(anchored.join(shared, "symbol", "left_semi").groupBy(DOCUMENT_KEY).agg(stretches))
 
     rows = texts.join(suspects, DOCUMENT_KEY).select("_text", *DOCUMENT_KEY, "stretches.start", "stretches.windows")
     windows = rows.mapInArrow(partial(_windows, window=window), _WINDOWS)
     turn = F.rank().over(Window.partitionBy("name", "check").orderBy(*DOCUMENT_KEY, "start"))
     repeats = windows.withColumn("turn", turn).where("turn > 1 OR check IS NULL")
-    return stage(repeats.groupBy(DOCUMENT_KEY).agg(F.collect_list("start").alias("starts")))
+    return stage(repeats.groupBy(DOCUMENT_KEY).agg(F.collect_set("start").alias("starts")))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -97,12 +97,11 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         _, group, copies = np.unique(name, return_inverse=True, return_counts=True)
         order = np.flatnonzero(copies[group] > 1)
         order = order[np.lexsort([column[order] for column in (start, variant, doc, check, name)])]
-        opens = run_starts(name[order], check[order])
-        earliest = order[opens][np.cumsum(opens) - 1]
-        known = np.zeros(len(name), bool)
-        known[order] = np.any([column[order] != column[earliest] for column in (doc, variant, start)], axis=0)
+        known, distinct = np.zeros(len(name), bool), np.ones(len(name), bool)
+        known[order] = ~run_starts(name[order], check[order])
+        distinct[order] = run_starts(*(column[order] for column in (name, doc, variant, start)))
         columns = [np.where(known, doc, name), pa.array(check * ~known, mask=known), doc, variant, start]
-        yield pa.record_batch(columns, schema=batch.schema)
+        yield pa.record_batch(columns, schema=batch.schema).filter(distinct)
 
 
 def _named_windows(texts: Texts, rows: pa.RecordBatch, window: int) -> pa.RecordBatch:

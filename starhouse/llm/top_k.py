@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.arrays import from_lists, owners, ranges
@@ -32,8 +32,9 @@ def quantized(rows: DataFrame, scale: float, vec_id: str = "vec_id", vector: str
     """
     scaled = F.transform(vector, lambda component: component.cast("double") * scale)
     sound = F.aggregate(scaled, F.lit(0.0), lambda mass, component: mass + component * component) < _MAX_MASS
+    whole = F.transform(scaled, lambda component: F.floor(component))
     rows = rows.where(sound & F.col(vec_id).isNotNull())
-    return rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.transform(scaled, _floor).alias("vector"))
+    return rows.select(F.col(vec_id).cast("long").alias("vec_id"), whole.alias("vector"))
 
 
 def top_k(
@@ -45,13 +46,15 @@ def top_k(
     there are fewer candidates. A shorter vector is padded with zeros. Repeated candidates are each ranked, and
     queries with the same id share one ranking. The block sizes bound a task's memory and do not change the result.
     """
-    queries, candidates = stage(queries.select("vec_id", "vector")), stage(candidates.select("vec_id", "vector"))
+    # Rows are dealt by a stored number of their own, so that even copies of one row fill several blocks.
+    lot = F.xxhash64(F.monotonically_increasing_id()).alias("lot")
+    queries, candidates = (stage(rows.select("vec_id", "vector", lot)) for rows in (queries, candidates))
     blocks = {"queries": queries.count() // query_block + 1, "candidates": candidates.count() // candidate_block + 1}
 
-    def dealt(rows: DataFrame, own: str, other: str):
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int").alias(own)
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        block = F.pmod("lot", F.lit(blocks[own])).cast("int").alias(own)
         every_other = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other)
-        return rows.select("*", block, every_other).groupBy(*blocks)
+        return rows.select("vec_id", "vector", block, every_other).groupBy(*blocks)
 
     pairs = dealt(queries, "queries", "candidates").cogroup(dealt(candidates, "candidates", "queries"))
     best = pairs.applyInArrow(_searcher(k), "query_id long, vec_id long, score long")
@@ -84,10 +87,6 @@ def branch_and_bound(
     return alive, scores
 
 
-def _floor(value: Column) -> Column:
-    return F.floor(value)
-
-
 def _searcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         ragged = [from_lists(table["vector"].combine_chunks()) for table in (queries, candidates)]

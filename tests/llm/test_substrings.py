@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starhouse.llm import queries
+from starhouse.llm import queries, sql
 from starhouse.llm.arrays import mix
 from starhouse.llm.recompression import anchors, window_names
 from starhouse.llm.substrings import remove_repeats
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns, words_of
 
 
@@ -93,3 +93,7 @@ def test_the_query_matches_brute_force(spark, medium_dir):
     expected = plain_removal(table_rows(medium_dir, "documents", "doc_id", "text"), 20)
     digests = [(*figures, sha256(kept.encode()).hexdigest()) for *figures, kept in expected]
     assert_same_rows(queries.repeated_passages(spark, medium_dir), digests)
+
+
+def test_the_query_matches_sql(spark, small_dir):
+    assert_matches_sql(queries.repeated_passages(spark, small_dir), sql.REPEATED_PASSAGES, small_dir)
