@@ -167,7 +167,8 @@ class _Lines:
         watching the marginals move (Domke, "Implicit Differentiation by Perturbation", 2010).
         """
         leanings, nudge = self.leanings(parameters), 1e-3
-        up, down = (forward_backward(leanings + by * self.shares, parameters[-1], self.offsets) for by in (nudge, -nudge))
+        nudged = (leanings + by * self.shares for by in (nudge, -nudge))
+        up, down = (forward_backward(side, parameters[-1], self.offsets) for side in nudged)
         by_leaning, by_agreement = (np.array(up) - down) / (2 * nudge)
         uses = (by_leaning, self._shifted(by_leaning, -1), self._shifted(by_leaning, 1))
         by_weight = [row_sums(self.features * use[:, None], self.offsets) for use in uses]

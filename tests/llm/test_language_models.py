@@ -47,7 +47,8 @@ def test_the_mixer_learns_to_distrust_counts_that_mislead_it(model):
 def test_a_score_depends_on_nothing_but_the_text(spark, model):
     texts = [*ODD_TEXTS, prose(5, 100), prose(5, 100), prose(6, 120_000)]
     alone = [model.bits(block([text]))[0] for text in texts]
-    scored = model.score(with_clashing_columns(documents(spark, [(None, text) for text in texts])).coalesce(1)).collect()
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
+    scored = model.score(docs.coalesce(1)).collect()
     assert [row.bits for row in scored] == pytest.approx(alone, rel=1e-5)
     assert all(0 < row.bits_per_byte < 100 for row in scored) and alone[0] == alone[1]
 

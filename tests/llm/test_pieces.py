@@ -37,14 +37,15 @@ def test_start_and_end_ids_are_optional(spark, library):
 
 def test_any_ids_decode_as_in_the_library(spark, library):
     chance = random.Random(0)
-    lists = [[chance.choice([0, 1, 2, chance.randrange(3, 300), chance.randrange(32_000)]) for _ in range(9)]] * 2
+    lists = [[chance.randrange(chance.choice([3, 300, 32_000])) for _ in range(9)] for _ in range(200)]
     rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [], [None, 272]]], "ids array<int>")
     found = [text for (text,) in rows.select(decode("ids", queries.piece_model())).collect()]
     assert found == [*library.decode(lists), "", "", library.decode([272])]
 
 
 def test_models_that_chunks_would_not_reproduce_are_refused(tmp_path, library):
-    crossing, rewriting = (sentencepiece_model_pb2.ModelProto.FromString(library.serialized_model_proto()) for _ in "ab")
+    original = library.serialized_model_proto()
+    crossing, rewriting = map(sentencepiece_model_pb2.ModelProto.FromString, [original] * 2)
     crossing.pieces[-1].piece = "of▁the"
     rewriting.normalizer_spec.remove_extra_whitespaces = True
     for model, complaint in [(crossing, "across words"), (rewriting, "rewrites text")]:

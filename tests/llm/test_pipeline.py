@@ -45,9 +45,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, labels_dir, tmp_path
     assert ids(rows) - ids(clean) == Counter([*range(30), 100])
     assert ids(clean) - ids(distinct) == Counter([60, 101, 103, 108, 109, 110, 112])
     assert ids(distinct) - ids(cut) == Counter([106])
-    changed = {row.doc_id: row for row in set(cut) - set(distinct)}
-    assert {doc_id: row.text for doc_id, row in changed.items()} == {105: prose(105, 300), 116: "same ", 117: "tick tock "}
-    assert all(row.n_chars == len(row.text) for row in changed.values())
+    changed = set(cut) - set(distinct)
+    assert {row.doc_id: row.text for row in changed} == {105: prose(105, 300), 116: "same ", 117: "tick tock "}
+    assert all(row.n_chars == len(row.text) for row in changed)
     assert set(mixed) <= set(cut) and max(ids(mixed).values()) == 2
     assert ids(encoded) == ids(mixed) and all(len(row.ids) == row.n_tokens for row in encoded)
 
