@@ -67,6 +67,12 @@ def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     _report("Loaded", _loader(spark, args).catch_up(args.through))
 
 
+def pending(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the days that wait to be loaded, with their numbers of rows."""
+    for day, orders, lines, changes in sorted(_loader(spark, args).pending().collect()):
+        print(f"{day}: {orders} orders, {lines} lines, {changes} changes")
+
+
 def reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a past day again and rebuild what depends on it."""
     _loader(spark, args).reload(args.day)
@@ -164,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     add_with_delivery(nightly, "lake", "warehouse").add_argument("--cutoff", help="needed on the first night", **day)
     add_with_inputs(build).add_argument("--cutoff", required=True, help="the last day of history", **day)
     add_with_inputs(next_day)
+    add_with_inputs(pending)
     add_with_inputs(catch_up).add_argument("--through", **day)
     add_with_inputs(reload).add_argument("--day", required=True, **day)
     add_with_inputs(repair).add_argument("--since", default=date.min, help="the first filing day to look at", **day)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.dates import OPEN_END, end_before
+from starhouse.functions.dates import end_before
 from starhouse.operators.versions import latest_per_key
 
 
@@ -90,9 +90,9 @@ def _with_earlier_neighbours(versions: DataFrame, member: Sequence[str]) -> Data
     )
     block, version = Window.partitionBy(*member, "bit", "block"), Window.partitionBy(*member, "own")
     nearest = F.last(F.when(~F.col("is_later"), F.col("own")), ignorenulls=True)
-    sides = {"below": F.asc("own"), "above": F.desc("own")}
+    sides = {"below": block.orderBy("own"), "above": block.orderBy(F.desc("own"))}
     return (
-        copies.withColumns({side: F.when(F.col("is_later"), nearest.over(block.orderBy(sides[side]))) for side in sides})
+        copies.withColumns({side: F.when(F.col("is_later"), nearest.over(window)) for side, window in sides.items()})
         .withColumns({"below": F.max("below").over(version), "above": F.min("above").over(version)})
         .where("bit = 0")
     )

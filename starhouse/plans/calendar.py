@@ -37,16 +37,15 @@ def generate_calendar(spans: DataFrame) -> DataFrame:
     )
 
 
-def missing_days(calendar: DataFrame, orders: DataFrame) -> DataFrame:
+def missing_days(calendar: DataFrame, orders: DataFrame, by: str = "calendar_date") -> DataFrame:
     """Generated rows for the days between the first and the last order date that ``calendar`` lacks."""
     span = orders.agg(F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day"))
-    return generate_calendar(span).join(calendar, "calendar_date", "left_anti").select(*CALENDAR.names)
+    return generate_calendar(span).join(calendar, by, "left_anti").select(*CALENDAR.names)
 
 
 def calendar_gaps(calendar: DataFrame, orders: DataFrame) -> DataFrame:
-    """Like :func:`missing_days`, but also for the days between the orders and the calendar.
+    """Like :func:`missing_days`, but by the key that facts refer to, and also between the orders and the calendar.
 
     A calendar that is extended night by night then ends up like one that is extended once.
     """
-    days = orders.select("order_date").union(calendar.select("calendar_date"))
-    return missing_days(calendar, days)
+    return missing_days(calendar, orders.select("order_date").union(calendar.select("calendar_date")), by="date_key")

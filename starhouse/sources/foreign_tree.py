@@ -97,7 +97,8 @@ class ForeignTree(FileTree):
         declared = {}
         for entity, schema in ENTITIES.items():
             names = {pascal_case(name): name for name in schema.names} | ALIASES.get(entity, {})
-            declared |= {f"{entity}/{theirs}": ours for theirs, ours in {**names, **self.columns.get(entity, {})}.items()}
+            names.update(self.columns.get(entity, {}))
+            declared |= {f"{entity}/{theirs}": ours for theirs, ours in names.items()}
         names = F.transform(
             DELIVERED.names(F.col("header")), lambda name: _renamed(name, F.concat_ws("/", "entity", name), declared)
         )

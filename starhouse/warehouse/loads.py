@@ -219,6 +219,11 @@ class Loader:
         keys = self.key_lookup(Days.through(self.inputs.cutoff))
         return self.warehouse.store("fact_sales_initial", history_facts(self.inputs, keys))
 
+    @on_current_files
+    def pending(self) -> DataFrame:
+        """:func:`pending_days`, including the loaded days for which other files have been landed since."""
+        return pending_days(self.inputs, self.warehouse.log, _days_of(self._unsigned()))
+
     def key_lookup(self, days: Days) -> KeyLookup:
         """The stored keys that sales filed on ``days`` can take, gathered from the many batches into one table."""
         items = item_bridge(self.warehouse.table(STOCK_ITEMS), self.inputs["stock_items"])
@@ -262,7 +267,7 @@ class Loader:
         elif any(late.values()):
             self.absorb(late)
         self._sign()
-        return Days.of(day for delivery in news for day in delivery.stamps) & loaded
+        return _days_of(news) & loaded
 
     def _unsigned(self) -> list[Delivery]:
         """The deliveries, cut down to the days for whose present files the warehouse has no receipt."""
@@ -289,6 +294,10 @@ class Loader:
         return (self.inputs.filing_days(Days.after(logged.last)) | logged).last
 
 
+def _days_of(deliveries: Sequence[Delivery]) -> Days:
+    return Days.of(day for delivery in deliveries for day in delivery.stamps)
+
+
 def load_from_files(
     delivery: FileTree, lake: Lake, warehouse: Warehouse, cutoff: date, through: date | None = None
 ) -> Days:
@@ -305,9 +314,9 @@ def load_from_files(
     return warehouse.log.loaded()
 
 
-def pending_days(inputs: Inputs, log: LoadLog) -> DataFrame:
-    """The days on which rows were filed that ``log`` does not list as loaded, with the rows waiting in each."""
-    waiting = ALL_DAYS - log.loaded()
+def pending_days(inputs: Inputs, log: LoadLog, late: Days = Days()) -> DataFrame:
+    """The days with rows that are ``late`` or that ``log`` does not list as loaded, with the rows waiting in each."""
+    waiting = (ALL_DAYS - log.loaded()) | late
     kinds = {"sales_orders": "order_rows", "sales_order_lines": "line_rows"}
     rows = stack(
         inputs.filed(name, waiting).select("file_date", F.lit(kinds.get(name, "change_rows")).alias("kind"))

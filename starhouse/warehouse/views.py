@@ -29,9 +29,9 @@ _EXPORTED = [entity for entity in ENTITIES if entity not in (area.name for area
 
 def publish_views(inputs: Inputs, warehouse: Warehouse) -> list[str]:
     """Register the raw, change, latest, dimension and fact relations as temporary views, and return their names."""
-    if isinstance(inputs, LakeInputs):
-        return publish_lake_views(inputs.lake) + publish_star_views(warehouse)
     warehouse.on_change = partial(publish_views, inputs, warehouse)
+    if isinstance(inputs, LakeInputs):
+        return publish_lake_views(inputs.lake) + _register(_star_relations(warehouse))
     with inputs.reopened():
         return _register(_input_relations(inputs) | _star_relations(warehouse))
 

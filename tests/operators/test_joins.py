@@ -80,7 +80,8 @@ def test_a_long_history_with_far_off_dates_stays_linear(spark):
 
     standing = bitemporal_spells(versions, ["member"], *dates, ["key"])
     assert "collect_list" not in standing._jdf.queryExecution().optimizedPlan().toString()
-    assert in_each_slot(standing.join(long_timelines(versions, "member", dates), "member"), dates).count() < 4 * len(rows)
+    timelines = long_timelines(versions, "member", dates)
+    assert in_each_slot(standing.join(timelines, "member"), dates).count() < 4 * len(rows)
 
     days = [date.min, OPEN_END, *(day(chance.randrange(20_000)) for _ in range(10))]
     events = [(1, valid_on, known_on) for valid_on in days for known_on in days]

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from starhouse.cli import main
 from starhouse.warehouse.sql import EXTRACTS_TO_STAR
 from tests.awkward_data import awkward_files
@@ -31,4 +33,8 @@ def test_from_delivered_files_to_a_sql_answer_and_repairs(spark, awkward_dir, tm
     main(["repair", *star])
     assert "Recovered sales: 0\nRestated sales: 0\n" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/warehouse/fact_sales").count() == len(expected) + recovered
-    main(["audit", "--warehouse", f"{tmp_path}/warehouse"])
+
+    # The made-up calendar export repeats its keys. That is the only rule broken.
+    with pytest.raises(SystemExit):
+        main(["audit", "--warehouse", f"{tmp_path}/warehouse"])
+    assert re.findall(r"(.*): [1-9]\d* of", capsys.readouterr().out) == ["date repeated_key"]

@@ -86,7 +86,8 @@ def test_a_new_run_lands_only_what_is_missing(spark, lake):
 
 
 def test_landing_some_exports_leaves_the_others(spark, lake):
-    lake.land(packed(spark, {f"dims/{entity}/a.csv": 'id\n1\n"open' for entity in ("colors", "people", "cities")}), DIMS)
+    files = {f"dims/{entity}/a.csv": 'id\n1\n"open' for entity in ("colors", "people", "cities")}
+    lake.land(packed(spark, files), DIMS)
     lake.land(packed(spark, {"dims/colors/b.csv": "id\n2", "dims/cities/b.csv": "id"}), DIMS, check_types=False)
     assert_same_rows(lake.records(DIMS).select("entity", "text"), [("colors", "2"), ("people", "1")])
     assert_same_rows(lake.rejects(DIMS).select("entity").distinct(), [("people",)])

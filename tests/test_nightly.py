@@ -87,19 +87,25 @@ def test_nights_through_one_loader_equal_one_backfill(spark, tmp_path, monkeypat
     assert_same_star(warehouse, at_once)
 
 
-def test_prepared_exports_and_nights_through_the_command_line(spark, tmp_path):
+def test_prepared_exports_and_nights_through_the_command_line(spark, tmp_path, capsys):
     delivery, warehouse = ["--delivery", write_files(tmp_path / "in", HISTORY)], Warehouse(spark, f"{tmp_path}/star")
     landing = [*delivery, "--prepared", f"{tmp_path}/prepared", "--lake", f"{tmp_path}/lake"]
+    loading = [*landing[-2:], "--warehouse", warehouse.root]
     main(["prepare", *delivery, "--target", f"{tmp_path}/prepared", "--cutoff", str(CUTOFF)])
     main(["land", *landing])
-    main(["build", *landing[-2:], "--warehouse", warehouse.root, "--cutoff", str(CUTOFF)])
+    main(["build", *loading, "--cutoff", str(CUTOFF)])
     customers, suppliers = warehouse.versions(CUSTOMER), warehouse.versions(SUPPLIER)
     assert_same_rows(customers.read().select("customer_category_name", "city_name"), [("Shop", "Oakton")])
     assert_same_rows(suppliers.read().select("supplier_name"), [("Mill",)])
 
-    for files in [*NIGHTS, sale(date(2020, 3, 2), 15)]:
+    for files in NIGHTS[:2]:
         write_files(tmp_path / "in", files)
         main(["nightly", *landing, "--warehouse", warehouse.root])
+    write_files(tmp_path / "in", NIGHTS[2] | sale(date(2020, 3, 2), 15))
+    main(["land", *landing])
+    main(["pending", *loading])
+    assert f"{SECOND}: 1 orders, 1 lines, 1 changes" in capsys.readouterr().out
+    main(["catch-up", *loading])
     assert_same_rows(customer_keys(warehouse), [*CUSTOMER_KEYS, (15, 3)])
     assert_same_rows(customers.read(date(2020, 3, 1)).select("customer_id"), [(2,)])
 

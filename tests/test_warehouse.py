@@ -193,11 +193,13 @@ def test_a_reused_loader_and_its_views_see_new_files(spark, tmp_path, inputs, em
         for name in DAILY_TABLES:
             inputs.filed(name, days).write.parquet(f"{tmp_path}/{name}", mode="append")
 
-    growing = Inputs(spark, lambda name: spark.read.parquet(f"{tmp_path}/{name}") if name in DAILY_TABLES else inputs[name])
-    loader = Loader(growing, empty.warehouse)
+    def delivered(name: str):
+        return spark.read.parquet(f"{tmp_path}/{name}") if name in DAILY_TABLES else inputs[name]
+
+    loader = Loader(Inputs(spark, delivered), empty.warehouse)
     deliver(Days.before(FIRST_DAY))
     loader.build()
-    publish_views(growing, loader.warehouse)
+    publish_views(loader.inputs, loader.warehouse)
     deliver(Days.since(FIRST_DAY))
     loader.catch_up()
     assert_same_star(loader.warehouse, complete)
