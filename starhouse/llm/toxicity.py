@@ -1,6 +1,7 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-The *terms* of a restored text are its words and their first letters, which stand in for stems. A lexicon gives
+The *terms* of a restored text are its words and their first letters, which stand in for stems. A word or stem that
+the text dwells on is one more term, since a passing use may be harmless where a frequent one is not. A lexicon gives
 each term the chance that it alone makes a document toxic. It is fitted as a noisy-or, in which terms compete to
 explain a label, so a harmless word gets no blame for the insult beside it. A logistic curve then turns the
 strength and density of a text's terms into its score.
@@ -22,9 +23,12 @@ from starhouse.llm.fitting import fit_probabilities, labelled_sample, sigmoid
 from starhouse.llm.tables import stage
 from starhouse.llm.texts import Texts, map_texts
 
-_STEM_BYTES = (6,)
+_STEM_BYTES = 6
 _TERM_BITS = 44
 
+# A text dwells on what it says at least twice and in at least this share of its words.
+_DWELLING_SHARE = 0.004
+
 # A term is a suspect if this many standard deviations more of its documents are toxic than chance would have.
 _SUSPICION = 3.0
 
@@ -116,16 +120,16 @@ class _Bags:
     @staticmethod
     def of(texts: Texts) -> _Bags:
         starts, ends, offsets = texts.spans(_in_letter(texts.data))
-        owner = owners(offsets) << _TERM_BITS
-        keys = [owner | (texts.hashes(starts, ends) >> 64 - _TERM_BITS).view(np.int64)]
-        for size in _STEM_BYTES:
-            long = np.flatnonzero(ends - starts >= size)
-            stems = ~texts.hashes(starts[long], starts[long] + size)
-            keys.append(owner[long] | (stems >> 64 - _TERM_BITS).view(np.int64))
-        keys = np.sort(np.concatenate(keys))
+        owner, words, long = owners(offsets), np.diff(offsets), np.flatnonzero(ends - starts >= _STEM_BYTES)
+        hashes = np.append(texts.hashes(starts, ends), ~texts.hashes(starts[long], starts[long] + _STEM_BYTES))
+        keys = np.sort(np.append(owner, owner[long]) << _TERM_BITS | (hashes >> 64 - _TERM_BITS).view(np.int64))
         firsts = np.flatnonzero(run_starts(keys))
-        bounds = np.searchsorted(keys[firsts] >> _TERM_BITS, np.arange(len(offsets)))
-        return _Bags(keys[firsts] & (1 << _TERM_BITS) - 1, np.diff(firsts, append=len(keys)), bounds, np.diff(offsets))
+        keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
+
+        dwelt_on = np.flatnonzero(counts >= np.maximum(2, _DWELLING_SHARE * words)[keys >> _TERM_BITS])
+        keys, counts = np.insert(keys, dwelt_on, keys[dwelt_on] ^ 1), np.insert(counts, dwelt_on, counts[dwelt_on])
+        bounds = np.searchsorted(keys >> _TERM_BITS, np.arange(len(offsets)))
+        return _Bags(keys & (1 << _TERM_BITS) - 1, counts, bounds, words)
 
     def evidence(self, strengths: np.ndarray) -> np.ndarray:
         """For each document: 1, its terms' total strength, their noisy-or, and their density; all level off."""
