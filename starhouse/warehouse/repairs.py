@@ -53,8 +53,8 @@ def restate_fact_keys(loader: Loader, within: Days = ALL_DAYS) -> DataFrame:
         affected, before = _with_identity(facts.read(days)), corrections.select("fact")
         after = corrections.select("fact.*", *old_and_new).withColumns({key: F.col(f"new_{key}") for key in keys})
         # Equal facts can belong to different customers, of whom only some are corrected.
-        twins = affected.join(before, "fact", "left_semi").select("fact").exceptAll(before).select("fact.*")
-        patched = stack([affected.join(before, "fact", "left_anti"), twins, after])
+        twins = affected.join(before.distinct(), "fact", "left_semi").select("fact").exceptAll(before)
+        patched = stack([affected.join(before.distinct(), "fact", "left_anti"), twins.select("fact.*"), after])
         facts.replace(patched, days, rows_per_day(affected, FACT_DAY))
         loader.warehouse.on_change()
     return corrections.drop("fact")
@@ -69,14 +69,15 @@ def _with_buyer(facts: DataFrame, orders: DataFrame, customers: DataFrame) -> Da
     """Add each fact's ``customer_id``: from its key, and from its order if it has none that exists.
 
     An order id may have been used for several customers. Each of its lines then has one keyless fact per order row
-    whose customer got no key. Those facts are equal, so they are dealt out to these rows in turn.
+    whose customer got no key. Those facts are equal, so each of these rows gets an equal share of them.
     """
     order = F.struct("order_id", FACT_DAY, "order_date_key").alias("order")
     facts = facts.withColumn("order", order)
     keyed = facts.join(customers.select(CUSTOMER.key, CUSTOMER.id), CUSTOMER.key)
     keyless = materialize(facts.join(customers, CUSTOMER.key, "left_anti"))
     orders = orders.withColumns({FACT_DAY: F.col("file_date"), "order_date_key": date_key("order_date")})
-    waiting = orders.select(order, CUSTOMER.id).join(keyed, ["order", CUSTOMER.id], "left_anti")
+    served = keyed.select("order", CUSTOMER.id).distinct()
+    waiting = orders.select(order, CUSTOMER.id).join(served, served.columns, "left_anti")
     buyers = materialize(waiting.groupBy("order", CUSTOMER.id).agg(F.count("*").alias("own_rows")))
     buyers = splittable(buyers.join(buyers.groupBy("order").agg(F.sum("own_rows").alias("all_rows")), "order"))
     shared = keyless.groupBy(facts.columns).count().join(buyers.where("own_rows < all_rows"), "order")

@@ -25,9 +25,9 @@ def stated_queries(*packages: str) -> list:
     return cases
 
 
-AUDITS = {case.id: case for case in stated_queries("audits")}
-STORED = [*stated_queries("landing", "warehouse"), AUDITS.pop("stored_star_audit")]
-UNSTORED = [*stated_queries("plans", "history", "reports"), *AUDITS.values()]
+READERS = {case.id: case for case in stated_queries("plans", "history", "reports", "audits")}
+STORED = [*stated_queries("landing", "warehouse"), *map(READERS.pop, ["stored_star_audit", "dashboard_extracts"])]
+UNSTORED = list(READERS.values())
 REPLAY = pytest.param(warehouse_queries.warehouse_replay_with_restart, warehouse_sql.FACT_SALES, id="replay")
 END_TO_END = [case for case in STORED if case.id in ("extracts_to_star", "dim_customers_scd2", "extract_rejects")]
 
