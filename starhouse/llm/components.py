@@ -49,13 +49,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not levels or not links.isEmpty():
         stars = links.hint("rebalance", "label").mapInArrow(partial(_contract, seed=len(levels)), LINKS)
         trees = stage(stars.toDF("node", "root"))
-        levels.append(trees.groupBy("node").agg(F.min("root").alias("label")))
+        levels.append(stage(trees.groupBy("node").agg(F.min("root").alias("label"))))
         touching = trees.join(levels[-1], "node").where("root != label")
         links = stage(touching.selectExpr("root AS node", "label").distinct())
     labels = levels.pop()
     for level in reversed(levels):
         labels = relabel(level, labels)
-    return stage(labels)
+    return stage(labels) if levels else labels
+
+
+def with_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Update the result of :func:`connected_components` for further links. Only those between components count."""
+    one_end = relabel(stage(links), labels).selectExpr("label AS node", "node AS label")
+    bridges = stage(relabel(one_end, labels).where("node != label").distinct())
+    if bridges.isEmpty():
+        return labels
+    merged = connected_components(bridges)
+    return stage(relabel(labels, merged).union(merged).distinct())
 
 
 def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:

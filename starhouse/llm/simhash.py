@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.arrays import from_lists, offsets_of, owners, ranges, row_blocks
 from starhouse.llm.bloom import BlockedBloomFilter
-from starhouse.llm.components import LINKS, Forest, connected_components, relabel
+from starhouse.llm.components import LINKS, Forest, connected_components, relabel, with_links
 from starhouse.llm.golay import fuzzy_keys, key_layouts
 from starhouse.llm.tables import DOCUMENT_KEY, document_key, stage
 from starhouse.llm.texts import Texts, map_texts
@@ -112,7 +112,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, cell_size: int) -> D
     main = stage(sizes.agg(F.max(F.struct("count", "label"))["label"].alias("main"), outside.alias("cells")))
     strays = _cells(placed.drop("cells").join(main, "key").where("label != main")).toDF("key", "strays")
     across = strays.join(_cells(split), "key").select(F.concat("strays", "members"), F.size("strays"))
-    return connected_components(across.toDF(*inner.columns).hint("rebalance").mapInArrow(verify, LINKS).union(labels))
+    return with_links(labels, across.toDF(*inner.columns).hint("rebalance").mapInArrow(verify, LINKS))
 
 
 def _fingerprinted(docs: DataFrame, text: str, keep: list, shingle_words: int) -> DataFrame:

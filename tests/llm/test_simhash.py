@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from starhouse.llm import queries
-from starhouse.llm.components import LINKS, connected_components
+from starhouse.llm.components import LINKS, connected_components, with_links
 from starhouse.llm.golay import fuzzy_keys, key_layouts, nearby_codewords
 from starhouse.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
 from tests.comparison import assert_same_rows
@@ -104,6 +104,12 @@ def test_components_span_partitions(spark):
     assert found == {frozenset(range(301)), frozenset(range(1000, 1200)), frozenset([5000, 5001])}
 
 
+def test_further_links_merge_components_and_add_nodes(spark):
+    labels = connected_components(spark.createDataFrame([(1, 2), (3, 4), (5, 6)], LINKS))
+    merged = with_links(labels, spark.createDataFrame([(2, 4), (7, 3), (6, 5), (8, 9)], LINKS))
+    assert labelled_groups(merged) == set(map(frozenset, [(1, 2, 3, 4, 7), (5, 6), (8, 9)])) and merged.count() == 9
+
+
 def test_odd_rows_are_grouped_like_any_other(spark):
     long_text = prose(1, 150_000)
     rows = [*enumerate([*ODD_TEXTS, long_text, f"{long_text} and more", prose(2, 80)])]
