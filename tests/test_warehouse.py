@@ -14,7 +14,7 @@ from starhouse.plans.dimensions import CUSTOMER
 from starhouse.plans.facts import FACT_DAY
 from starhouse.reports import dashboards, sales
 from starhouse.sources.schemas import DAILY_TABLES
-from starhouse.warehouse import repairs
+from starhouse.warehouse import queries, repairs
 from starhouse.warehouse.current_suppliers import current_suppliers_table, merge_supplier_changes
 from starhouse.warehouse.loads import pending_days
 from tests.builders import data_files, inputs_of
@@ -75,6 +75,12 @@ def test_dimension_files_are_in_key_order(complete, folder):
     assert keys and keys == sorted(keys)
 
 
+def test_a_job_on_facts_alone_still_stores_complete_dimensions(spark, awkward_dir, complete):
+    root = queries.load_historical_sales(spark, awkward_dir).inputFiles()[0].partition("/fact_sales/")[0]
+    stored, expected = Warehouse(spark, root).versions(CUSTOMER), complete.versions(CUSTOMER)
+    assert_same_rows(stored.read(), expected.read(Days.before(FIRST_DAY)))
+
+
 def test_a_day_without_rows_is_recorded_too(loaded):
     files, day = data_files(loaded.warehouse.root, "*/*=*"), loaded.warehouse.next_process_date()
     assert loaded.run_next_day() == day < loaded.warehouse.next_process_date()
