@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.audits.inputs import column_profile, dangling_ids, lateness, repeated_records
 from starhouse.audits.loads import missing_keys, reconcile_lines
-from starhouse.audits.stored import broken_rules
+from starhouse.audits.stored import broken_rules, key_gaps
 from starhouse.sources.inputs import Inputs
 from starhouse.warehouse.queries import new_loader
+from starhouse.warehouse.salvage import losses, salvage
+from starhouse.warehouse.star_tables import StarTables
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,27 @@ def stored_star_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything, then count the breaches of each rule that the stored star must keep."""
     loader = new_loader(spark, data_dir)
     loader.backfill()
-    return broken_rules(loader.warehouse)
+    return broken_rules(StarTables.of(loader.warehouse))
+
+
+def damaged_star_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breaches of the same rules in the ``stored_`` tables, which another warehouse has left."""
+    return broken_rules(StarTables.from_parquet(spark, data_dir))
+
+
+def damaged_star_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of keys that the ``stored_`` dimensions lack, and how many sales point into each."""
+    return key_gaps(StarTables.from_parquet(spark, data_dir))
+
+
+def salvaged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale of the ``stored_`` tables with keys into mended dimensions, and what was wrong with its old ones."""
+    return salvage(StarTables.from_parquet(spark, data_dir)).facts
+
+
+def salvage_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales and revenue that each kind of damage to the ``stored_`` tables affects, and how many can be mended."""
+    return losses(salvage(StarTables.from_parquet(spark, data_dir)))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

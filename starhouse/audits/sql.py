@@ -93,3 +93,90 @@ UNION ALL SELECT 'stock_item', unnest(['repeated_key', 'key_gap']), count(*), 0
 UNION ALL SELECT 'stock_item', 'dangling_key', count(stock_item_key), 0 FROM facts
 UNION ALL SELECT 'date', 'repeated_key', coalesce(max(order_date) - min(order_date) + 1, 0), 0 FROM sales_orders
 UNION ALL SELECT 'date', 'dangling_key', count(order_date_key), 0 FROM facts"""
+
+_STORED_KEYS = """
+WITH held AS (
+        SELECT dimension_name, party_key AS key, valid_from_date FROM stored_parties
+        UNION ALL SELECT 'stock_item', stock_item_key, NULL FROM stored_stock_items
+        UNION ALL SELECT 'date', date_key, NULL FROM stored_dates),
+    used AS (
+        SELECT unnest(['customer', 'supplier', 'stock_item', 'date']) AS dimension_name,
+               unnest([customer_key, supplier_key, stock_item_key, order_date_key]) AS key,
+               order_date_key, sales_order_path_date
+        FROM stored_sales)"""
+
+DAMAGED_STAR_AUDIT = f"""{_STORED_KEYS},
+    starts AS (
+        SELECT dimension_name, key, count(*) AS holders, strftime(min(valid_from_date), '%Y%m%d')::INT AS start
+        FROM held GROUP BY dimension_name, key),
+    links AS (FROM used LEFT JOIN starts USING (dimension_name, key))
+SELECT dimension_name, 'repeated_key' AS rule, count(*) AS checked, count(*) - count(DISTINCT key) AS breaches
+FROM held GROUP BY 1
+UNION ALL SELECT dimension_name, 'key_gap', count(*), max(key) - count(DISTINCT key)
+FROM held WHERE dimension_name != 'date' GROUP BY 1
+UNION ALL SELECT dimension_name, 'dangling_key', count(key), count(key) FILTER (holders IS NULL) FROM links GROUP BY 1
+UNION ALL SELECT dimension_name, 'version_starts_later', count(key),
+                 count(*) FILTER (sales_order_path_date > {CUTOFF} AND start > order_date_key)
+FROM links WHERE dimension_name IN ('customer', 'supplier') GROUP BY 1"""
+
+DAMAGED_STAR_KEY_GAPS = f"""{_STORED_KEYS},
+    gaps AS (
+        SELECT dimension_name, lag(key, 1, 0) OVER (PARTITION BY dimension_name ORDER BY key) + 1 AS first_key,
+               key - 1 AS last_key
+        FROM held WHERE dimension_name != 'date' QUALIFY first_key <= last_key)
+SELECT g.*, last_key - first_key + 1 AS missing_keys, count(key) AS sales
+FROM gaps g LEFT JOIN used u ON u.dimension_name = g.dimension_name AND key BETWEEN first_key AND last_key
+GROUP BY ALL"""
+
+_SALVAGED_LINKS = f"""
+WITH numbered AS (
+        SELECT dimension_name, party_key AS former_key, party_id, valid_from_date, load_date,
+               row_number() OVER (PARTITION BY dimension_name ORDER BY party_key, party_id NULLS FIRST,
+                                  party_name NULLS FIRST, valid_from_date NULLS FIRST, load_date) AS key
+        FROM (SELECT DISTINCT * FROM stored_parties)
+        UNION ALL SELECT 'stock_item', stock_item_key, NULL, NULL, NULL,
+               row_number() OVER (ORDER BY stock_item_key, stock_item_id NULLS FIRST, brand NULLS FIRST,
+                                  valid_from_date NULLS FIRST)
+        FROM (SELECT DISTINCT * FROM stored_stock_items)),
+    holders AS (
+        SELECT *, count(*) OVER same_key AS holders FROM numbered
+        WINDOW same_key AS (PARTITION BY dimension_name, former_key) QUALIFY row_number() OVER same_key = 1),
+    sales AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS sale,
+               IF(length(order_date_key::TEXT) = 8, try_strptime(order_date_key::TEXT, '%Y%m%d')::DATE, NULL) AS day
+        FROM stored_sales),
+    judged AS (
+        SELECT *, CASE WHEN former_key IS NULL THEN 'null_key' WHEN holders IS NULL THEN 'dangling_key'
+                       WHEN holders > 1 THEN 'shared_key'
+                       WHEN valid_from_date > day AND greatest(sales_order_path_date, load_date) > {CUTOFF}
+                       THEN 'version_starts_later' END AS fault
+        FROM (SELECT sale, day, sales_order_path_date, unnest(['customer', 'supplier', 'stock_item']) AS dimension_name,
+                     unnest([customer_key, supplier_key, stock_item_key]) AS former_key FROM sales)
+        LEFT JOIN holders USING (dimension_name, former_key)),
+    restated AS (
+        SELECT sale, dimension_name,
+               coalesce(last(v.key ORDER BY v.valid_from_date, v.key) FILTER (v.valid_from_date <= day),
+                        min(v.key) FILTER (greatest(sales_order_path_date, v.load_date) <= {CUTOFF})) AS valid_key
+        FROM judged JOIN numbered v USING (dimension_name, party_id)
+        WHERE fault = 'version_starts_later' GROUP BY sale, dimension_name),
+    links AS (
+        SELECT sale, dimension_name, fault, IF(fault IS NULL, key, valid_key) AS key
+        FROM judged LEFT JOIN restated USING (sale, dimension_name)
+        UNION ALL SELECT sale, 'date',
+               CASE WHEN order_date_key IS NULL THEN 'null_key' WHEN day IS NULL THEN 'no_day' END,
+               IF(day IS NULL, NULL, order_date_key) FROM sales)"""
+
+SALVAGED_SALES = f"""{_SALVAGED_LINKS}
+SELECT order_line_id, order_id, d.key::INT AS order_date_key, c.key AS customer_key, i.key AS stock_item_key,
+       s.key AS supplier_key, quantity, unit_price, sales_order_path_date, c.fault AS customer_fault,
+       s.fault AS supplier_fault, i.fault AS stock_item_fault, d.fault AS date_fault
+FROM sales
+JOIN (FROM links WHERE dimension_name = 'customer') c USING (sale)
+JOIN (FROM links WHERE dimension_name = 'supplier') s USING (sale)
+JOIN (FROM links WHERE dimension_name = 'stock_item') i USING (sale)
+JOIN (FROM links WHERE dimension_name = 'date') d USING (sale)"""
+
+SALVAGE_LOSSES = f"""{_SALVAGED_LINKS}
+SELECT dimension_name, fault, count(*) AS sales, coalesce(sum(quantity * unit_price), 0)::DECIMAL(38, 2) AS revenue,
+       count(key) AS mended_sales
+FROM links JOIN sales USING (sale) WHERE fault IS NOT NULL GROUP BY dimension_name, fault"""

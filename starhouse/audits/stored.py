@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.dates import date_key
 from starhouse.functions.measures import or_zero, total
+from starhouse.operators.ordering import with_neighbours, with_running_total
 from starhouse.operators.tables import stack
-from starhouse.plans.dimensions import DIMENSIONS, Dimension
+from starhouse.plans.dimensions import Dimension
 from starhouse.plans.facts import FACT_DAY
-from starhouse.warehouse.store import DATES, STOCK_ITEMS, Warehouse
+from starhouse.session import materialize
+from starhouse.warehouse.star_tables import KEYS, SURROGATE_KEYS, VERSION_KEYS, StarTables
+from starhouse.warehouse.store import Warehouse
 
 
 def facts_per_version(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -23,20 +26,19 @@ def facts_per_version(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     )
 
 
-def broken_rules(warehouse: Warehouse) -> DataFrame:
+def broken_rules(star: StarTables) -> DataFrame:
     """Per dimension and rule, how many rows were ``checked`` and how many ``breaches`` there are.
 
     Keys must be unique (repeated_key), and all but date keys must run from 1 without gaps (key_gap). Each of a
     fact's four keys must exist (dangling_key), and after the cutoff its customer and supplier versions must start
     by the order date (version_starts_later).
     """
-    facts = warehouse.facts.read()
-    tested_day = F.when(F.col(FACT_DAY) > warehouse.cutoff(), F.col("order_date_key")).alias("tested_day")
+    tested_day = F.when(F.col(FACT_DAY) > star.cutoff, F.col("order_date_key")).alias("tested_day")
 
     def rules(name: str, rows: DataFrame, key: str, *waived: str) -> DataFrame:
         keys = rows.selectExpr(f"count({key}) AS checked", f"count(DISTINCT {key}) AS keys", f"max({key}) AS last")
         starts = rows.groupBy(key).agg(F.min("valid_from_date").alias("start"), F.count("*").alias("holders"))
-        uses = facts.where(f"{key} IS NOT NULL").groupBy(key, tested_day).count().join(starts, key, "left")
+        uses = star.facts.where(f"{key} IS NOT NULL").groupBy(key, tested_day).count().join(starts, key, "left")
         links = uses.agg(
             total("count").alias("checked"),
             total(F.when(F.isnull("holders"), F.col("count"))).alias("dangling"),
@@ -49,11 +51,37 @@ def broken_rules(warehouse: Warehouse) -> DataFrame:
         named = stack(breaches).toDF("checked", "rule", "breaches").where(~F.col("rule").isin(*waived))
         return named.select(F.lit(name).alias("dimension_name"), "rule", "checked", "breaches")
 
-    days = warehouse.table(DATES).selectExpr("date_key AS order_date_key", "calendar_date AS valid_from_date")
+    days = star.dimensions["date"].withColumnRenamed("calendar_date", "valid_from_date")
     return stack(
         [
-            *(rules(dimension.member, warehouse.versions(dimension).read(), dimension.key) for dimension in DIMENSIONS),
-            rules("stock_item", warehouse.table(STOCK_ITEMS), "stock_item_key", "version_starts_later"),
-            rules("date", days, "order_date_key", "version_starts_later", "key_gap"),
+            *(rules(name, star.dimensions[name], key) for name, key in VERSION_KEYS.items()),
+            rules("stock_item", star.dimensions["stock_item"], KEYS["stock_item"], "version_starts_later"),
+            rules("date", days, KEYS["date"], "version_starts_later", "key_gap"),
         ]
     )
+
+
+def key_gaps(star: StarTables) -> DataFrame:
+    """Each run of keys that a dimension lacks below its greatest one, and the ``sales`` that point into it.
+
+    A gap with sales is a run of lost rows; one without is more likely a leap of the counter. The missing keys are
+    never listed, so a leap by billions costs as little as one lost row.
+    """
+    marks = []
+    for name, key in SURROGATE_KEYS.items():
+        named = F.lit(name).alias("dimension_name")
+        # Key 0 counts as held, so that a gap can begin at 1.
+        held = F.explode(F.array(F.lit(0), key)).alias("key")
+        marks.append(star.dimensions[name].select(named, held, F.lit(True).alias("held")))
+        marks.append(star.facts.select(named, F.col(key).alias("key"), F.lit(False).alias("held")))
+    dangling = F.when(F.bool_or("held"), 0).otherwise(F.count("*")).alias("dangling")
+    keys = stack(marks).where("key >= 0").groupBy("dimension_name", "key").agg(dangling)
+    held = with_running_total(materialize(keys), ["dimension_name", "key"], "dangling").where("dangling = 0")
+    steps = with_neighbours(held, ["dimension_name"], ["key"], ["key", "running_total"], {"before": -1})
+    return steps.where("key - before.key > 1").selectExpr(
+        "dimension_name",
+        "before.key + 1 AS first_key",
+        "key - 1 AS last_key",
+        "key - before.key - 1 AS missing_keys",
+        "running_total - before.running_total AS sales",
+    )

@@ -21,6 +21,7 @@ from starhouse.sources.foreign_tree import ForeignTree
 from starhouse.sources.inputs import Inputs
 from starhouse.warehouse import repairs
 from starhouse.warehouse.loads import Loader, load_from_files
+from starhouse.warehouse.star_tables import StarTables
 from starhouse.warehouse.store import Warehouse
 from starhouse.warehouse.views import publish_lake_views, publish_star_views, publish_views
 
@@ -89,7 +90,7 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the stored star's keys, and fail if a rule is broken."""
-    rules = broken_rules(Warehouse(spark, args.warehouse)).collect()
+    rules = broken_rules(StarTables.of(Warehouse(spark, args.warehouse))).collect()
     for rule in rules:
         print(f"{rule.dimension_name} {rule.rule}: {rule.breaches} of {rule.checked}")
     if any(rule.breaches for rule in rules):

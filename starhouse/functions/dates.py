@@ -26,6 +26,12 @@ def key_date(key: str) -> Column:
     return F.expr(f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)")
 
 
+def try_key_date(key: str) -> Column:
+    """Like :func:`key_date` for a number that may be damaged: null unless its eight digits are a real day."""
+    spelled = f"concat_ws('-', {key} div 10000, {key} div 100 % 100, {key} % 100)"
+    return F.when(F.col(key).between(10000101, 99991231), F.expr(f"try_cast({spelled} AS date)"))
+
+
 def end_before(next_start: Column) -> Column:
     """The last day of a period: the day before the next one starts, or the open end if none does."""
     return F.coalesce(F.date_sub(next_start, 1), F.lit(OPEN_END))

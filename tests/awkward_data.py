@@ -42,6 +42,8 @@ def write_awkward_tables(folder: Path, seed: int = 11) -> None:
     maker = _Maker(random.Random(seed))
     for name, rows in maker.tables().items():
         pq.write_table(arrow_table(INPUT_TABLES[name], rows), folder / f"{name}.parquet")
+    for name, table in damaged_star(random.Random(seed)).items():
+        pq.write_table(table, folder / f"{name}.parquet")
     files = awkward_files(seed)
     packed = pa.table({"file_path": list(files), "file_text": list(files.values())})
     pq.write_table(packed, folder / "extract_files.parquet")
@@ -51,6 +53,34 @@ def awkward_files(seed: int = 11) -> dict[str, str]:
     return _Maker(random.Random(seed)).files()
 
 
+def damaged_star(chance: random.Random) -> dict[str, pa.Table]:
+    """A warehouse whose keys are lost, shared, repeated and far apart, and whose sales point anywhere."""
+    keys, ids, days = [*range(2, 40), *range(3 * 10**9, 3 * 10**9 + 5)], [None, 1, 1, 1, 2, 3, 4], [None, *DAYS]
+    day_keys = [int(f"{day:%Y%m%d}") for day in DAYS]
+
+    def table(size: int, **values: list | pa.Array) -> pa.Table:
+        columns = {name: pa.array(some).take(chance.choices(range(len(some)), k=size)) for name, some in values.items()}
+        return pa.table(columns).take([*range(size), *range(size // 8), 0])
+
+    parties = dict(party_key=keys, dimension_name=["customer", "supplier"], party_id=ids, party_name=[None, *TEXTS])
+    items = dict(stock_item_key=keys, stock_item_id=ids, brand=[None, *TEXTS])
+    return {
+        "stored_parties": table(90, **parties, valid_from_date=days, load_date=[*DAYS[2:], *DAYS[2:3] * 4]),
+        "stored_stock_items": table(40, **items, valid_from_date=days),
+        "stored_dates": pa.table({"date_key": day_keys, "calendar_date": DAYS}).take([0, 0, 1, 3, 4, 5, 8]),
+        "stored_sales": table(
+            600,
+            order_line_id=[*range(2**33, 2**33 + 600)],
+            order_id=ids,
+            order_date_key=[None, 0, -1, 20200230, 20201301, 10**12, *day_keys * 3],
+            **dict.fromkeys(["customer_key", "stock_item_key", "supplier_key"], [None, -1, 0, 1, 10**10, *keys]),
+            quantity=pa.array([None, -3, 0, 7, 2**31 - 1], pa.int32()),
+            unit_price=[None, Decimal("0.00"), Decimal("2.50"), Decimal("9999.99")],
+            sales_order_path_date=DAYS,
+        ),
+    }
+
+
 class _Maker:
     def __init__(self, chance: random.Random):
         self.chance = chance

@@ -17,6 +17,7 @@ from starhouse.sources.schemas import DAILY_TABLES
 from starhouse.warehouse import queries, repairs
 from starhouse.warehouse.current_suppliers import current_suppliers_table, merge_supplier_changes
 from starhouse.warehouse.loads import pending_days
+from starhouse.warehouse.star_tables import StarTables
 from tests.builders import data_files, inputs_of
 from tests.comparison import assert_same_rows, assert_same_star, run_sql
 
@@ -110,7 +111,7 @@ def test_the_audit_finds_a_batch_that_was_withdrawn_without_a_reload(loaded):
     withdrawn = facts_per_version(loaded.warehouse, CUSTOMER).where(F.col("load_date") == BUSY_DAY).collect()
     versions.replace(versions.read().limit(0), BUSY_DAY)
     assert_same_rows(
-        broken_rules(loaded.warehouse).where("breaches > 0").select("rule", "breaches"),
+        broken_rules(StarTables.of(loaded.warehouse)).where("breaches > 0").select("rule", "breaches"),
         [("key_gap", len(withdrawn)), ("dangling_key", sum(version.fact_count for version in withdrawn))],
     )
 
@@ -185,7 +186,7 @@ def test_the_audit_finds_missing_items_and_days(loaded, complete):
     loaded.warehouse.store("dim_stock_items", complete.table("dim_stock_items").where("stock_item_key != 1"))
     facts = complete.facts.read()
     assert_same_rows(
-        broken_rules(loaded.warehouse).where("breaches > 0").drop("checked"),
+        broken_rules(StarTables.of(loaded.warehouse)).where("breaches > 0").drop("checked"),
         [
             ("date", "dangling_key", facts.where("order_date_key > 20210000").count()),
             ("stock_item", "dangling_key", facts.where("stock_item_key = 1").count()),
