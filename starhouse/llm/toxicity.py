@@ -3,8 +3,9 @@
 The *terms* of a restored text are its words and their first letters, which stand in for stems. A word or stem that
 the text dwells on is one more term, since a passing use may be harmless where a frequent one is not. A lexicon gives
 each term the chance that it alone makes a document toxic. It is fitted as a noisy-or, in which terms compete to
-explain a label, so a harmless word gets no blame for the insult beside it. A logistic curve then turns the
-strength and density of a text's terms into its score.
+explain a label, so a harmless word gets no blame for the insult beside it. Insults that come in company would
+excuse each other in the same way, so a term keeps at least the strength that its own record proves. A logistic curve
+then turns the strength and density of a text's terms into its score.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ _DWELLING_SHARE = 0.004
 # A term is a suspect if this many standard deviations more of its documents are toxic than chance would have.
 _SUSPICION = 3.0
 
+# The lead, in standard deviations, that an even split of toxic and clean documents exceeds one time in twenty.
+_LUCKY_LEAD = 1.645
+
 _FOLDS = 5
 
 # Until labels say otherwise, a text without terms is clean and one sure term makes it toxic.
@@ -165,7 +169,8 @@ def _suspects_by_document(bags: DataFrame, limit: int, per_document: int) -> Dat
 def _noisy_or(bags: _Bags, toxic: np.ndarray, chosen: np.ndarray, size: int) -> np.ndarray:
     """Fit the strengths of terms 0 to ``size`` to the ``chosen`` documents, by expectation-maximisation.
 
-    Half a document of blame is forgiven each term, which clears those that only ever shared the blame.
+    Half a document of blame is forgiven each term, which clears those that only ever shared the blame. No term ends
+    below the lead of its toxic documents over its clean ones, less what luck could explain, as a share of both.
     """
     lengths = np.diff(bags.offsets)
     terms, offsets, toxic = bags.terms[np.repeat(chosen, lengths)], offsets_of(lengths[chosen]), toxic[chosen]
@@ -173,11 +178,12 @@ def _noisy_or(bags: _Bags, toxic: np.ndarray, chosen: np.ndarray, size: int) ->
     documents = np.bincount(terms, minlength=size) + 1.0
     terms, owner = terms[toxic[owner] > 0], owner[toxic[owner] > 0]
     strengths = np.bincount(terms, toxic[owner], size) / documents
+    proven = 2 * strengths - (documents - 1 + _LUCKY_LEAD * np.sqrt(documents - 1)) / documents
     for forgiven in np.minimum(np.linspace(0, 1, 60), 0.5):
         explained = 1 - 0.995 * np.exp(np.bincount(owner, np.log1p(-strengths)[terms], len(toxic)))
         blame = strengths * np.bincount(terms, (toxic / explained)[owner], size)
         strengths = np.maximum(blame - forgiven, 0) / documents
-    return strengths
+    return np.maximum(strengths, proven)
 
 
 def _fit_curve(bags: _Bags, toxic: np.ndarray, size: int) -> np.ndarray:

@@ -95,6 +95,14 @@ def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
     assert model.score(documents(spark, ["1D10T"]), with_restored=True).first().restored == "idiot"
 
 
+def test_insults_that_were_only_seen_beside_another_are_known_without_it(spark):
+    insults = {0: "idiot", 5: "idiot stupid worthless"}
+    docs = documents(spark, [f"{prose(number, 60)} {insults.get(number % 10, '')}" for number in range(300)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    toxic, clean = model.score(documents(spark, [f"{prose(300, 60)} stupid worthless", prose(300, 60)])).collect()
+    assert toxic.score > 0.5 > clean.score
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert model.score(documents(spark, ["1diot"])).first().score < 0.5
@@ -105,5 +113,5 @@ def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     scores = queries.toxicity_scores(spark, medium_dir)
     held_out = scores.where("held_out").join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
     recalls = dict(held_out.groupBy("toxic").agg(F.avg(F.expr("int(predicted = toxic)"))).collect())
-    assert recalls[0] >= 0.98 and recalls[1] >= 0.6
+    assert recalls[0] >= 0.98 and recalls[1] >= 0.85
     assert scores.count() == queries.read_table(spark, medium_dir, "documents").count()
