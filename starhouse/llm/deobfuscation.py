@@ -3,11 +3,15 @@
 A writer may swap letters for look-alikes (``h3ll0``), space them out (``h e l l o``, ``hel.lo``) or repeat them
 (``helloooo``). Each such character has a few readings, and each reading a cost. Together they form a lattice, and
 the Viterbi algorithm finds its cheapest path under those costs and a character model of the corpus' own words.
-A word without such characters has only one path and is not searched.
+A word without such characters has only one path and is not searched. Neither are disguises with a single reading,
+such as invisible characters and styled letters, which are simply undone.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,6 +28,10 @@ LOOK_ALIKES = {
 }
 SEPARATORS = " .-_"
 
+# Signs that space a word out if they alternate with its letters, and those that stress it if doubled at its edge.
+SPACERS = "#*+,/:;=\\^|~"
+EMPHASIS = "!*"
+
 # Costs in nats of: reading a look-alike as a letter; as itself, at the edge of a word and inside one;
 # dropping a separator; and dropping the second of two equal characters, and any but the first of more.
 _SWAP, _EDGE_SYMBOL, _INNER_SYMBOL, _JOIN, _DOUBLE, _STRETCH = 3.0, 2.0, 7.0, 0.5, 6.0, 0.0
@@ -37,9 +45,13 @@ _BACK_OFF = 8.0
 
 # Character classes by code point; anything beyond the first plane is read as its last entry.
 _PLANE = 1 << 16
-_LETTER, _LOOK_ALIKE, _SEPARATOR = 1, 2, 4
+_LETTER, _LOOK_ALIKE, _SEPARATOR, _SPACER, _EMPHASIS = 1, 2, 4, 8, 16
+_GLYPH = _LETTER | _LOOK_ALIKE
 _BREAK = ord(" ")
 
+# Styled and invisible characters lie from here on, except for the soft hyphen.
+_STYLED_FROM, _SOFT_HYPHEN = 0x2000, 0xAD
+
 
 def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     points = np.arange(_PLANE)
@@ -47,6 +59,8 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     kinds = letter * np.uint8(_LETTER)
     kinds[[*map(ord, LOOK_ALIKES)]] |= _LOOK_ALIKE
     kinds[[*map(ord, SEPARATORS)]] |= _SEPARATOR
+    kinds[[*map(ord, SPACERS)]] |= _SPACER
+    kinds[[*map(ord, EMPHASIS)]] |= _EMPHASIS
     symbols = np.where(letter, np.where(points < 256, points, 128 + points % 128), _BREAK).astype(np.uint8)
     rows = np.zeros(_PLANE, np.uint8)
     rows[[*map(ord, LOOK_ALIKES)]] = np.arange(len(LOOK_ALIKES)) + 1
@@ -68,17 +82,18 @@ class Restorer:
 
     def restore(self, texts: Texts) -> Texts:
         """The most likely plain spelling of each text, in lower case."""
-        points = _code_points(texts)
+        points = _unstyled(_code_points(texts))
         kinds = _KINDS.take(points, mode="clip")
-        # No word has a letter three times in a row, so a longer run reads like one of three.
-        echo = ~run_starts(points) & (kinds & _LETTER > 0)
-        surplus = echo & np.roll(echo, 1) & np.roll(echo, 2)
-        points, kinds = points[~surplus], kinds[~surplus]
+        needed = ~_padding(points, kinds)
+        points, kinds = points[needed], kinds[needed]
+        kinds[_emphasis(kinds)] = 0
 
-        glyph = kinds & (_LETTER | _LOOK_ALIKE) > 0
+        glyph = kinds & _GLYPH > 0
         between = np.roll(glyph, 1) & np.roll(glyph, -1)
         spaced_out = ~np.roll(glyph, 2) & ~np.roll(glyph, -2)
         joint = (kinds == _SEPARATOR) & between & (spaced_out | (points != _BREAK))
+        signs = np.flatnonzero(between & (kinds & _SPACER > 0))
+        joint[signs] = (points.take([signs - 2, signs + 2], mode="wrap") == points[signs]).any(axis=0)
         echo = ~run_starts(points) & glyph
         stretched = echo & (np.roll(echo, 1) | np.roll(echo, -1))
 
@@ -93,7 +108,7 @@ class Restorer:
         swaps = _READINGS[_READING_ROW[points[at]]]
         readings = np.column_stack([points[at], np.zeros_like(points[at]), swaps])
         costs = np.empty(readings.shape, np.float32)
-        costs[:, 0] = np.where(kinds[at] == _LOOK_ALIKE, np.where(between[at], _INNER_SYMBOL, _EDGE_SYMBOL), 0)
+        costs[:, 0] = (kinds[at] & _GLYPH == _LOOK_ALIKE) * np.where(between[at], _INNER_SYMBOL, _EDGE_SYMBOL)
         costs[:, 1] = np.select([joint[at], stretched[at], echo[at]], [_JOIN, _STRETCH, _DOUBLE], np.inf)
         costs[:, 2:] = np.where(swaps, np.float32(_SWAP), np.float32(np.inf))
         points[at] = self.viterbi(readings, costs, np.append(np.flatnonzero(within % _LATTICE_LENGTH == 0), len(at)))
@@ -157,6 +172,47 @@ def _code_points(texts: Texts) -> np.ndarray:
     return np.frombuffer(pc.utf8_lower(decoded).as_py().encode("utf-32-le"), "<u4")
 
 
+def _unstyled(points: np.ndarray) -> np.ndarray:
+    """Turn wide, bold, circled and like characters into plain ones, and drop the invisible ones."""
+    at = np.flatnonzero((points >= _STYLED_FROM) | (points == _SOFT_HYPHEN))
+    if not len(at):
+        return points
+    distinct, which = np.unique(points[at], return_inverse=True)
+    points = points.copy()
+    points[at] = np.array([*map(_plain, distinct.tolist())])[which]
+    return points[points != 0]
+
+
+@cache
+def _plain(point: int) -> int:
+    if unicodedata.category(chr(point)) == "Cf":
+        return 0
+    folded = unicodedata.normalize("NFKC", chr(point)).lower()
+    return ord(folded) if len(folded) == 1 and folded.isascii() else point
+
+
+def _padding(points: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Mark what adds no reading: a letter's repeats beyond three, and the surplus of wide gaps in a spaced-out word."""
+    echo = ~run_starts(points) & (kinds & _LETTER > 0)
+    padding = echo & np.roll(echo, 1) & np.roll(echo, 2)
+
+    glyph = kinds & _GLYPH > 0
+    lone = glyph & ~np.roll(glyph, 1) & ~np.roll(glyph, -1)
+    starts, ends = true_spans(kinds == _SEPARATOR)
+    gaps = lone[starts - 1] & lone[ends]
+    starts, ends = starts[gaps], ends[gaps]
+    in_a_row = (starts - 1 == np.roll(ends, 1)) | (ends + 1 == np.roll(starts, -1))
+    padding[ranges(starts[in_a_row], (ends - starts - 1)[in_a_row])] = True
+    return padding
+
+
+def _emphasis(kinds: np.ndarray) -> np.ndarray:
+    """The places of signs that stand for no letter, since two or more of them begin or end a word."""
+    starts, ends = true_spans(kinds & _EMPHASIS > 0)
+    outer = (ends - starts > 1) & ((kinds[starts - 1] & _GLYPH == 0) | (kinds[ends] & _GLYPH == 0))
+    return ranges(starts[outer], (ends - starts)[outer])
+
+
 def _from_code_points(points: np.ndarray, like: Texts) -> Texts:
     """A block of the characters, cut at the same line feeds as ``like``."""
     data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)

@@ -7,6 +7,8 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starhouse.llm import queries
@@ -32,6 +34,14 @@ DISGUISES = {
     "worthlesssss": "worthless",
     "c r é t i n": "crétin",
     "CRÉÉÉTIN": "crétin",
+    "i*d*i*o*t": "idiot",
+    "s/t/u/p/1/d": "stupid",
+    "s,t,u,p,i,d": "stupid",
+    "i  d  i  o  t": "idiot",
+    "s - t - u - p - i - d": "stupid",
+    "id\u200bi\u00adot": "idiot",
+    "ＳＴＵＰ１Ｄ": "stupid",
+    "𝐈𝐝𝐢𝐨𝐭": "idiot",
 }
 
 
@@ -58,9 +68,16 @@ def test_disguises_are_undone(model):
 
 def test_plain_text_numbers_and_punctuation_stay(model):
     texts = [prose(1000, 2000), "bako! tine!!\n\n2024, $15 - 3.14 | ra", "", "漢字 🙂"]
+    texts += ["**bako** ***tine***", "bako/tine,ra  and   so", " a", "a  b", "*", "!!"]
     assert restored(model.restorer, [*texts, None]) == [*texts, ""]
 
 
+@settings(max_examples=150, deadline=None)
+@given(texts=st.lists(st.text("aidot1$!*/,. -\n\0\u200b\u2028ｉé", max_size=14), min_size=1, max_size=4))
+def test_a_text_is_restored_alike_whatever_shares_its_block(model, texts):
+    assert restored(model.restorer, texts) == [restored(model.restorer, [text])[0] for text in texts]
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     def cost(letters: str) -> float:
         padded = f"    {letters} ".encode() if letters else b""
