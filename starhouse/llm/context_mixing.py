@@ -1,7 +1,7 @@
 """A byte-level language model that predicts one bit at a time by logistic context mixing.
 
 Bytes are spelled as hexadecimal digits, the commonest bytes with a single digit, and each digit as four bits.
-Four predictors look up, under a hash of their context, how often each bit was 0 and 1 in the training corpus.
+Four predictors look up how often each bit was 0 and 1 after their context in the training corpus.
 A gate selects a mixer, which adds their log-odds by weight, and an adaptive map, which refines the sum. Both
 learn online from the part of a text that is already scored, and start afresh with every text, so a score never
 depends on how the corpus is partitioned. The design follows Mahoney, "Adaptive Weighing of Context Models for
@@ -10,15 +10,21 @@ Lossless Data Compression" (2005).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import batched, product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starhouse.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from starhouse.llm import events
+from starhouse.llm.arrays import combine, mix, offsets_of, ranges
 from starhouse.llm.counting import hashed_counts
-from starhouse.llm.texts import Texts, eight_bytes, map_texts
+from starhouse.llm.tables import stage
+from starhouse.llm.texts import Texts, eight_bytes, spread, text_blocks
 
 # Three predictors see this many bytes back. The fourth sees the current word, up to eight bytes of it.
 _ORDERS = (2, 4, 6)
@@ -46,68 +52,134 @@ _SIGNS = np.array([*product([1, -1], repeat=4), [0] * 4], np.float32)
 # Log-odds are stored in one byte, in units of this size.
 _UNIT = 1 / 12
 
-_UNUSED = 0xFFFF
+# Texts are scored in bundles of about this size, each of which asks for the odds of its distinct events once.
+_BUNDLE_BYTES = 1 << 24
 
-# A hash of the digits before each code entry, within its byte.
-_SPELLING_HASHES = np.repeat(mix(np.arange(1, 21)), 16)
+# Many bundles are scored in this many waves. Each frees its shuffle files before the next begins.
+_WAVES = 2
+
+# By a byte's rank: its digits as 16 bits, and which of those four digits it uses. The 15 commonest bytes are spelled
+# with one digit, the next 15 with an F and a digit, and the rest with FF and two, so spellings ascend with the rank.
+_SPELLINGS = np.concatenate([np.arange(15) << 12, 0xF000 | np.arange(15) << 8, 0xFF00 | np.arange(226)])
+_USED = np.arange(4) < np.repeat([1, 2, 4], [15, 15, 226])[:, None]
+_DIGITS = (_SPELLINGS[:, None] >> [12, 8, 4, 0] & 15).astype(np.uint8)
+_BIT_SIGNS = _SIGNS[_DIGITS].reshape(256, 16).astype(np.int8)
+
+# By bit and rank: the last rank that is spelled alike before that bit and has a 0 there.
+_LAST_ZERO = np.array(
+    [np.searchsorted(_SPELLINGS, (_SPELLINGS >> after | 1) << after) - 1 for after in reversed(range(16))], np.uint8
+)
 
 
 class ContextMixer:
     """Learns its counts from all of ``docs``; null texts are empty, and repeated ones count each time.
 
-    Each predictor has ``2 ** table_bits`` contexts of 32 bytes, whatever the corpus; those tables are broadcast.
+    Every context that occurs has counts of its own. They are stored in shards, of which there are enough to expect
+    at most ``16 << table_bits`` counts per predictor in each. The number does not change the result.
     With no documents at all, every bit is a fair coin.
     """
 
     def __init__(self, docs: DataFrame, table_bits: int = 18, text: str = "text"):
-        code = _digit_code(hashed_counts(docs, text, lambda texts: [texts.data], 256))
+        byte_counts = hashed_counts(docs, text, lambda texts: [texts.data], 256)
+        ranks = np.argsort(np.argsort(-byte_counts, kind="stable")).astype(np.uint8)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        shards = max(-(-int(byte_counts.sum()) // (16 << table_bits)), cores)
 
-        def cells(texts: Texts) -> list[np.ndarray]:
-            digits, history, depth, _ = _digits(texts, code)
-            return [(context << 4) + (digits & 15) for context in _contexts(digits, history, depth, table_bits)]
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return events.partial_counts((_events(texts, ranks) for texts, _ in text_blocks(batches)), shards)
 
-        table = hashed_counts(docs, text, cells, _PREDICTORS << table_bits + 4, _log_odds)
-        self._code, self._table_bits = code, table_bits
-        self._table = docs.sparkSession.sparkContext.broadcast(table.view(np.uint32))
+        partial = spread(docs.select(F.col(text).cast("string").alias("text"))).mapInArrow(count, events.COUNTS)
+        self._ranks, self._shards, self._counts = ranks, shards, events.total_counts(partial, shards)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
         """Return ``keep``, the ``bits`` that each whole text and its end cost, and its ``bits_per_byte``.
 
         The end counts as a byte, so a null or empty text has a score too. Other columns are ignored.
         """
+        ranks, shards, results = self._ranks, self._shards, StructType.fromDDL("bits double, bits_per_byte double")
+        kept = [column for column in keep if not isinstance(column, str) or column not in results.names]
+        source = spread(docs.select(F.col(text).cast("string").alias("text"), F.struct(*kept).alias("_kept")))
+        schema = StructType([source.schema["_kept"], *results])
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in events.rows_of(batches):
+                asked = _distinct_events((texts for texts, _ in _blocks(row["data"])), ranks)
+                yield events.questions(row["bundle"], asked, shards)
+
+        def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = {row["shard"]: row["data"] for row in events.rows_of(batches)}
+            bundle = parts.pop(None)
+            odds = _Odds(_distinct_events((texts for texts, _ in _blocks(bundle)), ranks), parts, shards)
+            for texts, rows in _blocks(bundle):
+                bits = _bits(texts, ranks, odds)
+                yield pa.record_batch([rows["_kept"], bits, bits / np.diff(texts.offsets)], schema.names)
+
+        def scored(wave: DataFrame) -> DataFrame:
+            both = self._answers(wave.mapInArrow(ask, events.QUESTIONS)).unionByName(wave, allowMissingColumns=True)
+            return stage(both.repartition(2 * count + 1, "bundle").groupBy("bundle").applyInArrow(costs, schema))
+
+        # Stored, so that the answers meet the very texts that asked for them, even if a task is run again.
+        bundles = source.mapInArrow(_bundles, "data binary")
+        bundles = stage(bundles.withColumn("bundle", F.monotonically_increasing_id()))
+        count = bundles.count()
+        waves = _WAVES if count > 2 * _WAVES * docs.sparkSession.sparkContext.defaultParallelism else 1
+        parts = [scored(bundles.where(F.pmod(F.xxhash64("bundle"), waves) == wave)) for wave in range(waves)]
+        return reduce(DataFrame.union, parts).select("_kept.*", *results.names)
+
+    def bits(self, texts: Texts) -> np.ndarray:
+        """The cost of each text of a block. This runs a Spark job, so it cannot be called from a task."""
+        asked = _distinct_events([texts], self._ranks)
+        questions = pa.table(events.questions(0, asked, self._shards))
+        answers = self._answers(self._counts.sparkSession.createDataFrame(questions)).collect()
+        return _bits(texts, self._ranks, _Odds(asked, {row.shard: row.data for row in answers}, self._shards))
 
-        def costs(texts: Texts) -> list[np.ndarray]:
-            bits = self.bits(texts)
-            return [bits, bits / np.diff(texts.offsets)]
+    def _answers(self, questions: DataFrame) -> DataFrame:
+        return events.answers(self._counts, questions, self._shards, _responder)
 
-        return map_texts(docs, text, keep, costs, "bits double, bits_per_byte double")
 
-    def bits(self, texts: Texts) -> np.ndarray:
-        """The cost of each text of a block.
+class _Odds:
+    """The log-odds that the shards have sent for the ``asked`` events: a byte for each bit of up to four digits."""
 
-        The digits of one text and gate learn only from each other, so they form a *lane* of their own. All lanes
-        are scored side by side, one stride of each at a time.
-        """
-        digits, history, depth, offsets = _digits(texts, self._code)
-        gates = np.minimum(depth >> 1, _GATES - 1)
-        members = [np.flatnonzero(gates == gate) for gate in range(_GATES)]
-        lengths = np.concatenate([np.diff(np.searchsorted(places, offsets)) for places in members])
-        longest_first = np.argsort(-lengths, kind="stable")
-        firsts, lengths = offsets_of(lengths)[longest_first], lengths[longest_first]
-        members, learner = np.concatenate(members), _Learner(len(lengths))
-        for start in range(0, lengths[0], _STRIDE):
-            running, places = np.count_nonzero(lengths > start), np.arange(start, start + _STRIDE)
-            for first in range(0, running, _LANES_AT_ONCE):
-                lanes = slice(first, min(first + _LANES_AT_ONCE, running))
-                source = members.take(firsts[lanes, None] + places, mode="clip")
-                entries = digits.take(source)
-                contexts = _contexts(entries, history.take(source), depth.take(source), self._table_bits)
-                inputs = self._table.value.take((contexts << 3) + (entries >> 1 & 7)).view(np.int8)
-                # Past its end, a lane reads the blank digit.
-                signs = _SIGNS.take(np.where(places < lengths[lanes, None], entries & 15, 16), axis=0)
-                learner.step(lanes, inputs.astype(np.float32).swapaxes(0, 1), signs.reshape(len(source), -1))
-        blanks = 4 * (-lengths % _STRIDE)
-        return np.bincount(longest_first % len(texts), learner.bits - blanks)
+    def __init__(self, asked: np.ndarray, answers: dict[int, bytes], shards: int):
+        self._index, self._odds = events.Index(asked), np.zeros((len(asked), 4), np.uint32)
+        for shard, at in events.by_shard(asked, shards):
+            ranks, odds = asked[at].astype(np.uint8), np.zeros((len(at), 4), np.uint32)
+            odds[_USED.take(ranks, axis=0)] = events.unpacked(answers[shard], np.uint32)
+            self._odds[at] = _turned(odds, ranks)
+
+    def of(self, seen: np.ndarray, event: np.ndarray, digit: np.ndarray) -> np.ndarray:
+        """The four log-odds, as one number, of each pair of an ``event`` among those ``seen`` and a ``digit``."""
+        return self._odds.take((self._index.find(seen) << 2).take(event) + digit)
+
+
+def _bits(texts: Texts, ranks: np.ndarray, known: _Odds) -> np.ndarray:
+    """The cost of each text of a block.
+
+    The digits of one text and gate learn only from each other, so they form a *lane* of their own. All lanes
+    are scored side by side, one stride of each at a time.
+    """
+    rank, history, depth = _bytes(texts, ranks)
+    used = np.flatnonzero(_USED.take(rank, axis=0))
+    byte, digit, digits = used >> 2, used & 3, _DIGITS.take(rank, axis=0).take(used)
+    odds = np.stack([known.of(seen, byte, digit) for seen in _in_context(rank, history, depth)])
+
+    gates, offsets = np.minimum(depth >> 1, _GATES - 1).take(byte), np.searchsorted(byte, texts.offsets)
+    members = [np.flatnonzero(gates == gate) for gate in range(_GATES)]
+    lengths = np.concatenate([np.diff(np.searchsorted(places, offsets)) for places in members])
+    longest_first = np.argsort(-lengths, kind="stable")
+    firsts, lengths = offsets_of(lengths)[longest_first], lengths[longest_first]
+    members, learner = np.concatenate(members), _Learner(len(lengths))
+    for start in range(0, lengths[0], _STRIDE):
+        running, places = np.count_nonzero(lengths > start), np.arange(start, start + _STRIDE)
+        for first in range(0, running, _LANES_AT_ONCE):
+            lanes = slice(first, min(first + _LANES_AT_ONCE, running))
+            source = members.take(firsts[lanes, None] + places, mode="clip")
+            inputs = odds.take(source, axis=1).view(np.int8)
+            # Past its end, a lane reads the blank digit.
+            signs = _SIGNS.take(np.where(places < lengths[lanes, None], digits.take(source), 16), axis=0)
+            learner.step(lanes, inputs.astype(np.float32).swapaxes(0, 1), signs.reshape(len(source), -1))
+    blanks = 4 * (-lengths % _STRIDE)
+    return np.bincount(longest_first % len(texts), learner.bits - blanks)
 
 
 class _Learner:
@@ -138,25 +210,26 @@ class _Learner:
         corrections += _MAP_RATE * (gradient - gradient[:, ::-1])
 
 
-def _digit_code(byte_counts: np.ndarray) -> np.ndarray:
-    """Spell the 15 commonest bytes with one digit, the next 15 with an F and a digit, and the rest with FF and two.
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather whole rows into bundles, each of which is one compressed Arrow stream."""
+    blocks = (rows for _, rows in text_blocks(batches))
+    for rows in blocks:
+        sink, size = pa.BufferOutputStream(), 0
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+            while rows is not None:
+                stream.write_batch(rows)
+                size += rows.nbytes
+                rows = next(blocks, None) if size < _BUNDLE_BYTES else None
+        yield pa.record_batch({"data": [sink.getvalue().to_pybytes()]})
 
-    Each byte gets four 16-bit entries: a digit, and above it a number that stands for the digits before it.
-    """
-    code = np.full((256, 4), _UNUSED, np.uint16)
-    for rank, byte in enumerate(np.argsort(-byte_counts, kind="stable")):
-        escapes, (high, low) = min(rank // 15, 2), divmod(rank - 30, 16)
-        ending = [(escapes, rank % 15)] if escapes < 2 else [(2, high), (3 + high, low)]
-        spelling = [*((before, 15) for before in range(escapes)), *ending]
-        code[byte, : len(spelling)] = [before << 4 | digit for before, digit in spelling]
-    return code
 
+def _blocks(bundle: bytes) -> Iterator[tuple[Texts, pa.RecordBatch]]:
+    return text_blocks(pa.ipc.open_stream(bundle, options=pa.ipc.IpcReadOptions(use_threads=False)))
 
-def _digits(texts: Texts, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each digit: its code entry, the eight bytes before its own, and how many of those are in its word.
 
-    The offsets of each text's digits come last.
-    """
+def _bytes(texts: Texts, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte: its rank, the eight bytes before it, and how many of those are in its word."""
     data = np.concatenate([np.zeros(8, np.uint8), texts.data])
     data[texts.offsets[1:] + 7] = _END
     history = eight_bytes(data)[:-1].copy()
@@ -169,33 +242,79 @@ def _digits(texts: Texts, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     for back in range(1, 9):
         unbroken &= inside[8 - back : -back]
         depth += unbroken.view(np.uint8)
+    return ranks.take(data[8:]), history, depth
+
+
+def _in_context(rank: np.ndarray, history: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """For each predictor, the event of each byte: the kind of its context, up to six bytes of that, and its rank.
+
+    Seven or eight bytes of a word do not fit, and are named by a set top bit and a hash of 55 bits.
+    """
+    seen = np.empty((_PREDICTORS, len(rank)), np.uint64)
+    for row, length in zip(seen, (*_ORDERS, depth)):
+        np.right_shift(history, 64 - 8 * length, out=row)
+    long = np.flatnonzero(depth > 6)
+    hashes = combine(mix(seen[-1, long]), depth[long])
+    seen <<= 8
+    for row, kind in zip(seen, (*range(len(_ORDERS)), len(_ORDERS) + depth)):
+        row |= np.uint64(kind) << 56
+    seen[-1, long] = hashes << 8 | 1 << 63
+    seen |= rank.astype(np.uint64)
+    return seen
+
+
+def _events(texts: Texts, ranks: np.ndarray) -> np.ndarray:
+    return _in_context(*_bytes(texts, ranks))
+
+
+def _distinct_events(blocks: Iterable[Texts], ranks: np.ndarray) -> np.ndarray:
+    found = [np.zeros(0, np.uint64)] * _PREDICTORS
+    for some in batched(blocks, 8):
+        more = [[*map(events.distinct, _events(texts, ranks))] for texts in some]
+        for predictor in reversed(range(_PREDICTORS)):
+            found[predictor] = events.distinct(np.concatenate([found[predictor], *(rows.pop() for rows in more)]))
+    # The events of each predictor sort after those of the one before.
+    return np.concatenate(found)
+
+
+def _responder(counted: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray], bytes]:
+    """Answers with the log-odds of each used digit. Those of the ``counted`` events are worked out only once."""
+    totals = offsets_of(counts)
+    # A last event that is greater than all others ends every search.
+    listed = np.append(counted, ~np.uint64(0))
+    ready = _log_odds(counted, totals, listed)
+
+    def answer(asked: np.ndarray) -> bytes:
+        places = np.searchsorted(listed, asked)
+        odds, unseen = ready.take(places, axis=0), np.flatnonzero(listed[places] != asked)
+        odds[unseen] = _log_odds(counted, totals, asked[unseen])
+        ranks = asked.astype(np.uint8)
+        return events.packed(_turned(odds, ranks)[_USED.take(ranks, axis=0)])
 
-    entries = code.view(np.uint64).ravel().take(data[8:]).view(np.uint16)
-    used = np.flatnonzero(entries != _UNUSED)
-    byte = used >> 2
-    return entries.take(used), history.take(byte), depth.take(byte), np.searchsorted(byte, texts.offsets)
+    return answer
 
 
-def _contexts(digits: np.ndarray, history: np.ndarray, depth: np.ndarray, table_bits: int) -> np.ndarray:
-    """For each predictor, the number of each digit's context among those of all predictors."""
-    spelled, contexts = _SPELLING_HASHES.take(digits), np.empty((_PREDICTORS, *digits.shape), np.uint64)
-    for predictor, (context, seen) in enumerate(zip(contexts, (*_ORDERS, depth))):
-        np.right_shift(history, 64 - 8 * seen, out=context)
-        context += spelled
-        context *= GOLDEN
-        context >>= 64 - table_bits
-        context += predictor << table_bits
-    return contexts.view(np.int64)
+def _turned(odds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Turn the log-odds of a 0 into those of the bit that came, which compress better, or back again."""
+    return (odds.view(np.int8) * _BIT_SIGNS.take(ranks, axis=0)).view(np.uint32)
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """Turn the 16 digit counts of each context into 32 bytes.
+def _log_odds(counted: np.ndarray, totals: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """For each digit of each asked event, four bytes: the log-odds of a 0 at each bit, given the bits before it.
 
-    For each value of a digit's first three bits, they hold the log-odds of a 0 at each of its four bits, given the
-    bits before that one. One lookup thus serves a whole digit.
+    The ``counted`` events that share a context and those bits lie side by side, so the running ``totals`` of their
+    counts give the zeros and the ones. Where there are none, the odds are even.
     """
-    odds = []
-    for bit in range(4):
-        zeros, ones = (counts.reshape(-1, 2, 8 >> bit).sum(axis=2) + 0.4).T
-        odds.append(np.repeat(np.log(zeros / ones), 8 >> bit))
-    return np.rint(np.stack(odds, axis=1) / _UNIT).clip(-127, 127).astype(np.int8).ravel().view(np.uint16)
+    odds, at = np.zeros((len(asked), 16), np.int8), np.arange(len(asked))
+    contexts, ranks = asked >> 8 << 8, asked.astype(np.uint8)
+    first, last = np.searchsorted(counted, contexts), np.searchsorted(counted, contexts | 0xFF, "right")
+    for bit, last_zero in enumerate(_LAST_ZERO):
+        if bit % 4 == 0:
+            going = (first < last) & _USED[ranks, bit // 4]
+            at, contexts, ranks, first, last = at[going], contexts[going], ranks[going], first[going], last[going]
+        split = last_zero.take(ranks)
+        middle = np.searchsorted(counted, contexts | split, "right")
+        zeros, ones = totals[middle] - totals[first] + 0.4, totals[last] - totals[middle] + 0.4
+        odds[at, bit] = np.rint(np.log(zeros / ones) / _UNIT).clip(-127, 127)
+        first, last = np.where(ranks > split, middle, first), np.where(ranks > split, last, middle)
+    return odds.view(np.uint32)

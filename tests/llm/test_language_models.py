@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.llm import queries, sql
+from starhouse.llm import context_mixing, queries, sql
 from starhouse.llm.context_mixing import ContextMixer
 from starhouse.llm.texts import Texts
 from starhouse.llm.unigrams import unigram_scores
@@ -53,6 +53,46 @@ def test_a_score_depends_on_nothing_but_the_text(spark, model):
     assert all(0 < row.bits_per_byte < 100 for row in scored) and alone[0] == alone[1]
 
 
+def test_the_size_of_a_shard_and_the_partitions_change_no_score(spark):
+    training = documents(spark, [prose(seed, 400) for seed in range(10)])
+    texts = [*ODD_TEXTS, *(prose(seed, 400) for seed in range(4 * spark.sparkContext.defaultParallelism))]
+    docs = documents(spark, texts).repartitionByRange(len(texts), "doc_id")
+    small = ContextMixer(training, table_bits=6).score(docs).orderBy("doc_id")
+    large = ContextMixer(training.coalesce(1)).bits(block(texts))
+    assert [row.bits for row in small.collect()] == pytest.approx(large, rel=1e-5)
+
+
+def test_each_predictor_gives_the_odds_of_a_plain_count(spark, monkeypatch):
+    # Made-up noise, which has many contexts and bytes of every spelling.
+    training = [prose(1, 900), "".join(random.Random(0).choices([*map(chr, range(300))], k=3000)), "Quintessential"]
+    frequency = Counter("".join(f"{text}\n" for text in training).encode())
+    digits = [*(f"{n:x}" for n in range(15)), *(f"f{n:x}" for n in range(15)), *(f"ff{n:02x}" for n in range(226))]
+    spellings = dict(zip(sorted(range(256), key=lambda byte: -frequency[byte]), digits))
+
+    def steps(text: str):
+        data, word = bytes(6) + text.encode() + b"\xff", b""
+        for at in range(6, len(data)):
+            bits = "".join(f"{int(digit, 16):04b}" for digit in spellings[data[at]])
+            for predictor, context in enumerate([*(data[at - order : at] for order in (2, 4, 6)), word[-8:]]):
+                yield from (((predictor, context, bits[:place]), bit) for place, bit in enumerate(bits))
+            word = b"" if data[at : at + 1].isspace() else word + data[at : at + 1]
+
+    counts, expected, found = Counter(step for text in training for step in steps(text)), Counter(), Counter()
+    text = f"{prose(2, 100)} {training[1][:200]} Quintessence quintessential 漢字"
+    for context, bit in steps(text):
+        odds = round(12 * math.log((counts[context, "0"] + 0.4) / (counts[context, "1"] + 0.4)))
+        expected[context[0], odds, bit == "0"] += 1
+
+    def record(learner, lanes, inputs, signs):
+        for predictor in range(4):
+            found.update((predictor, *pair) for pair in zip(inputs[:, predictor][signs != 0], signs[signs != 0] > 0))
+
+    model = ContextMixer(documents(spark, training))
+    monkeypatch.setattr(context_mixing._Learner, "step", record)
+    model.bits(block([text]))
+    assert found == expected
+
+
 def test_without_training_texts_every_bit_is_a_fair_coin(spark):
     empty = documents(spark, [])
     model = ContextMixer(empty, table_bits=12)
