@@ -36,9 +36,6 @@ EMPHASIS = "!*"
 # dropping a separator; and dropping the second of two equal characters, and any but the first of more.
 _SWAP, _EDGE_SYMBOL, _INNER_SYMBOL, _JOIN, _DOUBLE, _STRETCH = 3.0, 2.0, 7.0, 0.5, 6.0, 0.0
 
-# Longer lattices are decoded in parts of this many characters.
-_LATTICE_LENGTH = 64
-
 # The model predicts a character from up to four before it, each order with a hashed table of this many bits.
 _HISTORY, _TABLE_BITS = 4, 20
 _BACK_OFF = 8.0
@@ -103,7 +100,7 @@ class Restorer:
         doubtful = doubtful[run_starts(doubtful)]
         starts, lengths = starts[doubtful], (ends - starts)[doubtful]
         lettered = np.bitwise_or.reduceat(kinds[ranges(starts, lengths)], offsets_of(lengths)[:-1]) & _LETTER > 0
-        at, within = ranges(starts[lettered], lengths[lettered]), ranges(0, lengths[lettered])
+        at = ranges(starts[lettered], lengths[lettered])
 
         swaps = _READINGS[_READING_ROW[points[at]]]
         readings = np.column_stack([points[at], np.zeros_like(points[at]), swaps])
@@ -111,7 +108,7 @@ class Restorer:
         costs[:, 0] = (kinds[at] & _GLYPH == _LOOK_ALIKE) * np.where(between[at], _INNER_SYMBOL, _EDGE_SYMBOL)
         costs[:, 1] = np.select([joint[at], stretched[at], echo[at]], [_JOIN, _STRETCH, _DOUBLE], np.inf)
         costs[:, 2:] = np.where(swaps, np.float32(_SWAP), np.float32(np.inf))
-        points[at] = self.viterbi(readings, costs, np.append(np.flatnonzero(within % _LATTICE_LENGTH == 0), len(at)))
+        points[at] = self.viterbi(readings, costs, offsets_of(lengths[lettered]))
         return _from_code_points(points[points != 0], texts)
 
     def surprise(self, history: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -131,7 +128,8 @@ class Restorer:
         """
         at, ends = offsets[:-1], offsets[1:]
         history = np.full(len(at), int.from_bytes(bytes([_BREAK] * _HISTORY)), np.uint64)
-        total, trail, running = np.zeros(len(at), np.float32), [], np.arange(len(at))
+        # Totals are doubles, so that small differences still count at the end of a long lattice.
+        total, trail, running = np.zeros(len(at)), [], np.arange(len(at))
         while len(running):
             path, choice = np.nonzero(costs[at[running]] < np.inf)
             parent = running[path]

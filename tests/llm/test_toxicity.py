@@ -66,6 +66,13 @@ def test_disguises_are_undone(model):
     assert found == [f"bako {plain} tine." for plain in DISGUISES.values()]
 
 
+def test_an_insult_is_restored_whole_anywhere_in_a_spaced_out_sentence(model):
+    # Made-up sentences of growing length. In some of them, the insult lies across position 64 or 128.
+    sentences = [f"{prose(3, words)} worthless bako" for words in range(25)]
+    found = restored(model.restorer, [" ".join(sentence) for sentence in sentences])
+    assert [text for text in found if "worthless" not in text.split()] == []
+
+
 def test_plain_text_numbers_and_punctuation_stay(model):
     texts = [prose(1000, 2000), "bako! tine!!\n\n2024, $15 - 3.14 | ra", "", "漢字 🙂"]
     texts += ["**bako** ***tine***", "bako/tine,ra  and   so", " a", "a  b", "*", "!!"]
