@@ -82,15 +82,14 @@ def fit_toxicity(
     label: str = "toxic",
     sample_documents: int = 30_000,
     lexicon_terms: int = 20_000,
-    sample_terms: int = 64,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Learn spelling from all of ``docs``, and toxicity from those that ``labels`` marks as toxic (1) or not (0).
 
     Lexicon and curve are fitted on a sample of at most ``sample_documents`` labelled documents, from their
-    ``lexicon_terms`` most suspicious terms; each brings at most ``sample_terms`` of those to the fit. Scoring has no
-    such bound. Without any toxic example, no text is found toxic.
+    ``lexicon_terms`` most suspicious terms. A document brings all of those that it holds to the fit, as it does to
+    its score. Without any toxic example, no text is found toxic.
     """
     restorer = Restorer(docs, text)
     sample = labelled_sample(docs, labels, label, sample_documents, doc_id, text)
@@ -102,7 +101,7 @@ def fit_toxicity(
 
     columns = "words long, terms array<struct<term: long, times: long>>"
     bags = stage(map_texts(sample, "text", ["label", "draw"], describe, columns))
-    table = _suspects_by_document(bags, lexicon_terms, sample_terms).toArrow().sort_by("draw")
+    table = _suspects_by_document(bags, lexicon_terms).toArrow().sort_by("draw")
     terms, offsets = from_lists(table["term"].combine_chunks())
     lexicon, entries = np.unique(terms, return_inverse=True)
     found = _Bags(entries, from_lists(table["times"].combine_chunks())[0], offsets, table["words"].to_numpy())
@@ -152,7 +151,7 @@ def _in_letter(data: np.ndarray) -> np.ndarray:
     return (data - ord("a") < 26) | (data >= 0x80) & ~(signs | np.roll(signs, 1) | np.roll(three_bytes, 2))
 
 
-def _suspects_by_document(bags: DataFrame, limit: int, per_document: int) -> DataFrame:
+def _suspects_by_document(bags: DataFrame, limit: int) -> DataFrame:
     """Cut each document's terms down to those among the ``limit`` that lean most clearly towards toxic documents."""
     rate = bags.agg(F.avg("label")).first()[0] or 0.0
     uses = bags.select("draw", "label", F.inline("terms"))
@@ -161,8 +160,7 @@ def _suspects_by_document(bags: DataFrame, limit: int, per_document: int) -> Dat
     suspects = suspects.where((F.col("suspicion") > _SUSPICION) & (F.col("toxic") > 1))
     suspects = stage(suspects.orderBy(F.desc("suspicion"), "term").limit(limit))
     ranked = F.sort_array(F.collect_list(F.struct("suspicion", "term", "times")), asc=False)
-    found = uses.join(F.broadcast(suspects), "term").groupBy("draw")
-    found = found.agg(F.slice(ranked, 1, per_document).alias("found"))
+    found = uses.join(F.broadcast(suspects), "term").groupBy("draw").agg(ranked.alias("found"))
     return bags.join(found, "draw", "left").select("draw", "label", "words", "found.term", "found.times")
 
 

@@ -127,6 +127,16 @@ def test_insults_that_were_only_seen_beside_another_are_known_without_it(spark):
     assert toxic.score > 0.5 > clean.score
 
 
+def test_an_insult_is_learned_however_many_more_suspicious_terms_stand_beside_it(spark):
+    # 81 made-up insults that every toxic document holds, and a rarer one.
+    tirade = " ".join(map("u".join, product("cfghjvwxz", repeat=2)))
+    insults = {0: tirade, 5: f"{tirade} idiot"}
+    docs = documents(spark, [f"{prose(number, 60)} {insults.get(number % 10, '')}" for number in range(300)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    clean, *toxic = model.score(documents(spark, ["", "idiot", *tirade.split()])).collect()
+    assert min(row.score for row in toxic) > clean.score
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert model.score(documents(spark, ["1diot"])).first().score < 0.5
