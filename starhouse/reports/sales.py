@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.measures import money_total, summed_measures, total
+from starhouse.operators.tables import stack
 from starhouse.plans.star import Star
+from starhouse.session import materialize
 
 PRODUCT_ATTRIBUTES = ("brand", "color_name", "package_type_name")
 
+# Rows that one task merges by order. Nearly each can be a group of its own, so this bounds the task's memory.
+_TASK_ROWS = 500_000
+
 
 def measures(order_count: Column) -> list[Column]:
     """The four measures of a sales report, given the way to count its orders."""
@@ -43,8 +48,18 @@ def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def _order_words(lines: DataFrame, *keys: str) -> DataFrame:
+    return _merged_words(_with_order_bit(lines), *keys)
+
+
+def _with_order_bit(lines: DataFrame) -> DataFrame:
     bit = {"word": F.expr("shiftright(order_id, 6)"), "orders": F.expr("shiftleft(1L, int(order_id & 63))")}
-    return _merged_words(lines.withColumns(bit), *keys)
+    return lines.withColumns(bit)
+
+
+def _in_tasks(words: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Bring equal ``keys`` and words together in as many tasks as ``rows`` need. Spark does not merge these tasks."""
+    tasks = max(-(-rows // _TASK_ROWS), words.sparkSession.sparkContext.defaultParallelism)
+    return words.repartition(tasks, *keys, "word")
 
 
 def _merged_words(words: DataFrame, *keys: str) -> DataFrame:
@@ -69,13 +84,24 @@ def item_cube(star: Star, *attributes: str) -> DataFrame:
     """Totals for every subset of the item attributes.
 
     ``subtotal_mask`` has a bit set for each attribute that is left out; the last attribute has the lowest bit.
+    Only the order counts need each word of orders in every subtotal. One task makes and merges all copies of a word,
+    and the sums roll up from the finest totals.
     """
     masks = F.explode(F.lit(list(range(1 << len(attributes)))))
     bits = enumerate(reversed(attributes))
     masked = {name: F.expr(f"IF(getbit(subtotal_mask, {bit}) = 0, {name}, NULL)") for bit, name in bits}
-    finest = _order_words(star.lines(item=attributes), *attributes)
-    cells, cell = finest.withColumn("subtotal_mask", masks).withColumns(masked), ["subtotal_mask", *attributes]
-    return _add_up(_merged_words(cells, *cell), *cell)
+    cell = ["subtotal_mask", *attributes]
+
+    def in_each_cell(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("subtotal_mask", masks).withColumns(masked)
+
+    lines = _in_tasks(_with_order_bit(star.lines(item=attributes)), star.line_rows(), *attributes)
+    finest = materialize(_merged_words(lines, *attributes))
+    words = in_each_cell(_in_tasks(finest, finest.count() << len(attributes)))
+    words = words.groupBy(*cell, "word").agg(F.bit_or("orders").alias("orders"))
+    order_counts = words.groupBy(*cell).agg(F.sum(F.bit_count("orders")).alias("order_count"))
+    sums = in_each_cell(finest.groupBy(*attributes).agg(*summed_measures()))
+    return stack([sums, order_counts]).groupBy(*cell).agg(*measures(total("order_count")))
 
 
 def by_supplier(star: Star, *attributes: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
 from starhouse import LiveStar
 from starhouse.reports.customers import credit_exposure
 from starhouse.reports.rankings import abc_classes
-from starhouse.reports.sales import line_totals
+from starhouse.reports.sales import item_cube, line_totals
 from tests.builders import frame, inputs_of
 from tests.comparison import assert_same_rows
 
@@ -71,3 +72,16 @@ def test_exposure_covers_thirty_calendar_days_and_must_exceed_the_limit(spark):
     assert_same_rows(
         credit_exposure(inputs_of(spark, customer_snapshot=[customer], **purchases)), [(1, march(30), 101, 100, 1)]
     )
+
+
+def test_subtotals_count_an_order_once_without_shuffling_its_copies(spark, capsys):
+    orders = [dict(order_id=number, file_date=date(2020, 1, 1)) for number in (-1, 63, 64)]
+    sold = [(orders[0], 1), (orders[0], 2), (orders[1], 1), (orders[1], 1), (orders[2], 3)]
+    lines = [order | dict(stock_item_id=item, quantity=2, unit_price=Decimal(5)) for order, item in sold]
+    items = [dict(stock_item_id=1, brand="a"), dict(stock_item_id=2, brand="b")]
+    inputs = inputs_of(spark, sales_orders=orders, sales_order_lines=lines, stock_items=items)
+    cube = item_cube(LiveStar(inputs), "brand")
+    brands = [(0, "a", 3, 2, 6, 30), (0, "b", 1, 1, 2, 10), (0, None, 1, 1, 2, 10)]
+    assert_same_rows(cube, [*brands, (1, None, 5, 3, 10, 50)])
+    cube.explain()
+    assert not re.search(r"hashpartitioning\(subtotal_mask.*word", capsys.readouterr().out)
