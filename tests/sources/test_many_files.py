@@ -45,3 +45,13 @@ def test_gaps_between_the_days_add_no_work_per_file(spark, tmp_path):
 
     assert sorted(tree.stamps(ORDERS, Days.of(weekdays))) == weekdays
     assert path_searches(weekdays) <= path_searches(days)
+
+
+def test_many_files_are_stamped_as_through_spark_but_not_listed_to_one_process(spark, root, tmp_path):
+    tree = FolderTree(spark, root)
+    assert not tree.listing(CHANGES).inputFiles()
+    before = tree.stamps(CHANGES)
+    assert before == FolderTree(spark, root, compacted=True).stamps(CHANGES)
+    write_files(tmp_path / "a delivery", {f"changes/{FIRST}/customers/7.csv": "id\n8"})
+    after = tree.stamps(CHANGES)
+    assert after[FIRST] != before[FIRST] and after[SECOND] == before[SECOND]
