@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starhouse.functions.measures import total
 from starhouse.landing.lake import Lake
@@ -15,6 +17,9 @@ from starhouse.sources.delimited import valid_rows
 from starhouse.sources.file_tree import AREAS
 from starhouse.sources.schemas import CODE_LISTS, ENTITIES
 
+# The parts in which values of any type are compared, so that numbers and times need not be printed.
+_VALUE = {"number": "bigint", "moment": "timestamp_ntz", "text": "string"}
+
 
 def landed_columns(lake: Lake) -> DataFrame:
     """Per entity and declared column: the valid records, the filled values and, exactly, the distinct ones.
@@ -22,23 +27,44 @@ def landed_columns(lake: Lake) -> DataFrame:
     Full exports and day folders count together, and values are compared as their declared type. After landing a new
     source, a column that is empty or constant shows that a header name was misread.
     """
-    records = materialize(stack(lake.records(area).select("entity", "names", "fields") for area in AREAS))
+    records = {area: lake.records(area).select("entity", "names", "fields") for area in AREAS}
+    # An area with many entities is parsed once for them all. The others, which are the bulk, are only streamed.
+    mixed = materialize(stack(rows for area, rows in records.items() if area.by_entity))
+    declared = [(entity, name) for entity, schema in ENTITIES.items() for name in schema.names]
+    entity_names, column_names = (F.from_json(F.lit(json.dumps(names)), "array<string>") for names in zip(*declared))
 
     def cells(entities: list[str]) -> DataFrame:
-        schema = ENTITIES[entities[0]]
-        values = ", ".join(f"'{name}', string({name})" for name in schema.names)
-        rows = valid_rows(records.where(F.col("entity").isin(entities)), schema, "entity")
-        return rows.selectExpr("entity", f"stack({len(schema)}, {values}) AS (column_name, value)")
+        schema, own = ENTITIES[entities[0]], [rows for area, rows in records.items() if area.name in entities]
+        values = ", ".join(f"_first + {place}, {_as_value(column)}" for place, column in enumerate(schema))
+        firsts = " ".join(f"WHEN '{entity}' THEN {declared.index((entity, schema.names[0]))}" for entity in entities)
+        rows = valid_rows(stack([mixed.where(F.col("entity").isin(entities)), *own]), schema, "entity")
+        rows = rows.withColumn("_first", F.expr(f"CASE entity {firsts} END"))
+        return rows.selectExpr(f"stack({len(schema)}, {values}) AS (place, {', '.join(_VALUE)})")
 
     alike = [list(CODE_LISTS), *([entity] for entity in ENTITIES if entity not in CODE_LISTS)]
-    return (
+    is_filled = F.expr(" OR ".join(f"{part} IS NOT NULL" for part in _VALUE))
+    counts = (
         stack(run_together(lake.spark, *(partial(cells, entities) for entities in alike)))
-        .groupBy("entity", "column_name", "value")
+        .groupBy("place", *_VALUE)
         .count()
-        .groupBy("entity", "column_name")
+        .groupBy("place")
         .agg(
             total("count").alias("record_count"),
-            total(F.when(F.col("value").isNotNull(), F.col("count"))).alias("filled_count"),
-            F.count("value").alias("distinct_count"),
+            total(F.when(is_filled, F.col("count"))).alias("filled_count"),
+            F.count_if(is_filled).alias("distinct_count"),
         )
     )
+    names = F.get(entity_names, "place").alias("entity"), F.get(column_names, "place").alias("column_name")
+    return counts.select(*names, *counts.columns[1:])
+
+
+def _as_value(column: T.StructField) -> str:
+    """SQL for the parts of a value, of which only the one that suits the column's type is set."""
+    match column.dataType:
+        case T.IntegralType() | T.BooleanType():
+            used = "number"
+        case T.DateType() | T.TimestampNTZType():
+            used = "moment"
+        case _:
+            used = "text"
+    return ", ".join(f"CAST({column.name if part == used else 'NULL'} AS {kind})" for part, kind in _VALUE.items())
