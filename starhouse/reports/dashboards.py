@@ -49,7 +49,7 @@ def dashboard_panels(star: Star, top_customers: int = 25) -> DataFrame:
     return stack(
         [
             _labelled(orders, _ORDER_PANELS).groupBy(*_PANEL_ROW).agg(*measures(F.count("*"))),
-            line_totals(_labelled(lines, _LINE_PANELS), *_PANEL_ROW),
+            line_totals(_labelled(lines, _LINE_PANELS), *_PANEL_ROW, rows=star.line_rows() * len(_LINE_PANELS)),
             _best_customers(orders, star.active_customers("customer_name"), top_customers),
         ]
     )

@@ -38,22 +38,22 @@ def by_year_and_customer(star: Star, *attributes: str) -> DataFrame:
     return star.orders(*attributes).groupBy(order_year, *attributes).agg(*measures(F.count("*")))
 
 
-def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
+def line_totals(lines: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
     """The four measures per ``keys`` over sales by line, where an order can fall into many groups.
 
     Distinct orders are counted exactly, with one bit per order in words of 64 consecutive ids. Orders with
-    close ids are stored together, so a large group shuffles up to 64 times fewer rows than for a distinct count.
+    close ids are stored together, so a large group holds up to 64 times fewer rows than for a distinct count.
+    The number of tasks follows the rough number of ``rows`` in ``lines``, which are counted unless given.
     """
-    return _add_up(_order_words(lines, *keys), *keys)
-
-
-def _order_words(lines: DataFrame, *keys: str) -> DataFrame:
-    return _merged_words(_with_order_bit(lines), *keys)
+    words = _order_words(lines, lines.count() if rows is None else rows, *keys)
+    return words.groupBy(*keys).agg(*measures(total(F.bit_count("orders"))))
 
 
-def _with_order_bit(lines: DataFrame) -> DataFrame:
+def _order_words(lines: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Merge after the shuffle only: before it, a task would hold a group for nearly each row that its join yields."""
     bit = {"word": F.expr("shiftright(order_id, 6)"), "orders": F.expr("shiftleft(1L, int(order_id & 63))")}
-    return lines.withColumns(bit)
+    words = _in_tasks(lines.withColumns(bit), rows, *keys)
+    return words.groupBy(*keys, "word").agg(F.bit_or("orders").alias("orders"), *summed_measures())
 
 
 def _in_tasks(words: DataFrame, rows: int, *keys: str) -> DataFrame:
@@ -62,19 +62,11 @@ def _in_tasks(words: DataFrame, rows: int, *keys: str) -> DataFrame:
     return words.repartition(tasks, *keys, "word")
 
 
-def _merged_words(words: DataFrame, *keys: str) -> DataFrame:
-    return words.groupBy(*keys, "word").agg(F.bit_or("orders").alias("orders"), *summed_measures())
-
-
-def _add_up(words: DataFrame, *keys: str) -> DataFrame:
-    return words.groupBy(*keys).agg(*measures(total(F.bit_count("orders"))))
-
-
 def by_item(star: Star, *attributes: str) -> DataFrame:
     """Totals per combination of stock item attributes. If the id is among them, the others are joined last."""
     item = "stock_item_id"
     if item not in attributes or len(attributes) == 1:
-        return line_totals(star.lines(item=attributes), *attributes)
+        return line_totals(star.lines(item=attributes), *attributes, rows=star.line_rows())
     totals = by_item(star, item)
     described = star.items(*(name for name in attributes if name != item))
     return totals.join(described, item, "left").select(*attributes, *totals.columns[1:])
@@ -95,8 +87,7 @@ def item_cube(star: Star, *attributes: str) -> DataFrame:
     def in_each_cell(rows: DataFrame) -> DataFrame:
         return rows.withColumn("subtotal_mask", masks).withColumns(masked)
 
-    lines = _in_tasks(_with_order_bit(star.lines(item=attributes)), star.line_rows(), *attributes)
-    finest = materialize(_merged_words(lines, *attributes))
+    finest = materialize(_order_words(star.lines(item=attributes), star.line_rows(), *attributes))
     words = in_each_cell(_in_tasks(finest, finest.count() << len(attributes)))
     words = words.groupBy(*cell, "word").agg(F.bit_or("orders").alias("orders"))
     order_counts = words.groupBy(*cell).agg(F.sum(F.bit_count("orders")).alias("order_count"))
@@ -106,7 +97,7 @@ def item_cube(star: Star, *attributes: str) -> DataFrame:
 
 def by_supplier(star: Star, *attributes: str) -> DataFrame:
     """Totals per combination of supplier attributes, as the supplier was recorded for each sale."""
-    return line_totals(star.lines(supplier=attributes), *attributes)
+    return line_totals(star.lines(supplier=attributes), *attributes, rows=star.line_rows())
 
 
 def by_period(star: Star, kinds: Sequence[str] = ("day", "month", "quarter", "year")) -> DataFrame:

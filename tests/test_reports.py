@@ -9,7 +9,7 @@ from decimal import Decimal
 from starhouse import LiveStar
 from starhouse.reports.customers import credit_exposure
 from starhouse.reports.rankings import abc_classes
-from starhouse.reports.sales import item_cube, line_totals
+from starhouse.reports.sales import by_supplier, item_cube, line_totals
 from tests.builders import frame, inputs_of
 from tests.comparison import assert_same_rows
 
@@ -85,3 +85,13 @@ def test_subtotals_count_an_order_once_without_shuffling_its_copies(spark, capsy
     assert_same_rows(cube, [*brands, (1, None, 5, 3, 10, 50)])
     cube.explain()
     assert not re.search(r"hashpartitioning\(subtotal_mask.*word", capsys.readouterr().out)
+
+
+def test_the_tasks_that_count_a_suppliers_orders_follow_the_lines(spark, capsys):
+    class LargeStar(LiveStar):
+        def line_rows(self) -> int:
+            return 500_000_000
+
+    by_supplier(LargeStar(inputs_of(spark, **sales((date(2020, 1, 1), date(2020, 1, 1), 5)))), "supplier_id").explain()
+    shuffle = re.search(r"(?s)hashpartitioning\([^\n]*word#\w+, (\d+)\)(.*)", capsys.readouterr().out)
+    assert int(shuffle[1]) >= 1000 and "bit_or" not in shuffle[2]
