@@ -23,7 +23,6 @@ from pyspark.sql.types import StructType
 from starhouse.llm import events
 from starhouse.llm.arrays import combine, mix, offsets_of, ranges
 from starhouse.llm.counting import hashed_counts
-from starhouse.llm.tables import stage
 from starhouse.llm.texts import Texts, eight_bytes, spread, text_blocks
 
 # Three predictors see this many bytes back. The fourth sees the current word, up to eight bytes of it.
@@ -61,7 +60,8 @@ _WAVES = 2
 # By a byte's rank: its digits as 16 bits, and which of those four digits it uses. The 15 commonest bytes are spelled
 # with one digit, the next 15 with an F and a digit, and the rest with FF and two, so spellings ascend with the rank.
 _SPELLINGS = np.concatenate([np.arange(15) << 12, 0xF000 | np.arange(15) << 8, 0xFF00 | np.arange(226)])
-_USED = np.arange(4) < np.repeat([1, 2, 4], [15, 15, 226])[:, None]
+_LENGTHS = np.repeat([1, 2, 4], [15, 15, 226])
+_USED = np.arange(4) < _LENGTHS[:, None]
 _DIGITS = (_SPELLINGS[:, None] >> [12, 8, 4, 0] & 15).astype(np.uint8)
 _BIT_SIGNS = _SIGNS[_DIGITS].reshape(256, 16).astype(np.int8)
 
@@ -86,7 +86,8 @@ class ContextMixer:
         shards = max(-(-int(byte_counts.sum()) // (16 << table_bits)), cores)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return events.partial_counts((_events(texts, ranks) for texts, _ in text_blocks(batches)), shards)
+            seen = (of_predictor for texts, _ in text_blocks(batches) for of_predictor in _events(texts, ranks))
+            return events.partial_counts(seen, shards)
 
         partial = spread(docs.select(F.col(text).cast("string").alias("text"))).mapInArrow(count, events.COUNTS)
         self._ranks, self._shards, self._counts = ranks, shards, events.total_counts(partial, shards)
@@ -116,11 +117,12 @@ class ContextMixer:
 
         def scored(wave: DataFrame) -> DataFrame:
             both = self._answers(wave.mapInArrow(ask, events.QUESTIONS)).unionByName(wave, allowMissingColumns=True)
-            return stage(both.repartition(2 * count + 1, "bundle").groupBy("bundle").applyInArrow(costs, schema))
+            by_bundle = both.repartition(2 * count + 1, "bundle").groupBy("bundle")
+            return events.stage_packed(by_bundle.applyInArrow(costs, schema))
 
         # Stored, so that the answers meet the very texts that asked for them, even if a task is run again.
         bundles = source.mapInArrow(_bundles, "data binary")
-        bundles = stage(bundles.withColumn("bundle", F.monotonically_increasing_id()))
+        bundles = events.stage_packed(bundles.withColumn("bundle", F.monotonically_increasing_id()))
         count = bundles.count()
         waves = _WAVES if count > 2 * _WAVES * docs.sparkSession.sparkContext.defaultParallelism else 1
         parts = [scored(bundles.where(F.pmod(F.xxhash64("bundle"), waves) == wave)) for wave in range(waves)]
@@ -141,15 +143,27 @@ class _Odds:
     """The log-odds that the shards have sent for the ``asked`` events: a byte for each bit of up to four digits."""
 
     def __init__(self, asked: np.ndarray, answers: dict[int, bytes], shards: int):
-        self._index, self._odds = events.Index(asked), np.zeros((len(asked), 4), np.uint32)
+        digits = sum(int(_LENGTHS.take(asked[piece].astype(np.uint8)).sum()) for piece in events.pieces(len(asked)))
+        self._odds, self._starts = np.empty(digits, np.uint32), np.empty(len(asked), np.min_scalar_type(digits))
+        self._unpack(asked, answers, shards)
+        self._index = events.Index(asked)
+
+    def _unpack(self, asked: np.ndarray, answers: dict[int, bytes], shards: int) -> None:
+        """Lay the used digits end to end as they were sent, and empty ``answers``, which frees their memory early."""
+        start = 0
         for shard, at in events.by_shard(asked, shards):
-            ranks, odds = asked[at].astype(np.uint8), np.zeros((len(at), 4), np.uint32)
-            odds[_USED.take(ranks, axis=0)] = events.unpacked(answers[shard], np.uint32)
-            self._odds[at] = _turned(odds, ranks)
+            sent = events.unpacked(answers.pop(shard), np.uint32)
+            self._odds[start : start + len(sent)] = sent
+            for piece in events.pieces(len(at)):
+                ranks = asked[at[piece]].astype(np.uint8)
+                offsets = start + offsets_of(_LENGTHS.take(ranks))
+                signs = _BIT_SIGNS.take(ranks, axis=0).view(np.uint32)[_USED.take(ranks, axis=0)]
+                self._odds[start : offsets[-1]].view(np.int8)[:] *= signs.view(np.int8)
+                self._starts[at[piece]], start = offsets[:-1], offsets[-1]
 
     def of(self, seen: np.ndarray, event: np.ndarray, digit: np.ndarray) -> np.ndarray:
         """The four log-odds, as one number, of each pair of an ``event`` among those ``seen`` and a ``digit``."""
-        return self._odds.take((self._index.find(seen) << 2).take(event) + digit)
+        return self._odds.take(self._starts.take(self._index.find(seen)).take(event) + digit)
 
 
 def _bits(texts: Texts, ranks: np.ndarray, known: _Odds) -> np.ndarray:
@@ -282,20 +296,25 @@ def _responder(counted: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray]
     totals = offsets_of(counts)
     # A last event that is greater than all others ends every search.
     listed = np.append(counted, ~np.uint64(0))
-    ready = _log_odds(counted, totals, listed)
+    counted, ready = listed[:-1], np.empty((len(listed), 4), np.uint32)
+    for piece in events.pieces(len(listed)):
+        ready[piece] = _log_odds(counted, totals, listed[piece])
 
-    def answer(asked: np.ndarray) -> bytes:
+    def used_odds(asked: np.ndarray) -> np.ndarray:
         places = np.searchsorted(listed, asked)
         odds, unseen = ready.take(places, axis=0), np.flatnonzero(listed[places] != asked)
         odds[unseen] = _log_odds(counted, totals, asked[unseen])
         ranks = asked.astype(np.uint8)
-        return events.packed(_turned(odds, ranks)[_USED.take(ranks, axis=0)])
+        return _turned(odds, ranks)[_USED.take(ranks, axis=0)]
+
+    def answer(asked: np.ndarray) -> bytes:
+        return events.packed(np.concatenate([used_odds(asked[piece]) for piece in events.pieces(len(asked))]))
 
     return answer
 
 
 def _turned(odds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Turn the log-odds of a 0 into those of the bit that came, which compress better, or back again."""
+    """Turn the log-odds of a 0 into those of the bit that came, which compress better."""
     return (odds.view(np.int8) * _BIT_SIGNS.take(ranks, axis=0)).view(np.uint32)
 
 

@@ -14,22 +14,37 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starhouse.llm.arrays import GOLDEN, mix, offsets_of, run_starts
+from starhouse.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_starts
 from starhouse.llm.tables import stage
+from starhouse.session import overriding
 
 COUNTS = "shard long, events binary, counts binary"
 QUESTIONS = "bundle long, shard long, events binary"
 _ANSWERS = "bundle long, shard long, data binary"
 
 _EVENTS_IN_MEMORY = 1 << 21
+_BATCH_BYTES = 1 << 21
+
+# Long arrays are worked through in pieces of this length, so that no temporary array is as long as they are.
+_PIECE = 1 << 16
 
 Tally = tuple[np.ndarray, np.ndarray]
 
 
+def stage_packed(rows: DataFrame) -> DataFrame:
+    """:func:`stage` for a job whose rows can take megabytes each. Spark hands them to Python in small batches.
+
+    Each batch is held by both the executor and its worker, outside the heap.
+    """
+    with overriding(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+        return stage(rows)
+
+
 def partial_counts(blocks: Iterable[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``COUNTS`` for a task's events. They are handed on whenever the task's memory is full."""
     for events, counts in _tallies((np.unique(block, return_counts=True) for block in blocks), _EVENTS_IN_MEMORY):
         yield from (_counts_row(shard, events[at], counts[at]) for shard, at in by_shard(events, shards))
+        del events, counts
 
 
 def total_counts(partial: DataFrame, shards: int) -> DataFrame:
@@ -39,7 +54,7 @@ def total_counts(partial: DataFrame, shards: int) -> DataFrame:
         for tally in _tallies(map(_read_counts, rows_of(batches))):
             yield _counts_row(key[0].as_py(), *tally)
 
-    return stage(partial.repartition(shards, "shard").groupBy("shard").applyInArrow(add, COUNTS))
+    return stage_packed(partial.repartition(shards, "shard").groupBy("shard").applyInArrow(add, COUNTS))
 
 
 def questions(bundle: int, events: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -81,14 +96,19 @@ class Index:
         self._events, self._tables = events, []
         left = np.arange(len(events), dtype=np.min_scalar_type(len(events)))
         while len(left):
-            self._tables.append(table := np.zeros(2 << len(left).bit_length(), left.dtype))
-            slots = self._slots(events[left], len(self._tables) - 1)
-            table[slots[::-1]] = left[::-1]
-            left = left[table[slots] != left]
+            self._tables.append(table := np.zeros(2 * len(left), left.dtype))
+            left = np.concatenate([self._seat(left[piece], table) for piece in pieces(len(left))])
+
+    def _seat(self, places: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """Put ``places`` into the free slots of the last table, and return those that found theirs taken."""
+        slots = self._slots(self._events[places], len(self._tables) - 1)
+        free = table[slots] == 0
+        table[slots[free]] = places[free] + 1
+        return places[table[slots] != places + 1]
 
     def find(self, events: np.ndarray, level: int = 0) -> np.ndarray:
         """The place of each of ``events``, all of which must be present."""
-        places = self._tables[level].take(self._slots(events, level)).astype(np.int64)
+        places = self._tables[level].take(self._slots(events, level)).astype(np.int64) - 1
         missed = np.flatnonzero(self._events.take(places) != events)
         if len(missed):
             places[missed] = self.find(events[missed], level + 1)
@@ -96,10 +116,16 @@ class Index:
 
     def _slots(self, events: np.ndarray, level: int) -> np.ndarray:
         slots = mix(events + level) if level else events * GOLDEN
-        slots >>= 65 - len(self._tables[level]).bit_length()
+        slots >>= 32
+        slots *= len(self._tables[level])
+        slots >>= 32
         return slots.view(np.int64)
 
 
+def pieces(length: int) -> Iterator[slice]:
+    return (slice(start, start + _PIECE) for start in range(0, length, _PIECE))
+
+
 def distinct(events: np.ndarray) -> np.ndarray:
     """The distinct ones of ``events``, which are sorted in place."""
     events.sort()
@@ -108,9 +134,16 @@ def distinct(events: np.ndarray) -> np.ndarray:
 
 def by_shard(events: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that has some of ``events``, with their ascending places."""
-    pieces = np.array_split(events, 1 + (len(events) >> 16))
-    homes = np.concatenate([(mix(piece >> 8) % shards).astype(np.min_scalar_type(shards)) for piece in pieces])
-    bounds, order = offsets_of(np.bincount(homes)), np.argsort(homes, kind="stable")
+    homes, sizes = np.empty(len(events), np.min_scalar_type(shards)), np.zeros(shards, np.int64)
+    for piece in pieces(len(events)):
+        homes[piece] = mix(events[piece] >> 8) % shards
+        sizes += np.bincount(homes[piece], minlength=shards)
+    bounds, order = offsets_of(sizes), np.empty(len(events), np.min_scalar_type(len(events)))
+    filled = bounds[:-1].copy()
+    for piece in pieces(len(events)):
+        sizes = np.bincount(homes[piece], minlength=shards)
+        order[ranges(filled, sizes)] = piece.start + np.argsort(homes[piece], kind="stable")
+        filled += sizes
     for shard in np.flatnonzero(np.diff(bounds)).tolist():
         yield shard, order[bounds[shard] : bounds[shard + 1]]
 
@@ -146,15 +179,25 @@ def _tallies(parts: Iterable[Tally], full: float = np.inf) -> Iterator[Tally]:
 
 
 def _summed(parts: list[Tally]) -> Tally:
-    """Sum ``parts`` and empty their list, which frees their memory early."""
-    events, counts = map(np.concatenate, zip(*parts))
+    """Sum sorted ``parts``, one range of events at a time, and empty their list, which frees their memory early."""
+    limits = np.sort(np.concatenate([events[_PIECE::_PIECE] for events, _ in parts]))
+    sums = [_added(some) for some in zip(*[_cut(part, limits) for part in parts])]
     parts.clear()
-    at = np.argsort(events, kind="stable")
-    events = events[at]
-    counts = counts[at]
-    at = np.flatnonzero(run_starts(events))
-    events = events[at]
-    return events, np.add.reduceat(counts, at)
+    events, counts = map(np.concatenate, zip(*sums))
+    return events, counts
+
+
+def _cut(part: Tally, limits: np.ndarray) -> Iterator[Tally]:
+    places = np.searchsorted(part[0], limits)
+    return zip(*[np.split(values, places) for values in part])
+
+
+def _added(parts: Iterable[Tally]) -> Tally:
+    events, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(events, kind="stable")
+    events = events[order]
+    firsts = np.flatnonzero(run_starts(events))
+    return events[firsts], np.add.reduceat(counts[order], firsts)
 
 
 def _counts_row(shard: int, events: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

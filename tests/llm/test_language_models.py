@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.llm import context_mixing, queries, sql
+from starhouse.llm import context_mixing, events, queries, sql
 from starhouse.llm.context_mixing import ContextMixer
 from starhouse.llm.texts import Texts
 from starhouse.llm.unigrams import unigram_scores
@@ -93,6 +94,27 @@ def test_each_predictor_gives_the_odds_of_a_plain_count(spark, monkeypatch):
     assert found == expected
 
 
+def test_counts_of_many_pieces_add_up_exactly():
+    blocks = np.random.default_rng(0).integers(0, 400_000, (5, 300_000), np.uint64) << 6
+    rows = events.rows_of(events.partial_counts(blocks, 3))
+    found, counts = map(np.concatenate, zip(*map(events._read_counts, rows)))
+    order = np.argsort(found)
+    assert np.array_equal((found[order], counts[order]), np.unique(blocks, return_counts=True))
+
+
+def test_odds_are_served_and_held_in_few_bytes_per_event():
+    random_numbers = np.random.default_rng(0)
+    contexts, ranks = (random_numbers.integers(0, limit, 600_000, np.uint64) for limit in (1 << 20, 32))
+    asked = events.distinct(contexts << 8 | ranks)
+    counts = np.ones(len(asked), np.int64)
+    tracemalloc.start()
+    try:
+        context_mixing._Odds(asked, {0: context_mixing._responder(asked, counts)(asked)}, 1)
+        assert tracemalloc.get_traced_memory()[1] < 64 * len(asked)
+    finally:
+        tracemalloc.stop()
+
+
 def test_without_training_texts_every_bit_is_a_fair_coin(spark):
     empty = documents(spark, [])
     model = ContextMixer(empty, table_bits=12)
