@@ -6,29 +6,42 @@ A gate selects a mixer, which adds their log-odds by weight, and an adaptive map
 learn online from the part of a text that is already scored, and start afresh with every text, so a score never
 depends on how the corpus is partitioned. The design follows Mahoney, "Adaptive Weighing of Context Models for
 Lossless Data Compression" (2005).
+
+A byte's *window* is the byte, the six before it and its depth in its word. It settles the events of all four
+predictors, so tasks count and look up windows, and work out events only for the distinct ones. A byte that is more
+than six deep needs its word's event as well. Those events and the windows are a text's *keys*.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched, product
+from itertools import chain, groupby, pairwise, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starhouse.llm import events
-from starhouse.llm.arrays import combine, mix, offsets_of, ranges
+from starhouse.llm.arrays import combine, mix, offsets_of, owners, ranges, row_blocks, run_starts
 from starhouse.llm.counting import hashed_counts
-from starhouse.llm.texts import Texts, eight_bytes, spread, text_blocks
+from starhouse.llm.texts import BLOCK_BYTES, Texts, byte_lengths, eight_bytes, spread, text_blocks
 
 # Three predictors see this many bytes back. The fourth sees the current word, up to eight bytes of it.
 _ORDERS = (2, 4, 6)
 _PREDICTORS = len(_ORDERS) + 1
 
+# The bytes before its own that a window holds, and the bytes in each kind of context that it settles.
+_REACH = max(_ORDERS)
+_KINDS = (*_ORDERS, *range(_REACH + 1))
+
+# Set in the events of longer word contexts, which thus sort after all windows.
+_LONG = np.uint64(1 << 63)
+
 # The gate is how many bytes into a word the text is: in steps of two, up to this many steps.
 _GATES = 4
 
@@ -52,23 +65,25 @@ _SIGNS = np.array([*product([1, -1], repeat=4), [0] * 4], np.float32)
 _UNIT = 1 / 12
 
 # Texts are scored in bundles of about this size, each of which asks for the odds of its distinct events once.
-_BUNDLE_BYTES = 1 << 24
+# A bundle of texts that hardly repeat ends sooner, when it has gathered this many keys.
+_BUNDLE_BYTES, _BUNDLE_KEYS = 1 << 24, 7 << 19
+_BUNDLES = "blocks array<binary>, keys array<binary>"
 
-# Many bundles are scored in this many waves. Each frees its shuffle files before the next begins.
-_WAVES = 2
+# Many bundles are scored in up to this many waves. Each frees its shuffle files before the next begins.
+_WAVES = 4
 
 # By a byte's rank: its digits as 16 bits, and which of those four digits it uses. The 15 commonest bytes are spelled
 # with one digit, the next 15 with an F and a digit, and the rest with FF and two, so spellings ascend with the rank.
 _SPELLINGS = np.concatenate([np.arange(15) << 12, 0xF000 | np.arange(15) << 8, 0xFF00 | np.arange(226)])
-_LENGTHS = np.repeat([1, 2, 4], [15, 15, 226])
+_LENGTHS = np.repeat([1, 2, 4], [15, 15, 226]).astype(np.uint8)
 _USED = np.arange(4) < _LENGTHS[:, None]
 _DIGITS = (_SPELLINGS[:, None] >> [12, 8, 4, 0] & 15).astype(np.uint8)
-_BIT_SIGNS = _SIGNS[_DIGITS].reshape(256, 16).astype(np.int8)
 
-# By bit and rank: the last rank that is spelled alike before that bit and has a 0 there.
-_LAST_ZERO = np.array(
-    [np.searchsorted(_SPELLINGS, (_SPELLINGS >> after | 1) << after) - 1 for after in reversed(range(16))], np.uint8
-)
+# By two ranks: the bit, counted from 1, at which their spellings part; 17 if they never do.
+_PARTING = (17 - np.frexp(_SPELLINGS[:, None] ^ _SPELLINGS)[1]).astype(np.uint8)
+
+# By that bit: the factors that turn the odds of the bits of one spelling into those of the other.
+_BRANCH = np.tri(18, 16, -2, np.int8) - np.eye(18, 16, -1, np.int8)
 
 
 class ContextMixer:
@@ -86,8 +101,8 @@ class ContextMixer:
         shards = max(-(-int(byte_counts.sum()) // (16 << table_bits)), cores)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen = (of_predictor for texts, _ in text_blocks(batches) for of_predictor in _events(texts, ranks))
-            return events.partial_counts(seen, shards)
+            keys = (_keys(texts, ranks)[0] for texts, _ in text_blocks(batches))
+            return events.partial_counts(keys, shards, lambda *tally: _event_counts(*tally, ranks))
 
         partial = spread(docs.select(F.col(text).cast("string").alias("text"))).mapInArrow(count, events.COUNTS)
         self._ranks, self._shards, self._counts = ranks, shards, events.total_counts(partial, shards)
@@ -103,95 +118,171 @@ class ContextMixer:
         schema = StructType([source.schema["_kept"], *results])
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in events.rows_of(batches):
-                asked = _distinct_events((texts for texts, _ in _blocks(row["data"])), ranks)
-                yield events.questions(row["bundle"], asked, shards)
+            for bundle, parts in groupby(events.rows_of(batches), itemgetter("bundle")):
+                yield events.questions(bundle, _events(_read_keys(part["keys"] for part in parts), ranks), shards)
 
         def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = {row["shard"]: row["data"] for row in events.rows_of(batches)}
-            bundle = parts.pop(None)
-            odds = _Odds(_distinct_events((texts for texts, _ in _blocks(bundle)), ranks), parts, shards)
-            for texts, rows in _blocks(bundle):
-                bits = _bits(texts, ranks, odds)
-                yield pa.record_batch([rows["_kept"], bits, bits / np.diff(texts.offsets)], schema.names)
+            answers, keys, blocks = {}, [], []
+            for row in events.rows_of(batches):
+                if row["keys"]:
+                    keys.append(row["keys"])
+                elif row["block"]:
+                    blocks.append(row["block"])
+                else:
+                    answers[row["shard"]] = row["data"]
+            known = _Predictions(_read_keys(keys), ranks, answers, shards)
+            keys.clear()
+            events.release_memory()
+            scores, places = [], []
+            for texts, rows in _read_blocks(blocks):
+                bits = _bits(texts, ranks, known)
+                scores.append(pa.record_batch([rows["_kept"], bits, bits / np.diff(texts.offsets)], schema.names))
+                places.append(rows["_place"].to_numpy())
+            yield pa.concat_batches(scores).take(np.argsort(np.concatenate(places)))
 
         def scored(wave: DataFrame) -> DataFrame:
-            both = self._answers(wave.mapInArrow(ask, events.QUESTIONS)).unionByName(wave, allowMissingColumns=True)
-            by_bundle = both.repartition(2 * count + 1, "bundle").groupBy("bundle")
+            # A bundle travels in small parts, for which neither Spark nor Arrow needs a large buffer.
+            keys = wave.select("bundle", F.explode_outer("keys").alias("keys"))
+            parts = self._answers(keys.mapInArrow(ask, events.QUESTIONS))
+            for own in (keys, wave.select("bundle", F.explode_outer("blocks").alias("block"))):
+                parts = parts.unionByName(own, allowMissingColumns=True)
+            by_bundle = parts.repartition(3 * count // waves + 1, "bundle").groupBy("bundle")
             return events.stage_packed(by_bundle.applyInArrow(costs, schema))
 
         # Stored, so that the answers meet the very texts that asked for them, even if a task is run again.
-        bundles = source.mapInArrow(_bundles, "data binary")
+        bundles = source.mapInArrow(lambda batches: _bundles(batches, ranks), _BUNDLES)
         bundles = events.stage_packed(bundles.withColumn("bundle", F.monotonically_increasing_id()))
         count = bundles.count()
-        waves = _WAVES if count > 2 * _WAVES * docs.sparkSession.sparkContext.defaultParallelism else 1
-        parts = [scored(bundles.where(F.pmod(F.xxhash64("bundle"), waves) == wave)) for wave in range(waves)]
+        waves = min(max(count // docs.sparkSession.sparkContext.defaultParallelism, 1), _WAVES)
+        # The number of a bundle's task plus its number in that task deals the bundles out in turn.
+        turn = F.shiftright("bundle", 33) + F.col("bundle") % (1 << 33)
+        parts = [scored(bundles.where(turn % waves == wave)) for wave in range(waves)]
         return reduce(DataFrame.union, parts).select("_kept.*", *results.names)
 
     def bits(self, texts: Texts) -> np.ndarray:
         """The cost of each text of a block. This runs a Spark job, so it cannot be called from a task."""
-        asked = _distinct_events([texts], self._ranks)
-        questions = pa.table(events.questions(0, asked, self._shards))
+        ranks, shards = self._ranks, self._shards
+        keys = events.distinct(_keys(texts, ranks)[0])
+        questions = pa.table(events.questions(0, _events(keys, ranks), shards))
         answers = self._answers(self._counts.sparkSession.createDataFrame(questions)).collect()
-        return _bits(texts, self._ranks, _Odds(asked, {row.shard: row.data for row in answers}, self._shards))
+        return _bits(texts, ranks, _Predictions(keys, ranks, {row.shard: row.data for row in answers}, shards))
 
     def _answers(self, questions: DataFrame) -> DataFrame:
         return events.answers(self._counts, questions, self._shards, _responder)
 
 
 class _Odds:
-    """The log-odds that the shards have sent for the ``asked`` events: a byte for each bit of up to four digits."""
+    """What the shards have sent for the ``asked`` events: for each digit, the log-odds of its four bits as one number.
+
+    The ``digits`` lie end to end as they were sent, and those of event i begin at ``starts[i]``. Four digits with even
+    odds come last. ``answers`` is emptied, which frees their memory early.
+    """
 
     def __init__(self, asked: np.ndarray, answers: dict[int, bytes], shards: int):
-        digits = sum(int(_LENGTHS.take(asked[piece].astype(np.uint8)).sum()) for piece in events.pieces(len(asked)))
-        self._odds, self._starts = np.empty(digits, np.uint32), np.empty(len(asked), np.min_scalar_type(digits))
-        self._unpack(asked, answers, shards)
-        self._index = events.Index(asked)
-
-    def _unpack(self, asked: np.ndarray, answers: dict[int, bytes], shards: int) -> None:
-        """Lay the used digits end to end as they were sent, and empty ``answers``, which frees their memory early."""
-        start = 0
+        lengths, start = _LENGTHS[asked.astype(np.uint8)], 0
+        digits = int(lengths.sum()) + 4
+        self.digits, self.starts = np.zeros(digits, np.uint32), np.empty(len(asked), np.min_scalar_type(digits))
         for shard, at in events.by_shard(asked, shards):
-            sent = events.unpacked(answers.pop(shard), np.uint32)
-            self._odds[start : start + len(sent)] = sent
-            for piece in events.pieces(len(at)):
-                ranks = asked[at[piece]].astype(np.uint8)
-                offsets = start + offsets_of(_LENGTHS.take(ranks))
-                signs = _BIT_SIGNS.take(ranks, axis=0).view(np.uint32)[_USED.take(ranks, axis=0)]
-                self._odds[start : offsets[-1]].view(np.int8)[:] *= signs.view(np.int8)
-                self._starts[at[piece]], start = offsets[:-1], offsets[-1]
+            offsets = start + offsets_of(lengths.take(at))
+            self.digits[start : offsets[-1]] = events.unpacked(answers.pop(shard), np.uint32)
+            self.starts[at], start = offsets[:-1], offsets[-1]
+
 
-    def of(self, seen: np.ndarray, event: np.ndarray, digit: np.ndarray) -> np.ndarray:
-        """The four log-odds, as one number, of each pair of an ``event`` among those ``seen`` and a ``digit``."""
-        return self._odds.take(self._starts.take(self._index.find(seen)).take(event) + digit)
+class _Predictions:
+    """A row for each digit of some sorted ``keys``: the digit itself, and each predictor's log-odds of a 0 at its bits.
 
+    The rows of windows come first. Those of long words hold only the odds of the last predictor, in ``long_odds``.
+    """
 
-def _bits(texts: Texts, ranks: np.ndarray, known: _Odds) -> np.ndarray:
+    def __init__(self, keys: np.ndarray, ranks: np.ndarray, answers: dict[int, bytes], shards: int):
+        sent, (windows, long) = _Odds(_events(keys, ranks), answers, shards), _split(keys)
+        rank = np.concatenate([ranks.take((windows >> _shift(0)).view(np.int64)), long.astype(np.uint8)])
+        lengths = _LENGTHS[rank]
+        rows = np.zeros(len(keys) + 1, np.int32 if len(keys) < 1 << 27 else np.int64)
+        np.cumsum(lengths, dtype=rows.dtype, out=rows[1:])
+        events.release_memory()
+        self._fill(windows, rank, rows, sent)
+        del sent
+        events.release_memory()
+        # The index gives a key's first row and, in two more bits, how many others it has.
+        rows <<= 2
+        rows[:-1] += lengths - 1
+        self._index = events.Index(keys, rows[:-1])
+
+    def _fill(self, windows: np.ndarray, rank: np.ndarray, rows: np.ndarray, sent: _Odds) -> None:
+        def laid_out(first: int, starts: np.ndarray) -> Iterator[np.ndarray]:
+            """Note the digits of the keys from ``first`` on, and yield their odds for each row of ``starts``."""
+            some = rank[first : first + starts.shape[1]]
+            used = np.flatnonzero(_USED.take(some, axis=0))
+            key, digit, digits = used >> 2, used & 3, _DIGITS.take(some, axis=0).take(used)
+            self.digits[rows[first] :][: len(used)] = digits
+            signs = _SIGNS.astype(np.int8).take(digits, axis=0).ravel()
+            for row in starts:
+                yield (sent.digits.take(row.take(key) + digit).view(np.int8) * signs).view(np.uint32)
+
+        self.digits, self.odds = np.empty(rows[-1], np.uint8), np.empty((rows[len(windows)], _PREDICTORS), np.uint32)
+        self.long_odds, left = np.empty(len(self.digits) - len(self.odds), np.uint32), sent.starts
+        for piece in events.pieces(len(windows)):
+            starts = np.full((_PREDICTORS, len(windows[piece])), len(sent.digits) - 4)
+            for kind, at, new, _ in _runs(windows[piece]):
+                starts[min(kind, _PREDICTORS - 1)][at] = left.take(new.cumsum() - 1)
+                left = left[np.count_nonzero(new) :]
+            for predictor, odds in enumerate(laid_out(piece.start, starts)):
+                self.odds[rows[piece.start] :][: len(odds), predictor] = odds
+        for piece in events.pieces(len(left)):
+            first = len(windows) + piece.start
+            for odds in laid_out(first, left[None, piece]):
+                self.long_odds[rows[first] - len(self.odds) :][: len(odds)] = odds
+
+    def rows(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each of ``keys``, as a ragged array."""
+        found = np.concatenate([self._index.find(keys[piece]) for piece in events.pieces(len(keys))])
+        firsts, more = found >> 2, found & 3
+        offsets = offsets_of(more + 1)
+        firsts[1:] -= (firsts + more)[:-1]
+        steps = np.ones(offsets[-1], found.dtype)
+        steps[offsets[:-1]] = firsts
+        return steps.cumsum(out=steps), offsets
+
+
+def _bits(texts: Texts, ranks: np.ndarray, known: _Predictions) -> np.ndarray:
     """The cost of each text of a block.
 
     The digits of one text and gate learn only from each other, so they form a *lane* of their own. All lanes
     are scored side by side, one stride of each at a time.
     """
-    rank, history, depth = _bytes(texts, ranks)
-    used = np.flatnonzero(_USED.take(rank, axis=0))
-    byte, digit, digits = used >> 2, used & 3, _DIGITS.take(rank, axis=0).take(used)
-    odds = np.stack([known.of(seen, byte, digit) for seen in _in_context(rank, history, depth)])
-
-    gates, offsets = np.minimum(depth >> 1, _GATES - 1).take(byte), np.searchsorted(byte, texts.offsets)
+    keys, depth = _keys(texts, ranks)
+    gates = np.minimum(depth >> 1, _GATES - 1)
     members = [np.flatnonzero(gates == gate) for gate in range(_GATES)]
-    lengths = np.concatenate([np.diff(np.searchsorted(places, offsets)) for places in members])
-    longest_first = np.argsort(-lengths, kind="stable")
-    firsts, lengths = offsets_of(lengths)[longest_first], lengths[longest_first]
-    members, learner = np.concatenate(members), _Learner(len(lengths))
+    bounds = offsets_of(np.concatenate([np.diff(np.searchsorted(places, texts.offsets)) for places in members]))
+    keys[: len(depth)] = keys.take(np.concatenate(members))
+    rows, offsets = known.rows(keys)
+
+    # The bytes of long words all pass the last gate, so they are still in the order of their events.
+    long = len(depth) - len(members[-1]) + np.flatnonzero(depth.take(members[-1]) > _REACH)
+    rows, long_rows = np.split(rows, [offsets[len(depth)]])
+    long_odds = np.zeros(len(rows) + _STRIDE, np.uint32)
+    at = ranges(offsets.take(long), np.diff(offsets[len(depth) :]))
+    long_odds[at] = known.long_odds.take(long_rows - len(known.odds))
+    rows, long_odds = (sliding_window_view(values, _STRIDE) for values in (np.pad(rows, (0, _STRIDE)), long_odds))
+
+    bounds = offsets.take(bounds)
+    longest_first = np.argsort(-np.diff(bounds), kind="stable")
+    firsts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
+    learner = _Learner(len(lengths))
     for start in range(0, lengths[0], _STRIDE):
         running, places = np.count_nonzero(lengths > start), np.arange(start, start + _STRIDE)
         for first in range(0, running, _LANES_AT_ONCE):
             lanes = slice(first, min(first + _LANES_AT_ONCE, running))
-            source = members.take(firsts[lanes, None] + places, mode="clip")
-            inputs = odds.take(source, axis=1).view(np.int8)
+            source = rows[firsts[lanes] + start].astype(np.int64)
+            digits = known.digits.take(source, mode="wrap")
+            inputs = known.odds.take(source, axis=0, mode="wrap").swapaxes(1, 2).copy()
+            inputs[:, -1] |= long_odds[firsts[lanes] + start]
             # Past its end, a lane reads the blank digit.
-            signs = _SIGNS.take(np.where(places < lengths[lanes, None], digits.take(source), 16), axis=0)
-            learner.step(lanes, inputs.astype(np.float32).swapaxes(0, 1), signs.reshape(len(source), -1))
+            if lengths[lanes.stop - 1] < start + _STRIDE:
+                digits[places >= lengths[lanes, None]] = 16
+            signs = _SIGNS.take(digits, axis=0, mode="wrap").reshape(len(source), -1)
+            learner.step(lanes, inputs.view(np.int8).astype(np.float32), signs)
     blanks = 4 * (-lengths % _STRIDE)
     return np.bincount(longest_first % len(texts), learner.bits - blanks)
 
@@ -203,7 +294,7 @@ class _Learner:
         self.bits = np.zeros(lanes)
         self._weights = np.full((lanes, _PREDICTORS), 1.2 / _PREDICTORS, np.float32)
         self._corrections = np.zeros((lanes, 2 * _MAP_REACH + 1), np.float32)
-        self._middles = np.arange(lanes)[:, None] * (2 * _MAP_REACH + 1) + _MAP_REACH
+        self._middles = np.arange(_LANES_AT_ONCE, dtype=np.float32)[:, None] * (2 * _MAP_REACH + 1) + _MAP_REACH
 
     def step(self, lanes: slice, inputs: np.ndarray, signs: np.ndarray) -> None:
         """Score the next stride of ``lanes``, and then learn from it.
@@ -212,100 +303,169 @@ class _Learner:
         it is 1; a blank has sign 0, which costs one bit and teaches nothing.
         """
         weights, corrections = self._weights[lanes], self._corrections[lanes]
-        mixed = np.vecmat(weights * _UNIT, inputs).clip(-_MAP_REACH, _MAP_REACH)
-        cell = np.rint(mixed).astype(np.int32) + self._middles[: len(inputs)]
-        surprise = 1 + np.exp(-signs * (mixed + corrections.take(cell)))
+        mixed = np.vecmat(weights * _UNIT, inputs)
+        mixed.clip(-_MAP_REACH, _MAP_REACH, out=mixed)
+        cell = np.rint(mixed)
+        cell += self._middles[: len(inputs)]
+        cell = cell.astype(np.int64)
+        mixed += corrections.take(cell, mode="wrap")
+        mixed *= signs
+        surprise = np.exp(np.negative(mixed, out=mixed), out=mixed)
+        surprise += 1
         self.bits[lanes] += np.log2(surprise).sum(axis=1)
 
-        error = signs - signs / surprise
+        error = np.subtract(signs, np.divide(signs, surprise, out=surprise), out=surprise)
         weights += (_MIXER_RATE * _UNIT * np.matvec(inputs, error)).clip(-_LARGEST_STEP, _LARGEST_STEP)
         # What is learned about odds for a 0 holds for the same odds for a 1.
         gradient = np.bincount(cell.ravel(), error.ravel(), corrections.size).reshape(corrections.shape)
         corrections += _MAP_RATE * (gradient - gradient[:, ::-1])
 
 
-def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather whole rows into bundles, each of which is one compressed Arrow stream."""
-    blocks = (rows for _, rows in text_blocks(batches))
-    for rows in blocks:
-        sink, size = pa.BufferOutputStream(), 0
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
-            while rows is not None:
-                stream.write_batch(rows)
-                size += rows.nbytes
-                rows = next(blocks, None) if size < _BUNDLE_BYTES else None
-        yield pa.record_batch({"data": [sink.getvalue().to_pybytes()]})
+def _bundles(batches: Iterator[pa.RecordBatch], ranks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Gather whole rows into bundles, each of which has compressed blocks of rows and their distinct keys."""
+    blocks = text_blocks(batches)
+    for first in blocks:
+        yield _bundle(chain([first], blocks), ranks)
+
+
+def _bundle(blocks: Iterator[tuple[Texts, pa.RecordBatch]], ranks: np.ndarray) -> pa.RecordBatch:
+    sieve, keys, parts, size = events.Sieve(), [], [], 0
+    for texts, rows in blocks:
+        keys.extend(sieve.sift(_keys(texts, ranks)[0]))
+        parts.append(rows)
+        size += rows.nbytes
+        if size >= _BUNDLE_BYTES or sum(map(len, keys)) >= _BUNDLE_KEYS:
+            break
+    # One step at a time, so that each frees the memory of the one before.
+    keys = np.concatenate(keys)
+    keys = events.distinct(keys)
+    keys = [events.to_gaps(keys[piece]) for piece in events.pieces(len(keys))]
+
+    # Lanes of like length end together, so a block of such texts takes the fewest steps.
+    rows = pa.concat_batches(parts)
+    rows = rows.append_column("_place", pa.array(np.arange(len(rows))))
+    lengths = byte_lengths(rows.column(0)) + 1
+    order = np.argsort(lengths)
+    streams = [_stream(rows.take(order[block])) for block in row_blocks(lengths[order], BLOCK_BYTES)]
+    return pa.record_batch({"blocks": [streams], "keys": [keys]})
 
 
-def _blocks(bundle: bytes) -> Iterator[tuple[Texts, pa.RecordBatch]]:
-    return text_blocks(pa.ipc.open_stream(bundle, options=pa.ipc.IpcReadOptions(use_threads=False)))
+def _stream(rows: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
 
 
-def _bytes(texts: Texts, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte: its rank, the eight bytes before it, and how many of those are in its word."""
-    data = np.concatenate([np.zeros(8, np.uint8), texts.data])
-    data[texts.offsets[1:] + 7] = _END
-    history = eight_bytes(data)[:-1].copy()
-    early = np.minimum(np.diff(texts.offsets), 8)
-    at, foreign = ranges(texts.offsets[:-1], early), (64 - 8 * ranges(0, early)).astype(np.uint64)
-    history[at] = history[at] >> foreign << foreign
+def _read_blocks(streams: Iterable[bytes]) -> Iterator[tuple[Texts, pa.RecordBatch]]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return text_blocks(rows for stream in streams for rows in pa.ipc.open_stream(stream, options=options))
 
+
+def _read_keys(parts: Iterable[bytes]) -> np.ndarray:
+    """A bundle's sorted keys, from its parts in any order."""
+    return np.concatenate(sorted(map(events.from_gaps, parts), key=itemgetter(0)))
+
+
+def _keys(texts: Texts, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The window of each byte and then the events of long words; and how deep, up to eight, each byte is in its word.
+
+    A window has its bytes from the latest down, and then three bits of depth. Seven or eight bytes of a word do not
+    fit into an event, and are named by a hash of 55 bits.
+    """
     inside = np.concatenate([np.zeros(8, bool), texts.in_word()])
     depth, unbroken = np.zeros(len(texts.data), np.uint8), np.ones(len(texts.data), bool)
     for back in range(1, 9):
         unbroken &= inside[8 - back : -back]
         depth += unbroken.view(np.uint8)
-    return ranks.take(data[8:]), history, depth
+
+    data, long = np.concatenate([np.zeros(7, np.uint8), texts.data]), np.flatnonzero(depth > _REACH)
+    data[texts.offsets[1:] + 6] = _END
+    keys = np.empty(len(depth) + len(long), "<u8")
+    windows, words = np.split(keys, [len(depth)])
+    windows[:] = eight_bytes(data)
+    for piece in events.pieces(len(long)):
+        deep, rank = depth.take(long[piece]), ranks.take(data[7:].take(long[piece]))
+        words[piece] = combine(mix(windows.take(long[piece] - 1) >> 64 - 8 * deep), deep) << 8 | _LONG | rank
+
+    early = np.minimum(np.diff(texts.offsets), _REACH)
+    at, foreign = ranges(texts.offsets[:-1], early), (56 - 8 * ranges(0, early)).astype(np.uint64)
+    windows[at] = windows[at] >> foreign << foreign
+    windows.view(np.uint8)[::8] = (depth - (depth > 7)) * 32
+    windows >>= 5
+    return keys, depth
 
 
-def _in_context(rank: np.ndarray, history: np.ndarray, depth: np.ndarray) -> np.ndarray:
-    """For each predictor, the event of each byte: the kind of its context, up to six bytes of that, and its rank.
+def _split(keys: np.ndarray) -> list[np.ndarray]:
+    """The windows among sorted keys, and the events of long words."""
+    return np.split(keys, [np.searchsorted(keys, _LONG)])
 
-    Seven or eight bytes of a word do not fit, and are named by a set top bit and a hash of 55 bits.
+
+def _shift(length: int) -> int:
+    """The bits of a window that lie below its own byte and a context of ``length``."""
+    return 8 * (_REACH - length) + 3
+
+
+def _runs(windows: np.ndarray) -> Iterator[tuple[int, slice | np.ndarray, np.ndarray, np.ndarray]]:
+    """Sorted windows with the same event lie side by side. This yields, for each kind of context: its number, the
+    places of the windows that have one, marks where their event changes, and the bytes that settle that event.
     """
-    seen = np.empty((_PREDICTORS, len(rank)), np.uint64)
-    for row, length in zip(seen, (*_ORDERS, depth)):
-        np.right_shift(history, 64 - 8 * length, out=row)
-    long = np.flatnonzero(depth > 6)
-    hashes = combine(mix(seen[-1, long]), depth[long])
-    seen <<= 8
-    for row, kind in zip(seen, (*range(len(_ORDERS)), len(_ORDERS) + depth)):
-        row |= np.uint64(kind) << 56
-    seen[-1, long] = hashes << 8 | 1 << 63
-    seen |= rank.astype(np.uint64)
-    return seen
+    depth = windows.astype(np.uint8) & 7
+    for kind, length in enumerate(_KINDS):
+        at = slice(None) if kind < len(_ORDERS) else np.flatnonzero(depth == length)
+        heads = windows[at] >> _shift(length)
+        yield kind, at, run_starts(heads), heads
+
 
+def _named(kind: int, heads: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Turn such ``heads`` into events, in place: the kind of the context, its bytes, and the rank of what followed."""
+    bits = 8 * _KINDS[kind]
+    changes = np.arange(256, dtype=np.uint64) << bits + 8 ^ np.uint64(kind << 56) ^ ranks
+    for piece in events.pieces(len(heads)):
+        heads[piece] = heads[piece] << 8 ^ changes.take((heads[piece] >> bits).view(np.int64))
+    return heads
 
-def _events(texts: Texts, ranks: np.ndarray) -> np.ndarray:
-    return _in_context(*_bytes(texts, ranks))
 
+def _events(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The events that sorted, distinct keys stand for: piece by piece and kind by kind, and then the long words."""
+    windows, long = _split(keys)
+    runs = (run for piece in events.pieces(len(windows)) for run in _runs(windows[piece]))
+    return np.concatenate([*(_named(kind, heads.compress(new), ranks) for kind, _, new, heads in runs), long])
 
-def _distinct_events(blocks: Iterable[Texts], ranks: np.ndarray) -> np.ndarray:
-    found = [np.zeros(0, np.uint64)] * _PREDICTORS
-    for some in batched(blocks, 8):
-        more = [[*map(events.distinct, _events(texts, ranks))] for texts in some]
-        for predictor in reversed(range(_PREDICTORS)):
-            found[predictor] = events.distinct(np.concatenate([found[predictor], *(rows.pop() for rows in more)]))
-    # The events of each predictor sort after those of the one before.
-    return np.concatenate(found)
+
+def _event_counts(keys: np.ndarray, counts: np.ndarray, ranks: np.ndarray) -> list[events.Tally]:
+    """The same events, distinct, sorted and with the sums of their keys' ``counts``."""
+    (windows, long), tallies = _split(keys), []
+    for kind, at, new, heads in _runs(windows):
+        totals = events.run_totals(counts[: len(windows)][at], new)
+        heads = _named(kind, heads[new], ranks)
+        order = np.argsort(heads, kind="stable")
+        heads = heads.take(order)
+        tallies.append((heads, totals.take(order)))
+    return [*tallies, (long, counts[len(windows) :])]
 
 
 def _responder(counted: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray], bytes]:
-    """Answers with the log-odds of each used digit. Those of the ``counted`` events are worked out only once."""
-    totals = offsets_of(counts)
+    """Answers with the log-odds of the bits that came, which compress better than those of a 0, for each used digit.
+
+    Those of the ``counted`` events are worked out only once. Any other event shares the odds of its nearer neighbour
+    among them up to the bit at which the two part, and has even odds from there on.
+    """
     # A last event that is greater than all others ends every search.
     listed = np.append(counted, ~np.uint64(0))
-    counted, ready = listed[:-1], np.empty((len(listed), 4), np.uint32)
-    for piece in events.pieces(len(listed)):
-        ready[piece] = _log_odds(counted, totals, listed[piece])
+    index, ready = events.Index(counted, np.arange(len(counted), dtype=np.int32)), np.zeros((len(listed), 4), np.uint32)
+    for piece in events.whole_contexts(counted):
+        ready[piece] = _log_odds(counted[piece], counts[piece])
 
     def used_odds(asked: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(listed, asked)
-        odds, unseen = ready.take(places, axis=0), np.flatnonzero(listed[places] != asked)
-        odds[unseen] = _log_odds(counted, totals, asked[unseen])
-        ranks = asked.astype(np.uint8)
-        return _turned(odds, ranks)[_USED.take(ranks, axis=0)]
+        places = index.find(asked).astype(np.int64)
+        odds, at = ready.take(places, axis=0), np.flatnonzero(listed.take(places) != asked)
+        unseen = asked.take(at)
+        after = np.searchsorted(listed, unseen)
+        below, above = _parting(listed.take(after - 1), unseen), _parting(listed.take(after), unseen)
+        nearer = ready.take(after - (below > above), axis=0).view(np.int8)
+        odds[at] = (nearer * _BRANCH.take(np.maximum(below, above), axis=0)).view(np.uint32)
+        return odds.compress(_USED.take(asked.astype(np.uint8), axis=0).ravel())
 
     def answer(asked: np.ndarray) -> bytes:
         return events.packed(np.concatenate([used_odds(asked[piece]) for piece in events.pieces(len(asked))]))
@@ -313,27 +473,42 @@ def _responder(counted: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray]
     return answer
 
 
-def _turned(odds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Turn the log-odds of a 0 into those of the bit that came, which compress better."""
-    return (odds.view(np.int8) * _BIT_SIGNS.take(ranks, axis=0)).view(np.uint32)
+def _parting(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+    """The bit, counted from 1, at which each pair of events parts; 0 if their contexts differ."""
+    return _PARTING.take(these.astype(np.uint16) << 8 | those.astype(np.uint8)) * (these ^ those < 256)
 
 
-def _log_odds(counted: np.ndarray, totals: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """For each digit of each asked event, four bytes: the log-odds of a 0 at each bit, given the bits before it.
+def _log_odds(counted: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each digit of each event, four bytes: the log-odds of each of its bits, given the bits before it.
 
-    The ``counted`` events that share a context and those bits lie side by side, so the running ``totals`` of their
-    counts give the zeros and the ones. Where there are none, the odds are even.
+    The ``counted`` events that share a context and those bits lie side by side, so their counts are summed as a run.
     """
-    odds, at = np.zeros((len(asked), 16), np.int8), np.arange(len(asked))
-    contexts, ranks = asked >> 8 << 8, asked.astype(np.uint8)
-    first, last = np.searchsorted(counted, contexts), np.searchsorted(counted, contexts | 0xFF, "right")
-    for bit, last_zero in enumerate(_LAST_ZERO):
-        if bit % 4 == 0:
-            going = (first < last) & _USED[ranks, bit // 4]
-            at, contexts, ranks, first, last = at[going], contexts[going], ranks[going], first[going], last[going]
-        split = last_zero.take(ranks)
-        middle = np.searchsorted(counted, contexts | split, "right")
-        zeros, ones = totals[middle] - totals[first] + 0.4, totals[last] - totals[middle] + 0.4
-        odds[at, bit] = np.rint(np.log(zeros / ones) / _UNIT).clip(-127, 127)
-        first, last = np.where(ranks > split, middle, first), np.where(ranks > split, last, middle)
-    return odds.view(np.uint32)
+    starts = run_starts(counted >> 8)
+    alone = starts & np.append(starts[1:], True)
+    # An event that is alone in its context has the same odds at every bit.
+    odds = _rounded_odds(counts, np.zeros_like(counts)).view(np.uint8) * np.uint32(0x01010101)
+    odds, lengths = np.stack([odds] * 4, axis=1), _LENGTHS.take(counted.astype(np.uint8)) * ~alone
+    for digit in range(lengths.max()):
+        at = np.flatnonzero(lengths > digit)
+        some, totals, bits = counted.take(at), offsets_of(counts.take(at)), np.empty((len(at), 4), np.int8)
+        parting = np.pad(_parting(some[:-1], some[1:]), 1)
+        edges = (np.flatnonzero(parting <= bit) for bit in range(4 * digit, 4 * digit + 5))
+        seen = (np.repeat(np.diff(totals.take(run)), np.diff(run)) for run in edges)
+        for bit, (before, came) in zip(bits.T, pairwise(seen)):
+            bit[:] = _rounded_odds(came, before - came)
+        odds[:, digit][at] = bits.view(np.uint32).ravel()
+    return odds
+
+
+def _rounded_odds(came: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The log-odds, in units, of a bit that ``came`` so often. Most counts are small, and are found in a table."""
+    odds, large = _SMALL_ODDS.take(came << 7 | other, mode="clip"), np.flatnonzero(came | other >= 128)
+    odds[large] = _units(came.take(large), other.take(large))
+    return odds
+
+
+def _units(came: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.rint(np.log((came + 0.4) / (other + 0.4)) / _UNIT).clip(-127, 127).astype(np.int8)
+
+
+_SMALL_ODDS = _units(*np.ogrid[:128, :128])

@@ -28,22 +28,37 @@ _BATCH_BYTES = 1 << 21
 # Long arrays are worked through in pieces of this length, so that no temporary array is as long as they are.
 _PIECE = 1 << 16
 
+# Slots for the events that a task has seen last.
+_RECENT = 1 << 20
+
 Tally = tuple[np.ndarray, np.ndarray]
 
 
 def stage_packed(rows: DataFrame) -> DataFrame:
     """:func:`stage` for a job whose rows can take megabytes each. Spark hands them to Python in small batches.
 
-    Each batch is held by both the executor and its worker, outside the heap.
+    Each batch is held by both the executor and its worker, outside the heap, and so would be the buffers of a codec.
+    The values are compressed already.
     """
-    with overriding(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+    with (
+        overriding(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)),
+        overriding(rows.sparkSession, "spark.sql.parquet.compression.codec", "uncompressed"),
+    ):
         return stage(rows)
 
 
-def partial_counts(blocks: Iterable[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    """Rows of ``COUNTS`` for a task's events. They are handed on whenever the task's memory is full."""
-    for events, counts in _tallies((np.unique(block, return_counts=True) for block in blocks), _EVENTS_IN_MEMORY):
-        yield from (_counts_row(shard, events[at], counts[at]) for shard, at in by_shard(events, shards))
+def partial_counts(
+    blocks: Iterable[np.ndarray], shards: int, implied: Callable[[np.ndarray, np.ndarray], list[Tally]] | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Rows of ``COUNTS`` for a task's events. They are handed on whenever the task's memory is full.
+
+    Where each number in ``blocks`` stands for several events, ``implied`` turns their sorted tally into sorted
+    tallies of those events, in ascending order.
+    """
+    for events, counts in _tallies(map(_tally, _joined(blocks)), 3 * _EVENTS_IN_MEMORY // 4):
+        if implied:
+            events, counts = map(np.concatenate, zip(*implied(events, counts)))
+        yield from (_counts_row(shard, events.take(at), counts.take(at)) for shard, at in by_shard(events, shards))
         del events, counts
 
 
@@ -58,9 +73,9 @@ def total_counts(partial: DataFrame, shards: int) -> DataFrame:
 
 
 def questions(bundle: int, events: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Rows of ``QUESTIONS`` about some sorted, distinct events."""
-    rows = [{"bundle": bundle, "shard": shard, "events": _gaps(events[at])} for shard, at in by_shard(events, shards)]
-    return pa.RecordBatch.from_pylist(rows)
+    """Rows of ``QUESTIONS`` about some distinct events."""
+    asked = ((shard, to_gaps(events.take(at))) for shard, at in by_shard(events, shards))
+    return pa.RecordBatch.from_pylist([{"bundle": bundle, "shard": shard, "events": gaps} for shard, gaps in asked])
 
 
 def answers(
@@ -76,13 +91,14 @@ def answers(
     """
 
     def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uncounted = responder(np.zeros(0, np.uint64), np.zeros(0, np.int64))
         for shard, rows in groupby(rows_of(batches), itemgetter("shard")):
-            answer = responder(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            answer = uncounted
             for row in rows:
                 if row["bundle"] is None:
                     answer = responder(*_read_counts(row))
                 else:
-                    data = answer(_read_numbers(row["events"]).cumsum())
+                    data = answer(from_gaps(row["events"]))
                     yield pa.record_batch({"bundle": [row["bundle"]], "shard": [shard], "data": [data]})
 
     both = asked.unionByName(counts, allowMissingColumns=True).repartition(shards, "shard")
@@ -90,53 +106,72 @@ def answers(
 
 
 class Index:
-    """Finds the places of distinct events. Those that lose their slot in one hash table go on to the next."""
-
-    def __init__(self, events: np.ndarray):
-        self._events, self._tables = events, []
-        left = np.arange(len(events), dtype=np.min_scalar_type(len(events)))
-        while len(left):
-            self._tables.append(table := np.zeros(2 * len(left), left.dtype))
-            left = np.concatenate([self._seat(left[piece], table) for piece in pieces(len(left))])
-
-    def _seat(self, places: np.ndarray, table: np.ndarray) -> np.ndarray:
-        """Put ``places`` into the free slots of the last table, and return those that found theirs taken."""
-        slots = self._slots(self._events[places], len(self._tables) - 1)
-        free = table[slots] == 0
-        table[slots[free]] = places[free] + 1
-        return places[table[slots] != places + 1]
-
-    def find(self, events: np.ndarray, level: int = 0) -> np.ndarray:
-        """The place of each of ``events``, all of which must be present."""
-        places = self._tables[level].take(self._slots(events, level)).astype(np.int64) - 1
-        missed = np.flatnonzero(self._events.take(places) != events)
-        if len(missed):
-            places[missed] = self.find(events[missed], level + 1)
-        return places
-
-    def _slots(self, events: np.ndarray, level: int) -> np.ndarray:
-        slots = mix(events + level) if level else events * GOLDEN
-        slots >>= 32
-        slots *= len(self._tables[level])
-        slots >>= 32
-        return slots.view(np.int64)
+    """Maps distinct events to distinct ``values`` that are not negative, and any other event to one of them or to 0.
+
+    The events are not kept. A slot that several of them claim is marked, and they go on to the next hash table.
+    """
+
+    def __init__(self, events: np.ndarray, values: np.ndarray, level: int = 1):
+        self._factor = mix(np.array([level]))[0] | 1
+        self._table = table = np.zeros(5 * len(events) // 2 + 1, values.dtype)
+        for piece in pieces(len(events)):
+            table[self._slots(events[piece])] = values[piece]
+        claimed = np.zeros(len(events), bool)
+        # The first pass finds those that lost their slot, and the second also those that they lost it to.
+        for piece in 2 * [*pieces(len(events))]:
+            slots = self._slots(events[piece])
+            claimed[piece] = table.take(slots) != values[piece]
+            table[slots.compress(claimed[piece])] = -1
+        self._next = Index(events[claimed], values[claimed], level + 1) if claimed.any() else None
+
+    def find(self, events: np.ndarray) -> np.ndarray:
+        values = self._table.take(self._slots(events), mode="wrap")
+        claimed = np.flatnonzero(values < 0)
+        if len(claimed):
+            values[claimed] = self._next.find(events.take(claimed))
+        return values
+
+    def _slots(self, events: np.ndarray) -> np.ndarray:
+        return _slots(events, len(self._table), self._factor)
+
+
+class Sieve:
+    """Drops most repeats from a stream of events, which is cheaper than sorting them out. It loses no event."""
+
+    def __init__(self):
+        self._recent = np.zeros(_RECENT, np.uint64)
+        # Every slot begins with an event that belongs elsewhere.
+        self._recent[0] = 1
+
+    def sift(self, events: np.ndarray) -> Iterator[np.ndarray]:
+        for piece in pieces(len(events)):
+            slots = _slots(events[piece], _RECENT)
+            new = np.flatnonzero(self._recent.take(slots, mode="wrap") != events[piece])
+            self._recent[slots.take(new)] = found = events[piece].take(new)
+            yield found
 
 
 def pieces(length: int) -> Iterator[slice]:
     return (slice(start, start + _PIECE) for start in range(0, length, _PIECE))
 
 
+def whole_contexts(events: np.ndarray) -> Iterator[slice]:
+    """Pieces of sorted events that cut through no context."""
+    starts = np.searchsorted(events, events[::_PIECE] >> 8 << 8)
+    return map(slice, starts, [*starts[1:], len(events)])
+
+
 def distinct(events: np.ndarray) -> np.ndarray:
     """The distinct ones of ``events``, which are sorted in place."""
     events.sort()
-    return events[run_starts(events)]
+    return events.compress(run_starts(events))
 
 
 def by_shard(events: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that has some of ``events``, with their ascending places."""
     homes, sizes = np.empty(len(events), np.min_scalar_type(shards)), np.zeros(shards, np.int64)
     for piece in pieces(len(events)):
-        homes[piece] = mix(events[piece] >> 8) % shards
+        homes[piece] = _slots(events[piece] >> 8, shards)
         sizes += np.bincount(homes[piece], minlength=shards)
     bounds, order = offsets_of(sizes), np.empty(len(events), np.min_scalar_type(len(events)))
     filled = bounds[:-1].copy()
@@ -153,24 +188,77 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row in range(batch.num_rows):
             yield from batch.slice(row, 1).to_pylist()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. A worker would keep it, and the next step's arrays seldom fit it."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def run_totals(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run of ``counts``, given marks at their ``starts``."""
+    return np.diff(offsets_of(counts).compress(np.append(starts, True)))
 
 
 def packed(values: np.ndarray) -> bytes:
-    return values.nbytes.to_bytes(8) + pa.compress(values.tobytes(), "zstd", asbytes=True)
+    return values.nbytes.to_bytes(8) + pa.compress(values.ravel(), "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, dtype: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True), dtype)
 
 
+def to_gaps(events: np.ndarray) -> bytes:
+    """Pack events in any order. Those that mostly ascend take the least room."""
+    gaps = events.copy()
+    gaps[1:] -= events[:-1]
+    return _numbers(gaps)
+
+
+def from_gaps(data: bytes) -> np.ndarray:
+    return _read_numbers(data).cumsum()
+
+
+def _slots(events: np.ndarray, size: int, factor: np.uint64 = GOLDEN) -> np.ndarray:
+    slots = events * factor
+    slots >>= 32
+    slots *= size
+    slots >>= 32
+    return slots.view(np.int64)
+
+
+def _joined(blocks: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """As many blocks at a time as memory holds: one long sort costs less than merging short ones."""
+    waiting, length = [], 0
+    for block in blocks:
+        waiting.append(block)
+        length += len(block)
+        if length >= _EVENTS_IN_MEMORY:
+            yield waiting
+            waiting, length = [], 0
+    if waiting:
+        yield waiting
+
+
+def _tally(blocks: list[np.ndarray]) -> Tally:
+    """Count the events of ``blocks``, and empty their list, which frees their memory early."""
+    events = np.concatenate(blocks)
+    blocks.clear()
+    events.sort()
+    firsts = np.flatnonzero(run_starts(events))
+    return events.take(firsts), np.diff(firsts, append=len(events))
+
+
 def _tallies(parts: Iterable[Tally], full: float = np.inf) -> Iterator[Tally]:
     """Sum ``parts``, and begin a new sum whenever one has ``full`` events."""
     waiting, added = [], 0
     for part in parts:
         waiting.append(part)
         added += len(part[0])
-        if added >= _EVENTS_IN_MEMORY // 2:
+        del part
+        if added >= min(full, _EVENTS_IN_MEMORY) // 2:
             waiting, added = [_summed(waiting)], 0
             if len(waiting[0][0]) >= full:
                 yield waiting.pop()
@@ -195,21 +283,17 @@ def _cut(part: Tally, limits: np.ndarray) -> Iterator[Tally]:
 def _added(parts: Iterable[Tally]) -> Tally:
     events, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(events, kind="stable")
-    events = events[order]
-    firsts = np.flatnonzero(run_starts(events))
-    return events[firsts], np.add.reduceat(counts[order], firsts)
+    events = events.take(order)
+    starts = run_starts(events)
+    return events.compress(starts), run_totals(counts.take(order), starts)
 
 
 def _counts_row(shard: int, events: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"shard": [shard], "events": [_gaps(events)], "counts": [_numbers(counts)]})
+    return pa.record_batch({"shard": [shard], "events": [to_gaps(events)], "counts": [_numbers(counts)]})
 
 
 def _read_counts(row: dict) -> Tally:
-    return _read_numbers(row["events"]).cumsum(), _read_numbers(row["counts"]).view(np.int64)
-
-
-def _gaps(events: np.ndarray) -> bytes:
-    return _numbers(np.diff(events, prepend=np.uint64(0)))
+    return from_gaps(row["events"]), _read_numbers(row["counts"]).view(np.int64)
 
 
 def _numbers(values: np.ndarray) -> bytes:

@@ -14,7 +14,7 @@ from starhouse.llm.mixing import Mix, repeating_weights
 from starhouse.llm.quality import fit_quality
 from starhouse.llm.simhash import near_duplicates
 from starhouse.llm.substrings import remove_repeats
-from starhouse.llm.tables import DOCUMENT_KEY, document_key, stage
+from starhouse.llm.tables import DOCUMENT_KEY, document_key
 from starhouse.llm.top_k import quantized, top_k
 from starhouse.llm.toxicity import ToxicityModel, fit_toxicity
 from starhouse.llm.unigrams import unigram_scores
@@ -59,7 +59,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under context mixing and under word counts, both from four fifths of all."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 1)
     training = docs.where(~held_out)
-    baseline = stage(unigram_scores(docs, training).withColumnRenamed("log10_probability", "base_score"))
+    baseline = unigram_scores(docs, training).withColumnRenamed("log10_probability", "base_score")
     scores = ContextMixer(training).score(docs, keep=["doc_id", *document_key("doc_id", "text")])
     score = (F.col("bits") * -math.log10(2)).alias("score")
     return scores.join(baseline, DOCUMENT_KEY).select(

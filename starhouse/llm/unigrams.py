@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.arrays import offsets_of, row_sums, to_lists
 from starhouse.llm.counting import frequent_terms, term_counts
-from starhouse.llm.tables import DOCUMENT_KEY, document_key, stage
+from starhouse.llm.events import Index
+from starhouse.llm.tables import DOCUMENT_KEY, document_key, stage, staged
 from starhouse.llm.texts import Texts, map_texts
 
-_BLOCK_BYTES = 1 << 22
-
 
 def unigram_scores(
     docs: DataFrame,
@@ -33,38 +32,51 @@ def unigram_scores(
     The ``table_words`` most frequent words are looked up in a broadcast table, and all others by a join that is
     thus free of hot keys. The number does not change the result.
     """
-    counts = term_counts(training, text, lambda texts: _words(texts)[0])
+    counts = term_counts(training, text, lambda texts: texts.lowered().slices(*texts.words()[:2]))
     ends = training.count()
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    table = docs.sparkSession.sparkContext.broadcast(frequent_terms(counts, table_words).toArrow().combine_chunks())
+    table = docs.sparkSession.sparkContext.broadcast(_WordCounts(frequent_terms(counts, table_words).toArrow()))
 
     def look_up(texts: Texts) -> list[np.ndarray | pa.Array]:
-        terms, offsets = _words(texts)
-        found = table.value["count"].take(pc.index_in(terms, table.value["term"])).fill_null(0).to_numpy()
+        lowered, (starts, stops, offsets) = texts.lowered(), texts.words()
+        terms = lowered.slices(starts, stops)
+        found = table.value.of(terms, lowered.hashes(starts, stops))
         rare = to_lists(terms.filter(found == 0), offsets_of(found == 0)[offsets])
         return [np.diff(offsets), row_sums(np.log10(1 + found / smoothing), offsets), rare]
 
-    columns = "words long, gain double, rare array<binary>"
-    looked_up = stage(map_texts(docs, text, document_key(doc_id, text), look_up, columns, _BLOCK_BYTES))
-    rare = looked_up.select(*DOCUMENT_KEY, F.explode("rare").alias("term")).join(counts, "term")
-    parts = looked_up.select(*DOCUMENT_KEY, F.lit(1), "words", F.col("words") - F.size("rare"), "gain").union(
-        rare.select(*DOCUMENT_KEY, F.lit(0), F.lit(0), F.lit(1), F.log10(1 + F.col("count") / smoothing))
-    )
     # Every token starts with the probability of an unknown one, and gains what its count adds to that.
     unknown = np.log10(smoothing / (words + ends + smoothing * (distinct + (ends > 0) + 1)))
     tokens, rows = F.max("words") + 1, F.sum("rows")
-    return (
-        parts.toDF(*DOCUMENT_KEY, "rows", "words", "known", "gain")
-        .groupBy(DOCUMENT_KEY)
-        .agg(
-            tokens.alias("n_tokens"),
-            ((F.sum("known") / rows).cast("long") + int(ends > 0)).alias("n_known"),
-            F.lit(words + ends).cast("long").alias("train_tokens"),
-            (tokens * unknown + F.sum("gain") / rows + np.log10(1 + ends / smoothing)).alias("log10_probability"),
+    columns = "words long, gain double, rare array<binary>"
+    with staged(map_texts(docs, text, document_key(doc_id, text), look_up, columns)) as looked_up:
+        rare = looked_up.select(*DOCUMENT_KEY, F.explode("rare").alias("term")).join(counts, "term")
+        parts = looked_up.select(*DOCUMENT_KEY, F.lit(1), "words", F.col("words") - F.size("rare"), "gain").union(
+            rare.select(*DOCUMENT_KEY, F.lit(0), F.lit(0), F.lit(1), F.log10(1 + F.col("count") / smoothing))
         )
-    )
+        return stage(
+            parts.toDF(*DOCUMENT_KEY, "rows", "words", "known", "gain")
+            .groupBy(DOCUMENT_KEY)
+            .agg(
+                tokens.alias("n_tokens"),
+                ((F.sum("known") / rows).cast("long") + int(ends > 0)).alias("n_known"),
+                F.lit(words + ends).cast("long").alias("train_tokens"),
+                (tokens * unknown + F.sum("gain") / rows + np.log10(1 + ends / smoothing)).alias("log10_probability"),
+            )
+        )
+
+
+class _WordCounts:
+    """A table of (term, count) that is indexed once for all blocks. A hash finds a word, and its bytes confirm it."""
 
+    def __init__(self, table: pa.Table):
+        # No word is empty, so this term stands for all that are not listed.
+        self._terms = pa.concat_arrays([pa.array([b""]), *table["term"].cast(pa.binary()).chunks])
+        self._counts = np.append(0, table["count"].to_numpy())
+        listed = Texts.of(self._terms)
+        hashes, places = np.unique(listed.hashes(listed.offsets[:-1], listed.offsets[1:] - 1), return_index=True)
+        self._index = Index(hashes, places.astype(np.int32))
 
-def _words(texts: Texts) -> tuple[pa.BinaryArray, np.ndarray]:
-    starts, ends, offsets = texts.words()
-    return texts.lowered().slices(starts, ends), offsets
+    def of(self, terms: pa.BinaryArray, hashes: np.ndarray) -> np.ndarray:
+        """The count of each of ``terms``, or 0 for those that are left to the join."""
+        places = self._index.find(hashes)
+        return self._counts.take(places) * pc.equal(self._terms.take(places), terms).to_numpy(zero_copy_only=False)

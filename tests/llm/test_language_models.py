@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,38 @@ def test_odds_are_served_and_held_in_few_bytes_per_event():
         tracemalloc.stop()
 
 
+def test_a_byte_is_looked_up_once_for_all_predictors(model, monkeypatch):
+    texts, looked_up, find = block([prose(seed, 400) for seed in range(20)]), Counter(), events.Index.find
+
+    def counting(index, keys, *rest):
+        looked_up[index] += len(keys)
+        return find(index, keys, *rest)
+
+    monkeypatch.setattr(events.Index, "find", counting)
+    model.bits(texts)
+    assert len(texts.data) <= max(looked_up.values()) < 1.5 * len(texts.data)
+
+
+def test_texts_that_hardly_repeat_make_more_bundles_and_lose_no_key(monkeypatch):
+    # Made-up noise, and null bytes, whose keys are the smallest.
+    noise = [*ODD_TEXTS, "\x00" * 9, *(random.Random(seed).randbytes(40_000).hex() for seed in range(5))]
+    batches, ranks = pa.table({"text": noise}).to_batches(1), np.arange(256, dtype=np.uint8)
+    monkeypatch.setattr(context_mixing, "_BUNDLE_KEYS", 200_000)
+    bundles, kept = [*events.rows_of(context_mixing._bundles(iter(batches), ranks))], Counter()
+    for bundle in bundles:
+        texts = [text for _, rows in context_mixing._read_blocks(bundle["blocks"]) for text in rows["text"].to_pylist()]
+        expected = np.unique(context_mixing._keys(block(texts), ranks)[0])
+        assert np.array_equal(context_mixing._read_keys(reversed(bundle["keys"])), expected)
+        kept.update(texts)
+    assert len(bundles) == 3 and kept == Counter(noise)
+
+
+def test_a_block_of_many_pieces_gets_the_scores_of_its_parts(model):
+    # Made-up noise, which has more distinct windows and long words than fit into one piece.
+    texts = ["".join(random.Random(seed).choices("abdeiklmnoprstä\x00 ", k=50_000)) for seed in range(3)]
+    assert model.bits(block(texts)) == pytest.approx([model.bits(block([text]))[0] for text in texts], rel=1e-7)
+
+
 def test_without_training_texts_every_bit_is_a_fair_coin(spark):
     empty = documents(spark, [])
     model = ContextMixer(empty, table_bits=12)
